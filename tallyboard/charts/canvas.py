@@ -53,6 +53,11 @@ def lettering(text: str) -> np.ndarray:
     return np.concatenate([_glyph(character) for character in text], axis=1).repeat(2, axis=0).repeat(2, axis=1)
 
 
+def plottable(values: Sequence) -> np.ndarray:
+    """Numbers within a range that an axis can span without overflow, so that one absurd count stops no run."""
+    return np.clip(np.nan_to_num(np.array(values, float)), -1e300, 1e300)
+
+
 def axis_ticks(lowest: float, highest: float, about: int = 6) -> list[float]:
     """Evenly spaced, easily read values that enclose a range."""
     rough_step = (highest / about - lowest / about) or max(abs(highest), 1.0)

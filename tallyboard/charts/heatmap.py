@@ -6,7 +6,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.charts.canvas import BASE_COLOURS, INK, LINE_HEIGHT, MARGIN, MUTED, PAPER, Canvas, axis_ticks, lettering
+from tallyboard.charts.canvas import (
+    BASE_COLOURS,
+    INK,
+    LINE_HEIGHT,
+    MARGIN,
+    MUTED,
+    PAPER,
+    Canvas,
+    axis_ticks,
+    lettering,
+    plottable,
+)
 from tallyboard.charts.sink import write_images
 from tallyboard.functions import names
 from tallyboard.operators.heatmaps import heatmap_cells
@@ -44,7 +55,7 @@ def draw_heatmaps(leaders: DataFrame, n: int, output: str, scope: Sequence[str]
     """
     leaders = checkpoint(leaders)
     chart = [*scope, "article_group"]
-    shade = F.expr(f"int(rint(intensity * {_SHADES - 1})) AS shade")
+    shade = F.expr(f"int(rint(nanvl(intensity, 0D) * {_SHADES - 1})) AS shade")
     heatmaps = (
         heatmap_cells(leaders, scope)
         .groupBy(*chart)
@@ -79,7 +90,7 @@ def paint_heatmap(chart: dict) -> Canvas:
     codes = [lettering(str(code)) for code in chart["codes"]]
     months = [lettering(str(month)) for month in chart["months"]]
     labels = {label: lettering(label) for label in set(chart["labels"])}
-    lowest, highest = chart["lowest"], chart["highest"]
+    lowest, highest = plottable([chart["lowest"], chart["highest"]])
     ticks = {tick: lettering(f"{tick:.10g}") for tick in axis_ticks(lowest, highest) if lowest <= tick <= highest}
 
     cell_width = max(64, *(mask.shape[1] + 12 for mask in [*labels.values(), *months]))

@@ -1,13 +1,17 @@
 """Workbook cells as Spark values: reading typed values out of them, and writing them as sheet XML.
 
 A cell is ``struct<kind, value>``. ``value`` is the text that the file stores, and ``kind`` is the file format's
-own letter: ``s`` text, ``n`` number, ``b`` boolean, ``e`` error, ``d`` date. An empty cell is null.
+own letter: ``s`` text, ``n`` number, ``b`` boolean, ``e`` error, ``d`` date. In an empty cell both are null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyboard.schemas import quoted
+
 MAX_CELL_CHARACTERS = 32_767
 
 # Characters that XML forbids or rewrites. Workbooks store them as _xHHHH_.
@@ -23,8 +27,8 @@ def number_in(cell: str) -> Column:
 
 def whole_number_in(cell: str) -> Column:
     """The value of a cell that holds a whole number; null for any other cell."""
-    number = number_in(cell)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    number = f"try_cast({cell}.value AS double)"
+    return F.expr(f"CASE WHEN {cell}.kind = 'n' AND {number} % 1 = 0 THEN try_cast({number} AS int) END")
 
 
 def label_in(cell: str) -> Column:
@@ -38,17 +42,9 @@ def label_in(cell: str) -> Column:
     )
 
 
-def to_cell(value: Column, data_type: T.DataType) -> Column:
-    """A value as a cell. Numbers and booleans keep their kind; everything else becomes text, never a formula."""
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        kind, value = "n", F.when(F.abs(value) < float("inf"), value)
-    elif isinstance(data_type, T.NumericType):
-        kind = "n"
-    elif isinstance(data_type, T.BooleanType):
-        kind, value = "b", value.cast("int")
-    else:
-        kind = "s"
-    return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+def make_cell(kind: str, value: Column) -> Column:
+    """A cell of the given kind."""
+    return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("value"), value.cast("string"))
 
 
 def padded(cells: str, width: Column) -> Column:
@@ -56,37 +52,57 @@ def padded(cells: str, width: Column) -> Column:
     return F.concat(cells, F.array_repeat(F.lit(None), width - F.size(cells)))
 
 
-def row_xml(cells: Column, row_number: Column) -> Column:
-    """An array of cells as the XML of one sheet row."""
-    number = row_number.cast("string")
-    rendered = F.transform(cells, lambda cell, index: _cell_xml(cell, F.concat(_column_letters(index), number)))
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), F.array_join(rendered, ""), F.lit("</row>"))
+def columns_as_xml(columns: Sequence[T.StructField], row_number: str) -> Column:
+    """Typed columns as the XML of a sheet row. What is no number or boolean becomes text, never a formula."""
+    rendered = []
+    for index, column in enumerate(columns):
+        value, address = quoted(column.name), _address(str(index), row_number)
+        if isinstance(column.dataType, T.NumericType):
+            finite = f"if(abs(double({value})) < double('inf'), string({value}), NULL)"
+            rendered.append(_value_xml(address, "'n'", finite))
+        elif isinstance(column.dataType, T.BooleanType):
+            rendered.append(_value_xml(address, "'b'", f"string(int({value}))"))
+        else:
+            rendered.append(_text_xml(address, f"string({value})"))
+    return _row_xml(", ".join(rendered), row_number)
 
 
-def _cell_xml(cell: Column, address: Column) -> Column:
-    is_text = cell["kind"] == "s"
-    opening = F.when(is_text, 'inlineStr"><is><t xml:space="preserve">').otherwise(
-        F.concat(cell["kind"], F.lit('"><v>'))
-    )
-    closing = F.when(is_text, "</t></is></c>").otherwise("</v></c>")
-    content = _escaped(F.substring(cell["value"], 1, MAX_CELL_CHARACTERS))
-    return F.when(cell["value"] != "", F.concat(F.lit('<c r="'), address, F.lit('" t="'), opening, content, closing))
+def cells_as_xml(cells: str, row_number: str) -> Column:
+    """An array of cells as the XML of a sheet row."""
+    address = _address("index", row_number)
+    text, other = _text_xml(address, "cell.value"), _value_xml(address, "cell.kind", _escaped("cell.value"))
+    cell_xml = f"CASE WHEN cell.kind IN ('n', 'b', 'e', 'd') THEN {other} ELSE {text} END"
+    return _row_xml(f"transform({cells}, (cell, index) -> {cell_xml})", row_number)
+
 
+def _row_xml(cells_xml: str, row_number: str) -> Column:
+    # An empty cell's XML is null, which concat_ws leaves out.
+    return F.expr(f"""concat_ws('', '<row r="', string({row_number}), '">', {cells_xml}, '</row>')""")
 
-def _column_letters(index: Column) -> Column:
-    def letter(first_index: int, columns_per_letter: int) -> Column:
-        return F.when(index >= first_index, F.char(F.floor((index - first_index) / columns_per_letter) % 26 + 65))
 
-    return F.concat_ws("", letter(26 + 26 * 26, 26 * 26), letter(26, 26), letter(0, 1))
+def _value_xml(address: str, kind: str, value: str) -> str:
+    return f"""concat('<c r="', {address}, '" t="', {kind}, '"><v>', {value}, '</v></c>')"""
 
 
-def _escaped(text: Column) -> Column:
-    marked = F.regexp_replace(text, LOOKS_ESCAPED, "_x005F_")
+def _text_xml(address: str, text: str) -> str:
+    content = _escaped(f"nullif(left({text}, {MAX_CELL_CHARACTERS}), '')")
+    opening = '" t="inlineStr"><is><t xml:space="preserve">'
+    return f"""concat('<c r="', {address}, '{opening}', {content}, '</t></is></c>')"""
+
+
+def _address(index: str, row_number: str) -> str:
+    """A cell's address such as AB12, from its column's index from 0."""
+    letters = [
+        f"if({index} >= {first}, char(65 + ({index} - {first}) div {columns_per_letter} % 26), '')"
+        for first, columns_per_letter in ((26 + 26 * 26, 26 * 26), (26, 26), (0, 1))
+    ]
+    return f"concat({', '.join(letters)}, string({row_number}))"
+
+
+def _escaped(text: str) -> str:
+    marked = f"regexp_replace({text}, r'{LOOKS_ESCAPED}', '_x005F_')"
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        marked = F.replace(marked, F.lit(character), F.lit(entity))
-    spelled_out = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(text, F.lit(UNSTORABLE), 0)),
-        marked,
-        lambda done, character: F.replace(done, character, F.format_string("_x%04X_", F.ascii(character))),
-    )
-    return F.when(text.rlike(f"[&<>_{UNSTORABLE}]"), spelled_out).otherwise(text)
+        marked = f"replace({marked}, '{character}', '{entity}')"
+    spelled_out = f"""aggregate(array_distinct(regexp_extract_all({text}, r'{UNSTORABLE}', 0)), {marked},
+                                (done, found) -> replace(done, found, format_string('_x%04X_', ascii(found))))"""
+    return f"if({text} RLIKE r'[&<>_{UNSTORABLE}]', {spelled_out}, {text})"

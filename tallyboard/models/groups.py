@@ -17,7 +17,9 @@ DOUBT = 2
 
 
 def _words(articles: DataFrame, *keep: str) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(F.upper("article_name")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Capitals spell a sharp s as SS, so they are the case in which all spellings meet.
+    capitals = F.upper(F.translate("article_name", "ẞ", "ß"))
+    words = F.regexp_extract_all(capitals, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return articles.select(*keep, F.explode(F.array_distinct(words)).alias("word"))
 
 

@@ -1,5 +1,7 @@
 """Seasons: each group's factor per month, and families of articles whose years have the same shape."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import MONTHS, sums_by_month
 from tallyboard.operators.quality import used_rows
+from tallyboard.session import together
 from tallyboard.sources.scratch import checkpoint
 
 
@@ -55,7 +58,7 @@ def month_effects(usage: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
 
-def season_clusters(usage: DataFrame, clusters: int = 5, *, min_usages: int = 100, seed: int = 7) -> DataFrame:
+def season_clusters(usage: DataFrame, clusters: int = 5, *, min_usages: int = 100, starts: int = 4) -> DataFrame:
     """Cluster articles by ``profile``, the twelve months' shares of their usage, with k-means.
 
     Articles below ``min_usages`` are left out, as their shares are mostly noise. ``distance`` is to the mean
@@ -68,11 +71,7 @@ def season_clusters(usage: DataFrame, clusters: int = 5, *, min_usages: int = 10
         .where(F.col("total_usages") >= min_usages)
         .selectExpr("article_code", "total_usages", "transform(sums, s -> s / total_usages) AS profile")
     )
-    if profiles.isEmpty():
-        return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(points).transform(points)
+    assigned = _k_means(profiles, clusters, starts)
     means = ", ".join(f"avg(profile[{at}])" for at in range(len(MONTHS)))
     centres = assigned.groupBy("cluster").agg(F.expr(f"array({means}) AS centre"))
     squares = " + ".join(f"pow(profile[{at}] - centre[{at}], 2)" for at in range(len(MONTHS)))
@@ -80,3 +79,22 @@ def season_clusters(usage: DataFrame, clusters: int = 5, *, min_usages: int = 10
     return assigned.join(F.broadcast(centres), "cluster").selectExpr(
         "article_code", "total_usages", "profile", "cluster", f"sqrt({squares}) AS distance"
     )
+
+
+def _k_means(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
+    """Add ``cluster``, from the best of several random starts, since a single one can settle on a poor split.
+
+    Equal profiles are fitted as one weighted point, so the first centres always differ.
+    """
+    features = array_to_vector("profile")
+    shapes = checkpoint(profiles.groupBy("profile").count().sortWithinPartitions("profile"))
+    few = sorted(row.profile for row in shapes.take(clusters + 1))
+    if len(few) <= clusters:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        return profiles.withColumn("cluster", place.cast("int") - 1)
+
+    points = shapes.withColumn("features", features)
+    options = {"k": clusters, "initMode": "random", "tol": 1e-3, "weightCol": "count", "predictionCol": "cluster"}
+    fits = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(starts)]
+    best = min(together(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles.withColumn("features", features))

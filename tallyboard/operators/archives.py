@@ -34,6 +34,8 @@ SHEET_ROW_SCHEMA = (
 COMPARED_DECIMALS = 6
 
 _READERS = {"month": whole_number_in, "article_group": label_in, "article_code": label_in, "usages": number_in}
+_IS_SHEET_ROW = "src_row > 0 AND coalesce(article_code, article_group, string(month), string(usages)) IS NOT NULL"
+_LACKS_FIELD = " OR ".join(f"{field} IS NULL" for field in FIELDS)
 
 
 def with_year(files: DataFrame) -> DataFrame:
@@ -93,24 +95,21 @@ def best_versions(opened: DataFrame) -> DataFrame:
 
 
 def _typed_rows(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row below the header with its four fields. A workbook without rows gives one row of nulls."""
+    """Each row of each sheet, the header's too, with its four fields. A file without rows gives one of nulls."""
     of_file = [name for name in keep if name in workbooks.columns]
     positions = {f"{field}_at": _column_of(field) for field in FIELDS}
     return (
         workbooks.withColumns(positions)
         .select(*of_file, *positions, F.inline_outer("rows"))
-        .select(*keep, *[_READERS[field](f"get(cells, {field}_at)").alias(field) for field in FIELDS])
+        .selectExpr(*keep, "src_row", *[f"get(cells, {field}_at) AS {field}" for field in FIELDS])
+        .withColumns({field: _READERS[field](field) for field in FIELDS})
     )
 
 
-def _fields_filled() -> Column:
-    return F.expr(" + ".join(f"int({field} IS NOT NULL)" for field in FIELDS))
-
-
 def sheet_rows(workbooks: DataFrame, *extra: str) -> DataFrame:
     """The sheet rows of opened workbooks as ``SHEET_ROW_SCHEMA``, with any ``extra`` columns such as ``cells``."""
-    typed = _typed_rows(workbooks, ["site_id", "year", "src_row", "file_id", *extra])
-    return typed.where(_fields_filled() > 0).select("site_id", "year", "src_row", *FIELDS, "file_id", *extra)
+    typed = _typed_rows(workbooks, ["site_id", "year", "file_id", *extra])
+    return typed.where(_IS_SHEET_ROW).select("site_id", "year", "src_row", *FIELDS, "file_id", *extra)
 
 
 def _per_file(opened: DataFrame, *figures: Column) -> DataFrame:
@@ -124,8 +123,8 @@ def audit(files: DataFrame) -> DataFrame:
     counted = checkpoint(
         _per_file(
             open_yearly_files(files),
-            F.count_if(_fields_filled() > 0).alias("sheet_rows"),
-            F.count_if(_fields_filled().between(1, len(FIELDS) - 1)).alias("incomplete_rows"),
+            F.expr(f"count_if({_IS_SHEET_ROW}) AS sheet_rows"),
+            F.expr(f"count_if({_IS_SHEET_ROW} AND ({_LACKS_FIELD})) AS incomplete_rows"),
         )
     )
     current = newest_versions(counted).select("file_id", F.lit("current").alias("standing"))

@@ -14,15 +14,15 @@ def complete_months(cells: DataFrame, chart: Sequence[str], always: Sequence[int
     """
     values = [name for name in cells.columns if name not in (*chart, "article_code", "month")]
     own_months = F.collect_set("month").over(Window.partitionBy(*chart))
+    line = Window.partitionBy(*chart, "article_code").orderBy("month")
+    # Each cell also stands in for the empty months before it, and an article's last cell for those after it.
     return (
         cells.withColumn("months", F.array_union(own_months, F.lit(list(always)).cast("array<int>")))
-        .groupBy(*chart, "article_code")
-        .agg(
-            F.any_value("months").alias("months"),
-            F.map_from_entries(F.collect_list(F.struct("month", F.struct(*values)))).alias("known"),
-        )
-        .select(*chart, "article_code", "known", F.explode("months").alias("month"))
-        .select(*chart, "article_code", "month", *[F.expr("known[month]")[name].alias(name) for name in values])
+        .withColumns({"before": F.lag("month").over(line), "after": F.lead("month").over(line)})
+        .withColumn("shown", F.explode("months"))
+        .where("(before IS NULL OR shown > before) AND (after IS NULL OR shown <= month)")
+        .withColumns({name: F.expr(f"if(shown = month, {name}, NULL)") for name in values})
+        .selectExpr(*chart, "article_code", "shown AS month", *values)
     )
 
 

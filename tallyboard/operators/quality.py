@@ -34,8 +34,8 @@ def with_faults(usage: DataFrame) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    found = ", ".join(f"if({test}, '{fault}', NULL)" for fault, test in FAULTS.items())
-    return usage.join(repeated, cell, "left").select(usage["*"], F.expr(f"array_compact(array({found})) AS faults"))
+    found = ", ".join(f"if({test}, '{fault}', '')" for fault, test in FAULTS.items())
+    return usage.join(repeated, cell, "left").select(usage["*"], F.expr(f"array_remove(array({found}), '') AS faults"))
 
 
 def master_mismatches(usage: DataFrame, articles: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyboard.schemas import quoted, require_top_n
+from tallyboard.sources.tables import scanned_bytes
 
 YEAR_MONTH = ("year", "month")
 YEAR_GROUP_MONTH = ("year", "article_group", "month")
@@ -21,10 +22,18 @@ YEAR_GROUP_MONTH = ("year", "article_group", "month")
 DIRECT_MERGE_MAX_N = 32
 MERGE_LANES = 256
 
+# Sorting costs several times what scanning does, so a large table is first thinned out by floors from a sample.
+# The last two limits bound the broadcast of those floors. The session setting overrides the default size.
+SAMPLED_CUT_SETTING = "spark.tallyboard.sampledCutMinBytes"
+SAMPLED_CUT_MIN_BYTES = 32 << 20
+SAMPLED_CUT_FRACTION = 0.03
+MAX_FLOORS = 100_000
+MAX_FLOOR_KEY_BYTES = 200
+
 # A ranking without a cut slices groups of more rows than this. The session setting overrides the default.
 ROWS_PER_SLICE_SETTING = "spark.tallyboard.rowsPerSlice"
 ROWS_PER_SLICE = 100_000
-MAX_SLICES = 16_384
+MAX_HALVINGS = 15
 SAMPLES_PER_SLICE = 16
 
 
@@ -76,7 +85,35 @@ def top_n(
     Null is a key like any other; see ``drop_null_keys``.
     """
     order = [F.desc_nulls_last(measure), *(tie_break or default_tie_break(rows))]
-    return first_n(nan_to_null(rows, measure), keys, order, n)
+    rows = nan_to_null(rows, measure)
+    if scanned_bytes(rows) >= _setting(rows, SAMPLED_CUT_SETTING, SAMPLED_CUT_MIN_BYTES):
+        rows = _contenders(rows, keys, n, measure)
+    return first_n(rows, keys, order, n)
+
+
+def _contenders(rows: DataFrame, keys: Sequence[str], n: int, measure: str) -> DataFrame:
+    """Leave out, before any sorting, rows that provably cannot reach the top ``n``.
+
+    The n-th greatest value in a sample of a group is at most the n-th greatest of the whole group, so the result
+    is exact whatever the sample holds. Groups that get no such floor simply keep all their rows.
+    """
+    sample = rows.select(*keys, F.col(measure).alias("_floor")).sample(SAMPLED_CUT_FRACTION, seed=0)
+    floors = (
+        first_n(sample, keys, [F.desc_nulls_last("_floor")], n)
+        .where((F.col("rank") == n) & (F.octet_length(F.concat_ws("", *keys)) <= MAX_FLOOR_KEY_BYTES))
+        .drop("rank")
+        .orderBy(F.desc("_floor"))
+        .limit(MAX_FLOORS)
+    )
+    return (
+        rows.join(F.broadcast(floors), list(keys), "left")
+        .where(F.isnull("_floor") | (F.col(measure) >= F.col("_floor")))
+        .select(*map(quoted, rows.columns))
+    )
+
+
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return max(1, int(rows.sparkSession.conf.get(name, str(default))))
 
 
 def top_n_per_month(usage: DataFrame, n: int) -> DataFrame:
@@ -114,7 +151,7 @@ def running_totals(
     the rows, and a window sees either one slice or one row per slice.
     """
     whole_group = whole_group or {}
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+    rows_per_slice = _setting(rows, ROWS_PER_SLICE_SETTING, ROWS_PER_SLICE)
     rows = drop_null_keys(rows, keys)
     group = Window.partitionBy(*keys)
     largest, row_count = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
@@ -122,8 +159,8 @@ def running_totals(
         overall = {column: F.sum(totals[name]).over(group) for name, column in whole_group.items()}
         return rows.withColumns(_sums_in_order(keys, order, totals) | overall)
 
-    slices = min(MAX_SLICES, math.ceil(row_count / rows_per_slice))
-    sliced = rows.withColumn("_slice", _slice_number(rows, [*keys, *order], row_count, slices))
+    halvings = min(MAX_HALVINGS, math.ceil(math.log2(row_count / rows_per_slice)))
+    sliced = _with_slice_number(rows, [*keys, *order], row_count, halvings)
     slice_keys = ["_slice", *keys]
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -148,27 +185,31 @@ def _sums_in_order(keys: Sequence[str], order: Sequence[Column | str], totals: d
     return {name: F.sum(value).over(so_far) for name, value in totals.items()}
 
 
-def _slice_number(rows: DataFrame, order: Sequence[Column | str], row_count: int, slices: int) -> Column:
-    """A number that never falls along ``order`` and divides the rows about evenly.
+def _with_slice_number(rows: DataFrame, order: Sequence[Column | str], row_count: int, halvings: int) -> DataFrame:
+    """Add ``_slice``, a number that never falls along ``order`` and divides the rows about evenly.
 
-    The sample's size depends on ``slices`` alone. Its bounds become a constant of the plan, so a recomputed
-    partition puts every row into the same slice as before.
+    The sample's size depends on the number of slices alone. Its bounds become constants of the plan, so a
+    recomputed partition puts every row into the same slice as before.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
-    sort_key = F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)])
-    sample = rows.select(sort_key.alias("key")).sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
-    every_nth = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % SAMPLES_PER_SLICE == 0)
-    as_json, count = sample.agg(every_nth.alias("bounds")).select(F.to_json("bounds"), F.size("bounds")).first()
-    bounds = F.from_json(F.lit(as_json), T.ArrayType(sample.schema["key"].dataType))
-
-    # Binary search: take each step whose bound the row has reached.
-    steps = F.lit([1 << bit for bit in reversed(range(max(1, count.bit_length())))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(bounds, passed + step - 1) <= sort_key, passed + step).otherwise(passed),
+    keyed = rows.withColumn("_key", F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)]))
+    slices = 2**halvings
+    (bounds,) = (
+        keyed.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+        .agg(F.sort_array(F.collect_list("_key")).alias("sample"))
+        .selectExpr(f"transform(sequence(0L, {slices - 1}), i -> to_json(get(sample, i * size(sample) div {slices})))")
+        .first()
     )
 
+    # A binary search, written out step by step so that it compiles: each step halves every slice at its middle.
+    keyed = keyed.withColumn("_slice", F.lit(0))
+    for halving in range(halvings):
+        width = slices >> halving
+        middles = ",".join(bound or "null" for bound in bounds[width // 2 :: width])
+        middle = F.from_json(F.lit(f"[{middles}]"), T.ArrayType(keyed.schema["_key"].dataType))[F.col("_slice")]
+        keyed = keyed.withColumn("_slice", F.expr("2 * _slice") + F.when(middle <= F.col("_key"), 1).otherwise(0))
+    return keyed.drop("_key")
+
 
 def rank_all(
     rows: DataFrame, keys: Sequence[str], *, measure: str = "usages", tie_break: Sequence[str] | None = None

@@ -1,9 +1,9 @@
 """Leaderboards over other spans and sources than one month of the usage table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.periods import is_calendar_month, is_report_year, month_of, period, year_of
+from tallyboard.functions.periods import MONTHS, is_calendar_month, is_report_year
 from tallyboard.operators.leaderboards import preview
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, YEAR_MONTH, drop_null_keys, rank_all, top_n
 from tallyboard.operators.records import count_records, used_in_years, with_groups
@@ -29,28 +29,35 @@ def yearly_leaderboard(usage: DataFrame, n: int) -> DataFrame:
     )
 
 
-def rolling_leaderboard(usage: DataFrame, n: int, months: int = 12) -> DataFrame:
-    """The ``n`` most used articles over the span of ``months`` that ends with each month that has data.
+def rolling_year_leaderboard(usage: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most used articles over the twelve calendar months that end with each month that has data.
 
-    An article counts for some time after its last use. So each of its monthly sums is followed by empty rows up
-    to the next one, at most a span's worth, and a sliding window adds them up. That is far fewer rows than a copy
-    of every sum for every span that it belongs to.
+    An article's year becomes one row of twelve sums, which is also filed under the following year. The twelve
+    spans that end in a year are then plain arithmetic on that row, and no sum is shuffled once per span.
     """
-    rows = drop_null_keys(usage, ["article_code", "usages"]).where(is_calendar_month()).withColumn("used", period())
-    timeline = Window.partitionBy("article_code")
-    span = timeline.orderBy("period").rangeBetween(1 - months, 0)
+    rows = drop_null_keys(usage, ["article_code", "usages"]).where(is_calendar_month())
+    sums = ", ".join(f"sum(if(month = {month}, usages, NULL))" for month in MONTHS)
+    two_years = ", ".join(f"max({part}[{month - 1}])" for part in ("earlier", "own") for month in MONTHS)
+    span = [f"two_years[month + {offset}]" for offset in range(len(MONTHS))]
     totals = (
-        rows.groupBy("article_code", "used")
-        .agg(F.sum("usages").alias("usages"))
-        .withColumn("until", F.least(F.lead("used").over(timeline.orderBy("used")), F.col("used") + months))
-        .withColumn("period", F.expr("explode(sequence(used, until - 1))"))
-        .withColumn("usages", F.expr("if(period = used, usages, NULL)"))
-        .withColumns({"usages": F.sum("usages").over(span), "months_used": F.count("usages").over(span).cast("int")})
+        rows.groupBy("article_code", "year")
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .selectExpr("article_code", "stack(2, year + 0L, sums, NULL, year + 1L, NULL, sums) AS (year, own, earlier)")
+        .groupBy("article_code", "year")
+        .agg(F.expr(f"array({two_years}) AS two_years"))
+        .withColumn("month", F.expr("explode(sequence(1, 12))"))
+        .where(f"coalesce({', '.join(span)}) IS NOT NULL")
+        .selectExpr(
+            *YEAR_MONTH,
+            "article_code",
+            " + ".join(f"coalesce({cell}, 0)" for cell in span) + " AS usages",
+            " + ".join(f"int({cell} IS NOT NULL)" for cell in span) + " AS months_used",
+        )
     )
     return (
-        top_n(totals, ["period"], n)
-        .join(rows.select(F.col("used").alias("period")).distinct(), "period", "left_semi")
-        .select(year_of().alias("year"), month_of().alias("month"), "rank", "article_code", "usages", "months_used")
+        top_n(totals, YEAR_MONTH, n)
+        .join(rows.select(*YEAR_MONTH).distinct(), list(YEAR_MONTH))
+        .selectExpr("int(year) AS year", "month", "rank", "article_code", "usages", "months_used")
     )
 
 

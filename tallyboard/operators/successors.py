@@ -1,42 +1,47 @@
 """Following replaced articles to the code that stands for them today."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, top_n
 from tallyboard.schemas import require_columns
 from tallyboard.sources.scratch import stage
 
+JUMPS_PER_PASS = 3
+
 
 def _follow_links(articles: DataFrame) -> DataFrame:
     """For each replaced article, the ``target`` at which its chain has ``ended`` after ``hops`` links, if it does.
 
-    Every pass lets an article jump to its target's target, so a chain of length L takes about log2(L) passes.
-    While any chain with an end is open, each pass closes at least one; what stays open after that are loops.
-    Passes are staged as tables: a lost executor costs one pass, and Spark can split a much-used target.
+    In every pass an article jumps along the targets of the pass before, so its reach grows fourfold, and a chain
+    of a thousand links takes five passes. While any chain with an end is open, each pass closes at least one;
+    what stays open after that are loops. Passes are staged as tables: a lost executor costs one pass, and Spark
+    can split a target that many articles share.
     """
     require_columns(articles, "article_code", "replaced_by")
-    paths = articles.where("replaced_by IS NOT NULL").selectExpr(
+    still_open = articles.where("replaced_by IS NOT NULL").selectExpr(
         "article_code", "replaced_by AS target", "1L AS hops", "false AS ended"
     )
-    open_before = None
+    ended = still_open.limit(0)
     while True:
-        onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
-        jumped = (
-            paths.where("NOT ended")
-            .join(onward, "target", "left")
-            .selectExpr(
-                "article_code",
-                "coalesce(next_target, target) AS target",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_ended, true) AS ended",
-            )
-        )
-        paths = stage(jumped.union(paths.where("ended")))
-        still_open = paths.where("NOT ended").count()
-        if still_open in (0, open_before):
-            return paths
-        open_before = still_open
+        onward = ended.union(still_open)
+        for _ in range(JUMPS_PER_PASS):
+            still_open = _jump(still_open, onward)
+        progress = Observation()
+        jumped = stage(still_open.observe(progress, F.expr("bool_or(ended) AND NOT bool_and(ended) AS go_on")))
+        ended, still_open = ended.union(jumped.where("ended")), jumped.where("NOT ended")
+        if not progress.get["go_on"]:
+            return ended.union(still_open)
+
+
+def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each path by that of its target. A target without one is the end."""
+    return paths.join(onward.toDF("target", "next_target", "next_hops", "next_ended"), "target", "left").selectExpr(
+        "article_code",
+        "coalesce(next_target, target) AS target",
+        "hops + coalesce(next_hops, 0) AS hops",
+        "coalesce(next_ended, true) AS ended",
+    )
 
 
 def resolve_successors(articles: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, Leaderboard, gro
 from tallyboard.plans.datasets import write_report_table
 from tallyboard.plans.reports import write_group_outputs, write_monthly_outputs
 from tallyboard.schemas import MAX_GROUP_N, MAX_MONTHLY_N, require_data_for, require_report_years, require_top_n
+from tallyboard.session import together
 from tallyboard.sources.scratch import checkpoint
 from tallyboard.sources.tables import store_by_year
 
@@ -35,10 +36,12 @@ def ingest_workbooks(files: DataFrame, output: str) -> Ingest:
     opened = checkpoint(archives.open_yearly_files(files))
     offered = opened.select(*BY_SITE_AND_YEAR)
     loaded = opened.where("fault IS NULL").select(*BY_SITE_AND_YEAR)
-    return Ingest(
-        usage=store_by_year(archives.sheet_rows(archives.newest_versions(opened)), f"{output}/usage", loaded),
-        unreadable=store_by_year(archives.unreadable_files(opened), f"{output}/unreadable_files", offered),
+    usage, unreadable = together(
+        files.sparkSession,
+        lambda: store_by_year(archives.sheet_rows(archives.newest_versions(opened)), f"{output}/usage", loaded),
+        lambda: store_by_year(archives.unreadable_files(opened), f"{output}/unreadable_files", offered),
     )
+    return Ingest(usage, unreadable)
 
 
 @dataclass(frozen=True)

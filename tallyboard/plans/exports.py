@@ -4,26 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyboard.functions import names
-from tallyboard.functions.cells import padded, to_cell
+from tallyboard.functions.cells import make_cell, padded
 from tallyboard.operators.archives import FIELDS
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, PREVIEW_COLUMNS, Leaderboard
 from tallyboard.operators.records import count_records, used_in_years, with_groups
 from tallyboard.schemas import SHEET_HEADERS
 from tallyboard.sources.scratch import checkpoint, stage
 from tallyboard.sources.tables import store_by_year
-from tallyboard.sources.workbooks import as_sheet, write_workbooks
+from tallyboard.sources.workbooks import write_workbooks
 from tallyboard.sources.xlsx import MAX_DATA_ROWS
 
 
 def export_group_workbooks(board: Leaderboard, output: str) -> DataFrame:
     """One workbook per report, with a sheet for each group that runs by month and rank."""
-    rows = board.rows
     workbook = names.relative_path(names.GROUP_WORKBOOK, board.scope, board.n)
-    layout = as_sheet(rows, PREVIEW_COLUMNS)
-    return write_workbooks(rows, output, workbook=workbook, sheet="article_group", order=["month", "rank"], **layout)
+    return write_workbooks(
+        board.rows, output, workbook=workbook, sheet="article_group", order=["month", "rank"], columns=PREVIEW_COLUMNS
+    )
 
 
 def export_monthly_workbooks(board: Leaderboard, output: str, headers: DataFrame | None = None) -> DataFrame:
@@ -34,15 +33,17 @@ def export_monthly_workbooks(board: Leaderboard, output: str, headers: DataFrame
     """
     rows = board.rows
     if headers is None:
-        layout = as_sheet(rows, [name for name in rows.columns if name not in (*board.scope, "src_row")])
+        columns = [name for name in rows.columns if name not in (*board.scope, "src_row")]
     else:
-        rows = rows.join(headers, list(board.scope))
-        layout = {
-            "header": F.array_append("header", to_cell(F.lit(SHEET_HEADERS["rank"]), T.StringType())),
-            "cells": F.array_append(padded("cells", F.size("header")), to_cell(F.col("rank"), T.IntegerType())),
-        }
+        columns = None
+        rows = rows.join(headers, list(board.scope)).withColumns(
+            {
+                "header": F.array_append("header", make_cell("s", F.lit(SHEET_HEADERS["rank"]))),
+                "cells": F.array_append(padded("cells", F.size("header")), make_cell("n", F.col("rank"))),
+            }
+        )
     workbook = names.relative_path(names.MONTHLY_WORKBOOK, board.scope, board.n)
-    return write_workbooks(rows, output, workbook=workbook, order=["month", "rank"], **layout)
+    return write_workbooks(rows, output, workbook=workbook, order=["month", "rank"], columns=columns)
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,6 @@ def export_usage_workbooks(
         output,
         workbook=names.relative_path(names.USAGE_WORKBOOK, BY_SITE_AND_YEAR),
         order=["month", "article_code"],
-        **as_sheet(usage, FIELDS),
+        columns=FIELDS,
     )
     return UsageExport(written, too_large)

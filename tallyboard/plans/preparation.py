@@ -18,6 +18,7 @@ from tallyboard.schemas import (
     require_report_years,
     require_top_n,
 )
+from tallyboard.session import together
 from tallyboard.sources.scratch import checkpoint
 from tallyboard.sources.tables import read_dataset, store_by_year, write_partitions
 
@@ -45,10 +46,12 @@ def _store_set_aside(records: DataFrame, output: str, *, report_years_only: bool
 def prepare_monthly_usage(records: DataFrame, articles: DataFrame, output: str) -> PreparedUsage:
     """Count the log into ``<output>/usage``. Records without a time or a code go to ``<output>/set_aside``."""
     usage = with_groups(count_records(records), articles)
-    return PreparedUsage(
-        usage=store_by_year(usage, f"{output}/usage"),
-        set_aside=_store_set_aside(records, output, report_years_only=False),
+    stored, left_out = together(
+        records.sparkSession,
+        lambda: store_by_year(usage, f"{output}/usage"),
+        lambda: _store_set_aside(records, output, report_years_only=False),
     )
+    return PreparedUsage(stored, left_out)
 
 
 def validate_usage(usage: DataFrame, output: str) -> PreparedUsage:
@@ -90,11 +93,22 @@ def run_reports_from_records(
 
     counted = checkpoint(with_groups(count_records(records.where(used_in_years(records, years))), articles))
     require_data_for(counted, years)
-    store_by_year(counted, f"{output}/usage")
-    _store_set_aside(records, output, report_years_only=True)
 
-    group = group_leaderboard(counted, group_n).settled()
-    write_group_outputs(group, output, draw_charts=draw_charts)
-    monthly = monthly_leaderboard(counted, monthly_n).settled()
-    write_monthly_outputs(monthly, output, draw_charts=draw_charts)
+    def group_report() -> Leaderboard:
+        board = group_leaderboard(counted, group_n).settled()
+        write_group_outputs(board, output, draw_charts=draw_charts)
+        return board
+
+    def monthly_report() -> Leaderboard:
+        board = monthly_leaderboard(counted, monthly_n).settled()
+        write_monthly_outputs(board, output, draw_charts=draw_charts)
+        return board
+
+    group, monthly, *_ = together(
+        records.sparkSession,
+        group_report,
+        monthly_report,
+        lambda: store_by_year(counted, f"{output}/usage"),
+        lambda: _store_set_aside(records, output, report_years_only=True),
+    )
     return BothReports(group, monthly)

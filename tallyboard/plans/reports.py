@@ -26,6 +26,7 @@ from tallyboard.schemas import (
     require_report_years,
     require_top_n,
 )
+from tallyboard.session import together
 from tallyboard.sources.scratch import checkpoint
 
 
@@ -33,11 +34,13 @@ def write_group_outputs(
     board: Leaderboard, output: str, *, save_excel: bool = True, draw_charts: bool = False
 ) -> DataFrame:
     """Write a group leaderboard's workbooks, heatmap cells and images; return the stored cells for its N."""
+    cells = heatmap_cells(board.rows, board.scope)
+    steps = [lambda: write_report_table(cells, board, f"{output}/heatmap_cells")]
     if save_excel:
-        export_group_workbooks(board, output)
+        steps.append(lambda: export_group_workbooks(board, output))
     if draw_charts:
-        draw_heatmaps(board.rows, board.n, output, board.scope)
-    stored = write_report_table(heatmap_cells(board.rows, board.scope), board, f"{output}/heatmap_cells")
+        steps.append(lambda: draw_heatmaps(board.rows, board.n, output, board.scope))
+    stored, *_ = together(cells.sparkSession, *steps)
     return stored.where(F.col("top_n") == board.n).drop("top_n")
 
 
@@ -94,7 +97,8 @@ def run_group_report(
         F.sum("usages").alias("total_usages"),
     )
     charts = cells.groupBy("year").agg(F.count("*").alias("heatmap_cells"))
-    return checkpoint(board.statuses.join(sheets, "year", "left").join(charts, "year", "left"))
+    figures = sheets.join(charts, "year", "left").fillna(0, ["heatmap_cells"])
+    return checkpoint(board.statuses.join(figures, "year", "left"))
 
 
 def run_monthly_report(

@@ -10,6 +10,7 @@ from tallyboard.operators.leaderboards import group_leaderboard, preview
 from tallyboard.plans.datasets import write_report_table
 from tallyboard.plans.reports import of_years, write_group_outputs
 from tallyboard.schemas import MAX_GROUP_N, require_data_for, require_report_years, require_top_n
+from tallyboard.session import together
 from tallyboard.sources import files
 from tallyboard.sources.tables import partitions_of, read_dataset
 
@@ -59,8 +60,12 @@ class ReportAttempt:
         """Write the outputs of some years without recording them as finished; return those not refused."""
         board = group_leaderboard(of_years(self.usage, years), self.n).settled()
         require_data_for(board.statuses, years)
-        write_report_table(board.rows.withColumn("attempt", F.lit(self.number)), board, f"{self.output}/leaderboard")
-        write_group_outputs(board, self.output, save_excel=self.save_excel)
+        rows = board.rows.withColumn("attempt", F.lit(self.number))
+        together(
+            rows.sparkSession,
+            lambda: write_report_table(rows, board, f"{self.output}/leaderboard"),
+            lambda: write_group_outputs(board, self.output, save_excel=self.save_excel),
+        )
         return sorted(row.year for row in board.statuses.collect() if row.status == "ok")
 
     def leaderboard(self) -> DataFrame:

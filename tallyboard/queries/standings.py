@@ -24,7 +24,7 @@ FROM {sql.top(5, "year, article_group", source="totals", tie_break="article_code
 
 def rolling_year_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten over the twelve months that end with each month, across year ends."""
-    return standings.rolling_leaderboard(read_table(spark, data_dir, "usage_counts"), MONTHLY_TOP_N)
+    return standings.rolling_year_leaderboard(read_table(spark, data_dir, "usage_counts"), MONTHLY_TOP_N)
 
 
 ROLLING_YEAR_LEADERBOARD_SQL = f"""

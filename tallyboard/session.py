@@ -1,5 +1,9 @@
-"""A Spark session with the settings that the jobs work best with."""
+"""The Spark session: the settings that the jobs work best with, and running steps side by side in it."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -16,3 +20,13 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "tallyboard", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, the resources and ``spark.checkpoint.dir`` come from the deployment."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps as concurrent Spark jobs and return their results; if one fails, raise once all have ended.
+
+    Writing a year's workbook occupies one task, so alone it would leave most of a cluster idle.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -16,7 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset with a declared schema, in the schema's column order."""
-    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+    return spark.read.schema(schema).parquet(str(path)).select(*map(quoted, schema.names))
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` merely selects from. 0 if it takes more work, so is dear to read twice."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "View"):
+        plan = plan.child()
+    return int(plan.relation().sizeInBytes()) if plan.nodeName() == "LogicalRelation" else 0
 
 
 def partition_folder(keys: Sequence[str], values: Sequence) -> str:

@@ -1,7 +1,7 @@
 """Excel workbooks as a Spark source and sink. A workbook cannot be split, so the parallelism is across files."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -11,24 +11,17 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyboard.functions import names
-from tallyboard.functions.cells import label_in, row_xml, to_cell
+from tallyboard.functions.cells import cells_as_xml, columns_as_xml, make_cell
 from tallyboard.operators.sheet_names import SheetNamer
-from tallyboard.schemas import SHEET_HEADERS, quoted
+from tallyboard.schemas import SHEET_HEADERS
 from tallyboard.sources import files, xlsx
 from tallyboard.sources.scratch import checkpoint
 
 DEFAULT_SHEET = "Sheet1"
 
-_CELLS = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
-_SHEET = pa.schema(
-    {
-        "error": pa.string(),
-        "sheet_index": pa.int32(),
-        "sheet_name": pa.string(),
-        "header": _CELLS,
-        "rows": pa.list_(pa.struct({"src_row": pa.int64(), "cells": _CELLS})),
-    }
-)
+_CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
+_ROW = pa.struct({"src_row": pa.int64(), "cells": pa.list_(_CELL)})
+_SHEET = pa.schema({"error": pa.string(), "sheet_index": pa.int32(), "sheet_name": pa.string(), "rows": pa.list_(_ROW)})
 _WRITTEN = pa.schema({"workbook": pa.string(), "sheets": pa.int64(), "sheet_rows": pa.int64()})
 
 # Decoded sheets are handed back to Spark once they add up to this many rows.
@@ -50,7 +43,7 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     Each site's archive is a folder ``site_<id>``. Yearly folders that lie outside any site's belong to site 0,
     so a single archive needs no rearranging. Spark does not list files of zero bytes.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(root))
     below_root = F.substring("path", len(files.qualified(spark, root).replace(":///", ":/")) + 2, 1 << 20)
     return found.select(
         F.xxhash64(below_root, "modificationTime").alias("file_id"),
@@ -63,8 +56,9 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
 def decode_sheets(workbooks: DataFrame, *, all_sheets: bool = False) -> DataFrame:
     """Replace ``content`` by the workbook's first sheet, or give one row for each of its sheets.
 
-    A sheet has ``sheet_index``, ``sheet_name``, ``header`` (the cells of row 1) and ``rows`` (``src_row`` and
-    ``cells`` of each row below it). A file that does not open has the reason in ``error``, and the job goes on.
+    A sheet has ``sheet_index``, ``sheet_name``, ``header`` (the cells of row 1) and ``rows``: the ``cells`` of
+    each row that holds anything, and its ``src_row``, which is 0 for the header. A file that does not open has the
+    reason in ``error``, and the job goes on.
     """
     kept = workbooks.drop("content").schema
 
@@ -73,48 +67,44 @@ def decode_sheets(workbooks: DataFrame, *, all_sheets: bool = False) -> DataFram
             contents = (content.as_py() for content in batch["content"])
             yield from _sheet_batches(batch.drop_columns("content"), contents, all_sheets)
 
-    return workbooks.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_SHEET)]))
+    sheets = workbooks.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_SHEET)]))
+    header = "coalesce(get(rows, int(array_position(rows.src_row, 0)) - 1).cells, array())"
+    return sheets.withColumn("header", F.expr(header))
 
 
 def _sheet_batches(owners: pa.RecordBatch, contents: Iterator[bytes], all_sheets: bool) -> Iterator[pa.RecordBatch]:
-    def as_batch(indexes: list[int], sheets: list[dict]) -> pa.RecordBatch:
-        columns = [*owners.take(indexes).columns, *pa.RecordBatch.from_pylist(sheets, _SHEET).columns]
+    """Each row of ``owners`` next to the sheets of its content, in batches of bounded size."""
+
+    def as_batch(sheets: list[tuple]) -> pa.RecordBatch:
+        indexes, *details, rows = map(list, zip(*sheets))
+        nested = pa.ListArray.from_arrays([0, *accumulate(map(len, rows))], pa.concat_arrays(rows))
+        columns = [*owners.take(indexes).columns, *pa.record_batch([*details, nested], _SHEET).columns]
         return pa.RecordBatch.from_arrays(columns, [*owners.schema.names, *_SHEET.names])
 
-    indexes, sheets, row_count = [], [], 0
+    pending, row_count = [], 0
     for index, content in enumerate(contents):
-        for sheet in islice(_sheets_in(content), None if all_sheets else 1):
-            indexes.append(index)
-            sheets.append(sheet)
-            row_count += 1 + len(sheet.get("rows", ()))
+        for *details, rows in islice(_sheets_in(content), None if all_sheets else 1):
+            pending.append((index, *details, rows))
+            row_count += 1 + len(rows)
             if row_count >= _ROWS_PER_BATCH:
-                yield as_batch(indexes, sheets)
-                indexes, sheets, row_count = [], [], 0
-    if sheets:
-        yield as_batch(indexes, sheets)
+                yield as_batch(pending)
+                pending, row_count = [], 0
+    if pending:
+        yield as_batch(pending)
 
 
-def _sheets_in(content: bytes) -> Iterator[dict]:
+def _sheets_in(content: bytes) -> Iterator[tuple]:
     try:
-        for sheet_index, (name, rows) in enumerate(xlsx.unpack(content), start=1):
-            yield {
-                "sheet_index": sheet_index,
-                "sheet_name": name,
-                "header": next((cells for number, cells in rows if number == 1), []),
-                "rows": [(number - 1, cells) for number, cells in rows if number > 1],
-            }
+        for sheet_index, sheet in enumerate(xlsx.unpack(content), start=1):
+            fields = [pa.array(sheet.kinds, pa.string()), pa.array(sheet.values, pa.string())]
+            cells = pa.ListArray.from_arrays(sheet.offsets, pa.StructArray.from_arrays(fields, fields=list(_CELL)))
+            src_rows = pa.array([number - 1 for number in sheet.row_numbers], pa.int64())
+            yield None, sheet_index, sheet.name, pa.StructArray.from_arrays([src_rows, cells], fields=list(_ROW))
     except MemoryError:
         raise
     except Exception as error:
         # The bytes are in memory, so whatever else goes wrong is a fault of the file and would on every retry.
-        yield {"error": f"{type(error).__name__}: {error}"}
-
-
-def as_sheet(table: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """The ``header`` and ``cells`` that show the given columns under their workbook headers."""
-    header = [to_cell(F.lit(SHEET_HEADERS.get(name, name)), T.StringType()) for name in columns]
-    cells = [to_cell(F.col(quoted(name)), table.schema[name].dataType) for name in columns]
-    return {"header": F.array(*header), "cells": F.array(*cells)}
+        yield f"{type(error).__name__}: {error}", None, None, pa.array([], _ROW)
 
 
 def write_workbooks(
@@ -123,15 +113,16 @@ def write_workbooks(
     *,
     workbook: Column,
     order: Sequence[str],
-    header: Column,
-    cells: Column,
+    columns: Sequence[str] | None,
     sheet: str | None = None,
 ) -> DataFrame:
     """Write each row into the workbook whose path below ``folder`` it names, replacing any earlier file.
 
-    With ``sheet``, a workbook has one sheet per value of that column, in ascending order. Spark sorts and renders
-    the rows; a task only streams them into the file. Returns ``workbook``, ``sheets`` and ``sheet_rows`` for each
-    file, once all are written.
+    A sheet shows ``columns`` under their workbook headers. If that is None, the rows bring their own ``header``
+    and ``cells``. With ``sheet``, a workbook has one sheet per value of that column, in ascending order.
+
+    Spark sorts and renders the rows; a task only streams them into the file. Returns ``workbook``, ``sheets`` and
+    ``sheet_rows`` for each file, once all are written.
     """
     spark = rows.sparkSession
     folder = files.qualified(spark, folder)
@@ -145,24 +136,21 @@ def write_workbooks(
                 sheet_count, row_count = xlsx.pack(stream, sheets)
             yield pa.record_batch([[name], [sheet_count], [row_count]], schema=_WRITTEN)
 
-    place = F.row_number().over(Window.partitionBy("workbook", "sheet").orderBy(*order))
-    header_xml = F.when(F.col("place") == 1, row_xml(F.col("header"), F.lit(1)))
+    if columns is None:
+        row_xml = cells_as_xml("cells", "_row")
+    else:
+        row_xml = columns_as_xml([rows.schema[name] for name in columns], "_row")
+    header = F.array(*[make_cell("s", F.lit(SHEET_HEADERS.get(name, name))) for name in columns or ()])
     return checkpoint(
-        rows.select("*", workbook.alias("_workbook"), (F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)).alias("_sheet"))
+        rows.withColumns({"_workbook": workbook, "_sheet": F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)})
         .repartition(files.task_count(spark), "_workbook")
+        .withColumn("_row", F.row_number().over(Window.partitionBy("_workbook", "_sheet").orderBy(*order)) + 1)
+        .sortWithinPartitions("_workbook", "_sheet", *order)
+        .withColumn("_header", F.col("header") if columns is None else header)
         .select(
-            F.col("_workbook").alias("workbook"),
-            F.col("_sheet").alias("sheet"),
-            *order,
-            header.alias("header"),
-            cells.alias("cells"),
-        )
-        .withColumn("place", place)
-        .sortWithinPartitions("workbook", "sheet", *order)
-        .select(
-            "workbook",
-            F.col("sheet").cast("string"),
-            F.concat_ws("", header_xml, row_xml(F.col("cells"), F.col("place") + 1)).alias("xml"),
+            "_workbook",
+            F.expr("string(_sheet) AS sheet"),
+            F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml).alias("xml"),
         )
         .mapInArrow(write, from_arrow_schema(_WRITTEN))
     )
@@ -183,10 +171,11 @@ def read_back(written: DataFrame, folder: str, columns: dict[str, str]) -> DataF
             yield from _sheet_batches(batch, contents, all_sheets=True)
 
     listed = written.select("workbook").repartition(files.task_count(spark))
-    values = [label_in(f"get(cells, {at})").cast(kind).alias(name) for at, (name, kind) in enumerate(columns.items())]
+    values = [F.expr(f"CAST(get(cells, {at}).value AS {columns[name]}) AS {name}") for at, name in enumerate(columns)]
     return (
         listed.mapInArrow(load, T.StructType([*listed.schema, *from_arrow_schema(_SHEET)]))
         .where("assert_true(error IS NULL, concat(workbook, ' cannot be read: ', error)) IS NULL")
         .select("workbook", "sheet_index", "sheet_name", F.inline("rows"))
+        .where("src_row > 0")
         .select("workbook", "sheet_index", "sheet_name", F.col("src_row").cast("int").alias("sheet_row"), *values)
     )

@@ -7,20 +7,20 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from io import BytesIO
-from itertools import islice
+from itertools import chain, islice, repeat
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
 
 from tallyboard.functions.cells import LOOKS_ESCAPED, UNSTORABLE
 
-Cell = tuple[str, str] | None
-SheetRow = tuple[int, list[Cell]]
-
 MAX_DATA_ROWS = 1_048_575
 MAX_COLUMNS = 16_384
 
+_CHUNK_BYTES = 1 << 14
+
 # Namespaces and media types that the Office Open XML standard prescribes.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -33,8 +33,22 @@ _ESCAPES = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 _NEEDS_ESCAPE = re.compile(f"{UNSTORABLE}|{LOOKS_ESCAPED}")
 
 
-def unpack(content: bytes) -> Iterator[tuple[str, list[SheetRow]]]:
-    """Yield each sheet in tab order: its name, and its rows that hold anything as (row number, cells)."""
+@dataclass
+class Sheet:
+    """A sheet's cells as flat lists, which Arrow takes over without an object per cell.
+
+    The row numbered ``row_numbers[i]`` has the cells from ``offsets[i]`` to ``offsets[i + 1]``, from column A on.
+    """
+
+    name: str
+    row_numbers: list[int] = field(default_factory=list)
+    offsets: list[int] = field(default_factory=lambda: [0])
+    kinds: list[str | None] = field(default_factory=list)
+    values: list[str | None] = field(default_factory=list)
+
+
+def unpack(content: bytes) -> Iterator[Sheet]:
+    """Yield a workbook's sheets in tab order. Each is parsed only when it is asked for."""
     with zipfile.ZipFile(BytesIO(content)) as archive:
         (book,) = (path for kind, path in _links(archive, "").values() if kind == "officeDocument")
         links = _links(archive, book)
@@ -42,66 +56,81 @@ def unpack(content: bytes) -> Iterator[tuple[str, list[SheetRow]]]:
             _text(item, namespace)
             for kind, path in links.values()
             if kind == "sharedStrings"
-            for item, namespace in _elements(archive, path, "si")
+            for item, namespace in _children(archive, path, "sst")
         ]
-        tabs = [dict(tab.attrib) for tab, _ in _elements(archive, book, "sheet")]
+        tabs = [tab.attrib for tab, _ in _children(archive, book, "sheets")]
         sheets = [(tab["name"], links[link]) for tab in tabs for key, link in tab.items() if key.endswith("}id")]
         sheets = [(name, path) for name, (kind, path) in sheets if kind == "worksheet"]
         if not sheets:
             raise ValueError("the workbook has no sheet")
         for name, path in sheets:
-            yield _unescape(name), list(_rows(archive, path, shared))
+            yield _read_sheet(_unescape(name), _children(archive, path, "sheetData"), shared)
 
 
-def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, path: str, parent_name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """Stream the children of one element of a member, with their namespace, holding only a few at a time."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(path) as member:
-        for _, element in ElementTree.iterparse(member):
-            if element.tag.endswith(suffix):
-                yield element, element.tag[: -len(name)]
-                element.clear()
+        for chunk in chain(iter(lambda: member.read(_CHUNK_BYTES), b""), [None]):
+            if chunk:
+                parser.feed(chunk)
+            else:
+                parser.close()
+            parent = document.find(f".//{{*}}{parent_name}")
+            if parent is not None:
+                complete = parent[:-1] if chunk else parent[:]
+                del parent[: len(complete)]
+                yield from zip(complete, repeat(parent.tag.removesuffix(parent_name)))
 
 
 def _links(archive: zipfile.ZipFile, owner: str) -> dict[str, tuple[str, str]]:
+    """The kind and path of each member that ``owner`` links to, by the link's id."""
     folder, name = posixpath.split(owner)
     return {
         link.get("Id"): (
             posixpath.basename(link.get("Type")),
             posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/"),
         )
-        for link, _ in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+        for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     }
 
 
-def _rows(archive: zipfile.ZipFile, path: str, shared: list[str]) -> Iterator[SheetRow]:
+def _read_sheet(name: str, rows: Iterator[tuple[ElementTree.Element, str]], shared: list[str]) -> Sheet:
+    sheet = Sheet(name)
+    kinds, values = sheet.kinds, sheet.values
+    columns = {}
     number = 0
-    indexes = {}
-    for row, namespace in _elements(archive, path, "row"):
-        number = int(row.get("r", number + 1))
-        cells = []
-        for cell in row.findall(namespace + "c"):
+    for row, namespace in rows:
+        start = len(values)
+        value_tag = namespace + "v"
+        column = -1
+        for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
-            if letters and letters not in indexes:
-                indexes[letters] = _column_index(letters)
-            index = indexes.get(letters, len(cells))
-            cells.extend([None] * (index + 1 - len(cells)))
-            cells[index] = _cell(cell, namespace, shared)
-        if any(cells):
-            yield number, cells
-
-
-def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> Cell:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        item = cell.find(namespace + "is")
-        kind, value = "s", "" if item is None else _text(item, namespace)
-    else:
-        value = cell.findtext(namespace + "v")
-        if value and kind == "s":
-            value = shared[int(value)]
-        elif value and kind == "str":
-            kind, value = "s", _unescape(value)
-    return (kind, value) if value else None
+            if letters and letters not in columns:
+                columns[letters] = _column_index(letters)
+            column = columns[letters] if letters else column + 1
+
+            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "s":
+                value = value and shared[int(value)]
+            elif kind == "inlineStr":
+                kind, value = "s", _text(cell.find(namespace + "is"), namespace)
+            elif kind == "str":
+                kind, value = "s", value and _unescape(value)
+            if not value:
+                continue
+            while len(values) <= start + column:
+                kinds.append(None)
+                values.append(None)
+            kinds[start + column], values[start + column] = kind, value
+
+        number = int(row.get("r", number + 1))
+        if len(values) > start:
+            sheet.row_numbers.append(number)
+            sheet.offsets.append(len(values))
+    return sheet
 
 
 def _column_index(letters: str) -> int:
@@ -113,10 +142,14 @@ def _column_index(letters: str) -> int:
     return number - 1
 
 
-def _text(item: ElementTree.Element, namespace: str) -> str:
+def _text(item: ElementTree.Element | None, namespace: str) -> str:
     """Plain or rich text. Reading aids for East Asian scripts are not part of it."""
-    runs = [item, *item.findall(namespace + "r")]
-    return _unescape("".join([run.findtext(namespace + "t", "") for run in runs]))
+    if item is None:
+        return ""
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _unescape(text)
 
 
 def _unescape(text: str) -> str:

@@ -5,6 +5,10 @@ clock must not push all others out. The stream's only state is the set of record
 of which a batch rewrites just the months that it has records for.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,8 +46,15 @@ CLOSED_LEADERBOARD = Table(
 
 
 def _first_deliveries(records: DataFrame) -> DataFrame:
+    """Each record once. The stream's state would get all copies of a record in one task, so tasks thin them first."""
     require_columns(records, "record_id", "article_code", "used_at", "received_at")
-    return records.dropDuplicates(["record_id"])
+
+    def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["record_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return records.mapInArrow(thin_copies, records.schema).dropDuplicates(["record_id"])
 
 
 def _add_usage(snapshot: Snapshot, batch: DataFrame, articles: DataFrame) -> set[tuple]:
