@@ -5,8 +5,8 @@ over the count that it took to make the top N of its group in that month.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import is_calendar_month, month_of, period
@@ -82,16 +82,26 @@ def predict_entries(usage: DataFrame, n: int, year: int) -> DataFrame:
             f"coalesce(lead(period) {next_month} = period + 1 AND lead(led) {next_month}, false) AS leads",
             f"array({', '.join(_FEATURES)}) AS features",
         )
-    ).withColumns({"features": array_to_vector("features"), "label": F.col("leads").cast("double")})
+    )
     known = cases.where(f"target < {12 * year}")
     wanted = cases.where(f"target BETWEEN {12 * year} AND {12 * year + 11}")
 
-    if known.select("leads").distinct().count() == 2:
-        model = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(known)
-        predicted = model.transform(wanted).withColumn("probability", vector_to_array("probability")[1])
-    else:
-        # Without both outcomes there is nothing to learn, and the best guess is that things stay as they are.
-        predicted = wanted.withColumn("probability", F.col("led_before").cast("double"))
-    return predicted.select(
-        month_of("target").alias("month"), "article_group", "article_code", "led_before", "leads", "probability"
+    return wanted.select(
+        month_of("target").alias("month"),
+        "article_group",
+        "article_code",
+        "led_before",
+        "leads",
+        _fit(known).alias("probability"),
     )
+
+
+def _fit(known: DataFrame) -> Column:
+    """The learned probability as a plain expression over ``features``."""
+    if known.select("leads").distinct().count() < 2:
+        # Without both outcomes there is nothing to learn, and the best guess is that things stay as they are.
+        return F.col("led_before").cast("double")
+    examples = known.select(array_to_vector("features").alias("features"), F.expr("double(leads) AS label"))
+    model = LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4).fit(examples)
+    terms = [f"{weight!r}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray().tolist())]
+    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")

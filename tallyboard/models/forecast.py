@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import MONTHS, period, sums_by_month
 from tallyboard.operators.quality import used_rows
-from tallyboard.sources.scratch import checkpoint
+from tallyboard.sources.scratch import checkpoint, stage
 
 # The weight of a year relative to the one after it.
 YEAR_DECAY = 0.6
@@ -36,7 +36,7 @@ def forecast_usage(sums: DataFrame, last_year: int) -> DataFrame:
     history = sums.where(F.col("year") <= last_year)
     # A month in which no article at all has a row was not recorded; it says nothing about any of them.
     anything_used = ", ".join(f"max(sums[{month - 1}]) > 0" for month in MONTHS)
-    recorded = history.groupBy("year").agg(F.expr(f"array({anything_used}) AS recorded"))
+    recorded = stage(history.groupBy("year").agg(F.expr(f"array({anything_used}) AS recorded")))
     article = Window.partitionBy("article_code")
 
     months = (

@@ -63,9 +63,9 @@ def open_yearly_files(files: DataFrame, years: Sequence[int] | None = None) -> D
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so a table of fewer splits than cores is dealt out first."""
+    """Decoding costs far more than reading, so a table of few splits is dealt out over all cores first."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
+    return files if files.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_id")
 
 
 def _column_of(field: str) -> Column:

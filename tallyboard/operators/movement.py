@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.periods import is_calendar_month, month_of, period, year_of
 from tallyboard.operators.ranking import drop_null_keys
 from tallyboard.operators.standings import group_leaders
+from tallyboard.sources.scratch import stage
 
 
 def calendar_leaders(usage: DataFrame, n: int) -> DataFrame:
@@ -66,7 +67,7 @@ def year_over_year(usage: DataFrame) -> DataFrame:
     )
     sums = [F.sum("usages").alias("usages"), F.sum("previous_usages").alias("previous_usages")]
     years = rows.select(F.col("year").cast("bigint")).distinct()
-    compared = years.join(years.selectExpr("year + 1 AS year"), "year", "left_semi")
+    compared = stage(years.join(years.selectExpr("year + 1 AS year"), "year", "left_semi"))
     return (
         filed.groupBy("year", "article_code")
         .agg(*sums)

@@ -1,9 +1,9 @@
 """Leaderboards over other spans and sources than one month of the usage table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.periods import MONTHS, is_calendar_month, is_report_year
+from tallyboard.functions.periods import is_calendar_month, is_report_year, month_of, period, year_of
 from tallyboard.operators.leaderboards import preview
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, YEAR_MONTH, drop_null_keys, rank_all, top_n
 from tallyboard.operators.records import count_records, used_in_years, with_groups
@@ -32,32 +32,29 @@ def yearly_leaderboard(usage: DataFrame, n: int) -> DataFrame:
 def rolling_year_leaderboard(usage: DataFrame, n: int) -> DataFrame:
     """The ``n`` most used articles over the twelve calendar months that end with each month that has data.
 
-    An article's year becomes one row of twelve sums, which is also filed under the following year. The twelve
-    spans that end in a year are then plain arithmetic on that row, and no sum is shuffled once per span.
+    A monthly sum enters its article's total in its own month and leaves it twelve months later. The running sum
+    of these two changes holds until the next one, so no sum is shuffled once per span that it belongs to.
     """
-    rows = drop_null_keys(usage, ["article_code", "usages"]).where(is_calendar_month())
-    sums = ", ".join(f"sum(if(month = {month}, usages, NULL))" for month in MONTHS)
-    two_years = ", ".join(f"max({part}[{month - 1}])" for part in ("earlier", "own") for month in MONTHS)
-    span = [f"two_years[month + {offset}]" for offset in range(len(MONTHS))]
+    rows = drop_null_keys(usage, ["article_code", "usages"]).where(is_calendar_month()).withColumn("period", period())
+    timeline = Window.partitionBy("article_code").orderBy("since")
     totals = (
-        rows.groupBy("article_code", "year")
-        .agg(F.expr(f"array({sums}) AS sums"))
-        .selectExpr("article_code", "stack(2, year + 0L, sums, NULL, year + 1L, NULL, sums) AS (year, own, earlier)")
-        .groupBy("article_code", "year")
-        .agg(F.expr(f"array({two_years}) AS two_years"))
-        .withColumn("month", F.expr("explode(sequence(1, 12))"))
-        .where(f"coalesce({', '.join(span)}) IS NOT NULL")
-        .selectExpr(
-            *YEAR_MONTH,
-            "article_code",
-            " + ".join(f"coalesce({cell}, 0)" for cell in span) + " AS usages",
-            " + ".join(f"int({cell} IS NOT NULL)" for cell in span) + " AS months_used",
+        rows.groupBy("article_code", "period")
+        .agg(F.sum("usages").alias("usages"))
+        .selectExpr("article_code", "stack(2, period, usages, 1, period + 12, -usages, -1) AS (since, usages, months)")
+        .withColumns(
+            {
+                "usages": F.sum("usages").over(timeline),
+                "months_used": F.sum("months").over(timeline).cast("int"),
+                "until": F.lead("since").over(timeline),
+            }
         )
+        .where("months_used > 0 AND until > since")
+        .selectExpr("explode(sequence(since, until - 1)) AS period", "article_code", "usages", "months_used")
     )
     return (
-        top_n(totals, YEAR_MONTH, n)
-        .join(rows.select(*YEAR_MONTH).distinct(), list(YEAR_MONTH))
-        .selectExpr("int(year) AS year", "month", "rank", "article_code", "usages", "months_used")
+        top_n(totals, ["period"], n)
+        .join(rows.select("period").distinct(), "period", "left_semi")
+        .select(year_of().alias("year"), month_of().alias("month"), "rank", "article_code", "usages", "months_used")
     )
 
 

@@ -1,6 +1,6 @@
 """Following replaced articles to the code that stands for them today."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, top_n
@@ -27,10 +27,9 @@ def _follow_links(articles: DataFrame) -> DataFrame:
         onward = ended.union(still_open)
         for _ in range(JUMPS_PER_PASS):
             still_open = _jump(still_open, onward)
-        progress = Observation()
-        jumped = stage(still_open.observe(progress, F.expr("bool_or(ended) AND NOT bool_and(ended) AS go_on")))
+        jumped = stage(still_open)
         ended, still_open = ended.union(jumped.where("ended")), jumped.where("NOT ended")
-        if not progress.get["go_on"]:
+        if not jumped.selectExpr("bool_or(ended) AND NOT bool_and(ended)").first()[0]:
             return ended.union(still_open)
 
 

@@ -60,12 +60,12 @@ def export_usage_workbooks(
     """Turn the raw log into each site's archive of yearly input workbooks.
 
     A site's year that does not fit a sheet gets no file, never a shortened one. It is listed in the table
-    ``_too_large`` below ``output``.
+    ``too_large`` below ``output``.
     """
     usage = checkpoint(with_groups(count_records(records.where(used_in_years(records)), "site_id"), articles))
     sizes = stage(usage.groupBy(*BY_SITE_AND_YEAR).agg(F.count("*").alias("row_count")))
     too_large = sizes.where(F.col("row_count") > max_rows)
-    listed = store_by_year(too_large, f"{output}/_too_large", replaces=sizes.select(*BY_SITE_AND_YEAR))
+    listed = store_by_year(too_large, f"{output}/too_large", replaces=sizes.select(*BY_SITE_AND_YEAR))
     written = write_workbooks(
         usage.join(listed, list(BY_SITE_AND_YEAR), "left_anti"),
         output,
