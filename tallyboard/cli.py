@@ -182,6 +182,13 @@ def stream_edits(spark: SparkSession, args: Namespace) -> None:
     edits.start_corrections(arriving, args.store, interval=args.interval).awaitTermination()
 
 
+@_command("edits", "usage", "top-n", "store", "[interval]")
+def stream_edited_leaderboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the monthly leaderboard right as corrections arrive, leaving the usage table as it is."""
+    arriving, usage = read_stream(spark, args.edits, EDIT_SCHEMA), spark.read.parquet(args.usage)
+    edits.start_edited_leaderboard(arriving, usage, args.top_n, args.store, interval=args.interval).awaitTermination()
+
+
 @_command("workbooks", "store", "[interval]")
 def stream_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Keep the archives' usage table current as workbooks arrive."""

@@ -214,11 +214,13 @@ def _with_slice_number(rows: DataFrame, order: Sequence[Column | str], row_count
 def rank_all(
     rows: DataFrame, keys: Sequence[str], *, measure: str = "usages", tie_break: Sequence[str] | None = None
 ) -> DataFrame:
-    """Give every row its ``rank`` from 1 within its group, with no cut. Rows without a key or measure are left out."""
+    """Give every row its ``rank`` from 1 within its group, with no cut and therefore as a ``bigint``.
+
+    Rows without a key or a measure are left out.
+    """
     rows = drop_null_keys(nan_to_null(rows, measure), [measure])
     order = [descending(rows, measure), *(tie_break or default_tie_break(rows))]
-    ranked = running_totals(rows, keys, order, {"rank": F.lit(1)})
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return running_totals(rows, keys, order, {"rank": F.lit(1)})
 
 
 def sort_by_usage(usage: DataFrame) -> DataFrame:

@@ -82,18 +82,26 @@ def count_facts(
 
 
 def dormant_articles(articles: DataFrame, records: DataFrame, *, since: date, report_date: date) -> DataFrame:
-    """The master's articles without a use from ``since`` until before ``report_date``, with their earlier use."""
+    """The master's articles without a use from ``since`` until before ``report_date``, with their earlier use.
+
+    One recent use rules an article out, so recent records drop their ids and collapse before the shuffle.
+    """
     require_columns(records, "record_id", "article_code", "used_at")
-    earlier = (
+    is_earlier = ~used_between(records, since, report_date)
+    uses = (
         records.where(used_between(records, date(FIRST_YEAR, 1, 1), report_date))
-        .select("record_id", "article_code", F.to_date("used_at").alias("used_on"))
+        .select(
+            "article_code",
+            F.when(is_earlier, F.col("record_id")).alias("record_id"),
+            F.when(is_earlier, F.to_date("used_at")).otherwise(since).alias("used_on"),
+        )
         .distinct()
         .groupBy("article_code")
         .agg(F.count("*").alias("earlier_usages"), F.max("used_on").alias("last_used_on"))
     )
     return (
         articles.select("article_code", "article_group", "replaced_by")
-        .join(earlier, "article_code", "left")
+        .join(uses, "article_code", "left")
         .where(F.isnull("last_used_on") | (F.col("last_used_on") < since))
         .withColumn("earlier_usages", F.zeroifnull("earlier_usages"))
     )

@@ -27,6 +27,16 @@ APPLIED_EDITS = Table("applied_edits", "src_row bigint, edited_at timestamp_ntz,
 _ROW = ("src_row", "year", "month", "article_group", "article_code", "usages", "note")
 
 
+def deciding_edits(edits: DataFrame) -> DataFrame:
+    """The one edit that counts for each edited row."""
+    return first_n(edits, ["src_row"], [F.desc("edited_at"), F.desc("edit_id")], 1).drop("rank")
+
+
+def counted_leaders(usage: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The top ``n`` of the rows that have all keys and a count. A stored leaderboard refuses no year."""
+    return top_n(drop_null_keys(usage, [*keys, "usages"]), keys, n)
+
+
 def create_usage_store(
     usage: DataFrame, root: str, *, n: int | None = None, ranked_by: Sequence[str] = YEAR_GROUP_MONTH
 ) -> Snapshot:
@@ -42,7 +52,7 @@ def create_usage_store(
         snapshot.replace(USAGE, usage.withColumn("edit_id", F.lit(None)))
         if n is not None:
             snapshot.notes["leaderboard"] = {"n": n, "keys": list(ranked_by)}
-            snapshot.replace(LEADERBOARD, _leaders(snapshot.read(USAGE), ranked_by, n))
+            snapshot.replace(LEADERBOARD, counted_leaders(snapshot.read(USAGE), ranked_by, n))
         snapshot.save()
     return snapshot
 
@@ -62,7 +72,7 @@ def apply_edits(snapshot: Snapshot, edits: DataFrame) -> bool:
         raise InputError(f"there is no usage store at {snapshot.root}")
     applied = snapshot.read(APPLIED_EDITS)
     deciding = stage(
-        first_n(edits, ["src_row"], [F.desc("edited_at"), F.desc("edit_id")], 1)
+        deciding_edits(edits)
         .join(applied.select("src_row", F.struct("edited_at", "edit_id").alias("applied")), "src_row", "left")
         .where("applied IS NULL OR struct(edited_at, edit_id) > applied")
         .select(*_ROW, "edit_id", "edited_at", "deleted")
@@ -83,15 +93,11 @@ def apply_edits(snapshot: Snapshot, edits: DataFrame) -> bool:
     snapshot.replace(APPLIED_EDITS, still_applied.union(deciding.select(*applied.columns)))
     if ranking:
         kept = snapshot.read(LEADERBOARD, years).join(touched, keys, "left_anti")
-        redone = _leaders(snapshot.read(USAGE, years).join(touched, keys, "left_semi"), keys, ranking["n"])
+        redone = counted_leaders(snapshot.read(USAGE, years).join(touched, keys, "left_semi"), keys, ranking["n"])
         snapshot.replace(LEADERBOARD, kept.union(redone.select(*kept.columns)), years)
     return True
 
 
-def _leaders(usage: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    return top_n(drop_null_keys(usage, [*keys, "usages"]), keys, n)
-
-
 def changed_places(before: Snapshot, after: Snapshot) -> DataFrame:
     """The later snapshot's leaderboard, with ``changed`` where a place holds another row or count than before."""
     place = [*after.notes["leaderboard"]["keys"], "rank"]

@@ -44,14 +44,13 @@ def merge_received(
     snapshot = Snapshot(records.sparkSession, root)
     received = F.col("received_at").cast("timestamp_ntz")
     if end is None:
-        latest = records.agg(F.max(received)).first()[0]
+        latest = records.where(received >= _wall_clock(start)).agg(F.max(received)).first()[0]
         end = start if latest is None else latest + timedelta(microseconds=1)
 
     merged = [tuple(map(datetime.fromisoformat, span)) for span in snapshot.notes.get("merged_spans", [])]
     gaps = _uncovered(start, end, merged)
-    for span in gaps:
-        first, last = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in span)
-        additions = count_records(records.where((received >= first) & (received < last)))
+    for first, last in gaps:
+        additions = count_records(records.where((received >= _wall_clock(first)) & (received < _wall_clock(last))))
         add_counts(snapshot, COUNTS, additions, F.sum("usages").alias("usages"))
     if gaps:
         snapshot.notes["merged_spans"] = [[time.isoformat() for time in span] for span in sorted(merged + gaps)]
@@ -59,6 +58,11 @@ def merge_received(
     return snapshot
 
 
+def _wall_clock(time: datetime) -> Column:
+    """A time as a constant that no time zone shifts."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def _uncovered(start: datetime, end: datetime, spans: list[tuple]) -> list[tuple]:
     """The parts of ``[start, end)`` that lie in none of the spans."""
     gaps = []

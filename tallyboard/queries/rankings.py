@@ -45,7 +45,7 @@ TOP_N_PER_GROUP_MONTH_SQL = f"SELECT * EXCLUDE (rank) FROM {sql.top(200, sql.PER
 def rank_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted row's rank in its month, so that any article's standing can be looked up."""
     ranked = ranking.rank_all(read_table(spark, data_dir, "usage_counts"), YEAR_MONTH)
-    return ranked.select("src_row", *YEAR_MONTH, "article_code", "usages", "rank")
+    return ranked.select("src_row", *YEAR_MONTH, "article_code", "usages", F.col("rank").cast("int"))
 
 
 RANK_IN_MONTH_SQL = f"""
@@ -55,7 +55,7 @@ SELECT src_row, year, month, article_code, usages, rank FROM {sql.ranked(sql.PER
 def rank_in_group_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted row's rank within its group and month."""
     ranked = ranking.rank_all(read_table(spark, data_dir, "usage_counts"), YEAR_GROUP_MONTH)
-    return ranked.select("src_row", *YEAR_GROUP_MONTH, "article_code", "usages", "rank")
+    return ranked.select("src_row", *YEAR_GROUP_MONTH, "article_code", "usages", F.col("rank").cast("int"))
 
 
 RANK_IN_GROUP_MONTH_SQL = f"""

@@ -72,7 +72,8 @@ FROM {sql.top(5, sql.PER_GROUP, source="shipped", tie_break="article_code")}"""
 
 def site_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly top five from the raw log, next to each article's standing across all sites."""
-    return standings.site_leaderboard(read_table(spark, data_dir, "usage_records"), GROUP_TOP_N)
+    leaders = standings.site_leaderboard(read_table(spark, data_dir, "usage_records"), GROUP_TOP_N)
+    return leaders.withColumn("overall_rank", leaders["overall_rank"].cast("int"))
 
 
 SITE_LEADERBOARD_SQL = f"""

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.operators.ranking import YEAR_MONTH
-from tallyboard.plans import corrections
 from tallyboard.queries import GROUP_TOP_N, MONTHLY_TOP_N, sql
 from tallyboard.schemas import EDIT_SCHEMA, FILE_SCHEMA, RECORD_SCHEMA
 from tallyboard.sources.scratch import new_folder
@@ -62,10 +60,9 @@ def stream_edited_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly top ten, kept right while corrections stream in."""
     root = new_folder(spark, "edit-stream")
     usage = read_table(spark, data_dir, "usage_counts")
-    corrections.create_usage_store(usage, root, n=MONTHLY_TOP_N, ranked_by=YEAR_MONTH)
-    edits.start_corrections(read_stream(spark, f"{data_dir}/count_edits.parquet", EDIT_SCHEMA), root).awaitTermination()
-    stored = Snapshot(spark, root).read(corrections.LEADERBOARD)
-    return stored.select(*YEAR_MONTH, "rank", "src_row", "article_group", "article_code", "usages")
+    arriving = read_stream(spark, f"{data_dir}/count_edits.parquet", EDIT_SCHEMA)
+    edits.start_edited_leaderboard(arriving, usage, MONTHLY_TOP_N, root).awaitTermination()
+    return Snapshot(spark, root).read(edits.LEADERBOARD)
 
 
 EDITED_LEADERBOARD_SQL = f"""

@@ -24,7 +24,9 @@ def scanned_bytes(rows: DataFrame) -> int:
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "View"):
         plan = plan.child()
-    return int(plan.relation().sizeInBytes()) if plan.nodeName() == "LogicalRelation" else 0
+    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return 0
+    return plan.relation().sizeInBytes()
 
 
 def partition_folder(keys: Sequence[str], values: Sequence) -> str:

@@ -1,16 +1,86 @@
-"""Corrections (``EDIT_SCHEMA``) as a stream."""
+"""Corrections (``EDIT_SCHEMA``) as a stream. Neither the order of arrival nor the split into batches matters."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyboard.plans.corrections import apply_edits
+from tallyboard.operators.ranking import YEAR_MONTH
+from tallyboard.plans import corrections
+from tallyboard.plans.corrections import counted_leaders, deciding_edits
+from tallyboard.schemas import require_columns, require_top_n
+from tallyboard.sources.scratch import stage
+from tallyboard.sources.snapshots import Snapshot, Table
+from tallyboard.sources.tables import partitions_of
 from tallyboard.streaming import runner
 
+_ROW = ("year", "month", "src_row", "article_group", "article_code", "usages")
+_VALUES = "src_row bigint, article_group string, article_code string, usages bigint"
+
+LEADERBOARD = Table("leaderboard", f"year int, month int, rank int, {_VALUES}")
+RESERVE = Table("reserve", LEADERBOARD.schema)
+EDITS = Table("edits", f"edit_id bigint, edited_at timestamp_ntz, deleted boolean, year int, month int, {_VALUES}")
+
 
 def start_corrections(edits: DataFrame, root: str, *, interval: str | None = None) -> StreamingQuery:
-    """Merge arriving edits into the store that ``create_usage_store`` made at ``root``, and into its leaderboard.
+    """Merge arriving edits into the store that ``create_usage_store`` made at ``root``.
 
-    The store remembers each row's deciding edit, so neither the order of arrival nor the split into batches
-    matters. Rows below the cut move up because the months that an edit touches are ranked anew from the table.
+    Each batch rewrites the years that it touches. Where only the leaders are needed, and needed soon,
+    ``start_edited_leaderboard`` is far cheaper.
     """
-    return runner.start(edits, root, apply_edits, interval=interval)
+    return runner.start(edits, root, corrections.apply_edits, interval=interval)
+
+
+def start_edited_leaderboard(
+    edits: DataFrame,
+    usage: DataFrame,
+    n: int,
+    root: str,
+    *,
+    ranked_by: Sequence[str] = YEAR_MONTH,
+    spare_rows: int = 500,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep ``LEADERBOARD`` equal to the top ``n`` of ``usage`` with all edits so far, without rewriting ``usage``.
+
+    A leader is either an edited row, which ``EDITS`` holds, or one of the best rows that no edit has touched. So
+    each month keeps a ``RESERVE`` of its best ``n + spare_rows``, from which rows move up as leaders drop out.
+    ``usage``, which must stay as it is, is read again only for a month whose reserve has run low.
+    """
+    require_top_n(n)
+    require_columns(usage, *_ROW)
+    rows = usage.select(*_ROW)
+    keys = list(ranked_by)
+    depth = n + spare_rows
+
+    def update(snapshot: Snapshot, batch: DataFrame) -> None:
+        known = snapshot.read(EDITS)
+        snapshot.replace(EDITS, deciding_edits(known.union(batch.select(*known.columns))))
+        edited = snapshot.read(EDITS)
+        _refill_reserve(snapshot, rows.join(edited, "src_row", "left_anti"), keys, n, depth)
+        untouched = snapshot.read(RESERVE).join(edited, "src_row", "left_anti")
+        candidates = untouched.select(*_ROW).union(edited.where("NOT deleted").select(*_ROW))
+        snapshot.replace(LEADERBOARD, counted_leaders(candidates, keys, n))
+
+    first = Snapshot(usage.sparkSession, root)
+    if first.version == 0:
+        first.replace(RESERVE, counted_leaders(rows, keys, depth))
+        first.replace(LEADERBOARD, first.read(RESERVE).where(F.col("rank") <= n))
+        first.save()
+    return runner.start(edits, root, update, interval=interval, fixed={"n": n, "keys": keys, "depth": depth})
+
+
+def _refill_reserve(snapshot: Snapshot, unedited: DataFrame, keys: list[str], n: int, depth: int) -> None:
+    """Rank anew each month whose reserve was cut off at ``depth`` and has fewer than ``n`` untouched rows left."""
+    low = stage(
+        snapshot.read(RESERVE)
+        .join(snapshot.read(EDITS).select("src_row", "edit_id"), "src_row", "left")
+        .groupBy(*keys)
+        .agg(F.expr(f"count(*) = {depth} AND count_if(edit_id IS NULL) < {n} AS is_low"))
+        .where("is_low")
+    )
+    years = [year for (year,) in partitions_of(low, ["year"])]
+    if years:
+        refilled = counted_leaders(unedited.where(F.col("year").isin(years)).join(low, keys, "left_semi"), keys, depth)
+        snapshot.replace(RESERVE, snapshot.read(RESERVE).join(low, keys, "left_anti").unionByName(refilled))

@@ -97,7 +97,7 @@ def start_group_leaderboard(
         snapshot.replace(GROUP_LEADERBOARD, group_leaders(snapshot.read(USAGE, months), n), months)
 
     needed = records.select("record_id", "article_code", "used_at", "received_at")
-    return runner.start(_first_deliveries(needed), root, update, interval=interval)
+    return runner.start(_first_deliveries(needed), root, update, interval=interval, fixed={"n": n})
 
 
 def start_month_close(
@@ -130,4 +130,5 @@ def start_month_close(
             on_time = snapshot.read(TIMELINESS, due).where("usages > 0")
             snapshot.replace(CLOSED_LEADERBOARD, top_n(on_time, YEAR_MONTH, n), due)
 
-    return runner.start(_first_deliveries(records), root, update, interval=interval)
+    fixed = {"n": n, "grace_days": grace_days}
+    return runner.start(_first_deliveries(records), root, update, interval=interval, fixed=fixed)

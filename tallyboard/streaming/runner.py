@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyboard.schemas import InputError
 from tallyboard.sources import files
 from tallyboard.sources.scratch import new_folder
 from tallyboard.sources.snapshots import Snapshot, Table
@@ -36,24 +37,36 @@ def read_stream(spark: SparkSession, path: str, schema: str, *, files_per_batch:
 
 
 def start(
-    stream: DataFrame, root: str, update: Callable[[Snapshot, DataFrame], object], *, interval: str | None = None
+    stream: DataFrame,
+    root: str,
+    update: Callable[[Snapshot, DataFrame], object],
+    *,
+    interval: str | None = None,
+    fixed: dict | None = None,
 ) -> StreamingQuery:
     """Call ``update`` for each batch of a stream, and save its changes together with the batch's number.
 
     A batch that Spark offers again after a stop is recognised by that number and skipped. With an ``interval``
-    such as ``"5 minutes"`` the job keeps running; without, it ends when it has caught up.
+    such as ``"5 minutes"`` the job keeps running; without, it ends when it has caught up. ``fixed`` names the
+    parameters that the stored tables depend on, which a restart must not change.
     """
     spark = stream.sparkSession
     root = files.qualified(spark, root)
     landing = new_folder(spark, "batch")
+    started_with = Snapshot(spark, root).notes.get("parameters", fixed)
+    if started_with != fixed:
+        raise InputError(f"the job at {root} was started with {started_with}, not {fixed}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out evaluates the stream's state exactly once, also for a batch that is then skipped.
         # Reading it back in the caller's session restores adaptive execution, which a stateful stream turns off.
         batch.write.mode("overwrite").parquet(landing)
         snapshot = Snapshot(spark, root)
-        if batch_id > snapshot.notes.get("batch_id", -1):
-            snapshot.notes["batch_id"] = batch_id
+        last_saved = snapshot.notes.get("batch_id", -1)
+        if batch_id not in (last_saved, last_saved + 1):
+            raise RuntimeError(f"the tables at {root} are at batch {last_saved}, but its checkpoint is at {batch_id}")
+        if batch_id > last_saved:
+            snapshot.notes |= {"batch_id": batch_id, "parameters": fixed}
             update(snapshot, read_dataset(spark, landing, batch.schema))
             snapshot.save()
 

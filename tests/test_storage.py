@@ -80,7 +80,7 @@ def test_a_merge_that_stops_changes_nothing_and_can_be_run_again(spark, tmp_path
     before = create_usage_store(usage, tmp_path, n=2)
     edits = frame(spark, [edit(1, 1, 3), edit(2, 1, 4), edit(3, 1, 9)], EDIT_SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(corrections, "_leaders", lambda *args: 1 / 0)
+        patch.setattr(corrections, "counted_leaders", lambda *args: 1 / 0)
         merge_edits(edits, tmp_path)
     assert_same_rows(Snapshot(spark, tmp_path).read(USAGE).drop("edit_id"), usage)
 
