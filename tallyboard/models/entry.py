@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import is_calendar_month, month_of, period
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.ranking import drop_null_keys, top_n
 from tallyboard.schemas import require_columns
-from tallyboard.sources.scratch import checkpoint, stage
+from tallyboard.sources.scratch import checkpoint
 
 
 def _earlier(aggregate: str, from_months: int, to_months: int) -> str:
@@ -46,22 +47,18 @@ def _standings(usage: DataFrame, n: int) -> DataFrame:
     rows = drop_null_keys(usage, ["article_group", "article_code", "usages"]).where(is_calendar_month())
     rows = rows.select("article_group", period().alias("period"), "article_code", "usages", "src_row")
     board = ["article_group", "period"]
-    cuts = stage(
+    cuts = checkpoint(
         top_n(rows, board, n)
         .groupBy(*board)
         .agg(F.expr(f"max(if(rank = {n}, usages, 0)) AS cut"), F.collect_set("article_code").alias("leaders"))
     )
-    return (
-        rows.groupBy(*board, "article_code")
-        .agg(F.max("usages").alias("usages"))
-        .join(cuts, board)
-        .selectExpr(
-            *board,
-            "article_code",
-            "usages",
-            "array_contains(leaders, article_code) AS led",
-            "log1p(greatest(usages, 0)) - log1p(greatest(cut, 0)) AS margin",
-        )
+    best = rows.groupBy(*board, "article_code").agg(F.max("usages").alias("usages"))
+    return join_per_group(best, cuts, board, spread_by="article_code").selectExpr(
+        *board,
+        "article_code",
+        "usages",
+        "array_contains(leaders, article_code) AS led",
+        "log1p(greatest(usages, 0)) - log1p(greatest(cut, 0)) AS margin",
     )
 
 

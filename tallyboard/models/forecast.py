@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import MONTHS, period, sums_by_month
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.quality import used_rows
-from tallyboard.sources.scratch import checkpoint, stage
+from tallyboard.sources.scratch import checkpoint
 
 # The weight of a year relative to the one after it.
 YEAR_DECAY = 0.6
@@ -36,11 +37,11 @@ def forecast_usage(sums: DataFrame, last_year: int) -> DataFrame:
     history = sums.where(F.col("year") <= last_year)
     # A month in which no article at all has a row was not recorded; it says nothing about any of them.
     anything_used = ", ".join(f"max(sums[{month - 1}]) > 0" for month in MONTHS)
-    recorded = stage(history.groupBy("year").agg(F.expr(f"array({anything_used}) AS recorded")))
+    recorded = checkpoint(history.groupBy("year").agg(F.expr(f"array({anything_used}) AS recorded")))
     article = Window.partitionBy("article_code")
 
     months = (
-        history.join(recorded, "year")
+        join_per_group(history, recorded, ["year"], spread_by="article_code")
         .repartition("article_code")
         .selectExpr("article_code", "year", "recorded", "posexplode(sums) AS (at, usages)")
         .selectExpr("article_code", "year", "at + 1 AS month", "usages", "recorded[at] AS recorded")

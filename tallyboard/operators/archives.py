@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tallyboard.functions.cells import label_in, number_in, whole_number_in
 from tallyboard.functions.names import archive_year
 from tallyboard.functions.periods import MONTHS, is_report_year
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, first_n
 from tallyboard.schemas import SHEET_HEADERS, require_columns
-from tallyboard.sources.scratch import checkpoint
+from tallyboard.sources.scratch import checkpoint, stage
 from tallyboard.sources.workbooks import decode_sheets
 
 FIELDS = ("month", "article_group", "article_code", "usages")
@@ -161,8 +162,14 @@ def coverage(files: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def revision_diff(files: DataFrame) -> DataFrame:
-    """The monthly counts that differ between each current workbook and the version before it."""
-    versions = newest_versions(open_yearly_files(files), 2)
+    """The monthly counts that differ between each current workbook and the version before it.
+
+    Most years have a single file. Paths alone tell which have several, and only those are decoded.
+    """
+    dated = with_year(files).where(is_report_year())
+    resent = checkpoint(dated.groupBy(*BY_SITE_AND_YEAR).count().where("count > 1"))
+    candidates = stage(join_per_group(dated, resent, BY_SITE_AND_YEAR, "left_semi", spread_by="file_id"))
+    versions = newest_versions(open_yearly_files(candidates), 2)
     paired = versions.withColumn("versions", F.expr("count(*) OVER (PARTITION BY site_id, year)")).where("versions = 2")
     return (
         drop_null_keys(sheet_rows(paired, "rank"), REQUIRED_FIELDS)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import is_calendar_month, month_of, period, year_of
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.ranking import drop_null_keys
 from tallyboard.operators.standings import group_leaders
-from tallyboard.sources.scratch import stage
+from tallyboard.sources.scratch import checkpoint
 
 
 def calendar_leaders(usage: DataFrame, n: int) -> DataFrame:
@@ -67,11 +68,9 @@ def year_over_year(usage: DataFrame) -> DataFrame:
     )
     sums = [F.sum("usages").alias("usages"), F.sum("previous_usages").alias("previous_usages")]
     years = rows.select(F.col("year").cast("bigint")).distinct()
-    compared = stage(years.join(years.selectExpr("year + 1 AS year"), "year", "left_semi"))
+    compared = checkpoint(years.join(years.selectExpr("year + 1 AS year"), "year", "left_semi"))
     return (
-        filed.groupBy("year", "article_code")
-        .agg(*sums)
-        .join(compared, "year")
+        join_per_group(filed.groupBy("year", "article_code").agg(*sums), compared, ["year"], spread_by="article_code")
         .fillna(0, ["usages", "previous_usages"])
         .selectExpr(
             "int(year) AS year",

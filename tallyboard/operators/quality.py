@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import is_calendar_month, sums_by_month
+from tallyboard.operators.joins import SALTS, salt
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys
-from tallyboard.schemas import FIRST_YEAR, LAST_YEAR, require_columns
+from tallyboard.schemas import FIRST_YEAR, LAST_YEAR, quoted, require_columns
 from tallyboard.sources.scratch import stage
 
 FAULTS = {
@@ -23,19 +24,27 @@ def with_faults(usage: DataFrame) -> DataFrame:
     """Add ``faults``, the names of all ``FAULTS`` that a row has; empty for a clean row.
 
     Repeated cells are found by an aggregate rather than a window, so a cell that is repeated very often shrinks
-    before the shuffle, and only the few repeated cells are joined back.
+    before the shuffle. The few repeated cells are joined back salted, each under just the salts that its rows have.
     """
     require_columns(usage, "src_row", "year", "month", "article_group", "article_code", "usages")
     cell = [*YEAR_MONTH, "article_code"]
+    salted = usage.withColumn("_salt", salt("src_row"))
     repeated = stage(
-        drop_null_keys(usage, cell)
+        drop_null_keys(salted, cell)
         .groupBy(*cell)
-        .agg(F.min("src_row").alias("_first_row"), F.count("*").alias("copies"))
+        .agg(
+            F.expr("min(src_row) AS _first_row"),
+            F.expr("count(*) AS copies"),
+            F.expr("bit_or(shiftleft(1L, _salt)) AS salts"),
+        )
         .where("copies > 1")
-        .drop("copies")
+        .withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        .where("bit_get(salts, _salt) = 1")
+        .drop("copies", "salts")
     )
     found = ", ".join(f"if({test}, '{fault}', '')" for fault, test in FAULTS.items())
-    return usage.join(repeated, cell, "left").select(usage["*"], F.expr(f"array_remove(array({found}), '') AS faults"))
+    faults = F.expr(f"array_remove(array({found}), '') AS faults")
+    return salted.join(repeated, [*cell, "_salt"], "left").select(*map(quoted, usage.columns), faults)
 
 
 def master_mismatches(usage: DataFrame, articles: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyboard.schemas import quoted, require_top_n
+from tallyboard.session import ROWS_PER_SLICE, SAMPLED_CUT_MIN_BYTES, setting
 from tallyboard.sources.tables import scanned_bytes
 
 YEAR_MONTH = ("year", "month")
@@ -23,16 +24,12 @@ DIRECT_MERGE_MAX_N = 32
 MERGE_LANES = 256
 
 # Sorting costs several times what scanning does, so a large table is first thinned out by floors from a sample.
-# The last two limits bound the broadcast of those floors. The session setting overrides the default size.
-SAMPLED_CUT_SETTING = "spark.tallyboard.sampledCutMinBytes"
-SAMPLED_CUT_MIN_BYTES = 32 << 20
+# The two limits bound the broadcast of those floors.
 SAMPLED_CUT_FRACTION = 0.03
 MAX_FLOORS = 100_000
 MAX_FLOOR_KEY_BYTES = 200
 
-# A ranking without a cut slices groups of more rows than this. The session setting overrides the default.
-ROWS_PER_SLICE_SETTING = "spark.tallyboard.rowsPerSlice"
-ROWS_PER_SLICE = 100_000
+# A ranking without a cut uses at most 2^15 slices, which bounds the sample that their limits are read from.
 MAX_HALVINGS = 15
 SAMPLES_PER_SLICE = 16
 
@@ -86,7 +83,7 @@ def top_n(
     """
     order = [F.desc_nulls_last(measure), *(tie_break or default_tie_break(rows))]
     rows = nan_to_null(rows, measure)
-    if scanned_bytes(rows) >= _setting(rows, SAMPLED_CUT_SETTING, SAMPLED_CUT_MIN_BYTES):
+    if scanned_bytes(rows) >= setting(rows.sparkSession, SAMPLED_CUT_MIN_BYTES):
         rows = _contenders(rows, keys, n, measure)
     return first_n(rows, keys, order, n)
 
@@ -112,10 +109,6 @@ def _contenders(rows: DataFrame, keys: Sequence[str], n: int, measure: str) -> D
     )
 
 
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return max(1, int(rows.sparkSession.conf.get(name, str(default))))
-
-
 def top_n_per_month(usage: DataFrame, n: int) -> DataFrame:
     """The ``n`` most used rows of each month, with their columns unchanged."""
     return top_n(drop_null_keys(usage, YEAR_MONTH), YEAR_MONTH, n).drop("rank")
@@ -151,7 +144,7 @@ def running_totals(
     the rows, and a window sees either one slice or one row per slice.
     """
     whole_group = whole_group or {}
-    rows_per_slice = _setting(rows, ROWS_PER_SLICE_SETTING, ROWS_PER_SLICE)
+    rows_per_slice = setting(rows.sparkSession, ROWS_PER_SLICE)
     rows = drop_null_keys(rows, keys)
     group = Window.partitionBy(*keys)
     largest, row_count = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, drop_null_keys, first_n, top_n
 from tallyboard.schemas import USAGE_SCHEMA, InputError, require_columns
-from tallyboard.sources.scratch import stage
+from tallyboard.sources.scratch import checkpoint, stage
 from tallyboard.sources.snapshots import Snapshot, Table
 from tallyboard.sources.tables import partitions_of
 
@@ -84,7 +85,7 @@ def apply_edits(snapshot: Snapshot, edits: DataFrame) -> bool:
     keys = ranking["keys"] if ranking else ["year"]
     entering = deciding.where("NOT deleted").select(*_ROW, "edit_id")
     leaving = snapshot.read(USAGE).join(deciding, "src_row", "left_semi")
-    touched = stage(leaving.select(*keys).union(entering.select(*keys)).distinct())
+    touched = checkpoint(leaving.select(*keys).union(entering.select(*keys)).distinct())
     years = partitions_of(touched, ["year"])
 
     unedited = snapshot.read(USAGE, years).join(deciding, "src_row", "left_anti")
@@ -93,7 +94,8 @@ def apply_edits(snapshot: Snapshot, edits: DataFrame) -> bool:
     snapshot.replace(APPLIED_EDITS, still_applied.union(deciding.select(*applied.columns)))
     if ranking:
         kept = snapshot.read(LEADERBOARD, years).join(touched, keys, "left_anti")
-        redone = counted_leaders(snapshot.read(USAGE, years).join(touched, keys, "left_semi"), keys, ranking["n"])
+        affected = join_per_group(snapshot.read(USAGE, years), touched, keys, "left_semi", spread_by="src_row")
+        redone = counted_leaders(affected, keys, ranking["n"])
         snapshot.replace(LEADERBOARD, kept.union(redone.select(*kept.columns)), years)
     return True
 

@@ -1,7 +1,6 @@
 """Heatmaps and line charts, as tables and as images."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyboard.charts.heatmap import draw_heatmaps
 from tallyboard.charts.trend import draw_trend_charts

@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Joins carry no broadcast hints: Spark chooses from measured sizes and splits hot keys at run time.
+    # Joins on fine keys leave it to Spark to choose a broadcast from measured sizes and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,6 +18,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own settings: the sizes at which an operator changes to its plan for large data.
+ROWS_PER_SLICE = "spark.tallyboard.rowsPerSlice"
+SAMPLED_CUT_MIN_BYTES = "spark.tallyboard.sampledCutMinBytes"
+BROADCAST_MAX_BYTES = "spark.tallyboard.broadcastMaxBytes"
+_DEFAULTS = {ROWS_PER_SLICE: 100_000, SAMPLED_CUT_MIN_BYTES: 32 << 20, BROADCAST_MAX_BYTES: 32 << 20}
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """One of the library's own settings, from the session or by default. It is at least 1."""
+    return max(1, int(spark.conf.get(name, str(_DEFAULTS[name]))))
+
 
 def build_session(name: str = "tallyboard", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, the resources and ``spark.checkpoint.dir`` come from the deployment."""

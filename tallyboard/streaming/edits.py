@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.ranking import YEAR_MONTH
 from tallyboard.plans import corrections
 from tallyboard.plans.corrections import counted_leaders, deciding_edits
 from tallyboard.schemas import require_columns, require_top_n
-from tallyboard.sources.scratch import stage
+from tallyboard.sources.scratch import checkpoint
 from tallyboard.sources.snapshots import Snapshot, Table
 from tallyboard.sources.tables import partitions_of
 from tallyboard.streaming import runner
@@ -63,17 +64,19 @@ def start_edited_leaderboard(
         candidates = untouched.select(*_ROW).union(edited.where("NOT deleted").select(*_ROW))
         snapshot.replace(LEADERBOARD, counted_leaders(candidates, keys, n))
 
+    fixed = {"n": n, "keys": keys, "depth": depth}
     first = Snapshot(usage.sparkSession, root)
     if first.version == 0:
+        first.notes["parameters"] = fixed
         first.replace(RESERVE, counted_leaders(rows, keys, depth))
         first.replace(LEADERBOARD, first.read(RESERVE).where(F.col("rank") <= n))
         first.save()
-    return runner.start(edits, root, update, interval=interval, fixed={"n": n, "keys": keys, "depth": depth})
+    return runner.start(edits, root, update, interval=interval, fixed=fixed)
 
 
 def _refill_reserve(snapshot: Snapshot, unedited: DataFrame, keys: list[str], n: int, depth: int) -> None:
     """Rank anew each month whose reserve was cut off at ``depth`` and has fewer than ``n`` untouched rows left."""
-    low = stage(
+    low = checkpoint(
         snapshot.read(RESERVE)
         .join(snapshot.read(EDITS).select("src_row", "edit_id"), "src_row", "left")
         .groupBy(*keys)
@@ -82,5 +85,6 @@ def _refill_reserve(snapshot: Snapshot, unedited: DataFrame, keys: list[str], n:
     )
     years = [year for (year,) in partitions_of(low, ["year"])]
     if years:
-        refilled = counted_leaders(unedited.where(F.col("year").isin(years)).join(low, keys, "left_semi"), keys, depth)
+        of_years = unedited.where(F.col("year").isin(years))
+        refilled = counted_leaders(join_per_group(of_years, low, keys, "left_semi", spread_by="src_row"), keys, depth)
         snapshot.replace(RESERVE, snapshot.read(RESERVE).join(low, keys, "left_anti").unionByName(refilled))

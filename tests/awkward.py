@@ -87,8 +87,9 @@ def _usage_workbooks(rng):
 
     paths = [yearly_path(year) for year in (2018, 2020, 2023)] * 4
     paths += [yearly_path(1999), yearly_path(2020) + "\n", yearly_path(2020).replace("2020", "2021", 1), "notes.xlsx"]
+    sites = [1, 2, 3, 4, 5000, -7]
     return [
-        (file_id, rng.choice([1, 2, 3, 4, 5000, -7]), rng.choice(paths), datetime(2024, 1, rng.randint(1, 3)), content())
+        (file_id, rng.choice(sites), rng.choice(paths), datetime(2024, 1, rng.randint(1, 3)), content())
         for file_id in range(60)
     ] + [(60, 99, "notes.xlsx", datetime(2024, 1, 1), b""), (61, 98, yearly_path(2020), datetime(2024, 1, 1), b"")]
 
@@ -105,6 +106,7 @@ def write_tables(folder, seed=1):
     usage = _usage_counts(rng)
     dates = [None, datetime(1995, 12, 31, 23, 59), datetime(1996, 1, 1)]
     lines = [(rng.choice([*range(5, 25), None]), rng.choice(dates)) for _ in range(150)]
+    parts = [(key, rng.choice(["X", "X", "X", "", None])) for key in range(22)]
     tables = {
         "usage_counts": (usage, USAGE_SCHEMA),
         "articles": (_articles(rng), ARTICLE_SCHEMA),
@@ -113,7 +115,7 @@ def write_tables(folder, seed=1):
         "usage_workbooks": (_usage_workbooks(rng), FILE_SCHEMA),
         "report_requests": (_report_requests(rng), REQUEST_SCHEMA),
         "lineitem": (lines, "l_partkey bigint, l_shipdate timestamp_ntz"),
-        "part": ([(key, rng.choice(["X", "X", "X", "", None])) for key in range(22)], "p_partkey bigint, p_type string"),
+        "part": (parts, "p_partkey bigint, p_type string"),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), f"{folder}/{name}.parquet")

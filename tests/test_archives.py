@@ -169,10 +169,10 @@ def archive(spark, contents):
 
 def test_the_monthly_workbook_keeps_every_input_column_as_it_was(spark, tmp_path):
     header = ["Remark", "Number of Usages", "ArtikelCode", "month"]
-    content = workbook(header, ["late", 1, "A", 2], [None, 2, 7, 1], [3, 9, "007", 1, None, "stray"], ["cut", 0, "B", 1])
-    run_archive_monthly_report(archive(spark, {(1, 2024): content}), [2024], 2, tmp_path)
-    (sheet,) = read_workbook(tmp_path / "site_1/Top_2_articles_of_month_2024/Top_2_Artikel_pro_Monat_2024.xlsx").values()
-    assert sheet == [
+    rows = [["late", 1, "A", 2], [None, 2, 7, 1], [3, 9, "007", 1, None, "stray"], ["cut", 0, "B", 1]]
+    run_archive_monthly_report(archive(spark, {(1, 2024): workbook(header, *rows)}), [2024], 2, tmp_path)
+    sheets = read_workbook(tmp_path / "site_1/Top_2_articles_of_month_2024/Top_2_Artikel_pro_Monat_2024.xlsx")
+    assert sheets["Sheet1"] == [
         [*header, None, None, "Rank"],
         [3, 9, "007", 1, None, "stray", 1],
         [None, 2, 7, 1, None, None, 2],

@@ -11,10 +11,9 @@ from tests.support import BASIC_ROWS, assert_same_rows, frame, tuples, usage_of
 
 def test_an_article_outside_the_top_n_shows_zero_although_it_was_used(spark):
     matrix = heatmap_matrix(group_leaders(usage_of(spark, BASIC_ROWS), 2))
-    assert_same_rows(
-        matrix.select("article_code", "m01", "m02", "m03", "m04", "m12"),
-        [("X", 20, 0, 0, 3, 0), ("Y", 0, 0, 0, 9, 0), ("A", 0, 7, 0, 0, 0), ("B", 10, 5, 0, 0, 0), ("C", 30, 0, 0, 0, 0)],
-    )
+    parts = [("X", 20, 0, 0, 3, 0), ("Y", 0, 0, 0, 9, 0)]
+    tools = [("A", 0, 7, 0, 0, 0), ("B", 10, 5, 0, 0, 0), ("C", 30, 0, 0, 0, 0)]
+    assert_same_rows(matrix.select("article_code", "m01", "m02", "m03", "m04", "m12"), parts + tools)
 
 
 def test_repeated_cells_are_averaged_and_filled_zeros_are_on_the_scale(spark):

@@ -95,7 +95,8 @@ def test_characters_of_codes_and_titles_look_different():
 
 def test_heatmaps_get_the_names_that_were_announced(spark, small_dir):
     announced = exports.artifact_names(spark, small_dir).where("kind = 'heatmap'").select("name", "title")
-    assert_same_rows(charts.render_heatmap_images(spark, small_dir).where("year >= 2000").select("image", "title"), announced)
+    drawn = charts.render_heatmap_images(spark, small_dir).where("year >= 2000")
+    assert_same_rows(drawn.select("image", "title"), announced)
 
 
 def test_every_site_and_year_that_has_chart_points_gets_a_chart(spark, awkward_dir):

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.quality import with_faults
 from tallyboard.operators.records import count_records, used_in_years
 from tallyboard.queries import articles, charts, rankings, shares, standings
+from tallyboard.session import BROADCAST_MAX_BYTES
 from tallyboard.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -33,16 +35,12 @@ def test_requested_years_reach_the_scan_of_the_log(spark, small_dir, settings):
     assert "GreaterThanOrEqual(used_at,2024-01-01T00:00), LessThan(used_at,2025-01-01T00:00)" in plan
 
 
-def test_a_cell_that_holds_a_third_of_the_rows_is_split(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 40,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
-    usage = spark.range(90_000, numPartitions=8).selectExpr(
+@pytest.fixture
+def hot_usage(spark, settings):
+    """A table in which one cell holds a third of the rows, in a session that does nothing about skew by itself."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    settings({"spark.sql.shuffle.partitions": 16, BROADCAST_MAX_BYTES: 1})
+    return spark.range(90_000).selectExpr(
         "id AS src_row",
         "int(2024 + id % 3) AS year",
         "int(1 + id % 3) AS month",
@@ -50,9 +48,23 @@ def test_a_cell_that_holds_a_third_of_the_rows_is_split(spark, settings):
         "if(id % 3 = 0, 'hot', string(id)) AS article_code",
         "1L AS usages",
     )
-    faulty = with_faults(usage).agg(F.sum(F.size("faults")))
-    assert "skew=true" in physical_plan(faulty)
-    assert faulty.first()[0] == 30_000 - 1
+
+
+def largest_task_share(table):
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_much_repeated_cell_is_validated_in_many_tasks(hot_usage):
+    repeats = with_faults(hot_usage).where("faults = array('repeated_cell')")
+    assert repeats.count() == 30_000 - 1
+    assert largest_task_share(repeats) < 0.2
+
+
+def test_a_table_too_large_to_broadcast_is_joined_salted(hot_usage):
+    joined = join_per_group(hot_usage, hot_usage.select("year").distinct(), ["year"], spread_by="src_row")
+    assert "Broadcast" not in physical_plan(joined) and joined.count() == 90_000
+    assert largest_task_share(joined) < 0.15
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyboard.operators import ranking
-from tallyboard.operators.ranking import ROWS_PER_SLICE_SETTING, SAMPLED_CUT_SETTING
+from tallyboard.session import ROWS_PER_SLICE, SAMPLED_CUT_MIN_BYTES
 from tests.support import assert_same_rows, frame, physical_plan, tuples, usage_of
 
 SCHEMA = "src_row bigint, key string, usages bigint"
@@ -34,7 +34,7 @@ def skewed_rows(count):
 @examples(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "", None]), COUNTS), min_size=8, max_size=40), st.integers(1, 5))
 def test_cut_and_uncut_ranks_agree_with_sorting(spark, settings, values, n):
-    settings({ROWS_PER_SLICE_SETTING: 2})
+    settings({ROWS_PER_SLICE: 2})
     rows = [(number, *value) for number, value in enumerate(values)]
     table = frame(spark, rows, SCHEMA).repartition(3)
     assert_same_rows(ranking.top_n(table, ["key"], n), [row for row in by_hand(rows) if row[3] <= n])
@@ -43,7 +43,7 @@ def test_cut_and_uncut_ranks_agree_with_sorting(spark, settings, values, n):
 
 @pytest.mark.parametrize("n", [1, 5, 40, 1500])
 def test_floors_from_a_sample_never_change_the_top_n(spark, settings, tmp_path, n):
-    settings({SAMPLED_CUT_SETTING: 1})
+    settings({SAMPLED_CUT_MIN_BYTES: 1})
     rows = skewed_rows(20_000) + [(20_000 + number, "uncounted", None) for number in range(500)]
     frame(spark, rows, SCHEMA).repartition(4).write.parquet(f"{tmp_path}/rows")
     leaders = ranking.top_n(spark.read.parquet(f"{tmp_path}/rows"), ["key"], n)
@@ -52,13 +52,13 @@ def test_floors_from_a_sample_never_change_the_top_n(spark, settings, tmp_path,
 
 
 def test_a_derived_table_is_not_computed_twice_for_a_sample(spark, settings, data_dir):
-    settings({SAMPLED_CUT_SETTING: 1})
+    settings({SAMPLED_CUT_MIN_BYTES: 1})
     derived = spark.read.parquet(f"{data_dir}/usage_counts.parquet").distinct()
     assert "Sample" not in physical_plan(ranking.top_n(derived, ["year"], 3))
 
 
 def test_running_and_whole_totals_cross_slices(spark, settings):
-    settings({ROWS_PER_SLICE_SETTING: 50})
+    settings({ROWS_PER_SLICE: 50})
     rows = sorted(row for row in skewed_rows(2000) if None not in row)
     result = ranking.running_totals(
         frame(spark, rows, SCHEMA), ["key"], ["src_row"], {"so_far": F.col("usages")}, whole_group={"so_far": "total"}
@@ -74,7 +74,7 @@ def test_running_and_whole_totals_cross_slices(spark, settings):
 def test_one_group_of_equal_counts_is_ranked_in_many_tasks(spark, settings):
     settings(
         {
-            ROWS_PER_SLICE_SETTING: 500,
+            ROWS_PER_SLICE: 500,
             "spark.sql.shuffle.partitions": 16,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
@@ -88,7 +88,7 @@ def test_one_group_of_equal_counts_is_ranked_in_many_tasks(spark, settings):
 
 
 def test_fractional_counts_are_sliced_too(spark, settings):
-    settings({ROWS_PER_SLICE_SETTING: 1})
+    settings({ROWS_PER_SLICE: 1})
     counts = [0.5, float("inf"), -0.0, 0.0, float("-inf"), 1e-300, 0.5, float("nan")]
     rows = [(number, "k", count) for number, count in enumerate(counts)]
     ranked = ranking.rank_all(frame(spark, rows, SCHEMA.replace("usages bigint", "usages double")), ["key"])
@@ -97,7 +97,7 @@ def test_fractional_counts_are_sliced_too(spark, settings):
 
 @pytest.mark.parametrize("rows_per_slice", [2, 1000])
 def test_sorted_rows_are_delivered_in_order(spark, settings, rows_per_slice):
-    settings({ROWS_PER_SLICE_SETTING: rows_per_slice})
+    settings({ROWS_PER_SLICE: rows_per_slice})
     year = [(None, "G", "e", 9), (2, "G", "d", 1), (1, "G", "c", None), (1, "G", "a", 2), (1, "G", "b", 2)]
     result = ranking.sort_by_usage(usage_of(spark, {2024: year, 2023: year}).repartition(3))
     expected = [(year, code, place) for year in (2023, 2024) for place, code in enumerate("abcde", start=1)]

@@ -29,7 +29,8 @@ def test_frequent_articles(spark, any_dir):
 
 def test_frequent_articles_among_far_more_than_the_sketch_tracks(spark):
     code = "CASE WHEN id % 1000 < 500 THEN id % 1000 div 5 WHEN id % 1000 < 503 THEN 100 ELSE id + 1000 END"
-    records = spark.range(300_000).selectExpr(f"string({code}) AS article_code", "TIMESTAMP_NTZ '2024-01-01' AS used_at")
+    columns = [f"string({code}) AS article_code", "TIMESTAMP_NTZ '2024-01-01' AS used_at"]
+    records = spark.range(300_000).selectExpr(*columns)
     found = tuples(sketches.frequent_articles(records))
     assert len(found) == 100
     check_frequent(found, Counter((2024, 1, code) for (code,) in tuples(records, "article_code")))

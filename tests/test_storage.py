@@ -49,7 +49,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_edits_replace_add_move_and_delete_and_spare_other_years(spark, tmp_path):
-    usage = usage_of(spark, {2021: [(1, "G", "A", 1)], 2022: [(1, "G", "B", 2), (1, "G", "C", 3)], 2024: BASIC_ROWS[:1]})
+    years = {2021: [(1, "G", "A", 1)], 2022: [(1, "G", "B", 2), (1, "G", "C", 3)], 2024: BASIC_ROWS[:1]}
+    usage = usage_of(spark, years)
     before = create_usage_store(usage, tmp_path)
     edits = [
         edit(1, 9, 1, (2022, 5, None, "A", None)),
@@ -112,8 +113,8 @@ def test_an_update_from_an_outdated_snapshot_is_refused(spark, tmp_path):
 
 
 def test_late_records_raise_old_months_and_no_span_counts_twice(spark, tmp_path):
-    used_and_received = [(1, 1, 1), (2, 2, 2), (3, 1, 3), (3, 1, 3), (4, 4, 4), (5, 1, 5)]
-    rows = [(key, 1, "A", datetime(2025, used, 1), datetime(2025, got, 1), None) for key, used, got in used_and_received]
+    used_and_got = [(1, 1, 1), (2, 2, 2), (3, 1, 3), (3, 1, 3), (4, 4, 4), (5, 1, 5)]
+    rows = [(key, 1, "A", datetime(2025, used, 1), datetime(2025, got, 1), None) for key, used, got in used_and_got]
     records = frame(spark, rows, RECORD_SCHEMA)
 
     first = merge_received(records, tmp_path, end=datetime(2025, 3, 1))

@@ -74,7 +74,8 @@ def test_faulty_files_are_listed_with_a_reason(spark):
     good = workbook(HEADER, [1, "G", "A", 1])
     broken_sheet = package(worksheet(HEADER_ROW)[:-20], SHARED_HEADER)
     unknown_text = package(worksheet(HEADER_ROW))
-    contents = [good, b"", good[:-30], broken_sheet, unknown_text, workbook(["Month", *HEADER[1:3]]), workbook([], HEADER)]
+    bad_headers = [workbook(["Month", *HEADER[1:3]]), workbook([], HEADER)]
+    contents = [good, b"", good[:-30], broken_sheet, unknown_text, *bad_headers]
     listed = archives.unreadable_files(opened(spark, *contents)).orderBy("file_id").collect()
     assert [row.fault for row in listed] == ["not_a_workbook"] * 4 + ["missing_column"] * 2
     assert all(row.detail for row in listed)
