@@ -1,6 +1,7 @@
 """Excel workbooks as a Spark source and sink. A workbook cannot be split, so the parallelism is across files."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
@@ -53,8 +54,8 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def decode_sheets(workbooks: DataFrame, *, all_sheets: bool = False) -> DataFrame:
-    """Replace ``content`` by the workbook's first sheet, or give one row for each of its sheets.
+def decode_sheets(workbooks: DataFrame) -> DataFrame:
+    """Replace ``content`` by the workbook's first sheet.
 
     A sheet has ``sheet_index``, ``sheet_name``, ``header`` (the cells of row 1) and ``rows``: the ``cells`` of
     each row that holds anything, and its ``src_row``, which is 0 for the header. A file that does not open has the
@@ -65,7 +66,7 @@ def decode_sheets(workbooks: DataFrame, *, all_sheets: bool = False) -> DataFram
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = (content.as_py() for content in batch["content"])
-            yield from _sheet_batches(batch.drop_columns("content"), contents, all_sheets)
+            yield from _sheet_batches(batch.drop_columns("content"), contents, all_sheets=False)
 
     sheets = workbooks.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_SHEET)]))
     header = "coalesce(get(rows, int(array_position(rows.src_row, 0)) - 1).cells, array())"
@@ -126,16 +127,6 @@ def write_workbooks(
     """
     spark = rows.sparkSession
     folder = files.qualified(spark, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (line for batch in batches for line in zip(*[c.to_numpy(zero_copy_only=False) for c in batch.columns]))
-        for name, of_workbook in groupby(lines, itemgetter(0)):
-            namer = SheetNamer()
-            sheets = ((namer.take(tab), map(itemgetter(2), part)) for tab, part in groupby(of_workbook, itemgetter(1)))
-            with files.replacing(f"{folder}/{name}") as stream:
-                sheet_count, row_count = xlsx.pack(stream, sheets)
-            yield pa.record_batch([[name], [sheet_count], [row_count]], schema=_WRITTEN)
-
     if columns is None:
         row_xml = cells_as_xml("cells", "_row")
     else:
@@ -145,17 +136,36 @@ def write_workbooks(
         rows.withColumns({"_workbook": workbook, "_sheet": F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)})
         .repartition(files.task_count(spark), "_workbook")
         .withColumn("_row", F.row_number().over(Window.partitionBy("_workbook", "_sheet").orderBy(*order)) + 1)
+        .withColumn("_expected_rows", F.count("*").over(Window.partitionBy("_workbook")))
         .sortWithinPartitions("_workbook", "_sheet", *order)
         .withColumn("_header", F.col("header") if columns is None else header)
         .select(
             "_workbook",
+            "_expected_rows",
             F.expr("string(_sheet) AS sheet"),
             F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml).alias("xml"),
         )
-        .mapInArrow(write, from_arrow_schema(_WRITTEN))
+        .mapInArrow(partial(store_workbooks, folder), from_arrow_schema(_WRITTEN))
     )
 
 
+def store_workbooks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's part of ``write_workbooks``: stream sorted rows of (workbook, its row count, sheet, XML) into files.
+
+    To a task that is being killed, the end of its input can look like the end of the data. So a file is put in
+    place only if it has all its rows.
+    """
+    lines = (line for batch in batches for line in zip(*[c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+    for (name, expected_rows), of_workbook in groupby(lines, itemgetter(0, 1)):
+        namer = SheetNamer()
+        sheets = ((namer.take(tab), map(itemgetter(3), part)) for tab, part in groupby(of_workbook, itemgetter(2)))
+        with files.replacing(f"{folder}/{name}") as stream:
+            sheet_count, row_count = xlsx.pack(stream, sheets)
+            if row_count != expected_rows:
+                raise EOFError(f"{name} got {row_count} of its {expected_rows} rows")
+        yield pa.record_batch([[name], [sheet_count], [row_count]], schema=_WRITTEN)
+
+
 def read_back(written: DataFrame, folder: str, columns: dict[str, str]) -> DataFrame:
     """What the files listed by ``write_workbooks`` hold, read from storage.
 

@@ -18,6 +18,8 @@ from tallyboard.functions.cells import LOOKS_ESCAPED, UNSTORABLE
 
 MAX_DATA_ROWS = 1_048_575
 MAX_COLUMNS = 16_384
+# A decoded sheet is one Spark row, which holds 2 GB. A larger one is a fault of its file, not the end of the job.
+MAX_CELLS = 25_000_000
 
 _CHUNK_BYTES = 1 << 14
 
@@ -126,6 +128,8 @@ def _read_sheet(name: str, rows: Iterator[tuple[ElementTree.Element, str]], shar
                 values.append(None)
             kinds[start + column], values[start + column] = kind, value
 
+        if len(values) > MAX_CELLS:
+            raise ValueError(f"the sheet spans more than {MAX_CELLS} cells")
         number = int(row.get("r", number + 1))
         if len(values) > start:
             sheet.row_numbers.append(number)

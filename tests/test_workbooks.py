@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 from io import BytesIO
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tallyboard.plans.archives import ingest_workbooks
 from tallyboard.plans.exports import export_group_workbooks, export_monthly_workbooks, export_usage_workbooks
 from tallyboard.schemas import FILE_SCHEMA, RECORD_SCHEMA
 from tallyboard.sources import files, xlsx
-from tallyboard.sources.workbooks import read_archive_folder, read_back, write_workbooks
+from tallyboard.sources.workbooks import read_archive_folder, read_back, store_workbooks, write_workbooks
 from tests.sheets import HEADER, MAIN, package, read_workbook, workbook, worksheet, yearly_path
 from tests.support import BASIC_ROWS, assert_same_rows, fingerprint, frame, tuples, usage_of
 
@@ -136,6 +137,19 @@ def test_a_failed_write_keeps_the_earlier_file_and_leaves_nothing_else(tmp_path)
     assert [(path.name, path.read_bytes()) for path in tmp_path.iterdir()] == [("report.xlsx", b"earlier")]
 
 
+def test_a_task_whose_input_breaks_off_puts_no_file_in_place(tmp_path):
+    one_of_two_rows = pa.record_batch({"workbook": ["a.xlsx"], "rows": [2], "sheet": ["s"], "xml": ["<row/>"]})
+    with pytest.raises(EOFError):
+        list(store_workbooks(f"file:{tmp_path}", iter([one_of_two_rows])))
+    assert not fingerprint(tmp_path)
+
+
+def test_a_sheet_too_large_for_a_task_is_a_fault_of_its_file():
+    far_right = "".join(f'<row><c r="XFD{number}"><v>1</v></c></row>' for number in range(1, 2000))
+    with pytest.raises(ValueError, match="spans more than"):
+        next(xlsx.unpack(package(worksheet(far_right))))
+
+
 def test_exported_archives_can_be_ingested_and_an_oversized_year_is_reported(spark, tmp_path):
     uses = [(1, 7, "007"), (1, 7, "007"), (2, 7, "007"), (3, 7, " 7"), (4, 8, "A"), (5, 8, "B"), (6, 8, "C")]
     records = frame(spark, [(*use, datetime(2024, 5, 1), datetime(2024, 5, 1), None) for use in uses], RECORD_SCHEMA)
