@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard import queries
@@ -242,9 +243,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         outcome = args.job(build_session(), args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"tallyboard: {error}", file=sys.stderr)
         return 2
     if outcome is not None:
-        outcome.show(_SHOWN_ROWS, truncate=80)
+        outcome.orderBy(*outcome.columns).show(_SHOWN_ROWS, truncate=80)
     return 0

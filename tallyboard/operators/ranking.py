@@ -48,8 +48,12 @@ def nan_to_null(rows: DataFrame, measure: str = "usages") -> DataFrame:
 
 
 def default_tie_break(rows: DataFrame) -> list[str]:
-    """Ties go to the earlier sheet row where the table has one, and otherwise to the smaller article code."""
-    return ["src_row"] if "src_row" in rows.columns else ["article_code"]
+    """Ties go to the earlier sheet row where the table has one, and otherwise to the smaller article code.
+
+    Both repeat from site to site, so in a table of several sites the site comes next.
+    """
+    columns = rows.columns
+    return ["src_row" if "src_row" in columns else "article_code", *(["site_id"] if "site_id" in columns else [])]
 
 
 def first_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

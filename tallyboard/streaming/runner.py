@@ -31,7 +31,10 @@ _STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, path: str, schema: str, *, files_per_batch: int = 1000) -> DataFrame:
     """Stream a Parquet file, or a folder that Parquet files keep arriving in, with a declared schema."""
-    folder, name = posixpath.split(str(path).rstrip("/"))
+    path = files.qualified(spark, path)
+    if not files.exists(path):
+        raise InputError(f"there is nothing to stream at {path}")
+    folder, name = posixpath.split(path)
     # The file source takes a single file only as the match of a pattern.
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}")
 

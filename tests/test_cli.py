@@ -47,6 +47,12 @@ def test_refused_input_is_one_line_and_status_two(spark, small_dir, tmp_path, ca
     assert capsys.readouterr().err == "tallyboard: N must be between 1 and 200, not 201\n"
 
 
+@pytest.mark.parametrize("command", ["ingest --archives {typo} --output x", "stream-edits --edits {typo} --store x"])
+def test_a_mistyped_path_is_refused(spark, tmp_path, capsys, command):
+    assert run(command, typo=tmp_path / "typo") == 2
+    assert "typo" in capsys.readouterr().err
+
+
 def test_every_ready_made_query_says_what_it_is_for():
     assert "group_leaderboard" in ready_made_queries()
     assert all(query.__doc__ for query in ready_made_queries().values())
