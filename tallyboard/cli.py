@@ -18,6 +18,7 @@ from tallyboard.plans import archives, corrections, exports, late_records, prepa
 from tallyboard.plans.resume import ReportAttempt
 from tallyboard.schemas import EDIT_SCHEMA, FILE_SCHEMA, RECORD_SCHEMA, InputError
 from tallyboard.session import build_session
+from tallyboard.sources.tables import read_dataset
 from tallyboard.sources.workbooks import read_archive_folder
 from tallyboard.streaming import edits, records, workbooks
 from tallyboard.streaming.runner import read_stream
@@ -62,6 +63,10 @@ def _command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
+def _usage(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_dataset(spark, args.usage)
+
+
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_archive_folder(spark, args.archives) if args.archives else spark.read.parquet(args.workbooks)
 
@@ -75,7 +80,7 @@ def group_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank each group's articles per month; write workbooks and heatmaps."""
     options = {"save_excel": not args.no_excel, "draw_charts": not args.no_charts}
     if args.usage:
-        return reports.run_group_report(spark.read.parquet(args.usage), args.years, args.top_n, args.output, **options)
+        return reports.run_group_report(_usage(spark, args), args.years, args.top_n, args.output, **options)
     report = archives.run_archive_group_report(_files(spark, args), args.years, args.top_n, args.output, **options)
     return report.leaderboard.statuses
 
@@ -85,7 +90,7 @@ def monthly_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank all articles per month; write workbooks and line charts."""
     request = (args.years, args.top_n, args.output)
     if args.usage:
-        return reports.run_monthly_report(spark.read.parquet(args.usage), *request, draw_charts=not args.no_charts)
+        return reports.run_monthly_report(_usage(spark, args), *request, draw_charts=not args.no_charts)
     report = archives.run_archive_monthly_report(_files(spark, args), *request, draw_charts=not args.no_charts)
     return report.leaderboard.statuses
 
@@ -101,14 +106,14 @@ def reports_from_records(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("usage", "top-n", "output", "[years]", "[no-excel]")
 def resume_report(spark: SparkSession, args: Namespace) -> None:
     """Run the group report for the years that earlier attempts have not finished."""
-    attempt = ReportAttempt(spark.read.parquet(args.usage), args.top_n, args.output, save_excel=not args.no_excel)
+    attempt = ReportAttempt(_usage(spark, args), args.top_n, args.output, save_excel=not args.no_excel)
     print(f"attempt {attempt.number} finished the years {attempt.run(args.years)}")
 
 
 @_command("requests", "usage", "output")
 def serve_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check a batch of typed requests and write each leaderboard asked for."""
-    return requests.serve_requests(spark.read.parquet(args.requests), spark.read.parquet(args.usage), args.output)
+    return requests.serve_requests(spark.read.parquet(args.requests), _usage(spark, args), args.output)
 
 
 @_command("records", "articles", "output")
@@ -121,7 +126,7 @@ def prepare_usage(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("usage", "output")
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split a usage table into clean rows and a quarantine."""
-    return preparation.validate_usage(spark.read.parquet(args.usage), args.output).set_aside.groupBy("faults").count()
+    return preparation.validate_usage(_usage(spark, args), args.output).set_aside.groupBy("faults").count()
 
 
 @_command("archives|workbooks", "output")
@@ -140,7 +145,7 @@ def export_usage(spark: SparkSession, args: Namespace) -> DataFrame:
 def create_store(spark: SparkSession, args: Namespace) -> None:
     """Store a usage table, and optionally its leaderboard, so that it can take corrections."""
     ranked_by = YEAR_MONTH if args.across_groups else YEAR_GROUP_MONTH
-    corrections.create_usage_store(spark.read.parquet(args.usage), args.store, n=args.top_n, ranked_by=ranked_by)
+    corrections.create_usage_store(_usage(spark, args), args.store, n=args.top_n, ranked_by=ranked_by)
 
 
 @_command("edits", "store")
@@ -186,7 +191,7 @@ def stream_edits(spark: SparkSession, args: Namespace) -> None:
 @_command("edits", "usage", "top-n", "store", "[interval]")
 def stream_edited_leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the monthly leaderboard right as corrections arrive, leaving the usage table as it is."""
-    arriving, usage = read_stream(spark, args.edits, EDIT_SCHEMA), spark.read.parquet(args.usage)
+    arriving, usage = read_stream(spark, args.edits, EDIT_SCHEMA), _usage(spark, args)
     edits.start_edited_leaderboard(arriving, usage, args.top_n, args.store, interval=args.interval).awaitTermination()
 
 

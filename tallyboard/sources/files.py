@@ -46,9 +46,11 @@ def exists(uri: str) -> bool:
 
 
 def list_files(uri: str) -> list[str]:
-    """The files at any depth below a folder, as sorted relative paths; none if the folder is absent."""
+    """The files at any depth below a folder, as sorted relative paths; none if there is no such folder."""
     filesystem, path = _locate(uri)
-    found = filesystem.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
+    if filesystem.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    found = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
     return sorted(posixpath.relpath(entry.path, path) for entry in found if entry.is_file)
 
 

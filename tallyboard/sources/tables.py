@@ -1,22 +1,40 @@
 """Parquet tables: the inputs, tables stored by year, and report datasets that reruns replace piece by piece."""
 
+import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyboard.schemas import USAGE_SCHEMA, MissingYearError, quoted, require_data_for
 from tallyboard.sources import files
 
+# A partition whose latest run had no rows for it keeps its earlier files, and gets an empty file of this name.
+WITHDRAWN = "_WITHDRAWN"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned dataset with a declared schema, in the schema's column order."""
-    return spark.read.schema(schema).parquet(str(path)).select(*map(quoted, schema.names))
+def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a partitioned dataset without its withdrawn partitions; with a ``schema``, in its column order."""
+    path = files.qualified(spark, path)
+    if schema is None:
+        rows = spark.read.parquet(path)
+    else:
+        rows = spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+    withdrawn = [posixpath.dirname(name) for name in files.list_files(path) if name.endswith(f"/{WITHDRAWN}")]
+    if not withdrawn:
+        return rows
+    keys = [part.partition("=")[0] for part in withdrawn[0].split("/")]
+    return rows.where(~F.format_string(partition_folder(keys, ["%s"] * len(keys)), *keys).isin(withdrawn))
+
+
+def _in_force(partition: str) -> bool:
+    return files.exists(partition) and not files.exists(f"{partition}/{WITHDRAWN}")
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -43,15 +61,15 @@ def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], replaces:
     """Store ``rows`` by ``keys``, replacing the partitions they fall into and leaving all others untouched.
 
     ``replaces`` lists what this run answers for, as rows of the partition keys and, optionally, finer keys such
-    as the site. Stored rows that match it go even if nothing takes their place, so a report that is now refused
-    keeps no stale rows. Stored rows that share a partition with them but do not match are carried over.
+    as the site. Stored rows that share a partition with these but do not match them are carried over. A partition
+    that is left without rows, such as that of a report which is now refused, is marked as withdrawn.
     """
     spark = rows.sparkSession
     path = files.qualified(spark, path)
     occupied = set()
     if replaces is not None and files.exists(path):
         covered = partitions_of(replaces, keys)
-        occupied = {values for values in covered if files.exists(f"{path}/{partition_folder(keys, values)}")}
+        occupied = {values for values in covered if _in_force(f"{path}/{partition_folder(keys, values)}")}
     if occupied and set(replaces.columns) != set(keys):
         folders = [f"{path}/{partition_folder(keys, values)}" for values in occupied]
         stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*folders)
@@ -60,7 +78,7 @@ def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], replaces:
 
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
     for values in emptied:
-        rows.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_folder(keys, values)}")
+        files.write_bytes(f"{path}/{partition_folder(keys, values)}/{WITHDRAWN}", b"")
 
 
 def store_by_year(usage: DataFrame, path: str, replaces: DataFrame | None = None) -> DataFrame:
@@ -82,7 +100,7 @@ def scan_years(spark: SparkSession, path: str, years: Iterable[int], schema: str
     folders = {year: f"{path}/year={year}" for year in years}
     if not folders:
         return spark.createDataFrame([], declared)
-    absent = [year for year, folder in folders.items() if not files.exists(folder)]
+    absent = [year for year, folder in folders.items() if not _in_force(folder)]
     if absent:
         raise MissingYearError(absent)
     usage = spark.read.schema(declared).option("basePath", path).parquet(*folders.values())
