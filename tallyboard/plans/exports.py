@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyboard.functions import names
 from tallyboard.functions.cells import make_cell, padded
 from tallyboard.operators.archives import FIELDS
+from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, PREVIEW_COLUMNS, Leaderboard
 from tallyboard.operators.records import count_records, used_in_years, with_groups
 from tallyboard.schemas import SHEET_HEADERS
-from tallyboard.sources.scratch import checkpoint, stage
+from tallyboard.sources.scratch import checkpoint
 from tallyboard.sources.tables import store_by_year
 from tallyboard.sources.workbooks import write_workbooks
 from tallyboard.sources.xlsx import MAX_DATA_ROWS
@@ -63,11 +64,11 @@ def export_usage_workbooks(
     ``too_large`` below ``output``.
     """
     usage = checkpoint(with_groups(count_records(records.where(used_in_years(records)), "site_id"), articles))
-    sizes = stage(usage.groupBy(*BY_SITE_AND_YEAR).agg(F.count("*").alias("row_count")))
+    sizes = checkpoint(usage.groupBy(*BY_SITE_AND_YEAR).agg(F.count("*").alias("row_count")))
     too_large = sizes.where(F.col("row_count") > max_rows)
-    listed = store_by_year(too_large, f"{output}/too_large", replaces=sizes.select(*BY_SITE_AND_YEAR))
+    store_by_year(too_large, f"{output}/too_large", replaces=sizes.select(*BY_SITE_AND_YEAR))
     written = write_workbooks(
-        usage.join(listed, list(BY_SITE_AND_YEAR), "left_anti"),
+        join_per_group(usage, too_large, BY_SITE_AND_YEAR, "left_anti", spread_by="article_code"),
         output,
         workbook=names.relative_path(names.USAGE_WORKBOOK, BY_SITE_AND_YEAR),
         order=["month", "article_code"],

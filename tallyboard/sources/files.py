@@ -27,8 +27,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share work on files. Their cost is not in the bytes shuffled, so the number is set outright."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks share work on files: one to four per core.
+
+    The cost of that work is not in the bytes shuffled, so adaptive execution must not merge these tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

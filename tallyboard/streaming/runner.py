@@ -75,7 +75,8 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
-    with _defaults(spark, _STATE_SETTINGS):
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, _STATE_SETTINGS | one_store_per_core):
         return writer.trigger(**trigger).start()
 
 
