@@ -14,6 +14,8 @@ from tallyboard.sources.tables import partitions_of
 
 COUNTS = Table("counts", "year int, month int, article_code string, usages bigint", YEAR_MONTH)
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def add_counts(snapshot: Snapshot, table: Table, additions: DataFrame, *combined: Column) -> set[tuple]:
     """Add to a table that has a row per month and article, rewriting only the months that the additions are in.
@@ -44,26 +46,33 @@ def merge_received(
     snapshot = Snapshot(records.sparkSession, root)
     received = F.col("received_at").cast("timestamp_ntz")
     if end is None:
-        latest = records.where(received >= _wall_clock(start)).agg(F.max(received)).first()[0]
-        end = start if latest is None else latest + timedelta(microseconds=1)
+        latest = records.where(received >= _wall_clock(_ticks(start))).agg(F.max(received)).first()[0]
+        until = _ticks(start) if latest is None else _ticks(latest) + 1
+    else:
+        until = _ticks(end)
 
-    merged = [tuple(map(datetime.fromisoformat, span)) for span in snapshot.notes.get("merged_spans", [])]
-    gaps = _uncovered(start, end, merged)
-    for first, last in gaps:
-        additions = count_records(records.where((received >= _wall_clock(first)) & (received < _wall_clock(last))))
+    merged = [tuple(span) for span in snapshot.notes.get("merged_spans", [])]
+    gaps = _uncovered(_ticks(start), until, merged)
+    for first, after_last in gaps:
+        additions = count_records(records.where(received.between(_wall_clock(first), _wall_clock(after_last - 1))))
         add_counts(snapshot, COUNTS, additions, F.sum("usages").alias("usages"))
     if gaps:
-        snapshot.notes["merged_spans"] = [[time.isoformat() for time in span] for span in sorted(merged + gaps)]
+        snapshot.notes["merged_spans"] = sorted(merged + gaps)
         snapshot.save()
     return snapshot
 
 
-def _wall_clock(time: datetime) -> Column:
+def _ticks(time: datetime) -> int:
+    """A time in microseconds, in which even the last possible time has a successor."""
+    return (time - _EPOCH) // timedelta(microseconds=1)
+
+
+def _wall_clock(ticks: int) -> Column:
     """A time as a constant that no time zone shifts."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.lit((_EPOCH + timedelta(microseconds=ticks)).isoformat()).cast("timestamp_ntz")
 
 
-def _uncovered(start: datetime, end: datetime, spans: list[tuple]) -> list[tuple]:
+def _uncovered(start: int, end: int, spans: list[tuple]) -> list[tuple]:
     """The parts of ``[start, end)`` that lie in none of the spans."""
     gaps = []
     for span_start, span_end in [*sorted(spans), (end, end)]:

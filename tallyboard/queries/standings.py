@@ -127,11 +127,11 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEAR_OVER_YEAR_SQL = """
 WITH sums AS (
-    SELECT year, article_code, sum(usages)::BIGINT AS total FROM usage_counts
+    SELECT year::BIGINT AS year, article_code, sum(usages)::BIGINT AS total FROM usage_counts
     WHERE month IS NOT NULL AND article_code IS NOT NULL AND usages IS NOT NULL GROUP BY ALL
 ), paired AS (
     SELECT year, article_code, coalesce(this.total, 0) AS usages, coalesce(earlier.total, 0) AS previous_usages
     FROM sums this FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM sums) earlier USING (year, article_code))
-SELECT *, usages - previous_usages AS difference,
+SELECT * REPLACE (year::INTEGER AS year), usages - previous_usages AS difference,
        if(previous_usages > 0, (usages - previous_usages) / previous_usages, NULL) AS growth
 FROM paired WHERE year IN (SELECT year FROM sums INTERSECT SELECT year + 1 FROM sums)"""

@@ -124,3 +124,8 @@ def test_late_records_raise_old_months_and_no_span_counts_twice(spark, tmp_path)
     assert_same_rows(final.read(COUNTS).select(*YEAR_MONTH, "usages"), [(2025, 1, 3), (2025, 2, 1), (2025, 4, 1)])
     assert final.folders(COUNTS, [(2025, 2)]) == first.folders(COUNTS, [(2025, 2)])
     assert merge_received(records, tmp_path).version == final.version
+
+
+def test_records_received_at_the_ends_of_time_are_merged(spark, tmp_path):
+    rows = [(key, 1, "A", datetime(2025, 1, 1), got, None) for key, got in enumerate([datetime.min, datetime.max])]
+    assert tuples(merge_received(frame(spark, rows, RECORD_SCHEMA), tmp_path).read(COUNTS)) == [(2025, 1, "A", 2)]
