@@ -58,10 +58,15 @@ def list_files(uri: str) -> list[str]:
     return sorted(posixpath.relpath(entry.path, path) for entry in found if entry.is_file)
 
 
+def reading(uri: str) -> pa.NativeFile:
+    """Open a file as a stream of its stored bytes."""
+    filesystem, path = _locate(uri)
+    return filesystem.open_input_stream(path, compression=None)
+
+
 def read_bytes(uri: str) -> bytes:
     """The content of a file."""
-    filesystem, path = _locate(uri)
-    with filesystem.open_input_stream(path, compression=None) as stream:
+    with reading(uri) as stream:
         return stream.read()
 
 
