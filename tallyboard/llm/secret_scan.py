@@ -6,7 +6,8 @@ sensitive name that it reaches.
 """
 
 import re
-from collections.abc import Iterator
+from collections import ChainMap
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -62,6 +63,7 @@ _CONCATENATION = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\|)\s*|[ \t]+(?=["'])""")
 _REFERENCES = re.compile(rf"\$?{_NAME}(?:\+\$?{_NAME})*")
 _SHELL_FIELD = re.compile(r"\$\{([\w.]+)}|\$([A-Za-z_]\w*)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]+)}")
+_WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
 _OWNER = re.compile(r"^(?:\$|self\.|this\.)")
 
 
@@ -75,6 +77,12 @@ class Span(NamedTuple):
     target: str | None = None
 
 
+def sensitivity(name: str) -> float:
+    """How strongly a name such as ``dbPassword`` or ``API_KEY_2`` says that it holds a secret, from 0 to 1."""
+    words = _WORD_BREAK.sub("_", name).lower().rstrip("0123456789_")
+    return next((weight for ending, weight in _SENSITIVE_ENDINGS if ending.search(words)), 0.0)
+
+
 @dataclass
 class Assignment:
     """A name and its value: literals written here, and earlier assignments. The value itself is never spelled out."""
@@ -111,13 +119,11 @@ class Assignment:
         """The sensitivity of the name, times how much the value looks made to be secret."""
         if self.length < _MIN_LENGTH:
             return 0.0
-        words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", self.name).lower().rstrip("0123456789_")
-        sensitivity = next((weight for ending, weight in _SENSITIVE_ENDINGS if ending.search(words)), 0.0)
         looks = 0.25 * self.length / _FULL_LENGTH + 0.22 * len(self.classes) + 0.25 * (self.quoted - self.prose)
-        return sensitivity * min(1.0, looks)
+        return sensitivity(self.name) * min(1.0, looks)
 
 
-def _read_literal(text: str, term: re.Match, into: Assignment, constants: dict[str, Assignment]) -> None:
+def _read_literal(text: str, term: re.Match, into: Assignment, constants: Mapping[str, Assignment]) -> None:
     """Add a literal to a value, with the constants that it interpolates."""
     start, end = term.span(term.lastgroup)
     quoted = term.lastgroup != "bare"
@@ -132,40 +138,54 @@ def _read_literal(text: str, term: re.Match, into: Assignment, constants: dict[s
     into.add_literal(text, start, end, quoted)
 
 
-def _read_value(text: str, at: int, into: Assignment, constants: dict[str, Assignment]) -> int:
+def _begins_assignment(text: str, at: int, end: int, outer_name: str) -> bool:
+    """Whether another assignment stands in a value's place. After a sensitive name, ``ab=cd`` is the value."""
+    inner = _TARGET.match(text, at, end)
+    if not inner or inner.end() == end or text[inner.end()].isspace():
+        return False
+    return not sensitivity(outer_name) or inner[0][-1].isspace() or text[inner.end()] in "\"'"
+
+
+def _read_value(text: str, at: int, end: int, into: Assignment, constants: Mapping[str, Assignment]) -> int:
     """Lex the literals and names that are joined from ``at`` on. Returns where to look for the next assignment."""
-    resume = at
-    while (term := _TERM.match(text, at)) and not term["call"]:
-        bare, resume = term["bare"], term.end()
-        if bare and _REFERENCES.fullmatch(bare.rstrip(":=")) and _TARGET.match(text, at) and not bare.endswith("="):
-            return at
+    while not _begins_assignment(text, at, end, into.name) and (term := _TERM.match(text, at, end)):
+        if term["call"]:
+            return term.end()
+        bare = term["bare"]
         names = [_OWNER.sub("", name) for name in bare.split("+")] if bare and _REFERENCES.fullmatch(bare) else []
         if names and all(name in constants for name in names):
             for name in names:
                 into.add_source(constants[name])
         else:
             _read_literal(text, term, into, constants)
-        if not (joint := _CONCATENATION.match(text, resume)):
-            break
+        if not (joint := _CONCATENATION.match(text, term.end(), end)):
+            return term.end()
         at = joint.end()
-    return term.end() if term and term["call"] else resume
+    return at
 
 
-def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments in Python, JavaScript, Go, shell, YAML, JSON, INI, XML and the like, in the order written."""
-    constants, at = {}, 0
-    if not any(sign in text for sign in "=:<"):
-        return
-    while target := _TARGET.search(text, at):
+def _assignments_between(text: str, at: int, end: int, constants: ChainMap) -> Iterator[Assignment]:
+    while target := _TARGET.search(text, at, end):
         assignment, at = Assignment(_OWNER.sub("", target["name"] or target["element"])), target.end()
         if target["element"]:
             assignment.add_literal(text, *target.span("content"), quoted=True)
         else:
             if target["operator"] == "+=" and assignment.name in constants:
                 assignment.add_source(constants[assignment.name])
-            at = _read_value(text, at, assignment, constants)
+            at = _read_value(text, at, end, assignment, constants)
         constants[assignment.name] = assignment
         yield assignment
+        if assignment.quoted and not sensitivity(assignment.name) and len(constants.maps) == 1:
+            # A string may hold settings of its own, as a connection string does.
+            for literal in assignment.literals:
+                yield from _assignments_between(text, *literal, constants.new_child())
+
+
+def assignments(text: str) -> list[Assignment]:
+    """The assignments in Python, JavaScript, Go, shell, YAML, JSON, INI, XML and the like, in the order written."""
+    if not any(sign in text for sign in "=:<"):
+        return []
+    return list(_assignments_between(text, 0, len(text), ChainMap()))
 
 
 def find_secrets(text: str, min_score: float) -> list[Span]:
@@ -178,7 +198,7 @@ def find_secrets(text: str, min_score: float) -> list[Span]:
     ]
     known = {(span.start, span.end) for span in spans}
     # Values flow forwards, so one pass backwards carries each score to every literal that feeds it.
-    for assignment in reversed(list(assignments(text))):
+    for assignment in reversed(assignments(text)):
         own = assignment.score(), assignment.name
         score, target = max(own, assignment.reached)
         if score >= min_score:
