@@ -24,7 +24,7 @@ _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _CHARACTERS_AT_ONCE = 1 << 15
 _OTHER, _MARK, _LETTER = range(3)
-_EXCERPT_WORDS = (2, 6, 24)
+_EXCERPT_WORDS = (1, 2, 6, 24)
 _CALIBRATION_SHARE = 5
 _MIN_CALIBRATION_TEXTS = 10
 _BAGS = "bags array<struct<buckets: array<int>, counts: array<int>>>"
