@@ -173,7 +173,7 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         if not line.strip():
             break
         if line[0] in b" \t" and fields:
-            fields[name] += " " + line.strip().decode(errors="replace")
+            fields[name] = f"{fields[name]} {line.strip().decode(errors='replace')}".lstrip()
         else:
             raw_name, _, value = line.partition(b":")
             name = raw_name.decode(errors="replace").lower()
