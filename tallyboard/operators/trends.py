@@ -4,13 +4,14 @@ They take the rows of ``monthly_leaderboard(..., unique_cells=True)``, since a l
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.grids import complete_months, fill_zero
 from tallyboard.operators.leaderboards import BY_YEAR
-from tallyboard.schemas import MissingYearError
+from tallyboard.schemas import InputError, MissingYearError
 
 NO_CODE = "(no code)"
 
@@ -41,11 +42,28 @@ def trend_matrix(leaders: DataFrame, scope: Sequence[str] = BY_YEAR) -> DataFram
     )
 
 
-def wide_trend(matrix: DataFrame, year: int) -> DataFrame:
-    """One year of a ``trend_matrix`` with a column per article. Only the column names are collected."""
-    of_year = matrix.where(F.col("year") == year)
-    first = of_year.select("article_codes").first()
+def wide_trend(matrix: DataFrame, year: int, **scope: object) -> DataFrame:
+    """One chart of a ``trend_matrix`` with a column per article. Only the column names are collected.
+
+    ``scope`` gives the matrix's other keys, such as ``site_id=2``. Spark ignores case in column names, so a code
+    whose name is taken, by ``month`` or by an earlier code, gets ``~2``, ``~3`` and so on.
+    """
+    if unnamed := set(matrix.columns) - {"year", "month", "article_codes", "usages", *scope}:
+        raise InputError(f"the matrix has a chart for each {', '.join(sorted(unnamed))}; say which one is wanted")
+    for key, value in {"year": year, **scope}.items():
+        matrix = matrix.where(F.col(key) == value)
+    first = matrix.select("article_codes").first()
     if first is None:
         raise MissingYearError([year])
-    names = [NO_CODE if code is None else str(code) for code in first.article_codes]
-    return of_year.selectExpr("month", *[f"usages[{place}]" for place in range(len(names))]).toDF("month", *names)
+    names = _distinct_names(["month", *(NO_CODE if code is None else str(code) for code in first.article_codes)])
+    return matrix.selectExpr("month", *[f"usages[{place}]" for place in range(len(names) - 1)]).toDF(*names)
+
+
+def _distinct_names(wanted: list[str]) -> list[str]:
+    reserved, names = {name.casefold() for name in wanted}, {}
+    for name in wanted:
+        if name.casefold() in names:
+            name = next(other for n in count(2) if (other := f"{name}~{n}").casefold() not in reserved)
+            reserved.add(name.casefold())
+        names[name.casefold()] = name
+    return list(names.values())

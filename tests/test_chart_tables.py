@@ -5,7 +5,7 @@ from tallyboard.operators.heatmaps import heatmap_cells, heatmap_matrix
 from tallyboard.operators.leaderboards import monthly_leaderboard
 from tallyboard.operators.standings import group_leaders
 from tallyboard.operators.trends import duplicate_cells, trend_matrix, trend_points, wide_trend
-from tallyboard.schemas import MissingYearError
+from tallyboard.schemas import InputError, MissingYearError
 from tests.support import BASIC_ROWS, assert_same_rows, frame, tuples, usage_of
 
 
@@ -55,6 +55,23 @@ def test_any_code_can_name_a_column(spark):
     assert (wide.columns, tuples(wide)) == (["month", "(no code)", "", "a.`b"], [(1, 2, 1, 3)])
 
 
+def test_codes_that_spark_would_confuse_can_be_selected_and_written(spark, tmp_path):
+    rows = [(1, "G", code, count) for count, code in enumerate(["vb-1", "VB-1", "vb-1~2", "month", None, "(no code)"])]
+    wide_trend(trend_matrix(monthly_leaderboard(usage_of(spark, rows), 9).rows), 2024).write.parquet(f"{tmp_path}/wide")
+    stored = spark.read.parquet(f"{tmp_path}/wide")
+    expected = {"month": 1, "(no code)": 4, "(no code)~2": 5, "VB-1": 1, "month~2": 3, "vb-1~3": 0, "vb-1~2": 2}
+    assert stored.select(*expected).first().asDict() == expected
+
+
+def test_each_site_gets_its_own_codes(spark):
+    schema = "site_id bigint, year int, month int, article_code string, usages bigint"
+    usage, scope = frame(spark, [(1, 2024, 1, "A", 5), (2, 2024, 1, "B", 9)], schema), ("site_id", "year")
+    matrix = trend_matrix(monthly_leaderboard(usage, 1, scope=scope).rows, scope)
+    assert [row.asDict() for row in wide_trend(matrix, 2024, site_id=2).collect()] == [{"month": 1, "B": 9}]
+    with pytest.raises(InputError, match="site_id"):
+        wide_trend(matrix, 2024)
+
+
 def test_a_duplicate_stops_the_chart_from_exactly_the_n_that_is_reported(spark):
     usage = usage_of(spark, [(1, "G", "A", 9), (1, "G", "B", 5), (1, "H", "A", 2), (1, "G", "A", 1)])
     assert tuples(duplicate_cells(monthly_leaderboard(usage, 10).rows)) == [(2024, 1, "A", 3, 1, 3)]
