@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tallyboard.schemas import quoted, require_top_n
 from tallyboard.session import ROWS_PER_SLICE, SAMPLED_CUT_MIN_BYTES, setting
+from tallyboard.sources.scratch import checkpoint
 from tallyboard.sources.tables import scanned_bytes
 
 YEAR_MONTH = ("year", "month")
@@ -137,44 +138,52 @@ def running_totals(
     totals: dict[str, Column],
     *,
     whole_group: dict[str, str] | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum from the first row of the group up to this one.
 
     ``order`` is ascending and must not tie within a group. Rows with a null key are left out. A running total
     of 1 is a rank. ``whole_group`` maps names of ``totals`` to further columns for the sum over the whole group.
+    With ``in_order`` the rows come sorted by keys and order.
 
-    The groups are measured first. If one is larger than a slice, the sort order is cut at sampled bounds,
-    the slices are summed independently, and each adds the totals of those before it. That takes one shuffle of
-    the rows, and a window sees either one slice or one row per slice.
+    One thin sample shows whether a group is larger than a slice. If so, the sort order is cut at bounds from the
+    same sample, the slices are summed independently, and a group that spans several adds its totals in those before.
+    That takes one shuffle of the rows, which also sorts them, and a window sees one slice or one row per slice.
     """
     whole_group = whole_group or {}
-    rows_per_slice = setting(rows.sparkSession, ROWS_PER_SLICE)
     rows = drop_null_keys(rows, keys)
-    group = Window.partitionBy(*keys)
-    largest, row_count = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= rows_per_slice:
-        overall = {column: F.sum(totals[name]).over(group) for name, column in whole_group.items()}
-        return rows.withColumns(_sums_in_order(keys, order, totals) | overall)
-
-    halvings = min(MAX_HALVINGS, math.ceil(math.log2(row_count / rows_per_slice)))
-    sliced = _with_slice_number(rows, [*keys, *order], row_count, halvings)
-    slice_keys = ["_slice", *keys]
+    parts = [F.col(part) if isinstance(part, str) else part for part in [*keys, *order]]
+    keyed = rows.withColumn("_key", F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)]))
+    bounds = _slice_bounds(keyed, keys)
+
+    def summed_within(table: DataFrame, group: Sequence[str]) -> DataFrame:
+        overall = {column: F.sum(totals[name]).over(Window.partitionBy(*group)) for name, column in whole_group.items()}
+        return table.withColumns(_sums_in_order(group, order, totals) | overall)
+
+    if not bounds:
+        summed = summed_within(rows, keys)
+        return summed.orderBy(*parts) if in_order else summed
+
+    sliced, slice_keys, group = _with_slice_number(keyed, bounds), ["_slice", *keys], Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    elsewhere = {name: F.sum(name).over(earlier) for name in totals}
+    elsewhere |= {column: F.sum(name).over(group) - F.col(name) for name, column in whole_group.items()}
+    # Only a slice's first and last group can reach into another, so this table has at most two rows per slice.
+    spanning = (
         sliced.groupBy(*slice_keys)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(
-            *slice_keys,
-            *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_before") for name in totals],
-            *[F.sum(name).over(group).alias(column) for name, column in whole_group.items()],
-        )
+        .withColumns({f"_{name}_elsewhere": value for name, value in elsewhere.items()})
+        .withColumn("_slices", F.count("*").over(group))
+        .where("_slices > 1")
+        .drop("_slices", *totals)
     )
-    return (
-        sliced.withColumns(_sums_in_order(slice_keys, order, totals))
-        .join(offsets, slice_keys, "left")
-        .withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in totals})
-        .select(*map(quoted, rows.drop(*totals).columns), *totals, *whole_group.values())
+    summed = (
+        summed_within(sliced.repartitionById(len(bounds), "_slice"), slice_keys)
+        .join(F.broadcast(spanning), slice_keys, "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_{name}_elsewhere") for name in elsewhere})
+        .select(*map(quoted, rows.drop(*totals).columns), *elsewhere)
     )
+    return summed.sortWithinPartitions(*parts) if in_order else summed
 
 
 def _sums_in_order(keys: Sequence[str], order: Sequence[Column | str], totals: dict[str, Column]) -> dict[str, Column]:
@@ -182,26 +191,33 @@ def _sums_in_order(keys: Sequence[str], order: Sequence[Column | str], totals: d
     return {name: F.sum(value).over(so_far) for name, value in totals.items()}
 
 
-def _with_slice_number(rows: DataFrame, order: Sequence[Column | str], row_count: int, halvings: int) -> DataFrame:
-    """Add ``_slice``, a number that never falls along ``order`` and divides the rows about evenly.
+def _slice_bounds(keyed: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first ``_key`` of each of a power of two of about equal slices, as JSON; none if no group exceeds a slice.
 
-    The sample's size depends on the number of slices alone. Its bounds become constants of the plan, so a
-    recomputed partition puts every row into the same slice as before.
+    What is gathered depends on the number of slices alone. The bounds become constants of the plan, so a recomputed
+    partition puts every row into the same slice as before.
     """
-    parts = [F.col(part) if isinstance(part, str) else part for part in order]
-    keyed = rows.withColumn("_key", F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)]))
-    slices = 2**halvings
-    (bounds,) = (
-        keyed.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+    rows_per_slice = setting(keyed.sparkSession, ROWS_PER_SLICE)
+    per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
+    sample = checkpoint(keyed.select(*keys, "_key").sample(per_slice / rows_per_slice, seed=0))
+    largest, sampled = sample.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= per_slice:
+        return []
+    slices = 2 ** min(MAX_HALVINGS, math.ceil(math.log2(sampled / per_slice)))
+    return (
+        sample.sample(min(1.0, slices * per_slice / sampled), seed=1)
         .agg(F.sort_array(F.collect_list("_key")).alias("sample"))
         .selectExpr(f"transform(sequence(0L, {slices - 1}), i -> to_json(get(sample, i * size(sample) div {slices})))")
-        .first()
+        .first()[0]
     )
 
+
+def _with_slice_number(keyed: DataFrame, bounds: list[str]) -> DataFrame:
+    """Replace ``_key`` by ``_slice``, the number of the last bound that it has reached."""
     # A binary search, written out step by step so that it compiles: each step halves every slice at its middle.
     keyed = keyed.withColumn("_slice", F.lit(0))
-    for halving in range(halvings):
-        width = slices >> halving
+    for halving in range(len(bounds).bit_length() - 1):
+        width = len(bounds) >> halving
         middles = ",".join(bound or "null" for bound in bounds[width // 2 :: width])
         middle = F.from_json(F.lit(f"[{middles}]"), T.ArrayType(keyed.schema["_key"].dataType))[F.col("_slice")]
         keyed = keyed.withColumn("_slice", F.expr("2 * _slice") + F.when(middle <= F.col("_key"), 1).otherwise(0))
@@ -224,8 +240,7 @@ def sort_by_usage(usage: DataFrame) -> DataFrame:
     """Sort each year by month and falling usage, missing values last, and number its rows as ``position``."""
     usage = nan_to_null(usage)
     order = [F.isnull("month"), "month", F.isnull("usages"), descending(usage, "usages"), *default_tie_break(usage)]
-    numbered = running_totals(usage, ["year"], order, {"position": F.lit(1)})
-    return numbered.orderBy("year", "position")
+    return running_totals(usage, ["year"], order, {"position": F.lit(1)}, in_order=True)
 
 
 def sort_by_rank(leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
