@@ -16,8 +16,8 @@ BASE_COLOURS = ("ffffff", "1a1a1a", "595959", "e0e0e0")
 LINE_HEIGHT = 20
 MARGIN = 20
 
-# A longer text is shown with its middle left out. The chart tables hold it in full.
-_MAX_SHOWN_CHARACTERS = 120
+# A longer text goes on in further lines.
+_LINE_CHARACTERS = 120
 
 # Accents are one row of dots above the letter.
 _ACCENTS = {"\N{COMBINING DIAERESIS}": [1, 3], "\N{COMBINING ACUTE ACCENT}": [3], "\N{COMBINING GRAVE ACCENT}": [1]}
@@ -34,23 +34,43 @@ def _load_font() -> dict[str, np.ndarray]:
 _GLYPHS = _load_font()
 
 
+def _code_point(character: str) -> np.ndarray:
+    """A character's number in hexadecimal, light on dark, so that it cannot be mistaken for text."""
+    digits = np.concatenate([_GLYPHS[digit] for digit in f"{ord(character):02X}"], axis=1)
+    return np.pad(~np.pad(digits, ((0, 0), (1, 0))), ((0, 0), (0, 1)))
+
+
 def _glyph(character: str) -> np.ndarray:
     if character in _GLYPHS:
         return _GLYPHS[character]
-    letter, *accents = " " if character.isspace() else unicodedata.normalize("NFD", character)
-    glyph = _GLYPHS.get(letter, _GLYPHS["□"]).copy()
-    for accent in accents:
-        glyph[2 if letter.islower() else 0, _ACCENTS.get(accent, [1, 2, 3])] = True
+    letter, *accents = unicodedata.normalize("NFD", character)
+    if letter not in "aeouyAEIOUY" or "".join(accents) not in _ACCENTS:
+        return _code_point(character)
+    glyph = _GLYPHS[letter].copy()
+    glyph[2 if letter.islower() else 0, _ACCENTS[accents[0]]] = True
     return glyph
 
 
 def lettering(text: str) -> np.ndarray:
-    """A line of text as a mask of pixels."""
-    text = unicodedata.normalize("NFC", text) or " "
-    if len(text) > _MAX_SHOWN_CHARACTERS:
-        half = _MAX_SHOWN_CHARACTERS // 2
-        text = f"{text[:half]}…{text[-half:]}"
-    return np.concatenate([_glyph(character) for character in text], axis=1).repeat(2, axis=0).repeat(2, axis=1)
+    """A whole text as a mask of pixels. Characters that the font lacks and outer spaces show as their code points."""
+    glyphs = [_glyph(character) for character in text or " "]
+    for end in (0, -1):
+        if text and text[end] == " ":
+            glyphs[end] = _code_point(" ")
+    lines = [np.hstack(glyphs[at : at + _LINE_CHARACTERS]) for at in range(0, len(glyphs), _LINE_CHARACTERS)]
+    mask = np.zeros((len(lines), LINE_HEIGHT // 2, max(line.shape[1] for line in lines)), bool)
+    for target, line in zip(mask, lines):
+        target[:, : line.shape[1]] = line
+    return mask.reshape(-1, mask.shape[2]).repeat(2, axis=0).repeat(2, axis=1)
+
+
+def notice(text: str) -> bytes:
+    """A PNG that shows nothing but a text."""
+    mask = lettering(text)
+    height, width = np.add(mask.shape, 2 * MARGIN)
+    canvas = Canvas(width, height, ())
+    canvas.stamp(mask, width / 2, height / 2)
+    return canvas.to_png(text)
 
 
 def plottable(values: Sequence) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Annotated heatmaps: a group's top articles down the side, the months across."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tallyboard.charts.canvas import (
     lettering,
     plottable,
 )
-from tallyboard.charts.sink import write_images
+from tallyboard.charts.sink import withdraw_images, write_images
 from tallyboard.functions import names
 from tallyboard.operators.heatmaps import heatmap_cells
 from tallyboard.operators.leaderboards import BY_YEAR
@@ -32,7 +33,7 @@ _FIRST_SHADE = len(BASE_COLOURS)
 # From this shade on, a white label is easier to read than a black one.
 _DARK_SHADE = 138
 
-_ROW_HEIGHT = 28
+_ROW_PADDING = 8
 _MIN_PLOT_HEIGHT = 168
 _GAP = 2
 _BAR_WIDTH = 20
@@ -84,6 +85,12 @@ def draw_heatmaps(leaders: DataFrame, n: int, output: str, scope: Sequence[str]
     return write_images(charts, output, paint_heatmap, [*chart, "image", "title", "articles", "lowest", "highest"])
 
 
+def withdraw_heatmaps(reports: DataFrame, drawn: DataFrame | None, n: int, output: str, scope: Sequence[str]) -> None:
+    """Put a notice in place of every heatmap of these reports but those just ``drawn``, such as a vanished group's."""
+    start, end = names.HEATMAP_IMAGE.split("{sheet_name}")
+    withdraw_images(reports, output, names.relative_path(start, scope, n), end, drawn)
+
+
 def paint_heatmap(chart: dict) -> Canvas:
     """Paint one heatmap. ``labels`` and ``shades`` run through ``months`` for each of ``codes`` in turn."""
     title = lettering(chart["title"])
@@ -94,21 +101,22 @@ def paint_heatmap(chart: dict) -> Canvas:
     ticks = {tick: lettering(f"{tick:.10g}") for tick in axis_ticks(lowest, highest) if lowest <= tick <= highest}
 
     cell_width = max(64, *(mask.shape[1] + 12 for mask in [*labels.values(), *months]))
-    cell_height = max(_ROW_HEIGHT, _MIN_PLOT_HEIGHT // len(codes))
-    left, top = 2 * MARGIN + LINE_HEIGHT + max(mask.shape[1] for mask in codes), 2 * MARGIN + LINE_HEIGHT
-    right, bottom = left + cell_width * len(months), top + cell_height * len(codes)
+    heights = [max(len(code) + _ROW_PADDING, _MIN_PLOT_HEIGHT // len(codes)) for code in codes]
+    left, top = 2 * MARGIN + LINE_HEIGHT + max(mask.shape[1] for mask in codes), 2 * MARGIN + len(title)
+    *row_tops, bottom = accumulate(heights, initial=top)
+    right = left + cell_width * len(months)
     bar_end = right + MARGIN + _BAR_WIDTH + 8 + max((mask.shape[1] for mask in ticks.values()), default=0)
     width = max(bar_end + LINE_HEIGHT + 2 * MARGIN, title.shape[1] + 2 * MARGIN)
     canvas = Canvas(width, bottom + 2 * LINE_HEIGHT + 2 * MARGIN, SHADE_COLOURS)
 
-    canvas.stamp(title, width / 2, MARGIN + LINE_HEIGHT / 2)
+    canvas.stamp(title, width / 2, MARGIN + len(title) / 2)
     for place, (label, shade) in enumerate(zip(chart["labels"], chart["shades"])):
         row, column = divmod(place, len(months))
-        x, y = left + column * cell_width, top + row * cell_height
+        x, y, cell_height = left + column * cell_width, row_tops[row], heights[row]
         canvas.box(x, y, cell_width - _GAP, cell_height - _GAP, _FIRST_SHADE + shade)
         canvas.stamp(labels[label], x + cell_width / 2, y + cell_height / 2 - 2, PAPER if shade >= _DARK_SHADE else INK)
     for row, code in enumerate(codes):
-        canvas.stamp(code, left - 8, top + (row + 0.5) * cell_height - 2, align=1)
+        canvas.stamp(code, left - 8, row_tops[row] + heights[row] / 2 - 2, align=1)
     for column, month in enumerate(months):
         canvas.stamp(month, left + (column + 0.5) * cell_width, bottom + LINE_HEIGHT * 0.7)
     canvas.stamp(lettering(names.MONTH_AXIS), (left + right) / 2, bottom + 2.2 * LINE_HEIGHT, MUTED)

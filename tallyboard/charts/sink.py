@@ -1,13 +1,15 @@
 """Writing one image for each row of a table of charts."""
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyboard.charts.canvas import Canvas
+from tallyboard.charts.canvas import Canvas, notice
+from tallyboard.functions import names
 from tallyboard.sources import files
 from tallyboard.sources.scratch import checkpoint
 
@@ -38,3 +40,33 @@ def write_images(charts: DataFrame, folder: str, paint: Callable[[dict], Canvas]
 
     schema = T.StructType([*charts.select(keep).schema, *from_arrow_schema(_MEASURES)])
     return checkpoint(charts.repartition(files.task_count(spark), "image").mapInArrow(write, schema))
+
+
+def withdraw_images(
+    reports: DataFrame, folder: str, path: Column, ending: str | None = None, drawn: DataFrame | None = None
+) -> None:
+    """Replace the images that earlier runs left for these reports by a notice of their ``status``.
+
+    A report's image is at ``path``; with an ``ending``, it has all images whose path so begins and ends. Those that
+    are listed in ``drawn`` stay.
+    """
+    folder = files.qualified(reports.sparkSession, folder)
+
+    def images_at(start: str) -> list[str]:
+        if ending is None:
+            return [start] if files.exists(f"{folder}/{start}") else []
+        parent = posixpath.dirname(start)
+        found = (f"{parent}/{name}" for name in files.list_files(f"{folder}/{parent}"))
+        return [image for image in found if image.startswith(start) and image.endswith(ending)]
+
+    def existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for report in (report for batch in batches for report in batch.to_pylist()):
+            if images := images_at(report["image"]):
+                yield pa.record_batch({"image": images, "status": [report["status"]] * len(images)})
+
+    def withdraw(old: Row) -> None:
+        reason = "no_leaders" if old.status == "ok" else old.status
+        files.write_bytes(f"{folder}/{old.image}", notice(names.WITHDRAWN.format(reason=reason)))
+
+    stored = reports.select(path.alias("image"), "status").mapInArrow(existing, "image string, status string")
+    (stored if drawn is None else stored.join(drawn, "image", "left_anti")).foreach(withdraw)

@@ -2,6 +2,7 @@
 
 A cell is ``struct<kind, value>``. ``value`` is the text that the file stores, and ``kind`` is the file format's
 own letter: ``s`` text, ``n`` number, ``b`` boolean, ``e`` error, ``d`` date. In an empty cell both are null.
+A whole row is an array of the cells that hold anything, each with its ``column`` from 0, from left to right.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,10 @@ from tallyboard.schemas import quoted
 
 MAX_CELL_CHARACTERS = 32_767
 
+# In a whole row, the kind of a number that is shown as a date. It counts days from 1900.
+DATE_NUMBER = "date"
+_IS_NUMBER = f"IN ('n', '{DATE_NUMBER}')"
+
 # Characters that XML forbids or rewrites. Workbooks store them as _xHHHH_.
 UNSTORABLE = r"[\x00-\x08\x0B-\x1F\uFFFE\uFFFF]"
 LOOKS_ESCAPED = "_(?=x[0-9A-Fa-f]{4})"
@@ -22,13 +27,13 @@ LOOKS_ESCAPED = "_(?=x[0-9A-Fa-f]{4})"
 def number_in(cell: str) -> Column:
     """The value of a number cell; null for any other cell."""
     number = f"try_cast({cell}.value AS double)"
-    return F.expr(f"CASE WHEN {cell}.kind = 'n' AND abs({number}) < double('inf') THEN {number} END")
+    return F.expr(f"CASE WHEN {cell}.kind {_IS_NUMBER} AND abs({number}) < double('inf') THEN {number} END")
 
 
 def whole_number_in(cell: str) -> Column:
     """The value of a cell that holds a whole number; null for any other cell."""
     number = f"try_cast({cell}.value AS double)"
-    return F.expr(f"CASE WHEN {cell}.kind = 'n' AND {number} % 1 = 0 THEN try_cast({number} AS int) END")
+    return F.expr(f"CASE WHEN {cell}.kind {_IS_NUMBER} AND {number} % 1 = 0 THEN try_cast({number} AS int) END")
 
 
 def label_in(cell: str) -> Column:
@@ -36,20 +41,15 @@ def label_in(cell: str) -> Column:
     number = f"try_cast({cell}.value AS double)"
     return F.expr(
         f"""CASE WHEN {cell}.kind = 's' THEN {cell}.value
-                 WHEN {cell}.kind = 'n' AND {number} % 1 = 0
+                 WHEN {cell}.kind {_IS_NUMBER} AND {number} % 1 = 0
                  THEN coalesce(string(try_cast({cell}.value AS decimal(38, 0))), format_string('%.0f', {number}))
-                 WHEN {cell}.kind = 'n' THEN {cell}.value END"""
+                 WHEN {cell}.kind {_IS_NUMBER} THEN {cell}.value END"""
     )
 
 
-def make_cell(kind: str, value: Column) -> Column:
-    """A cell of the given kind."""
-    return F.named_struct(F.lit("kind"), F.lit(kind), F.lit("value"), value.cast("string"))
-
-
-def padded(cells: str, width: Column) -> Column:
-    """An array of cells, extended with empty ones to at least ``width``."""
-    return F.concat(cells, F.array_repeat(F.lit(None), width - F.size(cells)))
+def make_cell(column: Column, kind: str, value: Column) -> Column:
+    """A cell of the given kind for a whole row."""
+    return F.struct(column.alias("column"), F.lit(kind).alias("kind"), value.cast("string").alias("value"))
 
 
 def columns_as_xml(columns: Sequence[T.StructField], row_number: str) -> Column:
@@ -68,11 +68,13 @@ def columns_as_xml(columns: Sequence[T.StructField], row_number: str) -> Column:
 
 
 def cells_as_xml(cells: str, row_number: str) -> Column:
-    """An array of cells as the XML of a sheet row."""
-    address = _address("index", row_number)
-    text, other = _text_xml(address, "cell.value"), _value_xml(address, "cell.kind", _escaped("cell.value"))
-    cell_xml = f"CASE WHEN cell.kind IN ('n', 'b', 'e', 'd') THEN {other} ELSE {text} END"
-    return _row_xml(f"transform({cells}, (cell, index) -> {cell_xml})", row_number)
+    """A whole row of cells as the XML of a sheet row."""
+    address, stored = _address("cell.column", row_number), _escaped("cell.value")
+    date_style = "if(try_cast(cell.value AS double) % 1 = 0, '1', '2')"
+    cell_xml = f"""CASE WHEN cell.kind IN ('n', 'b', 'e', 'd') THEN {_value_xml(address, "cell.kind", stored)}
+                        WHEN cell.kind = '{DATE_NUMBER}' THEN {_value_xml(address, date_style, stored, "s")}
+                        ELSE {_text_xml(address, "cell.value")} END"""
+    return _row_xml(f"transform({cells}, cell -> {cell_xml})", row_number)
 
 
 def _row_xml(cells_xml: str, row_number: str) -> Column:
@@ -80,8 +82,8 @@ def _row_xml(cells_xml: str, row_number: str) -> Column:
     return F.expr(f"""concat_ws('', '<row r="', string({row_number}), '">', {cells_xml}, '</row>')""")
 
 
-def _value_xml(address: str, kind: str, value: str) -> str:
-    return f"""concat('<c r="', {address}, '" t="', {kind}, '"><v>', {value}, '</v></c>')"""
+def _value_xml(address: str, kind: str, value: str, attribute: str = "t") -> str:
+    return f"""concat('<c r="', {address}, '" {attribute}="', {kind}, '"><v>', {value}, '</v></c>')"""
 
 
 def _text_xml(address: str, text: str) -> str:

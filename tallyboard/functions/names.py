@@ -21,6 +21,9 @@ COLOUR_AXIS = "Nutzungen"
 
 SITE_FOLDER = "site_{site_id}"
 
+# What a rerun puts in place of a workbook or an image for which it has no result.
+WITHDRAWN = "Withdrawn: the latest run has no result here ({reason})"
+
 
 def fill(template: str, n: int | None = None) -> Column:
     """Fill in a template from the row's columns and ``n``."""

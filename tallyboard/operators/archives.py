@@ -5,8 +5,8 @@
 - A site's *current workbook* for a year is the readable one saved last; the later arrival settles a tie.
 - Its *sheet rows* are the rows below the header that hold a month, a group, a code or a count.
 
-A decoded workbook stays one row, with its sheet as an array, until it is known to be needed. Choosing between
-versions is then a top-N cut, and no sheet row is ever joined to its file.
+All files are checked, which decodes only their header. Versions are chosen on one short row per file. Only then are
+the chosen sheets decoded, as a stream of rows of any length.
 """
 
 from collections.abc import Sequence
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tallyboard.functions.cells import label_in, number_in, whole_number_in
 from tallyboard.functions.names import archive_year
 from tallyboard.functions.periods import MONTHS, is_report_year
-from tallyboard.operators.joins import join_per_group
+from tallyboard.operators.joins import join_on_fine_key, join_per_group
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, first_n
 from tallyboard.schemas import SHEET_HEADERS, require_columns
 from tallyboard.sources.scratch import checkpoint, stage
-from tallyboard.sources.workbooks import decode_sheets
+from tallyboard.sources.workbooks import check_workbooks, decode_rows
 
 FIELDS = ("month", "article_group", "article_code", "usages")
 REQUIRED_FIELDS = ("month", "article_code", "usages")
@@ -34,6 +34,7 @@ SHEET_ROW_SCHEMA = (
 # Sums of fractional counts depend on the order of addition in their last digits, so they are compared rounded.
 COMPARED_DECIMALS = 6
 
+_HEADERS = {field: SHEET_HEADERS[field] for field in FIELDS}
 _READERS = {"month": whole_number_in, "article_group": label_in, "article_code": label_in, "usages": number_in}
 _IS_SHEET_ROW = "src_row > 0 AND coalesce(article_code, article_group, string(month), string(usages)) IS NOT NULL"
 _LACKS_FIELD = " OR ".join(f"{field} IS NULL" for field in FIELDS)
@@ -45,38 +46,36 @@ def with_year(files: DataFrame) -> DataFrame:
     return files.withColumn("year", archive_year("file_path"))
 
 
-def open_yearly_files(files: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
-    """Decode the yearly files, of all years or of some, and check their headers.
-
-    ``fault`` is null for a readable file, else ``not_a_workbook`` or ``missing_column``, explained in ``detail``.
-    """
+def yearly_files(files: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """The yearly files, of all years or of some, with their ``year``."""
     yearly = with_year(files).where(is_report_year())
     if years is not None:
         yearly = yearly.where(F.col("year").isin(list(years)))
-    decoded = decode_sheets(_spread(yearly.select("file_id", "site_id", "year", "file_path", "saved_at", "content")))
-    missing = F.concat_ws(", ", *[F.when(_column_of(name) < 0, SHEET_HEADERS[name]) for name in REQUIRED_FIELDS])
-    return decoded.withColumns(
+    return yearly.select("file_id", "site_id", "year", "file_path", "saved_at", "content")
+
+
+def open_files(yearly: DataFrame) -> DataFrame:
+    """Check yearly files, once, and describe each without its content.
+
+    ``fault`` is null for a readable file, else ``not_a_workbook`` or ``missing_column``, explained in ``detail``.
+    ``has_groups`` says whether it has a column of article groups.
+    """
+    required = F.lit([SHEET_HEADERS[name] for name in REQUIRED_FIELDS])
+    missing = F.array_join(F.array_except(required, "headers"), ", ")
+    described = check_workbooks(_spread(yearly, yearly), list(_HEADERS.values())).withColumns(
         {
             "fault": F.when(F.isnotnull("error"), "not_a_workbook").when(missing != "", "missing_column"),
             "detail": F.coalesce("error", F.when(missing != "", F.concat(F.lit("no header "), missing))),
+            "has_groups": F.array_contains("headers", _HEADERS["article_group"]),
         }
-    ).drop("error", "sheet_index", "sheet_name")
+    )
+    return checkpoint(described.drop("error", "headers"))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so a table of few splits is dealt out over all cores first."""
+def _spread(files: DataFrame, source: DataFrame) -> DataFrame:
+    """Decoding costs far more than reading, so files from a source of few splits are dealt out over all cores."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_id")
-
-
-def _column_of(field: str) -> Column:
-    """The index of the leftmost column with the field's header, or -1."""
-    return F.expr(f"int(array_position(header.value, '{SHEET_HEADERS[field]}')) - 1")
-
-
-def has_group_column() -> Column:
-    """Whether an opened workbook has a column of article groups."""
-    return _column_of("article_group") >= 0
+    return files if source.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_id")
 
 
 def unreadable_files(opened: DataFrame) -> DataFrame:
@@ -95,47 +94,50 @@ def best_versions(opened: DataFrame) -> DataFrame:
     return first_n(opened, BY_SITE_AND_YEAR, order, 1).drop("rank")
 
 
-def _typed_rows(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row of each sheet, the header's too, with its four fields. A file without rows gives one of nulls."""
-    of_file = [name for name in keep if name in workbooks.columns]
-    positions = {f"{field}_at": _column_of(field) for field in FIELDS}
-    return (
-        workbooks.withColumns(positions)
-        .select(*of_file, *positions, F.inline_outer("rows"))
-        .selectExpr(*keep, "src_row", *[f"get(cells, {field}_at) AS {field}" for field in FIELDS])
-        .withColumns({field: _READERS[field](field) for field in FIELDS})
-    )
+def decoded_rows(yearly: DataFrame, chosen: DataFrame, *extra: str, whole_rows: bool = False) -> DataFrame:
+    """Every row of the readable files among ``chosen``, the header too, with any ``extra`` columns of ``chosen``.
 
+    With ``whole_rows`` the four typed fields are followed by all the row's ``cells``.
+    """
+    readable = chosen.where("fault IS NULL").select("file_id", *extra)
+    wanted = yearly.select(*BY_SITE_AND_YEAR, "file_id", "content")
+    # Unlike an inner join, a semi join comes before a folder's files are read.
+    wanted = join_on_fine_key(wanted, readable, "file_id", "inner" if extra else "left_semi")
+    rows = decode_rows(_spread(wanted, yearly), _HEADERS, whole_rows=whole_rows)
+    fields = [_READERS[field](field).alias(field) for field in FIELDS]
+    return rows.select(*BY_SITE_AND_YEAR, "src_row", *fields, "file_id", *extra, *(["cells"] if whole_rows else []))
+
+
+def without_header_and_blanks(rows: DataFrame) -> DataFrame:
+    """The sheet rows among ``decoded_rows``."""
+    return rows.where(_IS_SHEET_ROW)
 
-def sheet_rows(workbooks: DataFrame, *extra: str) -> DataFrame:
-    """The sheet rows of opened workbooks as ``SHEET_ROW_SCHEMA``, with any ``extra`` columns such as ``cells``."""
-    typed = _typed_rows(workbooks, ["site_id", "year", "file_id", *extra])
-    return typed.where(_IS_SHEET_ROW).select("site_id", "year", "src_row", *FIELDS, "file_id", *extra)
 
+def sheet_rows(yearly: DataFrame, chosen: DataFrame, *extra: str) -> DataFrame:
+    """The sheet rows of the readable files among ``chosen``, as ``SHEET_ROW_SCHEMA``."""
+    return without_header_and_blanks(decoded_rows(yearly, chosen, *extra))
 
-def _per_file(opened: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate each opened file's rows. They lie together, so one row per file is shuffled."""
-    identity = ["file_id", "site_id", "year", "saved_at", "fault"]
-    return _typed_rows(opened, identity).groupBy(*identity).agg(*figures)
+
+def _with_figures(yearly: DataFrame, chosen: DataFrame, *figures: Column) -> DataFrame:
+    """Add aggregates of its sheet rows to each chosen file. They lie together, so one row per file is shuffled."""
+    return chosen.join(sheet_rows(yearly, chosen).groupBy("file_id").agg(*figures), "file_id", "left")
 
 
 def audit(files: DataFrame) -> DataFrame:
     """Every file's ``status``, and for readable ones how many sheet rows there are and how many lack a field."""
-    counted = checkpoint(
-        _per_file(
-            open_yearly_files(files),
-            F.expr(f"count_if({_IS_SHEET_ROW}) AS sheet_rows"),
-            F.expr(f"count_if({_IS_SHEET_ROW} AND ({_LACKS_FIELD})) AS incomplete_rows"),
-        )
+    offered = yearly_files(files)
+    opened = open_files(offered)
+    counted = _with_figures(
+        offered, opened, F.expr("count(*) AS sheet_rows"), F.expr(f"count_if({_LACKS_FIELD}) AS incomplete_rows")
     )
-    current = newest_versions(counted).select("file_id", F.lit("current").alias("standing"))
+    current = newest_versions(opened).select("file_id", F.lit("current").alias("standing"))
     yearly = counted.join(current, "file_id", "left").selectExpr(
         "file_id",
         "site_id",
         "year",
         "coalesce(fault, standing, 'superseded') AS status",
-        "if(fault IS NULL, sheet_rows, NULL) AS sheet_rows",
-        "if(fault IS NULL, incomplete_rows, NULL) AS incomplete_rows",
+        "if(fault IS NULL, zeroifnull(sheet_rows), NULL) AS sheet_rows",
+        "if(fault IS NULL, zeroifnull(incomplete_rows), NULL) AS incomplete_rows",
     )
     others = (
         with_year(files)
@@ -149,30 +151,30 @@ def coverage(files: DataFrame, years: Sequence[int]) -> DataFrame:
     """For each site and requested year, whether there is a current workbook and which months it lacks."""
     years = sorted(set(years))
     month_bits = F.expr("bit_or(if(month BETWEEN 1 AND 12, shiftleft(1, month), 0)) AS month_bits")
-    best = best_versions(_per_file(open_yearly_files(files, years), month_bits))
+    yearly = yearly_files(files, years)
+    best = _with_figures(yearly, best_versions(open_files(yearly)), month_bits)
     wanted = files.select("site_id").distinct().withColumn("year", F.explode(F.lit(years).cast("array<int>")))
     return wanted.join(best, list(BY_SITE_AND_YEAR), "left").selectExpr(
         "site_id",
         "year",
         "CASE WHEN file_id IS NULL THEN 'missing' WHEN fault IS NULL THEN 'present' ELSE 'unreadable' END AS status",
         "if(fault IS NULL, file_id, NULL) AS file_id",
-        f"""filter(array{MONTHS}, m -> file_id IS NULL OR fault IS NOT NULL OR bit_get(month_bits, m) = 0)
-            AS missing_months""",
+        f"filter(array{MONTHS}, m -> bit_get(zeroifnull(month_bits), m) = 0) AS missing_months",
     )
 
 
 def revision_diff(files: DataFrame) -> DataFrame:
     """The monthly counts that differ between each current workbook and the version before it.
 
-    Most years have a single file. Paths alone tell which have several, and only those are decoded.
+    Most years have a single file. Paths alone tell which have several, and only those are opened.
     """
-    dated = with_year(files).where(is_report_year())
-    resent = checkpoint(dated.groupBy(*BY_SITE_AND_YEAR).count().where("count > 1"))
-    candidates = stage(join_per_group(dated, resent, BY_SITE_AND_YEAR, "left_semi", spread_by="file_id"))
-    versions = newest_versions(open_yearly_files(candidates), 2)
+    yearly = yearly_files(files)
+    resent = checkpoint(yearly.groupBy(*BY_SITE_AND_YEAR).count().where("count > 1"))
+    candidates = stage(join_per_group(yearly, resent, BY_SITE_AND_YEAR, "left_semi", spread_by="file_id"))
+    versions = newest_versions(open_files(candidates), 2)
     paired = versions.withColumn("versions", F.expr("count(*) OVER (PARTITION BY site_id, year)")).where("versions = 2")
     return (
-        drop_null_keys(sheet_rows(paired, "rank"), REQUIRED_FIELDS)
+        drop_null_keys(sheet_rows(candidates, paired, "rank"), REQUIRED_FIELDS)
         .groupBy(*BY_SITE_AND_YEAR, "month", "article_code")
         .agg(
             F.expr("sum(if(rank = 2, usages, NULL)) AS old_usages"),

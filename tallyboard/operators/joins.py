@@ -24,8 +24,22 @@ def join_per_group(
     That table is measured and, if small, broadcast. Otherwise it is copied once per salt, and each group's rows
     are divided among the copies by their ``spread_by`` column.
     """
-    size = per_group.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= setting(rows.sparkSession, BROADCAST_MAX_BYTES):
+    if _is_small(per_group):
         return rows.join(F.broadcast(per_group), list(keys), how)
-    copies = per_group.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))")).hint("merge")
+    return salted_join(rows, per_group.hint("merge"), keys, how, spread_by=spread_by)
+
+
+def salted_join(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
+    """The salted form of ``join_per_group``. It suits any size and, as it measures nothing, starts no job."""
+    copies = per_group.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return rows.withColumn("_salt", salt(spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_on_fine_key(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on a key that has no hot values. ``listed`` is measured, and if it is small ``rows`` is not shuffled."""
+    return rows.join(F.broadcast(listed) if _is_small(listed) else listed, key, how)
+
+
+def _is_small(table: DataFrame) -> bool:
+    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return size <= setting(table.sparkSession, BROADCAST_MAX_BYTES)

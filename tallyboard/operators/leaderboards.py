@@ -4,12 +4,13 @@ A report covers one *scope*: a year of the central usage table, or a site's year
 ranked in one pass, and a fault in one never affects another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.joins import join_per_group, salted_join
 from tallyboard.operators.ranking import drop_null_keys, top_n
 from tallyboard.schemas import require_columns
 from tallyboard.sources.scratch import checkpoint
@@ -24,8 +25,8 @@ PREVIEW_COLUMNS = ("month", "rank", "article_code", "usages")
 class Leaderboard:
     """The top ``n`` rows of many reports.
 
-    ``selected`` holds the ranked rows of all reports, refused ones included. ``statuses`` has one row per report:
-    the scope columns and ``status``, which is ``ok`` or the reason for the refusal:
+    It is lazy: no job starts until one of its tables is used. ``statuses`` has one row per report, with the scope
+    columns and ``status``, which is ``ok`` or the reason for the refusal:
 
     - ``empty``: no row has the keys that it takes to be ranked;
     - ``null_usages``: a row without a count reached the top ``n``;
@@ -34,8 +35,15 @@ class Leaderboard:
 
     n: int
     scope: tuple[str, ...]
-    selected: DataFrame
-    statuses: DataFrame
+    _keys: tuple[str, ...]
+    _candidates: DataFrame
+    _judge: Callable[[DataFrame], DataFrame]
+    _settled_rows: DataFrame | None = None
+
+    @property
+    def statuses(self) -> DataFrame:
+        """The ``status`` of every report."""
+        return self._judge(self._candidates)
 
     @property
     def refused(self) -> DataFrame:
@@ -45,7 +53,12 @@ class Leaderboard:
     @property
     def rows(self) -> DataFrame:
         """The ranked rows of the reports that were not refused."""
-        return self.selected.join(self.refused, list(self.scope), "left_anti").to(self.selected.schema)
+        return self._accepted(salted_join) if self._settled_rows is None else self._settled_rows
+
+    def _accepted(self, join: Callable[..., DataFrame]) -> DataFrame:
+        selected = drop_null_keys(self._candidates, self._keys)
+        refused, place = self.refused.select(*self.scope), ", ".join([*self._keys, "rank"])
+        return join(selected, refused, self.scope, "left_anti", spread_by=place).to(selected.schema)
 
     def of_group(self, article_group: str) -> DataFrame:
         """The ranked rows of one group, by its exact name."""
@@ -54,11 +67,20 @@ class Leaderboard:
     def refusing(self, condition: Column, reason: str) -> "Leaderboard":
         """Also refuse the reports whose scope meets ``condition``. This reason goes before all others."""
         status = F.when(condition, reason).otherwise(F.col("status"))
-        return replace(self, statuses=self.statuses.withColumn("status", status))
+        return self.with_statuses(lambda statuses: statuses.withColumn("status", status))
+
+    def with_statuses(self, change: Callable[[DataFrame], DataFrame]) -> "Leaderboard":
+        """The same ranking with other statuses."""
+        return replace(self, _judge=lambda candidates: change(self._judge(candidates)), _settled_rows=None)
 
     def settled(self) -> "Leaderboard":
-        """Decide the statuses once, before several outputs are derived from them."""
-        return replace(self, statuses=checkpoint(self.statuses))
+        """Rank and judge now, reading the source once, before several outputs are derived from the result."""
+        if self._settled_rows is not None:
+            return self
+        candidates = checkpoint(self._candidates)
+        statuses = checkpoint(self._judge(candidates))
+        decided = replace(self, _candidates=candidates, _judge=lambda _: statuses)
+        return replace(decided, _settled_rows=decided._accepted(join_per_group))
 
 
 def preview(leaders: DataFrame, scope: Sequence[str] = BY_YEAR) -> DataFrame:
@@ -94,14 +116,16 @@ def monthly_leaderboard(
 
 
 def _decide(candidates: DataFrame, n: int, scope: Sequence[str], keys: list[str], unique_cells: bool) -> Leaderboard:
-    # The source is read once. Rows with a null key are dropped only after the cut, so that a report which
-    # consists of nothing else is still seen, and called empty.
-    candidates = checkpoint(candidates)
+    # Rows with a null key are dropped only after the cut, so that a report which consists of nothing else is still
+    # seen, and called empty.
     has_place = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     places = F.expr(f"count_if({has_place})")
     status = F.when(places == 0, "empty").when(F.expr(f"bool_or({has_place} AND usages IS NULL)"), "null_usages")
     if unique_cells:
         cells = F.expr(f"count(DISTINCT if({has_place}, struct(month, article_code), NULL))")
         status = status.when(cells < places, "duplicate_cell")
-    statuses = candidates.groupBy(*scope).agg(status.otherwise("ok").alias("status"))
-    return Leaderboard(n, tuple(scope), drop_null_keys(candidates, keys), drop_null_keys(statuses, scope))
+
+    def judge(ranked: DataFrame) -> DataFrame:
+        return drop_null_keys(ranked.groupBy(*scope).agg(status.otherwise("ok").alias("status")), scope)
+
+    return Leaderboard(n, tuple(scope), tuple(keys), candidates, judge)

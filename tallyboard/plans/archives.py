@@ -4,20 +4,20 @@
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.cells import padded
 from tallyboard.operators import archives
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, Leaderboard, group_leaderboard, monthly_leaderboard
 from tallyboard.plans.datasets import write_report_table
 from tallyboard.plans.reports import write_group_outputs, write_monthly_outputs
 from tallyboard.schemas import MAX_GROUP_N, MAX_MONTHLY_N, require_data_for, require_report_years, require_top_n
 from tallyboard.session import together
-from tallyboard.sources.scratch import checkpoint
+from tallyboard.sources.scratch import checkpoint, stage
 from tallyboard.sources.tables import store_by_year
+from tallyboard.sources.xlsx import MAX_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,15 @@ class Ingest:
 def ingest_workbooks(files: DataFrame, output: str) -> Ingest:
     """Load every current workbook into ``<output>/usage``, and list faulty files in ``<output>/unreadable_files``.
 
-    Each file is decoded once. A rerun replaces the rows of the sites and years that it has a readable file for.
+    A rerun replaces the files of the sites and years that it has a readable workbook for, and touches no others.
     """
-    opened = checkpoint(archives.open_yearly_files(files))
-    offered = opened.select(*BY_SITE_AND_YEAR)
-    loaded = opened.where("fault IS NULL").select(*BY_SITE_AND_YEAR)
+    yearly = archives.yearly_files(files)
+    opened = archives.open_files(yearly)
+    rows = archives.sheet_rows(yearly, archives.newest_versions(opened))
     usage, unreadable = together(
         files.sparkSession,
-        lambda: store_by_year(archives.sheet_rows(archives.newest_versions(opened)), f"{output}/usage", loaded),
-        lambda: store_by_year(archives.unreadable_files(opened), f"{output}/unreadable_files", offered),
+        lambda: store_by_year(rows, f"{output}/usage", opened.where("fault IS NULL")),
+        lambda: store_by_year(archives.unreadable_files(opened), f"{output}/unreadable_files", opened),
     )
     return Ingest(usage, unreadable)
 
@@ -67,9 +67,10 @@ def run_archive_group_report(
 ) -> ArchiveReport:
     """Run the group report for every site, and store what became of each workbook in ``group_report_status``."""
     require_top_n(n, MAX_GROUP_N)
-    workbooks = _open(files, years)
-    board = group_leaderboard(archives.sheet_rows(workbooks.where("fault IS NULL")), n, scope=BY_SITE_AND_YEAR)
-    board = _account_for_files(board, workbooks, f"{output}/group_report_status", needs_groups=True)
+    yearly, workbooks = _open(files, years)
+    board = group_leaderboard(archives.sheet_rows(yearly, workbooks), n, scope=BY_SITE_AND_YEAR)
+    board = account_for_files(board, workbooks, needs_groups=True)
+    write_report_table(board.statuses, board, f"{output}/group_report_status")
     return ArchiveReport(board, write_group_outputs(board, output, save_excel=save_excel, draw_charts=draw_charts))
 
 
@@ -78,33 +79,43 @@ def run_archive_monthly_report(
 ) -> ArchiveReport:
     """Run the monthly report for every site, and store what became of each workbook in ``monthly_report_status``."""
     require_top_n(n, MAX_MONTHLY_N)
-    workbooks = _open(files, years)
-    readable = workbooks.where("fault IS NULL")
-    board = monthly_leaderboard(archives.sheet_rows(readable, "cells"), n, scope=BY_SITE_AND_YEAR, unique_cells=True)
-    board = _account_for_files(board, workbooks, f"{output}/monthly_report_status", needs_groups=False)
-    # A column may have values but no header. The rank goes to the right of those too.
-    width = F.expr("array_max(transform(rows, row -> size(row.cells)))")
-    headers = readable.select(*BY_SITE_AND_YEAR, padded("header", width).alias("header"))
+    yearly, workbooks = _open(files, years)
+    rows = stage(archives.decoded_rows(yearly, workbooks, whole_rows=True))
+    board = monthly_leaderboard(archives.without_header_and_blanks(rows), n, scope=BY_SITE_AND_YEAR, unique_cells=True)
+    board = account_for_files(board, workbooks, needs_groups=False)
+    write_report_table(board.statuses, board, f"{output}/monthly_report_status")
+    headers = rows.where("src_row = 0").select(*BY_SITE_AND_YEAR, F.col("cells").alias("header"))
+    headers = headers.dropDuplicates(BY_SITE_AND_YEAR).join(_rank_columns(rows), list(BY_SITE_AND_YEAR))
     return ArchiveReport(board, write_monthly_outputs(board, output, headers=headers, draw_charts=draw_charts))
 
 
-def _open(files: DataFrame, years: Iterable[int] | None) -> DataFrame:
+def _rank_columns(rows: DataFrame) -> DataFrame:
+    """Where each workbook gets its rank: right of all values, even those without a header, or else in a free column."""
+    used = rows.select(*BY_SITE_AND_YEAR, F.explode("cells.column").alias("column"))
+    after_last, first_free = "array_max(used) + 1", f"array_min(array_except(sequence(0, {MAX_COLUMNS}), used))"
+    return (
+        used.groupBy(*BY_SITE_AND_YEAR)
+        .agg(F.collect_set("column").alias("used"))
+        .selectExpr(*BY_SITE_AND_YEAR, f"if({after_last} < {MAX_COLUMNS}, {after_last}, {first_free}) AS rank_column")
+    )
+
+
+def _open(files: DataFrame, years: Iterable[int] | None) -> tuple[DataFrame, DataFrame]:
+    """The yearly files of the requested years, and the one that counts for each site and year."""
     years = require_report_years(years)
-    require_data_for(archives.with_year(files), years)
-    return checkpoint(archives.best_versions(archives.open_yearly_files(files, years)))
+    yearly = archives.yearly_files(files, years)
+    require_data_for(yearly, years)
+    return yearly, checkpoint(archives.best_versions(archives.open_files(yearly)))
 
 
-def _account_for_files(board: Leaderboard, workbooks: DataFrame, path: str, *, needs_groups: bool) -> Leaderboard:
-    """Extend the statuses to workbooks that gave no rows at all, and store them."""
-    status = (
-        F.when(F.isnotnull("fault"), "unreadable")
-        .when(F.lit(needs_groups) & ~archives.has_group_column(), "no_group_column")
-        .alias("file_status")
-    )
-    described = workbooks.select(*BY_SITE_AND_YEAR, "file_id", "file_path", "detail", status)
-    statuses = described.join(board.statuses, list(BY_SITE_AND_YEAR), "left").selectExpr(
-        *BY_SITE_AND_YEAR, "coalesce(file_status, status, 'empty') AS status", "file_id", "file_path", "detail"
-    )
-    board = replace(board, statuses=statuses).settled()
-    write_report_table(board.statuses, board, path)
-    return board
+def account_for_files(board: Leaderboard, workbooks: DataFrame, *, needs_groups: bool) -> Leaderboard:
+    """Settle a leaderboard with a status for each of the ``best_versions``, also those that gave no rows at all."""
+    status = F.when(F.isnotnull("fault"), "unreadable").when(~F.col("has_groups") & needs_groups, "no_group_column")
+    described = workbooks.select(*BY_SITE_AND_YEAR, "file_id", "file_path", "detail", status.alias("file_status"))
+
+    def of_all_files(statuses: DataFrame) -> DataFrame:
+        return described.join(statuses, list(BY_SITE_AND_YEAR), "left").selectExpr(
+            *BY_SITE_AND_YEAR, "coalesce(file_status, status, 'empty') AS status", "file_id", "file_path", "detail"
+        )
+
+    return board.with_statuses(of_all_files).settled()

@@ -4,23 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.leaderboards import Leaderboard
-from tallyboard.sources.tables import read_dataset, write_partitions
-
-# Sites with neighbouring ids share a folder. A folder per site would mean a tiny file for each, and one for all
-# would make a single site's rerun copy every other site's rows.
-SITES_PER_FOLDER = 1024
+from tallyboard.sources.tables import read_dataset, write_by_site, write_partitions
 
 
 def write_report_table(rows: DataFrame, board: Leaderboard, path: str) -> DataFrame:
     """Store rows derived from a leaderboard, by ``top_n`` and ``year``, and return the whole stored dataset.
 
     The rows replace those of the leaderboard's own reports for the same N, refused ones included. The files of
-    every other N and year stay untouched, and other sites keep their rows.
+    every other N, year and site stay untouched.
     """
-    place = {"top_n": F.lit(board.n), "year": F.col("year")}
+    top_n, keys = F.lit(board.n).alias("top_n"), ["top_n", "year"]
+    placed, reports = rows.select(top_n, "*"), board.statuses.select(top_n, *board.scope)
     if "site_id" in board.scope:
-        place["site_block"] = F.expr(f"site_id div {SITES_PER_FOLDER}")
-    placed = rows.select(place["top_n"].alias("top_n"), "*").withColumns(place)
-    reports = board.statuses.select(*board.scope).withColumns(place)
-    write_partitions(placed.hint("rebalance", *place), path, list(place), replaces=reports)
-    return read_dataset(rows.sparkSession, path, placed.schema).drop("site_block")
+        write_by_site(placed, path, keys, reports)
+    else:
+        write_partitions(placed.hint("rebalance", *keys), path, keys, replaces=reports)
+    return read_dataset(rows.sparkSession, path, placed.schema)

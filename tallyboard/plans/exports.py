@@ -1,4 +1,7 @@
-"""Leaderboards and usage tables as Excel workbooks. Each function returns the files that it wrote."""
+"""Leaderboards and usage tables as Excel workbooks. Each function returns the files that it wrote.
+
+A report that is refused gets no workbook. If an earlier run wrote one for it, a notice takes its place.
+"""
 
 from dataclasses import dataclass
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions import names
-from tallyboard.functions.cells import make_cell, padded
+from tallyboard.functions.cells import make_cell
 from tallyboard.operators.archives import FIELDS
 from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, PREVIEW_COLUMNS, Leaderboard
@@ -14,13 +17,14 @@ from tallyboard.operators.records import count_records, used_in_years, with_grou
 from tallyboard.schemas import SHEET_HEADERS
 from tallyboard.sources.scratch import checkpoint
 from tallyboard.sources.tables import store_by_year
-from tallyboard.sources.workbooks import write_workbooks
+from tallyboard.sources.workbooks import withdraw_workbooks, write_workbooks
 from tallyboard.sources.xlsx import MAX_DATA_ROWS
 
 
 def export_group_workbooks(board: Leaderboard, output: str) -> DataFrame:
     """One workbook per report, with a sheet for each group that runs by month and rank."""
-    workbook = names.relative_path(names.GROUP_WORKBOOK, board.scope, board.n)
+    board, workbook = board.settled(), names.relative_path(names.GROUP_WORKBOOK, board.scope, board.n)
+    withdraw_workbooks(board.refused, output, workbook)
     return write_workbooks(
         board.rows, output, workbook=workbook, sheet="article_group", order=["month", "rank"], columns=PREVIEW_COLUMNS
     )
@@ -30,20 +34,22 @@ def export_monthly_workbooks(board: Leaderboard, output: str, headers: DataFrame
     """One single-sheet workbook per report: all input columns and the rank, by month and rank.
 
     Rows that came out of workbooks differ in their columns from one report to the next. For them, ``headers``
-    gives each report's ``header``, and the rows' own ``cells`` are written back as they were read.
+    gives each report's ``header`` and ``rank_column``, and the rows' own ``cells`` are written back as they were read.
     """
+    board, workbook = board.settled(), names.relative_path(names.MONTHLY_WORKBOOK, board.scope, board.n)
+    withdraw_workbooks(board.refused, output, workbook)
     rows = board.rows
     if headers is None:
         columns = [name for name in rows.columns if name not in (*board.scope, "src_row")]
     else:
-        columns = None
+        columns, place = None, F.col("rank_column")
         rows = rows.join(headers, list(board.scope)).withColumns(
             {
-                "header": F.array_append("header", make_cell("s", F.lit(SHEET_HEADERS["rank"]))),
-                "cells": F.array_append(padded("cells", F.size("header")), make_cell("n", F.col("rank"))),
+                "header": F.array_append("header", make_cell(place, "s", F.lit(SHEET_HEADERS["rank"]))),
+                "cells": F.array_append("cells", make_cell(place, "n", F.col("rank"))),
             }
         )
-    workbook = names.relative_path(names.MONTHLY_WORKBOOK, board.scope, board.n)
+        rows = rows.withColumns({name: F.sort_array(name) for name in ("header", "cells")})
     return write_workbooks(rows, output, workbook=workbook, order=["month", "rank"], columns=columns)
 
 
@@ -66,11 +72,13 @@ def export_usage_workbooks(
     usage = checkpoint(with_groups(count_records(records.where(used_in_years(records)), "site_id"), articles))
     sizes = checkpoint(usage.groupBy(*BY_SITE_AND_YEAR).agg(F.count("*").alias("row_count")))
     too_large = sizes.where(F.col("row_count") > max_rows)
-    store_by_year(too_large, f"{output}/too_large", replaces=sizes.select(*BY_SITE_AND_YEAR))
+    store_by_year(too_large, f"{output}/too_large", sites=sizes)
+    workbook = names.relative_path(names.USAGE_WORKBOOK, BY_SITE_AND_YEAR)
+    withdraw_workbooks(too_large.withColumn("status", F.lit("too_large")), output, workbook)
     written = write_workbooks(
         join_per_group(usage, too_large, BY_SITE_AND_YEAR, "left_anti", spread_by="article_code"),
         output,
-        workbook=names.relative_path(names.USAGE_WORKBOOK, BY_SITE_AND_YEAR),
+        workbook=workbook,
         order=["month", "article_code"],
         columns=FIELDS,
     )

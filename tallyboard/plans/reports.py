@@ -1,7 +1,8 @@
 """The two reports on a usage table, for any number of years in one run.
 
 Below the output folder they write the workbooks and images named in ``tallyboard.functions.names``, and the
-report tables ``heatmap_cells`` and ``trend_points``.
+report tables ``heatmap_cells`` and ``trend_points``. Where a rerun has no result for an output that an earlier run
+wrote for the same N, site and year, a notice replaces the workbook or image, and the table is left without rows.
 """
 
 from collections.abc import Iterable
@@ -9,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.charts.heatmap import draw_heatmaps
-from tallyboard.charts.trend import draw_trend_charts
+from tallyboard.charts.heatmap import draw_heatmaps, withdraw_heatmaps
+from tallyboard.charts.trend import draw_trend_charts, withdraw_trend_charts
 from tallyboard.functions import names
 from tallyboard.functions.periods import is_report_year
 from tallyboard.operators.heatmaps import heatmap_cells
@@ -27,19 +28,33 @@ from tallyboard.schemas import (
     require_top_n,
 )
 from tallyboard.session import together
+from tallyboard.sources import files
 from tallyboard.sources.scratch import checkpoint
+from tallyboard.sources.workbooks import withdraw_workbooks
+
+
+def _was_written(board: Leaderboard, table: str) -> bool:
+    return files.exists(files.qualified(board.statuses.sparkSession, table))
 
 
 def write_group_outputs(
     board: Leaderboard, output: str, *, save_excel: bool = True, draw_charts: bool = False
 ) -> DataFrame:
     """Write a group leaderboard's workbooks, heatmap cells and images; return the stored cells for its N."""
+    board, table = board.settled(), f"{output}/heatmap_cells"
+    is_rerun = _was_written(board, table)
+
+    def write_images() -> None:
+        drawn = draw_heatmaps(board.rows, board.n, output, board.scope) if draw_charts else None
+        if is_rerun:
+            withdraw_heatmaps(board.statuses if draw_charts else board.refused, drawn, board.n, output, board.scope)
+
     cells = heatmap_cells(board.rows, board.scope)
-    steps = [lambda: write_report_table(cells, board, f"{output}/heatmap_cells")]
+    steps = [lambda: write_report_table(cells, board, table), write_images]
     if save_excel:
         steps.append(lambda: export_group_workbooks(board, output))
-    if draw_charts:
-        steps.append(lambda: draw_heatmaps(board.rows, board.n, output, board.scope))
+    elif is_rerun:
+        withdraw_workbooks(board.refused, output, names.relative_path(names.GROUP_WORKBOOK, board.scope, board.n))
     stored, *_ = together(cells.sparkSession, *steps)
     return stored.where(F.col("top_n") == board.n).drop("top_n")
 
@@ -51,7 +66,10 @@ def write_monthly_outputs(
 
     The workbooks are there to check the charts against, so they come last: no chart, no workbook.
     """
-    stored = write_report_table(trend_points(board.rows, board.scope), board, f"{output}/trend_points")
+    board, table = board.settled(), f"{output}/trend_points"
+    if _was_written(board, table):
+        withdraw_trend_charts(board.refused, board.n, output, board.scope)
+    stored = write_report_table(trend_points(board.rows, board.scope), board, table)
     if draw_charts:
         draw_trend_charts(board.rows, board.n, output, board.scope)
     export_monthly_workbooks(board, output, headers)

@@ -37,8 +37,9 @@ def workbook_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used articles of each month over all sites' current workbooks."""
-    current = archives.newest_versions(archives.open_yearly_files(_files(spark, data_dir)))
-    return archives.consolidated_leaderboard(archives.sheet_rows(current), MONTHLY_TOP_N)
+    yearly = archives.yearly_files(_files(spark, data_dir))
+    current = archives.newest_versions(archives.open_files(yearly))
+    return archives.consolidated_leaderboard(archives.sheet_rows(yearly, current), MONTHLY_TOP_N)
 
 
 def archive_group_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Heatmaps and line charts, as tables and as images."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.charts.heatmap import draw_heatmaps
 from tallyboard.charts.trend import draw_trend_charts
@@ -9,6 +10,7 @@ from tallyboard.operators import archives, grids, heatmaps, trends
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, Leaderboard, monthly_leaderboard
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, top_n
 from tallyboard.operators.standings import group_leaders
+from tallyboard.plans.archives import account_for_files
 from tallyboard.queries import ARCHIVE_MONTHLY_TOP_N, GROUP_TOP_N, MONTHLY_TOP_N, sql
 from tallyboard.schemas import MAX_MONTHLY_N
 from tallyboard.sources.scratch import new_folder
@@ -22,7 +24,7 @@ def _heatmap_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trend_board(spark: SparkSession, data_dir: str) -> Leaderboard:
-    return monthly_leaderboard(read_table(spark, data_dir, "usage_counts"), MONTHLY_TOP_N, unique_cells=True)
+    return monthly_leaderboard(read_table(spark, data_dir, "usage_counts"), MONTHLY_TOP_N, unique_cells=True).settled()
 
 
 def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,21 +148,24 @@ FROM {sql.top(1000, sql.PER_MONTH)} GROUP BY year, month, article_code HAVING co
 
 
 def render_heatmap_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a PNG heatmap for every year and group, and list the images."""
-    return draw_heatmaps(_heatmap_leaders(spark, data_dir), GROUP_TOP_N, new_folder(spark, "heatmaps"))
+    """Draw a PNG heatmap for every year and group, and list each ``image`` with the ``folder`` that it lies in."""
+    folder = new_folder(spark, "heatmaps")
+    return draw_heatmaps(_heatmap_leaders(spark, data_dir), GROUP_TOP_N, folder).withColumn("folder", F.lit(folder))
 
 
 def _draw_trends(board: Leaderboard) -> DataFrame:
-    board = board.settled()
-    images = draw_trend_charts(board.rows, board.n, new_folder(board.statuses.sparkSession, "trends"), board.scope)
+    folder = new_folder(board.statuses.sparkSession, "trends")
+    images = draw_trend_charts(board.rows, board.n, folder, board.scope).withColumn("folder", F.lit(folder))
     return board.statuses.join(images, list(board.scope), "left")
 
 
 def render_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a PNG line chart for every site and year of the archives; ``status`` says why one has no image."""
-    opened = archives.open_yearly_files(read_table(spark, data_dir, "usage_workbooks"))
-    rows = archives.sheet_rows(archives.newest_versions(opened))
-    return _draw_trends(monthly_leaderboard(rows, ARCHIVE_MONTHLY_TOP_N, scope=BY_SITE_AND_YEAR, unique_cells=True))
+    yearly = archives.yearly_files(read_table(spark, data_dir, "usage_workbooks"))
+    workbooks = archives.best_versions(archives.open_files(yearly))
+    rows = archives.sheet_rows(yearly, workbooks)
+    board = monthly_leaderboard(rows, ARCHIVE_MONTHLY_TOP_N, scope=BY_SITE_AND_YEAR, unique_cells=True)
+    return _draw_trends(account_for_files(board, workbooks, needs_groups=False))
 
 
 def render_yearly_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyboard.sources.tables import read_table
 
 def group_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most used articles of each group in each month. A year with an uncounted leader is refused."""
-    return leaderboards.group_leaderboard(read_table(spark, data_dir, "usage_counts"), GROUP_TOP_N).rows
+    return leaderboards.group_leaderboard(read_table(spark, data_dir, "usage_counts"), GROUP_TOP_N).settled().rows
 
 
 GROUP_LEADERBOARD_SQL = f"SELECT year, article_group, month, rank, article_code, usages FROM {sql.GROUP_LEADERS}"
@@ -20,7 +20,7 @@ GROUP_LEADERBOARD_SQL = f"SELECT year, article_group, month, rank, article_code,
 
 def monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used articles of each month, with all columns. A year with an uncounted leader is refused."""
-    return leaderboards.monthly_leaderboard(read_table(spark, data_dir, "usage_counts"), MONTHLY_TOP_N).rows
+    return leaderboards.monthly_leaderboard(read_table(spark, data_dir, "usage_counts"), MONTHLY_TOP_N).settled().rows
 
 
 MONTHLY_LEADERBOARD_SQL = f"SELECT * FROM {sql.MONTHLY_LEADERS}"

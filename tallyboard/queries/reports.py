@@ -111,7 +111,7 @@ def write_report_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "leaderboards")
 
     def store(rows: DataFrame, n: int) -> DataFrame:
-        board = group_leaderboard(rows, n)
+        board = group_leaderboard(rows, n).settled()
         return datasets.write_report_table(board.rows, board, path)
 
     store(usage, SHORT_TOP_N)

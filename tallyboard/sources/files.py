@@ -4,7 +4,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
@@ -49,13 +49,27 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
-def list_files(uri: str) -> list[str]:
-    """The files at any depth below a folder, as sorted relative paths; none if there is no such folder."""
+def entries(uri: str, *, recursive: bool = False) -> dict[str, fs.FileInfo]:
+    """What lies in a folder, by relative path; nothing if there is no such folder."""
     filesystem, path = _locate(uri)
     if filesystem.get_file_info(path).type != fs.FileType.Directory:
-        return []
-    found = filesystem.get_file_info(fs.FileSelector(path, recursive=True))
-    return sorted(posixpath.relpath(entry.path, path) for entry in found if entry.is_file)
+        return {}
+    found = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
+    return {posixpath.relpath(entry.path, path): entry for entry in found}
+
+
+def list_files(uri: str) -> list[str]:
+    """The sorted names of the files directly in a folder."""
+    return sorted(name for name, entry in entries(uri).items() if entry.is_file)
+
+
+def list_partitions(uri: str, keys: Sequence[str]) -> list[str]:
+    """The relative folders of a table that is stored by ``keys``. The files within them are not listed."""
+    folders = [""]
+    for key in keys:
+        below = ((folder, name) for folder in folders for name in entries(posixpath.join(uri, folder)))
+        folders = [posixpath.join(folder, name) for folder, name in below if name.startswith(f"{key}=")]
+    return folders
 
 
 def reading(uri: str) -> pa.NativeFile:

@@ -6,18 +6,16 @@ file exists, readers and restarts see the state before. Nothing is ever deleted.
 """
 
 import json
-import posixpath
 import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyboard.sources import files
-from tallyboard.sources.tables import partition_folder
+from tallyboard.sources.tables import no_rows, partition_folder
 
 
 @dataclass(frozen=True)
@@ -42,6 +40,7 @@ class Snapshot:
         state = json.loads(files.read_bytes(f"{self.root}/_snapshots/{saved[-1]}")) if saved else {}
         self.version: int = state.get("version", 0)
         self.notes: dict = state.get("notes", {})
+        # Per table and partition, the writes that make it up, separated by spaces.
         self._writes: dict[str, dict[str, str]] = state.get("writes", {})
 
     def partitions(self, table: Table) -> set[tuple]:
@@ -52,29 +51,36 @@ class Snapshot:
         """The folders in force for a table, or for some of its partitions. All others are history."""
         writes = self._writes.get(table.name, {})
         wanted = writes if partitions is None else [partition_folder(table.partition_by, p) for p in partitions]
-        return [f"{self.root}/{table.name}/{writes[folder]}/{folder}" for folder in sorted(wanted) if folder in writes]
+        parts = ((write, folder) for folder in sorted(wanted) for write in writes.get(folder, "").split())
+        return [f"{self.root}/{table.name}/{write}/{folder}" for write, folder in parts]
 
     def read(self, table: Table, partitions: Collection[tuple] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
         schema = StructType.fromDDL(table.schema)
         folders = self.folders(table, partitions)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple] | None = None) -> None:
         """Let ``rows`` take the place of a table, or of some of its partitions, which may end up empty."""
-        write = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
-        target = f"{self.root}/{table.name}/{write}"
-        rows.to(StructType.fromDDL(table.schema)).write.partitionBy(*table.partition_by).parquet(target)
-
         writes = {} if partitions is None else dict(self._writes.get(table.name, {}))
         for values in partitions or ():
             writes.pop(partition_folder(table.partition_by, values), None)
-        written = {posixpath.dirname(name) for name in files.list_files(target) if name.endswith(".parquet")}
-        self._writes[table.name] = writes | {folder: write for folder in written if not folder.startswith("_")}
+        self._writes[table.name] = writes | self._write(table, rows)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` to a table without rewriting any of it."""
+        writes = self._writes.setdefault(table.name, {})
+        for folder, write in self._write(table, rows).items():
+            writes[folder] = f"{writes.get(folder, '')} {write}".lstrip()
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        write = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        target = f"{self.root}/{table.name}/{write}"
+        rows.to(StructType.fromDDL(table.schema)).write.partitionBy(*table.partition_by).parquet(target)
+        return dict.fromkeys(files.list_partitions(target, table.partition_by), write)
 
     def save(self) -> None:
         """Put all changes to tables and notes in force at once."""

@@ -1,18 +1,17 @@
 """Parquet tables: the inputs, tables stored by year, and report datasets that reruns replace piece by piece."""
 
-import posixpath
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyboard.schemas import USAGE_SCHEMA, MissingYearError, quoted, require_data_for
 from tallyboard.sources import files
 
-# A partition whose latest run had no rows for it keeps its earlier files, and gets an empty file of this name.
-WITHDRAWN = "_WITHDRAWN"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -20,21 +19,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a partitioned dataset without its withdrawn partitions; with a ``schema``, in its column order."""
+    """Read a partitioned dataset; with a ``schema``, in its column order, and as empty if nothing was ever written."""
     path = files.qualified(spark, path)
     if schema is None:
-        rows = spark.read.parquet(path)
-    else:
-        rows = spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
-    withdrawn = [posixpath.dirname(name) for name in files.list_files(path) if name.endswith(f"/{WITHDRAWN}")]
-    if not withdrawn:
-        return rows
-    keys = [part.partition("=")[0] for part in withdrawn[0].split("/")]
-    return rows.where(~F.format_string(partition_folder(keys, ["%s"] * len(keys)), *keys).isin(withdrawn))
+        return spark.read.parquet(path)
+    if not files.exists(path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
-def _in_force(partition: str) -> bool:
-    return files.exists(partition) and not files.exists(f"{partition}/{WITHDRAWN}")
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty when it plans a query."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -60,33 +56,61 @@ def partitions_of(rows: DataFrame, keys: Sequence[str]) -> set[tuple]:
 def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], replaces: DataFrame | None = None) -> None:
     """Store ``rows`` by ``keys``, replacing the partitions they fall into and leaving all others untouched.
 
-    ``replaces`` lists what this run answers for, as rows of the partition keys and, optionally, finer keys such
-    as the site. Stored rows that share a partition with these but do not match them are carried over. A partition
-    that is left without rows, such as that of a report which is now refused, is marked as withdrawn.
+    ``replaces`` lists the partitions that this run answers for. If it has no rows for one that an earlier run wrote,
+    as for a report that is now refused, then that partition's files are replaced by files without rows.
     """
     spark = rows.sparkSession
     path = files.qualified(spark, path)
-    occupied = set()
+    emptied = set()
     if replaces is not None and files.exists(path):
-        covered = partitions_of(replaces, keys)
-        occupied = {values for values in covered if _in_force(f"{path}/{partition_folder(keys, values)}")}
-    if occupied and set(replaces.columns) != set(keys):
-        folders = [f"{path}/{partition_folder(keys, values)}" for values in occupied]
-        stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*folders)
-        rows = rows.unionByName(stored.join(replaces, replaces.columns, "left_anti"))
-    emptied = occupied - partitions_of(rows, keys) if occupied else set()
+        emptied = partitions_of(replaces, keys) - partitions_of(rows, keys)
 
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-    for values in emptied:
-        files.write_bytes(f"{path}/{partition_folder(keys, values)}/{WITHDRAWN}", b"")
+    for folder in (f"{path}/{partition_folder(keys, values)}" for values in emptied):
+        nothing = to_arrow_schema(rows.drop(*keys).schema).empty_table()
+        for name in files.list_files(folder):
+            if name.endswith(".parquet.crc"):
+                # Hadoop's checksum of a local file. It verifies nothing against an empty one.
+                files.write_bytes(f"{folder}/{name}", b"")
+            elif name.endswith(".parquet"):
+                _write_file(f"{folder}/{name}", nothing)
+
 
+def _write_file(uri: str, rows: pa.Table) -> None:
+    with files.replacing(uri) as stream:
+        pq.write_table(rows, stream, store_schema=False)
 
-def store_by_year(usage: DataFrame, path: str, replaces: DataFrame | None = None) -> DataFrame:
-    """Store a usage table by year and return the stored table.
+
+def write_by_site(rows: DataFrame, path: str, keys: Sequence[str], replaces: DataFrame) -> None:
+    """Store ``rows`` by ``keys`` in one file per site, which like the site's workbook is replaced in one step.
+
+    So a rerun costs what it brings, never touches another site's files, and can stop at any moment without losing
+    a row. ``replaces`` lists the keys and sites that this run answers for, with or without rows.
+    """
+    path, place = files.qualified(rows.sparkSession, path), [*keys, "site_id"]
+    tasks = files.task_count(rows.sparkSession)
+
+    def store(key: tuple, own: pa.Table, _: pa.Table) -> pa.Table:
+        *values, site = (part.as_py() for part in key)
+        uri = f"{path}/{partition_folder(keys, values)}/site_{site}.parquet"
+        if len(own) or files.exists(uri):
+            _write_file(uri, own.drop_columns(keys))
+        return pa.table({"row_count": [len(own)]})
+
+    listed = replaces.select(*[F.col(name).cast(rows.schema[name].dataType).alias(name) for name in place])
+    own_rows, listed = (side.repartition(tasks, *place).groupBy(*place) for side in (rows, listed.distinct()))
+    own_rows.cogroup(listed).applyInArrow(store, "row_count bigint").write.format("noop").mode("append").save()
+
+
+def store_by_year(usage: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
+    """Store a table by year and return the stored table. With ``sites``, only those sites' years are replaced.
 
     Every task writes its own share of each year, so a large year never passes through one task.
     """
-    write_partitions(usage, path, ["year"], replaces)
+    if sites is None:
+        write_partitions(usage, path, ["year"])
+    else:
+        write_by_site(usage, path, ["year"], sites)
     return read_dataset(usage.sparkSession, path, usage.schema)
 
 
@@ -100,7 +124,7 @@ def scan_years(spark: SparkSession, path: str, years: Iterable[int], schema: str
     folders = {year: f"{path}/year={year}" for year in years}
     if not folders:
         return spark.createDataFrame([], declared)
-    absent = [year for year, folder in folders.items() if not _in_force(folder)]
+    absent = [year for year, folder in folders.items() if not files.exists(folder)]
     if absent:
         raise MissingYearError(absent)
     usage = spark.read.schema(declared).option("basePath", path).parquet(*folders.values())

@@ -1,37 +1,41 @@
 """Excel workbooks as a Spark source and sink. A workbook cannot be split, so the parallelism is across files."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileInfo
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyboard.functions import names
-from tallyboard.functions.cells import cells_as_xml, columns_as_xml, make_cell
+from tallyboard.functions.cells import DATE_NUMBER, cells_as_xml, columns_as_xml, make_cell
 from tallyboard.operators.sheet_names import SheetNamer
-from tallyboard.schemas import SHEET_HEADERS
+from tallyboard.schemas import SHEET_HEADERS, InputError
 from tallyboard.sources import files, xlsx
 from tallyboard.sources.scratch import checkpoint
 
 DEFAULT_SHEET = "Sheet1"
 
 _CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
-_ROW = pa.struct({"src_row": pa.int64(), "cells": pa.list_(_CELL)})
-_SHEET = pa.schema({"error": pa.string(), "sheet_index": pa.int32(), "sheet_name": pa.string(), "rows": pa.list_(_ROW)})
+_WHOLE_ROW = pa.list_(pa.struct([("column", pa.int32()), *_CELL]))
+_LISTED = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC")})
 _WRITTEN = pa.schema({"workbook": pa.string(), "sheets": pa.int64(), "sheet_rows": pa.int64()})
+_SITE_FOLDER = names.SITE_FOLDER.format(site_id="(-?[0-9]+)")
 
-# Decoded sheets are handed back to Spark once they add up to this many rows.
-_ROWS_PER_BATCH = 20_000
+# A task hands what it has read back to Spark once that takes about this much memory, whatever the size of a sheet.
+_BATCH_BYTES = 8 << 20
+_CELL_OVERHEAD = 100
 
 
 def site_and_path(relative_path: Column) -> list[Column]:
     """Split a path below a folder of archives into the ``site_id`` and the ``file_path`` within its archive."""
-    site_folder = "^" + names.SITE_FOLDER.format(site_id="(-?[0-9]+)") + "/"
+    site_folder = f"^{_SITE_FOLDER}/"
     return [
         F.zeroifnull(F.regexp_extract(relative_path, site_folder, 1).try_cast("bigint")).alias("site_id"),
         F.regexp_replace(relative_path, site_folder, "").alias("file_path"),
@@ -42,70 +46,122 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """List the files below ``root`` as a table of ``FILE_SCHEMA``.
 
     Each site's archive is a folder ``site_<id>``. Yearly folders that lie outside any site's belong to site 0,
-    so a single archive needs no rearranging. Spark does not list files of zero bytes.
+    so a single archive needs no rearranging. Tasks list the sites' folders, and a file is opened only if its
+    ``content`` is still needed after all filters on the other columns.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(root))
-    below_root = F.substring("path", len(files.qualified(spark, root).replace(":///", ":/")) + 2, 1 << 20)
-    return found.select(
-        F.xxhash64(below_root, "modificationTime").alias("file_id"),
-        *site_and_path(below_root),
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
-        "content",
+    root = files.qualified(spark, root)
+    if not files.exists(root):
+        raise InputError(f"there is no folder of archives at {root}")
+    top = files.entries(root)
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            yield _listed(files.entries(f"{root}/{folder}", recursive=True), f"{folder}/")
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        contents = (files.read_bytes(f"{root}/{path}") for batch in batches for path in batch.to_pylist())
+        return (pa.array(some, pa.binary()) for some in _in_batches((read, len(read)) for read in contents))
+
+    folders = pa.table({"folder": pa.array([name for name, entry in top.items() if not entry.is_file], pa.string())})
+    nested = spark.createDataFrame(folders).repartition(files.task_count(spark), "folder")
+    loose = spark.createDataFrame(pa.table(_listed(top, "")))
+    return checkpoint(nested.mapInArrow(below, loose.schema).union(loose)).select(
+        F.xxhash64("path", "modified").alias("file_id"),
+        *site_and_path(F.col("path")),
+        F.col("modified").cast("timestamp_ntz").alias("saved_at"),
+        content("path").alias("content"),
     )
 
 
-def decode_sheets(workbooks: DataFrame) -> DataFrame:
-    """Replace ``content`` by the workbook's first sheet.
+def _listed(found: dict[str, FileInfo], prefix: str) -> pa.RecordBatch:
+    rows = [{"path": prefix + name, "modified": entry.mtime} for name, entry in found.items() if entry.is_file]
+    return pa.RecordBatch.from_pylist(rows, _LISTED)
 
-    A sheet has ``sheet_index``, ``sheet_name``, ``header`` (the cells of row 1) and ``rows``: the ``cells`` of
-    each row that holds anything, and its ``src_row``, which is 0 for the header. A file that does not open has the
-    reason in ``error``, and the job goes on.
+
+def _in_batches(sized_items: Iterable[tuple[object, int]]) -> Iterator[list]:
+    batch, held = [], 0
+    for item, size in sized_items:
+        batch.append(item)
+        held += size
+        if held >= _BATCH_BYTES:
+            yield batch
+            batch, held = [], 0
+    if batch:
+        yield batch
+
+
+def check_workbooks(workbooks: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Replace ``content`` by ``headers``: those of the given ones that row 1 of the first sheet has.
+
+    A file that does not open has the reason in ``error``, and the job goes on. No other row is decoded.
+    """
+
+    def check(content: bytes) -> tuple[str | None, list[str]]:
+        try:
+            found = {value for _, value in xlsx.Workbook(content).checked_header().values()}
+        except MemoryError:
+            raise
+        except Exception as error:
+            # The bytes are in memory, so whatever else goes wrong is a fault of the file and would on every retry.
+            return f"{type(error).__name__}: {error}", []
+        return None, [header for header in headers if header in found]
+
+    def check_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors, found = zip(*(check(content.as_py()) for content in batch["content"]))
+            checked = batch.drop_columns("content").append_column("error", pa.array(errors, pa.string()))
+            yield checked.append_column("headers", pa.array(found, pa.list_(pa.string())))
+
+    added = T.StructType.fromDDL("error string, headers array<string>")
+    return workbooks.mapInArrow(check_all, T.StructType([*workbooks.drop("content").schema, *added]))
+
+
+def decode_rows(workbooks: DataFrame, fields: dict[str, str], *, whole_rows: bool = False) -> DataFrame:
+    """Replace the ``content`` of checked workbooks by a row for each row of the first sheet that holds anything.
+
+    A row has its ``src_row``, which is 0 for the header, and for each of ``fields`` the cell in the leftmost column
+    with that header. Only with ``whole_rows`` are all its ``cells`` decoded into Spark too.
     """
+
+    def rows_of(file: dict) -> Iterator[tuple[tuple, xlsx.Cells]]:
+        book, columns = xlsx.Workbook(file["content"], dates=whole_rows), None
+        for number, cells in book.rows():
+            if columns is None:
+                leftmost = {value: column for column, (_, value) in sorted(cells.items(), reverse=True)}
+                columns = [leftmost.get(header) for header in fields.values()]
+            row = (number - 1, *map(cells.get, columns))
+            yield (*row, _whole_row(cells, book.days_after_1900)) if whole_rows else row, cells
+
+    decoded = {"src_row": pa.int64()} | dict.fromkeys(fields, _CELL) | ({"cells": _WHOLE_ROW} if whole_rows else {})
+    return _expand(workbooks, rows_of, pa.schema(decoded))
+
+
+def _whole_row(cells: xlsx.Cells, days_after_1900: int) -> list[tuple]:
+    def stored(kind: str, value: str) -> str:
+        shifted = days_after_1900 and kind == DATE_NUMBER and re.fullmatch(r"[0-9]+(\.[0-9]+)?", value)
+        return str(float(value) + days_after_1900) if shifted else value
+
+    return [(column, kind, stored(kind, value)) for column, (kind, value) in sorted(cells.items())]
+
+
+def _expand(workbooks: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """Put each row that ``rows_of`` yields, with the cells that it came from, next to its file's other columns."""
     kept = workbooks.drop("content").schema
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = (content.as_py() for content in batch["content"])
-            yield from _sheet_batches(batch.drop_columns("content"), contents, all_sheets=False)
-
-    sheets = workbooks.mapInArrow(decode, T.StructType([*kept, *from_arrow_schema(_SHEET)]))
-    header = "coalesce(get(rows, int(array_position(rows.src_row, 0)) - 1).cells, array())"
-    return sheets.withColumn("header", F.expr(header))
-
-
-def _sheet_batches(owners: pa.RecordBatch, contents: Iterator[bytes], all_sheets: bool) -> Iterator[pa.RecordBatch]:
-    """Each row of ``owners`` next to the sheets of its content, in batches of bounded size."""
-
-    def as_batch(sheets: list[tuple]) -> pa.RecordBatch:
-        indexes, *details, rows = map(list, zip(*sheets))
-        nested = pa.ListArray.from_arrays([0, *accumulate(map(len, rows))], pa.concat_arrays(rows))
-        columns = [*owners.take(indexes).columns, *pa.record_batch([*details, nested], _SHEET).columns]
-        return pa.RecordBatch.from_arrays(columns, [*owners.schema.names, *_SHEET.names])
-
-    pending, row_count = [], 0
-    for index, content in enumerate(contents):
-        for *details, rows in islice(_sheets_in(content), None if all_sheets else 1):
-            pending.append((index, *details, rows))
-            row_count += 1 + len(rows)
-            if row_count >= _ROWS_PER_BATCH:
-                yield as_batch(pending)
-                pending, row_count = [], 0
-    if pending:
-        yield as_batch(pending)
-
-
-def _sheets_in(content: bytes) -> Iterator[tuple]:
-    try:
-        for sheet_index, sheet in enumerate(xlsx.unpack(content), start=1):
-            fields = [pa.array(sheet.kinds, pa.string()), pa.array(sheet.values, pa.string())]
-            cells = pa.ListArray.from_arrays(sheet.offsets, pa.StructArray.from_arrays(fields, fields=list(_CELL)))
-            src_rows = pa.array([number - 1 for number in sheet.row_numbers], pa.int64())
-            yield None, sheet_index, sheet.name, pa.StructArray.from_arrays([src_rows, cells], fields=list(_ROW))
-    except MemoryError:
-        raise
-    except Exception as error:
-        # The bytes are in memory, so whatever else goes wrong is a fault of the file and would on every retry.
-        yield f"{type(error).__name__}: {error}", None, None, pa.array([], _ROW)
+            sized_rows = (
+                ((index, *row), sum([_CELL_OVERHEAD + len(value) for _, value in cells.values()]))
+                for index in range(len(batch))
+                for row, cells in rows_of(batch.slice(index, 1).to_pylist()[0])
+            )
+            for rows in _in_batches(sized_rows):
+                owners, *decoded = zip(*rows)
+                columns = [*batch.select(kept.names).take(list(owners)), *pa.record_batch(decoded, schema=schema)]
+                yield pa.RecordBatch.from_arrays(columns, [*kept.names, *schema.names])
+
+    return workbooks.mapInArrow(expand, T.StructType([*kept, *from_arrow_schema(schema)]))
 
 
 def write_workbooks(
@@ -122,8 +178,8 @@ def write_workbooks(
     A sheet shows ``columns`` under their workbook headers. If that is None, the rows bring their own ``header``
     and ``cells``. With ``sheet``, a workbook has one sheet per value of that column, in ascending order.
 
-    Spark sorts and renders the rows; a task only streams them into the file. Returns ``workbook``, ``sheets`` and
-    ``sheet_rows`` for each file, once all are written.
+    Rows are numbered and rendered sheet by sheet, in parallel; a file's one task only streams finished XML into it.
+    Returns ``workbook``, ``sheets`` and ``sheet_rows`` for each file, once all are written.
     """
     spark = rows.sparkSession
     folder = files.qualified(spark, folder)
@@ -131,41 +187,63 @@ def write_workbooks(
         row_xml = cells_as_xml("cells", "_row")
     else:
         row_xml = columns_as_xml([rows.schema[name] for name in columns], "_row")
-    header = F.array(*[make_cell("s", F.lit(SHEET_HEADERS.get(name, name))) for name in columns or ()])
-    return checkpoint(
+    titles = [F.lit(SHEET_HEADERS.get(name, name)) for name in columns or ()]
+    header = F.array(*[make_cell(F.lit(at), "s", title) for at, title in enumerate(titles)])
+    tasks, of_sheet = files.task_count(spark), Window.partitionBy("_workbook", "_sheet").orderBy(*order)
+    rendered = (
         rows.withColumns({"_workbook": workbook, "_sheet": F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)})
-        .repartition(files.task_count(spark), "_workbook")
-        .withColumn("_row", F.row_number().over(Window.partitionBy("_workbook", "_sheet").orderBy(*order)) + 1)
-        .withColumn("_expected_rows", F.count("*").over(Window.partitionBy("_workbook")))
-        .sortWithinPartitions("_workbook", "_sheet", *order)
+        .repartition(tasks, "_workbook", "_sheet")
+        .withColumns({"_row": F.row_number().over(of_sheet) + 1, "_next": F.lead("_workbook").over(of_sheet)})
         .withColumn("_header", F.col("header") if columns is None else header)
-        .select(
-            "_workbook",
-            "_expected_rows",
-            F.expr("string(_sheet) AS sheet"),
-            F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml).alias("xml"),
-        )
+        .withColumn("_xml", F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml))
+        # Each sheet's last row is followed by its tally, which sorts to the end of the workbook.
+        .selectExpr("_workbook", "_sheet", "_row", "_xml", "explode(if(_next IS NULL, array(0, _row - 1), array(0))) _tally")
+    )
+    return checkpoint(
+        (rendered.repartition(tasks, "_workbook") if sheet else rendered)
+        .sortWithinPartitions("_workbook", "_tally", "_sheet", "_row")
+        .selectExpr("_workbook", "_tally", "if(_tally = 0, string(_sheet), NULL) AS sheet", "_xml")
         .mapInArrow(partial(store_workbooks, folder), from_arrow_schema(_WRITTEN))
     )
 
 
 def store_workbooks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's part of ``write_workbooks``: stream sorted rows of (workbook, its row count, sheet, XML) into files.
+    """A task's part of ``write_workbooks``: stream sorted rows of (workbook, tally, sheet, XML) into files.
 
-    To a task that is being killed, the end of its input can look like the end of the data. So a file is put in
-    place only if it has all its rows.
+    To a task that is being killed, the end of its input can look like the end of the data. So a workbook ends with
+    rows without a sheet, and is put in place only if their tallies add up to the rows that it got.
     """
-    lines = (line for batch in batches for line in zip(*[c.to_numpy(zero_copy_only=False) for c in batch.columns]))
-    for (name, expected_rows), of_workbook in groupby(lines, itemgetter(0, 1)):
+
+    def sheets_of(lines: Iterator[tuple], tallies: list[int]) -> Iterator[tuple[str, Iterator[str]]]:
         namer = SheetNamer()
-        sheets = ((namer.take(tab), map(itemgetter(3), part)) for tab, part in groupby(of_workbook, itemgetter(2)))
+        for tab, part in groupby(lines, itemgetter(2)):
+            if tab is None:
+                tallies.extend(map(itemgetter(1), part))
+            else:
+                yield namer.take(tab), map(itemgetter(3), part)
+
+    lines = (line for batch in batches for line in zip(*[c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+    for name, of_workbook in groupby(lines, itemgetter(0)):
+        tallies = []
         with files.replacing(f"{folder}/{name}") as stream:
-            sheet_count, row_count = xlsx.pack(stream, sheets)
-            if row_count != expected_rows:
-                raise EOFError(f"{name} got {row_count} of its {expected_rows} rows")
+            sheet_count, row_count = xlsx.pack(stream, sheets_of(of_workbook, tallies))
+            if row_count != sum(tallies):
+                raise EOFError(f"the input for {name} broke off after {row_count} rows")
         yield pa.record_batch([[name], [sheet_count], [row_count]], schema=_WRITTEN)
 
 
+def withdraw_workbooks(reports: DataFrame, folder: str, workbook: Column) -> None:
+    """Where an earlier run wrote the workbook of one of these reports, replace it by a notice of their ``status``."""
+    folder = files.qualified(reports.sparkSession, folder)
+
+    def withdraw(report: Row) -> None:
+        if files.exists(uri := f"{folder}/{report.workbook}"):
+            files.write_bytes(uri, xlsx.notice(names.WITHDRAWN.format(reason=report.status)))
+
+    if files.exists(folder):
+        reports.select(workbook.alias("workbook"), "status").foreach(withdraw)
+
+
 def read_back(written: DataFrame, folder: str, columns: dict[str, str]) -> DataFrame:
     """What the files listed by ``write_workbooks`` hold, read from storage.
 
@@ -175,17 +253,14 @@ def read_back(written: DataFrame, folder: str, columns: dict[str, str]) -> DataF
     spark = written.sparkSession
     folder = files.qualified(spark, folder)
 
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = (files.read_bytes(f"{folder}/{name}") for name in batch["workbook"].to_pylist())
-            yield from _sheet_batches(batch, contents, all_sheets=True)
+    def rows_of(file: dict) -> Iterator[tuple[tuple, xlsx.Cells]]:
+        book = xlsx.Workbook(files.read_bytes(f"{folder}/{file['workbook']}"))
+        for index, name in enumerate(book.sheet_names):
+            for number, cells in book.rows(index):
+                yield (index + 1, name, number - 1, *map(cells.get, range(len(columns)))), cells
 
+    place = {"sheet_index": pa.int32(), "sheet_name": pa.string(), "sheet_row": pa.int32()}
     listed = written.select("workbook").repartition(files.task_count(spark))
-    values = [F.expr(f"CAST(get(cells, {at}).value AS {columns[name]}) AS {name}") for at, name in enumerate(columns)]
-    return (
-        listed.mapInArrow(load, T.StructType([*listed.schema, *from_arrow_schema(_SHEET)]))
-        .where("assert_true(error IS NULL, concat(workbook, ' cannot be read: ', error)) IS NULL")
-        .select("workbook", "sheet_index", "sheet_name", F.inline("rows"))
-        .where("src_row > 0")
-        .select("workbook", "sheet_index", "sheet_name", F.col("src_row").cast("int").alias("sheet_row"), *values)
-    )
+    values = [f"CAST({name}.value AS {kind}) AS {name}" for name, kind in columns.items()]
+    rows = _expand(listed, rows_of, pa.schema(place | dict.fromkeys(columns, _CELL)))
+    return rows.where("sheet_row > 0").selectExpr("workbook", *place, *values)

@@ -6,20 +6,20 @@ Typing cells and rendering them is Spark's work; see ``tallyboard.functions.cell
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from contextlib import suppress
 from io import BytesIO
 from itertools import chain, islice, repeat
 from typing import BinaryIO
 from xml.etree import ElementTree
-from xml.sax.saxutils import quoteattr
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
 
-from tallyboard.functions.cells import LOOKS_ESCAPED, UNSTORABLE
+from tallyboard.functions.cells import DATE_NUMBER, LOOKS_ESCAPED, UNSTORABLE
 
 MAX_DATA_ROWS = 1_048_575
 MAX_COLUMNS = 16_384
-# A decoded sheet is one Spark row, which holds 2 GB. A larger one is a fault of its file, not the end of the job.
-MAX_CELLS = 25_000_000
 
 _CHUNK_BYTES = 1 << 14
 
@@ -34,27 +34,36 @@ _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _ESCAPES = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 _NEEDS_ESCAPE = re.compile(f"{UNSTORABLE}|{LOOKS_ESCAPED}")
 
+# The built-in number formats that show a date or a time, and the parts of a format code that are mere text.
+_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+_DAYS_FROM_1900_TO_1904 = 1462
 
-@dataclass
-class Sheet:
-    """A sheet's cells as flat lists, which Arrow takes over without an object per cell.
+# The least that a workbook must declare to have three cell styles: plain, date, and date with time.
+_STYLES = (
+    f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+    '<fills><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill></fills>'
+    "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf/>"
+    '<xf numFmtId="14" applyNumberFormat="1"/><xf numFmtId="22" applyNumberFormat="1"/></cellXfs></styleSheet>'
+)
 
-    The row numbered ``row_numbers[i]`` has the cells from ``offsets[i]`` to ``offsets[i + 1]``, from column A on.
-    """
+# The (kind, value) of the cells in a row that hold anything, by their column from 0.
+Cells = dict[int, tuple[str, str]]
+
+_LOST_TEXT = ("e", "#REF!")
 
-    name: str
-    row_numbers: list[int] = field(default_factory=list)
-    offsets: list[int] = field(default_factory=lambda: [0])
-    kinds: list[str | None] = field(default_factory=list)
-    values: list[str | None] = field(default_factory=list)
 
+class Workbook:
+    """An opened workbook. Its sheets are streamed, so only the shared texts are held in memory.
+
+    With ``dates``, a number that is formatted as a date has the kind ``DATE_NUMBER``.
+    """
 
-def unpack(content: bytes) -> Iterator[Sheet]:
-    """Yield a workbook's sheets in tab order. Each is parsed only when it is asked for."""
-    with zipfile.ZipFile(BytesIO(content)) as archive:
+    def __init__(self, content: bytes, *, dates: bool = False):
+        self._archive = archive = zipfile.ZipFile(BytesIO(content))
         (book,) = (path for kind, path in _links(archive, "").values() if kind == "officeDocument")
         links = _links(archive, book)
-        shared = [
+        self._shared = [
             _text(item, namespace)
             for kind, path in links.values()
             if kind == "sharedStrings"
@@ -62,11 +71,70 @@ def unpack(content: bytes) -> Iterator[Sheet]:
         ]
         tabs = [tab.attrib for tab, _ in _children(archive, book, "sheets")]
         sheets = [(tab["name"], links[link]) for tab in tabs for key, link in tab.items() if key.endswith("}id")]
-        sheets = [(name, path) for name, (kind, path) in sheets if kind == "worksheet"]
-        if not sheets:
+        self.sheet_names = [_unescape(name) for name, (kind, _) in sheets if kind == "worksheet"]
+        self._sheet_paths = [path for _, (kind, path) in sheets if kind == "worksheet"]
+        if not self.sheet_names:
             raise ValueError("the workbook has no sheet")
-        for name, path in sheets:
-            yield _read_sheet(_unescape(name), _children(archive, path, "sheetData"), shared)
+        self._date_styles, self.days_after_1900 = set(), 0
+        if dates:
+            # Styles are only an aid: a workbook whose styles are missing or damaged still gives all its values.
+            with suppress(KeyError, ValueError, ElementTree.ParseError, zipfile.BadZipFile, zlib.error):
+                self._date_styles = _date_styles(archive, dict(links.values())["styles"])
+            if re.search(rb"""date1904=["'](1|true)""", archive.read(book)):
+                self.days_after_1900 = _DAYS_FROM_1900_TO_1904
+
+    def checked_header(self) -> Cells:
+        """Row 1 of the first sheet. Raises an error unless ``rows`` will be able to read all of that sheet.
+
+        The rows below are only checked for being well-formed, which costs a fraction of decoding them.
+        """
+        with self._archive.open(self._sheet_paths[0]) as member:
+            expat.ParserCreate(namespace_separator="}").ParseFile(member)
+        number, cells = next(self.rows(), (1, {}))
+        if any(cell is _LOST_TEXT for cell in cells.values()):
+            raise ValueError("the workbook lacks the texts that its first row refers to")
+        return cells if number == 1 else {}
+
+    def rows(self, sheet_index: int = 0) -> Iterator[tuple[int, Cells]]:
+        """The number and cells of each row that holds anything. A text that the workbook lacks is an error cell."""
+        shared, date_styles, columns, number = self._shared, self._date_styles, {"": None}, 0
+        for row, namespace in _children(self._archive, self._sheet_paths[sheet_index], "sheetData"):
+            cells, column, value_tag = {}, -1, namespace + "v"
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column_index(letters)
+                column = column + 1 if columns[letters] is None else columns[letters]
+
+                kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+                if kind == "s":
+                    try:
+                        value = value and shared[int(value)]
+                    except (ValueError, IndexError):
+                        cells[column], value = _LOST_TEXT, None
+                elif kind == "inlineStr":
+                    kind, value = "s", _text(cell.find(namespace + "is"), namespace)
+                elif kind == "str":
+                    kind, value = "s", value and _unescape(value)
+                elif date_styles and kind == "n" and cell.get("s") in date_styles:
+                    kind = DATE_NUMBER
+                if value:
+                    cells[column] = kind, value
+            stated = row.get("r", "")
+            number = int(stated) if stated.isdecimal() and len(stated) < 10 else number + 1
+            if cells:
+                yield number, cells
+
+
+def _date_styles(archive: zipfile.ZipFile, path: str) -> set[str]:
+    """The numbers of the cell styles that show a date or a time."""
+    formats = _DATE_FORMATS | {
+        int(own.get("numFmtId", ""))
+        for own, _ in _children(archive, path, "numFmts")
+        if re.search("(?i)[dmyhs]", _FORMAT_TEXT.sub("", own.get("formatCode", "")))
+    }
+    styles = enumerate(_children(archive, path, "cellXfs"))
+    return {str(number) for number, (style, _) in styles if int(style.get("numFmtId", 0)) in formats}
 
 
 def _children(archive: zipfile.ZipFile, path: str, parent_name: str) -> Iterator[tuple[ElementTree.Element, str]]:
@@ -99,51 +167,12 @@ def _links(archive: zipfile.ZipFile, owner: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _read_sheet(name: str, rows: Iterator[tuple[ElementTree.Element, str]], shared: list[str]) -> Sheet:
-    sheet = Sheet(name)
-    kinds, values = sheet.kinds, sheet.values
-    columns = {}
-    number = 0
-    for row, namespace in rows:
-        start = len(values)
-        value_tag = namespace + "v"
-        column = -1
-        for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            if letters and letters not in columns:
-                columns[letters] = _column_index(letters)
-            column = columns[letters] if letters else column + 1
-
-            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind == "s":
-                value = value and shared[int(value)]
-            elif kind == "inlineStr":
-                kind, value = "s", _text(cell.find(namespace + "is"), namespace)
-            elif kind == "str":
-                kind, value = "s", value and _unescape(value)
-            if not value:
-                continue
-            while len(values) <= start + column:
-                kinds.append(None)
-                values.append(None)
-            kinds[start + column], values[start + column] = kind, value
-
-        if len(values) > MAX_CELLS:
-            raise ValueError(f"the sheet spans more than {MAX_CELLS} cells")
-        number = int(row.get("r", number + 1))
-        if len(values) > start:
-            sheet.row_numbers.append(number)
-            sheet.offsets.append(len(values))
-    return sheet
-
-
-def _column_index(letters: str) -> int:
+def _column_index(letters: str) -> int | None:
+    """The column that an address names, from 0; None if it names none."""
     number = 0
-    for letter in letters.upper():
+    for letter in letters[:4].upper():
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"a sheet has no column {letters}")
-    return number - 1
+    return number - 1 if 1 <= number <= MAX_COLUMNS else None
 
 
 def _text(item: ElementTree.Element | None, namespace: str) -> str:
@@ -181,6 +210,13 @@ def pack(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]]) -> tuple
     return len(names), row_count
 
 
+def notice(text: str) -> bytes:
+    """A workbook that holds nothing but a line of text."""
+    stream = BytesIO()
+    pack(stream, [("Notice", [f'<row r="1"><c r="A1" t="inlineStr"><is><t>{escape(text)}</t></is></c></row>'])])
+    return stream.getvalue()
+
+
 def _pack_sheet(member: BinaryIO, rows: Iterator[str]) -> int:
     count = 0
     member.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
@@ -204,7 +240,10 @@ def _directory(names: list[str]) -> dict[str, str]:
         f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{_SPREADSHEET_TYPE}.worksheet+xml"/>'
         for i in numbers
     )
+    links += f'<Relationship Id="styles" Type="{_LINK_TYPES}/styles" Target="styles.xml"/>'
+    types += f'<Override PartName="/xl/styles.xml" ContentType="{_SPREADSHEET_TYPE}.styles+xml"/>'
     return {
+        "xl/styles.xml": _STYLES,
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_TYPES}"><sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>',
         "_rels/.rels": (

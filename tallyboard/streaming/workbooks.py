@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.operators import archives
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR
-from tallyboard.sources.scratch import checkpoint
+from tallyboard.sources.scratch import stage
 from tallyboard.sources.snapshots import Snapshot, Table
 from tallyboard.streaming import runner
 
@@ -34,7 +34,8 @@ def current_usage(snapshot: Snapshot) -> DataFrame:
 
 
 def _ingest(snapshot: Snapshot, batch: DataFrame) -> None:
-    opened = checkpoint(archives.open_yearly_files(batch))
+    yearly = stage(archives.yearly_files(batch).dropDuplicates(["file_id"]))
+    opened = archives.open_files(yearly)
     runner.append_to_side_table(snapshot, UNREADABLE_FILES, archives.unreadable_files(opened))
 
     site_year = list(BY_SITE_AND_YEAR)
@@ -45,6 +46,6 @@ def _ingest(snapshot: Snapshot, batch: DataFrame) -> None:
         .join(listed.select(*site_year, version.alias("listed")), site_year, "left")
         .where(F.isnull("listed") | (version > F.col("listed")))
     )
-    runner.append_to_side_table(snapshot, SHEET_ROWS, archives.sheet_rows(newer))
+    runner.append_to_side_table(snapshot, SHEET_ROWS, archives.sheet_rows(yearly, newer))
     known = listed.unionByName(opened.select(*listed.columns, "fault"), allowMissingColumns=True)
     snapshot.replace(CURRENT_FILES, archives.newest_versions(known))

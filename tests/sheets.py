@@ -23,22 +23,24 @@ def _links(*links):
     return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
 
-def package(sheet_xml, shared=""):
+def package(sheet_xml, shared="", styles="", settings=""):
     """A workbook whose first tab is the given sheet, stored after a second sheet that must be ignored."""
     members = {
         "_rels/.rels": _links(("a", "officeDocument", "/xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINK_TYPES}"><sheets><sheet name="Data" sheetId="2" r:id="b"/>'
-            '<sheet name="Draft" sheetId="1" r:id="a"/></sheets></workbook>'
+            f'<workbook xmlns="{MAIN}" xmlns:r="{LINK_TYPES}">{settings}<sheets>'
+            '<sheet name="Data" sheetId="2" r:id="b"/><sheet name="Draft" sheetId="1" r:id="a"/></sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": _links(
             ("a", "worksheet", "worksheets/sheet1.xml"),
             ("b", "worksheet", "/xl/worksheets/sheet2.xml"),
             ("c", "sharedStrings", "sharedStrings.xml"),
+            ("d", "styles", "styles.xml"),
         ),
         "xl/worksheets/sheet1.xml": worksheet('<row r="1"><c r="A1"><v>99</v></c></row>'),
         "xl/worksheets/sheet2.xml": sheet_xml,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
     }
     content = BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

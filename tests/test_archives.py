@@ -9,10 +9,13 @@ from functools import cache
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 
 from tallyboard.plans.archives import ingest_workbooks, run_archive_group_report, run_archive_monthly_report
 from tallyboard.queries import archives, streams
 from tallyboard.schemas import FILE_SCHEMA, MissingYearError
+from tallyboard.sources import tables
+from tallyboard.sources.files import replacing
 from tallyboard.sources.tables import read_table
 from tests.sheets import HEADER, read_workbook, workbook, yearly_path
 from tests.support import assert_same_rows, fingerprint, frame, stored_rows, tuples
@@ -222,3 +225,27 @@ def test_ingesting_again_adds_no_row_twice_and_keeps_other_sites(spark, tmp_path
     last = ingest_workbooks(archive(spark, later), tmp_path)
     assert_same_rows(last.usage.select("site_id", "article_code"), [(2, "B"), (3, "C")])
     assert last.unreadable.isEmpty()
+
+
+def test_a_rerun_for_one_site_leaves_all_other_files_alone_and_a_stop_loses_no_row(spark, tmp_path, monkeypatch):
+    def load(code, *sites):
+        contents = {(site, 2024): workbook(HEADER, [1, "G", code, 1]) for site in sites}
+        ingest_workbooks(archive(spark, contents), tmp_path)
+        run_archive_group_report(archive(spark, contents), None, 3, tmp_path)
+
+    def stop_while_writing(uri, rows):
+        with replacing(uri) as stream:
+            stream.write(b"half")
+            raise OSError("stopped")
+
+    load("old", 1, 2, 5000)
+    before = fingerprint(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="stopped"):
+        patch.setattr(tables, "_write_file", stop_while_writing)
+        load("new", 1)
+    assert before.items() <= fingerprint(tmp_path).items()
+
+    load("new", 1)
+    assert all("site_1" in name for name, _ in before.items() - fingerprint(tmp_path).items())
+    stored = spark.read.parquet(f"{tmp_path}/usage").select("site_id", "article_code")
+    assert_same_rows(stored, [(1, "new"), (2, "old"), (5000, "old")])

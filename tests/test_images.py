@@ -2,13 +2,14 @@
 
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyboard.charts.canvas import axis_ticks, lettering
-from tallyboard.charts.heatmap import SHADE_COLOURS, draw_heatmaps
+from tallyboard.charts.heatmap import SHADE_COLOURS, draw_heatmaps, paint_heatmap
 from tallyboard.charts.trend import LINE_COLOURS, draw_trend_charts, paint_trend
 from tallyboard.operators.leaderboards import monthly_leaderboard
 from tallyboard.operators.standings import group_leaders
@@ -93,6 +94,14 @@ def test_characters_of_codes_and_titles_look_different():
     assert len({lettering(character).tobytes() for character in characters}) == len(characters)
 
 
+def test_long_foreign_and_padded_codes_look_different():
+    long = ["x" * 300 + middle + "x" * 300 for middle in "ab"]
+    codes = [*long, "Болт", "Винт", "411", "Б", "A", " A", "A ", "A\t", "\u00e9", "e\u0301", "ê", "ě", "\u212a", "K"]
+    chart = {"title": long[0], "months": [1], "labels": ["1"], "shades": [0], "lowest": 1, "highest": 1}
+    for paint in (paint_heatmap, paint_trend):
+        assert len({paint(chart | {"codes": [code], "usages": [[1]]}).pixels.tobytes() for code in codes}) == len(codes)
+
+
 def test_heatmaps_get_the_names_that_were_announced(spark, small_dir):
     announced = exports.artifact_names(spark, small_dir).where("kind = 'heatmap'").select("name", "title")
     drawn = charts.render_heatmap_images(spark, small_dir).where("year >= 2000")
@@ -105,3 +114,7 @@ def test_every_site_and_year_that_has_chart_points_gets_a_chart(spark, awkward_d
     drawn = charts.render_trend_charts(spark, awkward_dir)
     assert_same_rows(drawn.where("status = 'ok'").select("site_id", "year", "lines"), lines)
     assert set(tuples(drawn.where("status <> 'ok'"), "image")) == {(None,)}
+    offered = archives.audit_workbooks(spark, awkward_dir).where("status NOT IN ('other_name', 'bad_year')")
+    assert_same_rows(drawn.select("site_id", "year"), offered.select("site_id", "year").distinct())
+    images = tuples(drawn.where("status = 'ok'"), "folder", "image")
+    assert all(Path(folder.removeprefix("file:"), image).is_file() for folder, image in images)

@@ -3,13 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.operators import cuts
 from tallyboard.operators.joins import join_per_group
+from tallyboard.operators.leaderboards import group_leaderboard
 from tallyboard.operators.quality import with_faults
+from tallyboard.operators.ranking import running_totals
 from tallyboard.operators.records import count_records, used_in_years
 from tallyboard.queries import articles, charts, rankings, shares, standings
-from tallyboard.session import BROADCAST_MAX_BYTES
+from tallyboard.session import BROADCAST_MAX_BYTES, ROWS_PER_SLICE
 from tallyboard.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, tuples, usage_of
 
 
 def test_top_n_cuts_before_its_only_shuffle_and_reads_no_notes(spark, small_dir):
@@ -35,6 +38,34 @@ def test_requested_years_reach_the_scan_of_the_log(spark, small_dir, settings):
     assert "GreaterThanOrEqual(used_at,2024-01-01T00:00), LessThan(used_at,2025-01-01T00:00)" in plan
 
 
+def test_a_leaderboard_starts_no_job_until_it_is_used(spark, small_dir):
+    usage, tracker = read_table(spark, small_dir, "usage_counts"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("lazy", "")
+    rows = group_leaderboard(usage, 5).rows
+    spark.sparkContext.setJobGroup("eager", "")
+    assert_same_rows(rows.collect(), rankings.group_leaderboard(spark, small_dir))
+    assert tracker.getJobIdsForGroup("eager") and not tracker.getJobIdsForGroup("lazy")
+
+
+def test_the_sliced_sort_shuffles_full_rows_once(spark, small_dir, settings):
+    settings({ROWS_PER_SLICE: 100})
+    ordered = rankings.sort_by_usage(spark, small_dir)
+    plan = physical_plan(ordered)
+    of_rows = plan.split("BroadcastQueryStage")[0]
+    assert of_rows.count("Exchange") == 1 and "note" in of_rows and "rangepartitioning" not in plan
+    places = [(row.year, row.position) for row in ordered.collect()]
+    assert places == sorted(places)
+
+
+def test_hidden_cells_are_ranked_from_a_histogram(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(cuts, "running_totals", lambda rows, *how: ranked.append(rows) or running_totals(rows, *how))
+    ties = [(1, "G", f"tie {number}", 3) for number in range(1000)]
+    usage = usage_of(spark, [(1, "G", "top", 9), *ties[:700], (1, "G", "A", 3), *ties[700:], (2, "G", "A", 1)])
+    assert tuples(cuts.hidden_usage_cells(usage, 1)) == [(2024, "G", "A", 1, 3, 702, 9)]
+    assert [table.count() for table in ranked] == [4]
+
+
 @pytest.fixture
 def hot_usage(spark, settings):
     """A table in which one cell holds a third of the rows, in a session that does nothing about skew by itself."""

@@ -4,6 +4,7 @@ import zipfile
 from datetime import datetime
 from decimal import Decimal
 from io import BytesIO
+from xml.etree import ElementTree
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators import archives
 from tallyboard.operators.leaderboards import group_leaderboard, monthly_leaderboard
-from tallyboard.plans.archives import ingest_workbooks
+from tallyboard.plans.archives import ingest_workbooks, run_archive_monthly_report
 from tallyboard.plans.exports import export_group_workbooks, export_monthly_workbooks, export_usage_workbooks
 from tallyboard.schemas import FILE_SCHEMA, RECORD_SCHEMA
 from tallyboard.sources import files, xlsx
@@ -23,13 +24,18 @@ SHARED_HEADER = "".join(f"<si><t>{name}</t></si>" for name in HEADER)
 HEADER_ROW = "<row>" + "".join(f'<c t="s"><v>{index}</v></c>' for index in range(4)) + "</row>"
 
 
+def yearly(spark, *contents):
+    """Versions of one site's yearly file, from old to new."""
+    rows = [(number, 1, yearly_path(2024), datetime(2024, 1, 1), content) for number, content in enumerate(contents)]
+    return archives.yearly_files(frame(spark, rows, FILE_SCHEMA))
+
+
 def opened(spark, *contents):
-    rows = [(site, site, yearly_path(2024), datetime(2024, 1, 1), content) for site, content in enumerate(contents)]
-    return archives.open_yearly_files(frame(spark, rows, FILE_SCHEMA))
+    return archives.open_files(yearly(spark, *contents))
 
 
 def sheet_rows(spark, content):
-    return tuples(archives.sheet_rows(opened(spark, content)), "src_row", *archives.FIELDS)
+    return tuples(archives.sheet_rows(yearly(spark, content), opened(spark, content)), "src_row", *archives.FIELDS)
 
 
 def test_every_kind_of_cell_is_typed(spark):
@@ -114,7 +120,7 @@ def test_any_text_survives_the_monthly_workbook(spark, tmp_path):
 
 
 def test_columns_beyond_z_get_their_letters(spark, tmp_path):
-    cells = "transform(sequence(1, 800), i -> named_struct('kind', 'n', 'value', string(i)))"
+    cells = "transform(sequence(1, 800), i -> named_struct('column', i - 1, 'kind', 'n', 'value', string(i)))"
     rows = spark.range(1).selectExpr("id", f"{cells} AS header", f"{cells} AS cells")
     write_workbooks(rows, tmp_path, workbook=F.lit("wide.xlsx"), order=["id"], columns=None)
     assert read_workbook(tmp_path / "wide.xlsx")["Sheet1"] == [list(range(1, 801))] * 2
@@ -144,10 +150,65 @@ def test_a_task_whose_input_breaks_off_puts_no_file_in_place(tmp_path):
     assert not fingerprint(tmp_path)
 
 
-def test_a_sheet_too_large_for_a_task_is_a_fault_of_its_file():
-    far_right = "".join(f'<row><c r="XFD{number}"><v>1</v></c></row>' for number in range(1, 2000))
-    with pytest.raises(ValueError, match="spans more than"):
-        next(xlsx.unpack(package(worksheet(far_right))))
+def test_a_sheet_that_reaches_the_last_column_is_current_and_whole(spark, tmp_path):
+    cells = '<c><v>1</v></c><c/><c><v>{0}</v></c><c><v>{0}</v></c><c r="XFD{0}"><v>9</v></c>'
+    rows = "".join(f"<row>{cells.format(number)}</row>" for number in range(2, 1602))
+    versions = yearly(spark, workbook(HEADER, [1, "G", "old", 1]), package(worksheet(HEADER_ROW + rows), SHARED_HEADER))
+    assert_same_rows(archives.audit(versions).select("status", "sheet_rows"), [("superseded", 1), ("current", 1600)])
+    assert ingest_workbooks(versions, tmp_path).usage.count() == 1600
+
+    run_archive_monthly_report(versions, None, 1, tmp_path)
+    header, leader = read_workbook(next(tmp_path.rglob("*.xlsx")))["Sheet1"]
+    assert (header[:5], leader[:5], leader[16_383:]) == ([*HEADER, "Rank"], [1, None, 1601, 1601, 1], [9])
+
+
+@pytest.mark.parametrize(("calendar", "shift"), [("", 0), ('<workbookPr date1904="1"/>', 1462)])
+def test_a_date_in_an_extra_column_comes_back_as_a_date(spark, tmp_path, calendar, shift):
+    styles = (
+        '<numFmts><numFmt numFmtId="164" formatCode="dd.mm.yyyy hh:mm"/><numFmt numFmtId="165" '
+        'formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    )
+    styled = [(0, 1), (0, 2), (0, 3), (1, 4), (1, 45000), (2, 45000.5), (3, 45000)]
+    row = "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in styled)
+    content = package(worksheet(f"{HEADER_ROW}<row>{row}</row>"), SHARED_HEADER, styles, calendar)
+    report = run_archive_monthly_report(yearly(spark, content), None, 1, tmp_path)
+    assert tuples(report.chart_data, "usages") == [(4.0,)]
+
+    path = next(tmp_path.rglob("*.xlsx"))
+    assert read_workbook(path)["Sheet1"][1][4:] == [45000 + shift, 45000.5 + shift, 45000, 1]
+    with zipfile.ZipFile(path) as book:
+        declared, sheet = (ElementTree.parse(book.open(f"xl/{name}.xml")) for name in ("styles", "worksheets/sheet1"))
+    formats = [style.get("numFmtId") for style in declared.find("{*}cellXfs")]
+    assert [formats[int(cell.get("s", 0))] for cell in sheet.findall(".//{*}row")[1][4:]] == ["14", "22", None, None]
+
+
+def archive_folder(root, contents):
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
+def test_a_folder_gives_the_statuses_of_the_same_files_as_a_table(spark, tmp_path):
+    good = workbook(HEADER, [1, "G", "A", 1])
+    contents = {(1, yearly_path(2023)): good, (2, yearly_path(2023)): b"", (2, "_notes.txt"): b"x", (0, "a.txt"): b""}
+    stored = {f"site_{site}/{path}".removeprefix("site_0/"): content for (site, path), content in contents.items()}
+    folder = read_archive_folder(spark, archive_folder(tmp_path, stored))
+    rows = [(number, *key, datetime(2024, 1, 1), content) for number, (key, content) in enumerate(contents.items())]
+    assert_same_rows(*(archives.audit(source).drop("file_id") for source in (folder, frame(spark, rows, FILE_SCHEMA))))
+    covered = archives.coverage(folder, [2023]).select("site_id", "status")
+    assert_same_rows(covered, enumerate(["missing", "present", "unreadable"]))
+
+
+def test_a_run_for_one_year_opens_no_other_file(spark, tmp_path):
+    paths = [yearly_path(2023), yearly_path(2022), "site_1/other.xlsx"]
+    root = archive_folder(tmp_path / "in", dict.fromkeys(paths, workbook(HEADER, [1, "G", "A", 1])))
+    listed = read_archive_folder(spark, root)
+    for path in paths[1:]:
+        (root / path).unlink()
+    report = run_archive_monthly_report(listed, [2023], 1, tmp_path / "out")
+    assert listed.count() == 3 and tuples(report.leaderboard.statuses, "year", "status") == [(2023, "ok")]
 
 
 def test_exported_archives_can_be_ingested_and_an_oversized_year_is_reported(spark, tmp_path):
@@ -162,3 +223,7 @@ def test_exported_archives_can_be_ingested_and_an_oversized_year_is_reported(spa
 
     usage = ingest_workbooks(read_archive_folder(spark, folder), f"{tmp_path}/loaded").usage
     assert_same_rows(usage.drop("file_id"), [(7, 2024, 1, 5, None, " 7", 1.0), (7, 2024, 2, 5, "G", "007", 2.0)])
+
+    export_usage_workbooks(records, articles, folder, max_rows=1)
+    again = ingest_workbooks(read_archive_folder(spark, folder), f"{tmp_path}/loaded again")
+    assert again.usage.isEmpty() and tuples(again.unreadable, "site_id") == [(7,)]
