@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.joins import join_per_group
+from tallyboard.operators.joins import join_on_fine_key, join_per_group
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, drop_null_keys, first_n, top_n
 from tallyboard.schemas import USAGE_SCHEMA, InputError, require_columns
 from tallyboard.sources.scratch import checkpoint, stage
@@ -22,9 +22,12 @@ LEADERBOARD = Table(
     "year int, article_group string, month int, rank int, src_row bigint, article_code string, usages bigint",
     ("year",),
 )
-# The deciding edit of every edited row, deleted ones too, so that an older edit which arrives later is ignored.
+# The log of the edits that took effect, deletions too, so that an older edit which arrives later is ignored.
 APPLIED_EDITS = Table("applied_edits", "src_row bigint, edited_at timestamp_ntz, edit_id bigint")
 
+# A log of edits is appended to, and thinned to the deciding ones once it has this many parts.
+COMPACT_AT_PARTS = 64
+
 _ROW = ("src_row", "year", "month", "article_group", "article_code", "usages", "note")
 
 
@@ -33,6 +36,24 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
     return first_n(edits, ["src_row"], [F.desc("edited_at"), F.desc("edit_id")], 1).drop("rank")
 
 
+def log_new_edits(snapshot: Snapshot, log: Table, edits: DataFrame) -> DataFrame | None:
+    """Append to ``log`` those ``edits`` that beat all others for their row, and return them; None if none does.
+
+    The log is searched for the edited rows, but neither shuffled for a small batch nor, as a rule, rewritten.
+    """
+    offered = stage(deciding_edits(edits))
+    earlier = join_on_fine_key(snapshot.read(log), offered.select("src_row"), "src_row", "left_semi")
+    applied = earlier.groupBy("src_row").agg(F.max(F.struct("edited_at", "edit_id")).alias("applied"))
+    is_news = "applied IS NULL OR struct(edited_at, edit_id) > applied"
+    news = stage(offered.join(applied, "src_row", "left").where(is_news).drop("applied"))
+    if news.isEmpty():
+        return None
+    snapshot.append(log, news)
+    if len(snapshot.folders(log)) >= COMPACT_AT_PARTS:
+        snapshot.replace(log, deciding_edits(snapshot.read(log)))
+    return news
+
+
 def counted_leaders(usage: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The top ``n`` of the rows that have all keys and a count. A stored leaderboard refuses no year."""
     return top_n(drop_null_keys(usage, [*keys, "usages"]), keys, n)
@@ -71,14 +92,8 @@ def apply_edits(snapshot: Snapshot, edits: DataFrame) -> bool:
     require_columns(edits, "edit_id", "edited_at", "deleted", *_ROW)
     if snapshot.version == 0:
         raise InputError(f"there is no usage store at {snapshot.root}")
-    applied = snapshot.read(APPLIED_EDITS)
-    deciding = stage(
-        deciding_edits(edits)
-        .join(applied.select("src_row", F.struct("edited_at", "edit_id").alias("applied")), "src_row", "left")
-        .where("applied IS NULL OR struct(edited_at, edit_id) > applied")
-        .select(*_ROW, "edit_id", "edited_at", "deleted")
-    )
-    if deciding.isEmpty():
+    deciding = log_new_edits(snapshot, APPLIED_EDITS, edits.select(*_ROW, "edit_id", "edited_at", "deleted"))
+    if deciding is None:
         return False
 
     ranking = snapshot.notes.get("leaderboard")
@@ -90,8 +105,6 @@ def apply_edits(snapshot: Snapshot, edits: DataFrame) -> bool:
 
     unedited = snapshot.read(USAGE, years).join(deciding, "src_row", "left_anti")
     snapshot.replace(USAGE, unedited.unionByName(entering), years)
-    still_applied = applied.join(deciding, "src_row", "left_anti")
-    snapshot.replace(APPLIED_EDITS, still_applied.union(deciding.select(*applied.columns)))
     if ranking:
         kept = snapshot.read(LEADERBOARD, years).join(touched, keys, "left_anti")
         affected = join_per_group(snapshot.read(USAGE, years), touched, keys, "left_semi", spread_by="src_row")

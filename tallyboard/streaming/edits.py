@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.operators.joins import join_per_group
-from tallyboard.operators.ranking import YEAR_MONTH
+from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys
 from tallyboard.plans import corrections
-from tallyboard.plans.corrections import counted_leaders, deciding_edits
+from tallyboard.plans.corrections import counted_leaders, deciding_edits, log_new_edits
 from tallyboard.schemas import require_columns, require_top_n
-from tallyboard.sources.scratch import checkpoint
+from tallyboard.sources.scratch import checkpoint, stage
 from tallyboard.sources.snapshots import Snapshot, Table
 from tallyboard.sources.tables import partitions_of
 from tallyboard.streaming import runner
@@ -19,8 +19,9 @@ from tallyboard.streaming import runner
 _ROW = ("year", "month", "src_row", "article_group", "article_code", "usages")
 _VALUES = "src_row bigint, article_group string, article_code string, usages bigint"
 
-LEADERBOARD = Table("leaderboard", f"year int, month int, rank int, {_VALUES}")
-RESERVE = Table("reserve", LEADERBOARD.schema)
+LEADERBOARD = Table("leaderboard", f"year int, month int, rank int, {_VALUES}", ("year",))
+# ``cut_off`` says that the month has, or had, further rows below its reserve.
+RESERVE = Table("reserve", f"{LEADERBOARD.schema}, cut_off boolean", ("year",))
 EDITS = Table("edits", f"edit_id bigint, edited_at timestamp_ntz, deleted boolean, year int, month int, {_VALUES}")
 
 
@@ -45,9 +46,9 @@ def start_edited_leaderboard(
 ) -> StreamingQuery:
     """Keep ``LEADERBOARD`` equal to the top ``n`` of ``usage`` with all edits so far, without rewriting ``usage``.
 
-    A leader is either an edited row, which ``EDITS`` holds, or one of the best rows that no edit has touched. So
-    each month keeps a ``RESERVE`` of its best ``n + spare_rows``, from which rows move up as leaders drop out.
-    ``usage``, which must stay as it is, is read again only for a month whose reserve has run low.
+    Each month keeps a ``RESERVE`` of its best current rows, at most ``n + spare_rows``, from which rows move up as
+    leaders drop out. A batch appends its edits to ``EDITS`` and ranks them with the reserves of the months that they
+    touch. Only for a month whose reserve has run low are ``usage``, which must stay as it is, and ``EDITS`` ranked.
     """
     require_top_n(n)
     require_columns(usage, *_ROW)
@@ -56,35 +57,57 @@ def start_edited_leaderboard(
     depth = n + spare_rows
 
     def update(snapshot: Snapshot, batch: DataFrame) -> None:
-        known = snapshot.read(EDITS)
-        snapshot.replace(EDITS, deciding_edits(known.union(batch.select(*known.columns))))
-        edited = snapshot.read(EDITS)
-        _refill_reserve(snapshot, rows.join(edited, "src_row", "left_anti"), keys, n, depth)
-        untouched = snapshot.read(RESERVE).join(edited, "src_row", "left_anti")
-        candidates = untouched.select(*_ROW).union(edited.where("NOT deleted").select(*_ROW))
-        snapshot.replace(LEADERBOARD, counted_leaders(candidates, keys, n))
+        news = log_new_edits(snapshot, EDITS, batch.select(*_ROW, "edit_id", "edited_at", "deleted"))
+        if news is not None:
+            _update_reserves(snapshot, news, rows, keys, n, depth)
 
     fixed = {"n": n, "keys": keys, "depth": depth}
     first = Snapshot(usage.sparkSession, root)
     if first.version == 0:
         first.notes["parameters"] = fixed
-        first.replace(RESERVE, counted_leaders(rows, keys, depth))
+        first.replace(RESERVE, _reserves_of(rows, keys, depth))
         first.replace(LEADERBOARD, first.read(RESERVE).where(F.col("rank") <= n))
         first.save()
     return runner.start(edits, root, update, interval=interval, fixed=fixed)
 
 
-def _refill_reserve(snapshot: Snapshot, unedited: DataFrame, keys: list[str], n: int, depth: int) -> None:
-    """Rank anew each month whose reserve was cut off at ``depth`` and has fewer than ``n`` untouched rows left."""
-    low = checkpoint(
-        snapshot.read(RESERVE)
-        .join(snapshot.read(EDITS).select("src_row", "edit_id"), "src_row", "left")
-        .groupBy(*keys)
-        .agg(F.expr(f"count(*) = {depth} AND count_if(edit_id IS NULL) < {n} AS is_low"))
-        .where("is_low")
+def _reserves_of(rows: DataFrame, keys: list[str], depth: int) -> DataFrame:
+    is_full = F.max("rank").over(Window.partitionBy(*keys)) == depth
+    return counted_leaders(rows, keys, depth).withColumn("cut_off", is_full)
+
+
+def _update_reserves(
+    snapshot: Snapshot, news: DataFrame, usage: DataFrame, keys: list[str], n: int, depth: int
+) -> None:
+    """Take the edited rows out of the reserves, and put their new versions in where they belong.
+
+    Below the last row of a reserve that was cut off lie unknown rows, so a version that ranks there stays out.
+    """
+    entering = drop_null_keys(news.where("NOT deleted"), [*keys, "usages"]).select(*_ROW)
+    leaving = snapshot.read(RESERVE).join(news, "src_row", "left_semi")
+    touched = stage(leaving.select(*keys).union(entering.select(*keys)).distinct())
+    years = partitions_of(touched, ["year"])
+    if not years:
+        return
+
+    before = snapshot.read(RESERVE, years)
+    affected = before.join(touched, keys, "left_semi")
+    place = F.struct(F.bitwise_not("usages").alias("falling_usages"), "src_row")
+    floors = checkpoint(affected.where("cut_off").groupBy(*keys).agg(F.max(place).alias("floor")))
+    admitted = join_per_group(entering, floors, keys, "left", spread_by="src_row")
+    admitted = admitted.where(F.isnull("floor") | (place <= F.col("floor"))).select(*_ROW)
+    ranked = checkpoint(
+        _reserves_of(affected.join(news, "src_row", "left_anti").select(*_ROW).union(admitted), keys, depth)
+        .join(floors, keys, "left")
+        .selectExpr(*_ROW, "rank", "cut_off OR floor IS NOT NULL AS cut_off")
     )
-    years = [year for (year,) in partitions_of(low, ["year"])]
-    if years:
-        of_years = unedited.where(F.col("year").isin(years))
-        refilled = counted_leaders(join_per_group(of_years, low, keys, "left_semi", spread_by="src_row"), keys, depth)
-        snapshot.replace(RESERVE, snapshot.read(RESERVE).join(low, keys, "left_anti").unionByName(refilled))
+
+    low = checkpoint(floors.select(*keys).join(ranked.where(F.col("rank") == n), keys, "left_anti"))
+    if low_years := [year for (year,) in partitions_of(low, ["year"])]:
+        edited = deciding_edits(snapshot.read(EDITS))
+        current = usage.join(edited, "src_row", "left_anti").unionByName(edited.where("NOT deleted").select(*_ROW))
+        of_years = current.where(F.col("year").isin(low_years))
+        refilled = _reserves_of(join_per_group(of_years, low, keys, "left_semi", spread_by="src_row"), keys, depth)
+        ranked = ranked.join(low, keys, "left_anti").unionByName(refilled)
+    snapshot.replace(RESERVE, before.join(touched, keys, "left_anti").unionByName(ranked), years)
+    snapshot.replace(LEADERBOARD, snapshot.read(RESERVE, years).where(F.col("rank") <= n), years)

@@ -1,14 +1,12 @@
 """Jobs on the stream of raw records (``RECORD_SCHEMA``).
 
 There is no watermark: a copy may come any time after its original, no record is too late to count, and one faulty
-clock must not push all others out. The stream's only state is the set of record ids. Counts live in stored tables,
-of which a batch rewrites just the months that it has records for.
+clock must not push all others out. Nor does the stream hold any state. Counts live in stored tables, of which a batch
+rewrites just the months that it has records for, and it looks for earlier copies only under its own days of receipt.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,9 @@ from tallyboard.operators.records import countable, reason_to_set_aside, with_gr
 from tallyboard.operators.standings import group_leaders
 from tallyboard.plans.late_records import add_counts
 from tallyboard.schemas import RECORD_SCHEMA, require_columns, require_top_n
+from tallyboard.sources.scratch import stage
 from tallyboard.sources.snapshots import Snapshot, Table
+from tallyboard.sources.tables import partitions_of
 from tallyboard.streaming import runner
 
 USAGE = Table(
@@ -44,17 +44,34 @@ CLOSED_LEADERBOARD = Table(
     YEAR_MONTH,
 )
 
+# A folder of counted ids holds this many days of receipt. Within its files the ids are sorted by day.
+_DAYS_PER_FOLDER = 16
 
-def _first_deliveries(records: DataFrame) -> DataFrame:
-    """Each record once. The stream's state would get all copies of a record in one task, so tasks thin them first."""
-    require_columns(records, "record_id", "article_code", "used_at", "received_at")
 
-    def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["record_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+def _first_deliveries(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The batch's records that no earlier batch had, each once.
 
-    return records.mapInArrow(thin_copies, records.schema).dropDuplicates(["record_id"])
+    Copies are equal rows. So those within the batch collapse in an aggregate, before the shuffle and however many
+    there are, and an earlier copy was received on the same day.
+    """
+    id_type = batch.schema["record_id"].dataType.simpleString()
+    counted_ids = Table("counted_ids", f"record_id {id_type}, receipt_day int, receipt_span int", ("receipt_span",))
+    day = F.expr("zeroifnull(unix_date(date(received_at)))")
+    dated = batch.withColumns({"receipt_day": day, "receipt_span": F.floor(day / _DAYS_PER_FOLDER).cast("int")})
+
+    days = partitions_of(dated, ["receipt_span", "receipt_day"])
+    counted = runner.read_side_table(snapshot, counted_ids, {(span,) for span, _ in days}, earlier_only=True)
+    counted = counted.where(F.col("receipt_day").isin([day for _, day in days]))
+    new = stage(dated.distinct().join(counted, "record_id", "left_anti"))
+    ids = new.select("record_id", "receipt_day", "receipt_span").hint("rebalance", "receipt_span")
+    runner.append_to_side_table(snapshot, counted_ids, ids.sortWithinPartitions("receipt_span", "receipt_day"))
+    return new.drop("receipt_day", "receipt_span")
+
+
+def _start(records: DataFrame, root: str, update: Callable[[Snapshot, DataFrame], None], **options) -> StreamingQuery:
+    """Start a job that gets every record once."""
+    require_columns(records, "record_id", "article_code", "used_at", "received_at")
+    return runner.start(records, root, lambda state, batch: update(state, _first_deliveries(state, batch)), **options)
 
 
 def _add_usage(snapshot: Snapshot, batch: DataFrame, articles: DataFrame) -> set[tuple]:
@@ -83,7 +100,7 @@ def start_monthly_usage(
         runner.append_to_side_table(snapshot, SET_ASIDE, left_out)
         _add_usage(snapshot, batch, articles)
 
-    return runner.start(_first_deliveries(records), root, update, interval=interval)
+    return _start(records, root, update, interval=interval)
 
 
 def start_group_leaderboard(
@@ -97,7 +114,7 @@ def start_group_leaderboard(
         snapshot.replace(GROUP_LEADERBOARD, group_leaders(snapshot.read(USAGE, months), n), months)
 
     needed = records.select("record_id", "article_code", "used_at", "received_at")
-    return runner.start(_first_deliveries(needed), root, update, interval=interval, fixed={"n": n})
+    return _start(needed, root, update, interval=interval, fixed={"n": n})
 
 
 def start_month_close(
@@ -131,4 +148,4 @@ def start_month_close(
             snapshot.replace(CLOSED_LEADERBOARD, top_n(on_time, YEAR_MONTH, n), due)
 
     fixed = {"n": n, "grace_days": grace_days}
-    return runner.start(_first_deliveries(records), root, update, interval=interval, fixed=fixed)
+    return _start(records, root, update, interval=interval, fixed=fixed)

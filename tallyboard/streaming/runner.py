@@ -1,12 +1,11 @@
 """What all streaming jobs share: a file source, and batches that take effect exactly once.
 
-A job keeps everything below one root folder: Spark's progress and state in ``_checkpoint``, its tables as
+A job keeps everything below one root folder: Spark's progress in ``_checkpoint``, its tables as
 snapshots, and side tables that have a folder per batch. Starting it again on that root goes on where it stopped.
 """
 
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +14,8 @@ from pyspark.sql.types import StructType
 
 from tallyboard.schemas import InputError
 from tallyboard.sources import files
-from tallyboard.sources.scratch import new_folder
 from tallyboard.sources.snapshots import Snapshot, Table
-from tallyboard.sources.tables import read_dataset, write_partitions
-
-# Every record id ever seen is state. That outgrows the heap, so it is kept on disk and saved as changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tallyboard.sources.tables import no_rows, partition_folder, write_partitions
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, *, files_per_batch: int = 1000) -> DataFrame:
@@ -55,42 +44,23 @@ def start(
     """
     spark = stream.sparkSession
     root = files.qualified(spark, root)
-    landing = new_folder(spark, "batch")
     started_with = Snapshot(spark, root).notes.get("parameters", fixed)
     if started_with != fixed:
         raise InputError(f"the job at {root} was started with {started_with}, not {fixed}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch out evaluates the stream's state exactly once, also for a batch that is then skipped.
-        # Reading it back in the caller's session restores adaptive execution, which a stateful stream turns off.
-        batch.write.mode("overwrite").parquet(landing)
         snapshot = Snapshot(spark, root)
         last_saved = snapshot.notes.get("batch_id", -1)
         if batch_id not in (last_saved, last_saved + 1):
             raise RuntimeError(f"the tables at {root} are at batch {last_saved}, but its checkpoint is at {batch_id}")
         if batch_id > last_saved:
             snapshot.notes |= {"batch_id": batch_id, "parameters": fixed}
-            update(snapshot, read_dataset(spark, landing, batch.schema))
+            update(snapshot, batch)
             snapshot.save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_SETTINGS | one_store_per_core):
-        return writer.trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return writer.trigger(**trigger).start()
 
 
 def append_to_side_table(snapshot: Snapshot, table: Table, rows: DataFrame) -> None:
@@ -99,10 +69,17 @@ def append_to_side_table(snapshot: Snapshot, table: Table, rows: DataFrame) -> N
     write_partitions(numbered, f"{snapshot.root}/{table.name}", [*table.partition_by, "batch_id"])
 
 
-def read_side_table(snapshot: Snapshot, table: Table) -> DataFrame:
-    """A side table as of the snapshot, without the rows of a batch that has not been completed."""
-    path = f"{snapshot.root}/{table.name}"
-    if not files.exists(path):
-        return snapshot.read(table)
-    stored = read_dataset(snapshot.spark, path, StructType.fromDDL(f"{table.schema}, batch_id bigint"))
-    return stored.where(F.col("batch_id") <= snapshot.notes.get("batch_id", -1)).drop("batch_id")
+def read_side_table(
+    snapshot: Snapshot, table: Table, partitions: Collection[tuple] | None = None, *, earlier_only: bool = False
+) -> DataFrame:
+    """A side table, or some of its partitions, as of the snapshot: without the rows of an uncompleted batch.
+
+    Within a batch, ``earlier_only`` leaves out what a stopped attempt at the same batch has written.
+    """
+    path, schema = f"{snapshot.root}/{table.name}", StructType.fromDDL(table.schema)
+    wanted = [path] if partitions is None else [f"{path}/{partition_folder(table.partition_by, p)}" for p in partitions]
+    folders = [folder for folder in wanted if files.exists(folder)]
+    if not folders:
+        return no_rows(snapshot.spark, schema)
+    stored = snapshot.spark.read.schema(f"{table.schema}, batch_id bigint").option("basePath", path).parquet(*folders)
+    return stored.where(F.col("batch_id") <= snapshot.notes.get("batch_id", -1) - earlier_only).select(*schema.names)
