@@ -3,10 +3,8 @@
 The model holds every n-gram of the training texts, so it grows with them and is never in one place:
 
 1. Texts are tokenised into *blocks* of bounded size.
-2. Each block counts its n-grams and sends them, as sorted 64-bit hashes, to the *shards* that own their hash ranges.
-   It sends an n-gram once however often it occurs, so no word or phrase is a hot key.
-3. A shard adds up the counts and answers every block with the corpus-wide count of each n-gram that it sent.
-4. Each block builds the part of the automaton that its texts can reach, and walks them through it.
+2. Each block counts its n-grams, known by 64-bit hashes, and learns their corpus-wide counts through ``counting``.
+3. Each block builds the part of the automaton that its texts can reach, and walks them through it.
 """
 
 import math
@@ -24,6 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh64_intdigest
 
 from tallyboard.llm.batches import column, even_runs, offsets_of, unrolled, value_sizes
+from tallyboard.llm.counting import REQUEST_SCHEMA, answered_counts, corpus_counts, pack, requests_of, unpack
 from tallyboard.llm.skew import shuffle_width
 from tallyboard.schemas import InputError
 from tallyboard.sources.scratch import stage
@@ -31,21 +30,9 @@ from tallyboard.sources.scratch import stage
 _ROOT = 0
 _LANE_TOKENS = 256
 _BLOCK = "size bigint, vocabulary binary, tokens binary, lengths array<int>, trained array<boolean>"
-_REQUEST = "block bigint, n int, shard bigint, key_gaps binary, counts binary"
-_ANSWER = "block bigint, n int, shard bigint, counts binary, shard_total bigint, shard_distinct bigint"
 _SCORES = "trained boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers plane by plane, so that the leading zero bytes of small ones cost nothing."""
-    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
-
-
 def _tokenised(texts: pa.Table) -> pa.RecordBatch:
     """One block. Padding a text with spaces makes the empty word, which no text holds, its first and last token."""
     lowered = pc.ascii_lower(texts["text"].fill_null("")).combine_chunks()
@@ -57,7 +44,7 @@ def _tokenised(texts: pa.Table) -> pa.RecordBatch:
         {
             "size": [len(coded)],
             "vocabulary": [zstandard.compress(" ".join(coded.dictionary.to_pylist()).encode())],
-            "tokens": [_pack(coded.indices.to_numpy())],
+            "tokens": [pack(coded.indices.to_numpy())],
         }
         | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in per_text.items()}
     )
@@ -112,38 +99,8 @@ def _ngrams(block: dict, tokens: np.ndarray, order: int) -> Iterator[Grams]:
 
 def _requests(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        for n, grams in enumerate(_ngrams(block, _unpack(block["tokens"]), order), start=1):
-            by_key = np.argsort(grams.key)
-            keys, counts = grams.key[by_key], grams.count[by_key]
-            owners = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            cuts = np.flatnonzero(owners[1:] != owners[:-1]) + 1
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(cuts) + 1, block["block"]),
-                    "n": np.full(len(cuts) + 1, n, np.int32),
-                    "shard": owners[np.append(0, cuts)].astype(np.int64),
-                    "key_gaps": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-                    "counts": [_pack(part) for part in np.split(counts, cuts)],
-                }
-            )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    """One shard's answers. They repeat no keys, but list the counts in the order of each request."""
-    keys = [np.cumsum(_unpack(gaps)) for gaps in requests["key_gaps"].to_pylist()]
-    distinct, gram = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, gram, np.concatenate([_unpack(counts) for counts in requests["counts"].to_pylist()]))
-    answers = np.split(totals[gram], np.cumsum([len(asked) for asked in keys])[:-1])
-    first_row = np.arange(len(requests)) == 0
-    return pa.table(
-        {name: requests[name] for name in ("block", "n", "shard")}
-        | {
-            "counts": [_pack(answer) for answer in answers],
-            "shard_total": first_row * totals.sum(),
-            "shard_distinct": first_row * np.count_nonzero(totals),
-        }
-    )
+        for n, grams in enumerate(_ngrams(block, unpack(block["tokens"]), order), start=1):
+            yield requests_of(block["sender"], n, grams.key, grams.count, shards)
 
 
 class BackoffAutomaton:
@@ -209,15 +166,11 @@ class BackoffAutomaton:
 
 def _scores(blocks: pa.Table, answers: pa.Table, order: int, prior: float, unigram_mass: int) -> pa.Table:
     block = blocks.drop_columns("id").to_pylist()[0]
-    tokens, lengths = _unpack(block["tokens"]), np.array(block["lengths"])
-
-    def with_corpus_counts(n: int, grams: Grams) -> Grams:
-        packets = answers.filter(pc.field("n") == n).sort_by("shard")["counts"].to_pylist()
-        counts = np.empty_like(grams.count)
-        counts[np.argsort(grams.key)] = np.concatenate([_unpack(packet) for packet in packets])
-        return grams._replace(count=counts)
-
-    levels = [with_corpus_counts(n, grams) for n, grams in enumerate(_ngrams(block, tokens, order), start=1)]
+    tokens, lengths = unpack(block["tokens"]), np.array(block["lengths"])
+    levels = [
+        grams._replace(count=answered_counts(answers, n, grams.key))
+        for n, grams in enumerate(_ngrams(block, tokens, order), start=1)
+    ]
     automaton = BackoffAutomaton(levels, prior, unigram_mass)
     starts = offsets_of(lengths)[:-1]
 
@@ -272,15 +225,18 @@ def score_texts(
     blocks = texts.mapInArrow(
         partial(_blocks, block_bytes=block_bytes), StructType.fromDDL(_BLOCK).add("id", ArrayType(id_type))
     )
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stage(blocks.withColumn("sender", F.monotonically_increasing_id()))
 
     tokens = blocks.agg(F.sum("size")).first()[0] or 0
     shards = max(shuffle_width(docs.sparkSession), math.ceil(8 * tokens / block_bytes))
-    requests = blocks.drop("id").mapInArrow(partial(_requests, order=order, shards=shards), _REQUEST)
-    answers = stage(requests.groupBy("n", "shard").applyInArrow(_answers, _ANSWER))
-    total, distinct = answers.where("n = 1").agg(F.sum("shard_total"), F.sum("shard_distinct")).fillna(0).first()
 
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    def requests_for(count: int) -> DataFrame:
+        return blocks.drop("id").mapInArrow(partial(_requests, order=order, shards=count), REQUEST_SCHEMA)
+
+    answers = corpus_counts(requests_for, shards)
+    total, distinct = answers.where("kind = 1").agg(F.sum("occurrences"), F.sum("distinct_keys")).fillna(0).first()
+
+    scores = blocks.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(
         lambda block, counts: _scores(block, counts, order, prior, total + distinct + 1),
         StructType.fromDDL(_SCORES).add("id", id_type),
     )

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.llm import counting
 from tallyboard.llm.ngram_lm import score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing, words_of
 from tests.support import tuples
@@ -47,6 +48,14 @@ def test_the_automaton_gives_the_probabilities_of_the_formula(spark, order):
         assert row[:2] == (at, at % 4 != 2) and row[2:] == pytest.approx(expected, rel=1e-9)
 
 
+def test_counts_that_pass_through_two_levels_of_teams_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(counting, "MAX_FAN_OUT", 3)
+    texts = [prose(seed) for seed in range(30)]
+    rows = sorted(tuples(score_texts(documents(spark, texts), F.col("doc_id") < 25, order=3, block_bytes=2000)))
+    for row, expected in zip(rows, plain_scores(texts, texts[:25], 3, 200.0), strict=True):
+        assert row[2:] == pytest.approx(expected, rel=1e-9)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_base(spark):
     texts = ["the cat sat down", "down sat cat the", *["the cat sat down here"] * 50]
     usual, reversed_, *_ = score_texts(documents(spark, texts), F.col("doc_id") > 1).orderBy("doc_id").collect()
