@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from tallyboard.llm.skew import look_up, tiled, whole_tiles
 from tallyboard.schemas import InputError
 from tallyboard.sources.scratch import stage
 
-_SAMPLE_PER_CELL = 16
+_SAMPLE_PER_CENTRE = 16
 _KMEANS_PASSES = 8
-_MAX_PROBES = 32
+_MAX_PROBES = 128
 _ROWS_AT_ONCE = 1024
 _LINKS_SCHEMA = "node binary, neighbour binary, links bigint, found bigint"
 
@@ -40,64 +41,100 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield places, _unit(_matrix(vectors.take(places)))
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """Each point's ``count`` nearest centres, the nearest first."""
-    found = []
-    for start in range(0, len(points), _ROWS_AT_ONCE):
-        distances = -points[start : start + _ROWS_AT_ONCE] @ centres.T
-        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
-        found.append(np.take_along_axis(best, np.take_along_axis(distances, best, 1).argsort(axis=1), 1))
-    return np.concatenate(found)
+def _in_pieces(points: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE))
+
+
+def _highest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of up to ``count`` of the highest values in each row, the highest first."""
+    best = np.argpartition(-values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
+    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(values, best, 1), axis=1), 1)
+    return best, np.take_along_axis(values, best, 1)
 
 
-def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
+def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """Centres on the unit sphere for unit vectors that come in random order."""
-    centres = points[:cells]
+    centres = points[:count]
     for _ in range(_KMEANS_PASSES):
         sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
+        for some in _in_pieces(points):
+            np.add.at(sums, (some @ centres.T).argmax(axis=1), some)
         centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
     return centres
 
 
-def _probes_needed(points: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
-    """The fewest cells per vector at which ``recall`` of the points share one with a twin just at the threshold."""
-    noise = np.random.default_rng(0).normal(size=points.shape)
-    sideways = _unit(noise - (noise * points).sum(axis=1, keepdims=True) * points)
-    twins = threshold * points + math.sqrt(1 - threshold**2) * sideways
-    most = min(_MAX_PROBES, len(centres))
-    same = _nearest(points, centres, most)[:, :, None] == _nearest(twins, centres, most)[:, None, :]
-    return next((n for n in range(1, most) if same[:, :n, :n].any(axis=(1, 2)).mean() >= recall), most)
+def _nearest_cells(points: np.ndarray, codebooks: list[np.ndarray], count: int) -> np.ndarray:
+    """Up to ``count`` cells for each point, the nearest first.
 
+    Each codebook has centres for its share of the dimensions, and a cell is a choice of one centre from each
+    (Babenko and Lempitsky, 2012). So two codebooks of a few thousand centres make millions of cells.
+    """
+    found = []
+    for some in _in_pieces(points):
+        cells, closeness = np.zeros((len(some), 1), np.int64), np.zeros((len(some), 1))
+        for centres, share in zip(codebooks, np.array_split(some, len(codebooks), axis=1), strict=True):
+            near, products = _highest(share @ centres.T, count)
+            # The i-th best so far with the j-th best here has i * j - 1 better combinations before it.
+            old, new = np.nonzero(np.outer(np.arange(cells.shape[1]) + 1, np.arange(near.shape[1]) + 1) <= count)
+            best, closeness = _highest(closeness[:, old] + products[:, new], count)
+            cells = np.take_along_axis(cells[:, old] * len(centres) + near[:, new], best, 1)
+        found.append(cells)
+    return np.concatenate(found)
 
-@dataclass(frozen=True)
-class CellIndex:
-    """Centres by vector length, and the number of nearest cells that a vector joins. Other lengths have one cell."""
 
-    centres: dict[int, np.ndarray]
+class Cells(NamedTuple):
+    """The cells for vectors of one length, and how many of the nearest a vector joins."""
+
+    codebooks: list[np.ndarray]
     probes: int
 
-    def cells(self, vectors: pa.ListArray) -> list[pa.Array]:
-        """Each vector's cells, padded with the first cell where its length has fewer than ``probes``."""
-        cells = np.zeros((len(vectors), self.probes), np.int32)
-        for places, points in _by_length(vectors):
-            if (centres := self.centres.get(points.shape[1])) is not None:
-                count = min(self.probes, len(centres))
-                cells[places, :count] = _nearest(points, centres, count)
-        return [pa.FixedSizeListArray.from_arrays(cells.ravel(), self.probes)]
-
-
-def _fit_index(distinct: DataFrame, threshold: float, recall: float, max_sample: int) -> CellIndex:
-    """About twice the root of the number of vectors as cells, which balances assigning against comparing."""
-    wanted = min(max_sample, _SAMPLE_PER_CELL * math.ceil(2 * math.sqrt(distinct.count())))
-    sample = distinct.orderBy("node").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
-    centres, probes = {}, 1
-    for _, points in _by_length(sample):
-        if cells := len(points) // _SAMPLE_PER_CELL:
-            held_out = min(len(points) // 4, 2 * _ROWS_AT_ONCE)
-            centres[points.shape[1]] = spherical_kmeans(points[held_out:], cells)
-            probes = max(probes, _probes_needed(points[:held_out], centres[points.shape[1]], threshold, recall))
-    return CellIndex(centres, probes)
+
+def fit_cells(points: np.ndarray, shares: int, threshold: float, recall: float) -> Cells:
+    """Fit codebooks on most of a sample of unit vectors, and find on the rest how many cells a vector must join.
+
+    That is the fewest at which ``recall`` of them share a cell with a twin just at the threshold. If no affordable
+    number achieves it, the cells are made coarser.
+    """
+    tried, fitted = np.split(points, [min(len(points) // 4, 2 * _ROWS_AT_ONCE)])
+    noise = np.random.default_rng(0).normal(size=tried.shape)
+    sideways = _unit(noise - (noise * tried).sum(axis=1, keepdims=True) * tried)
+    twins = threshold * tried + math.sqrt(1 - threshold**2) * sideways
+    centres, columns = len(points) // _SAMPLE_PER_CENTRE, np.array_split(fitted, min(shares, fitted.shape[1]), axis=1)
+    while True:
+        codebooks = [spherical_kmeans(_unit(share), centres) for share in columns]
+        own, other = (_nearest_cells(side, codebooks, _MAX_PROBES) for side in (tried, twins))
+        pair, own_rank, other_rank = np.nonzero(own[:, :, None] == other[:, None, :])
+        needed = np.full(len(tried), _MAX_PROBES + 1)
+        np.minimum.at(needed, pair, np.maximum(own_rank, other_rank) + 1)
+        if (probes := int(np.quantile(needed, recall, method="higher"))) <= _MAX_PROBES:
+            return Cells(codebooks, probes)
+        centres //= 2
+
+
+def _fit_index(distinct: DataFrame, threshold: float, recall: float, max_sample: int) -> dict[int, Cells]:
+    """Cells by vector length. Lengths that are too rare in the sample get none, and so form a single cell.
+
+    Twice the root of the number of vectors as cells balances assigning against comparing. Where the sample cannot
+    carry that many centres, two codebooks share the dimensions, which keeps the cells small for far more vectors.
+    """
+    count = distinct.count()
+    root = math.sqrt(count)
+    shares, centres = (1, 2 * root) if 2 * root * _SAMPLE_PER_CENTRE <= max_sample else (2, root / 4)
+    wanted = min(max_sample, _SAMPLE_PER_CENTRE * math.ceil(centres))
+    drawn = distinct.where((F.xxhash64("node") / 2.0**64 + 0.5) * count <= 2 * wanted)
+    sample = drawn.orderBy("node").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
+    common = (points for _, points in _by_length(sample) if len(points) >= _SAMPLE_PER_CENTRE)
+    return {points.shape[1]: fit_cells(points, shares, threshold, recall) for points in common}
+
+
+def _assign(index: dict[int, Cells], vectors: pa.ListArray) -> list[pa.Array]:
+    """Each vector's cells, of which the last is repeated to make all lists equally long."""
+    assigned = np.zeros((len(vectors), max((cells.probes for cells in index.values()), default=1)), np.int32)
+    for places, points in _by_length(vectors):
+        if cells := index.get(points.shape[1]):
+            padding = (0, 0), (0, assigned.shape[1] - cells.probes)
+            assigned[places] = np.pad(_nearest_cells(points, *cells), padding, mode="edge")
+    return [pa.FixedSizeListArray.from_arrays(assigned.ravel(), assigned.shape[1])]
 
 
 def _share_a_cell(cells: np.ndarray, left: slice, right: slice, below: float) -> np.ndarray:
@@ -208,16 +245,16 @@ def index_vectors(
 ) -> IndexedVectors:
     """Assign every vector to its nearest cells, to find the pairs with a cosine of at least ``threshold``.
 
-    The centres are fitted on at most ``max_sample`` distinct vectors, 16 per cell. Each vector joins as many cells
-    as it takes to find ``recall`` of the pairs that lie just at the threshold; closer pairs are found more often.
+    The centres are fitted on at most ``max_sample`` distinct vectors. Each vector joins as many cells as it
+    takes to find ``recall`` of the pairs that lie just at the threshold; closer pairs are found more often.
     Copies are compared once, and a cell of over ``part_rows`` vectors is divided among tasks without losing a pair.
     Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1:
-        raise InputError("threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise InputError("threshold and recall must be above 0 and at most 1")
     rows = _named_vectors(embeddings, id_column, vector_column)
     totals = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")
     distinct = stage(rows.groupBy("node").agg(*totals).where("node IS NOT NULL"))
     index = _fit_index(distinct, threshold, recall, max_sample)
-    assigned = stage(with_computed(distinct, F.col("vector"), index.cells, "cells array<int>"))
+    assigned = stage(with_computed(distinct, F.col("vector"), partial(_assign, index), "cells array<int>"))
     return IndexedVectors(stage(rows.drop("vector")), assigned, id_column, threshold, part_rows)

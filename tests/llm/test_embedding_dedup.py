@@ -31,12 +31,13 @@ def test_crowds_of_copies_and_near_copies_match_brute_force(spark, part_rows):
     assert_same_rows(index_vectors(table(spark, vectors), part_rows=part_rows).groups(), expected)
 
 
-def test_recall_for_pairs_that_barely_reach_the_threshold(spark):
+@pytest.mark.parametrize("max_sample", [65_536, 1000], ids=["one codebook", "two codebooks"])
+def test_recall_for_pairs_that_barely_reach_the_threshold(spark, max_sample):
     random = np.random.default_rng(2)
     planes = np.linalg.qr(random.normal(size=(2000, 64, 2)))[0]
     cosines = np.where(np.arange(2000) < 1500, 0.901, 0.899)[:, None]
     vectors = np.concatenate([planes[:, :, 0], cosines * planes[:, :, 0] + np.sqrt(1 - cosines**2) * planes[:, :, 1]])
-    indexed = index_vectors(table(spark, vectors))
+    indexed = index_vectors(table(spark, vectors), max_sample=max_sample)
     found = np.array([links for _, links in sorted(tuples(indexed.groups(), "vec_id", "n_links"))])
     true = all_links(vectors).sum(axis=1)
     assert (found <= true).all()
