@@ -8,6 +8,9 @@ merges, so there a piece may follow another only if BPE would leave the two apar
 property all along, and it is the BPE encoding (Berglund and van der Merwe, 2023).
 """
 
+from array import array
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +30,8 @@ from tallyboard.llm.piece_model import (
 from tallyboard.sources import files
 
 _CHARACTERS_AT_ONCE = 1 << 16
+# Where words are so long that fewer than this fit a batch, the array operations of a step cost more than a loop.
+_FEWEST_TOGETHER = 8
 
 
 def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
@@ -67,6 +72,14 @@ class _Neighbours:
         return apart
 
 
+def _probe(model: PieceModel, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of these substrings are pieces, and their ids."""
+    places = np.flatnonzero(model.key_slots[slots(hashes)])
+    at = np.searchsorted(model.keys[:-1], hashes[places])
+    found = model.keys[at] == hashes[places]
+    return places[found], model.key_ids[at[found]]
+
+
 def _viterbi(model: PieceModel, neighbours: _Neighbours | None, characters: np.ndarray) -> np.ndarray:
     """For words of one length, one per column: the id of the piece that ends at each character, or -1."""
     length, count = characters.shape
@@ -81,11 +94,7 @@ def _viterbi(model: PieceModel, neighbours: _Neighbours | None, characters: np.n
         substrings *= np.uint64(HASH_FACTOR)
         substrings += characters[end - 1]
 
-        arcs = np.flatnonzero(model.key_slots[slots(substrings)])
-        wanted = substrings.ravel()[arcs]
-        at = np.searchsorted(model.keys[:-1], wanted)
-        found = model.keys[at] == wanted
-        arcs, ids = arcs[found], model.key_ids[at[found]]
+        arcs, ids = _probe(model, substrings.ravel())
         pieces = np.full(substrings.shape, -1, np.int32)
         pieces[-1] = model.unknown_id
         if neighbours:
@@ -104,6 +113,37 @@ def _viterbi(model: PieceModel, neighbours: _Neighbours | None, characters: np.n
     return path
 
 
+def _viterbi_alone(model: PieceModel, neighbours: _Neighbours | None, characters: np.ndarray) -> np.ndarray:
+    """``_viterbi`` for one word, such as a megabyte of one letter: all substrings are probed at once, then walked."""
+    length = len(characters)
+    lattice, hashes = np.full((length, model.longest), -1, np.int32), np.ones(length + 1, np.uint64)
+    lattice[:, -1] = model.unknown_id
+    for size in range(1, min(length, model.longest) + 1):
+        hashes = hashes[:-1] * np.uint64(HASH_FACTOR) + characters[size - 1 :]
+        starts, ids = _probe(model, hashes)
+        lattice[starts + size - 1, -size] = ids
+
+    @lru_cache(2**18)
+    def stay_apart(left: int, right: int) -> bool:
+        return neighbours.stay_apart(np.array([left]), np.array([right]))[0]
+
+    best, last_piece, backpointer = array("d", [0]), array("i", [model.unknown_id]), array("i", [0])
+    for end, pieces in enumerate(lattice, start=1):
+        arcs = [(start, piece) for start, piece in enumerate(pieces.tolist(), end - model.longest) if piece >= 0]
+        if neighbours:
+            start, piece = next(arc for arc in arcs if stay_apart(last_piece[arc[0]], arc[1]))
+        else:
+            start, piece = max(arcs, key=lambda arc: best[arc[0]] + model.scores[arc[1]])
+        best.append(best[start] + model.scores[piece])
+        last_piece.append(piece)
+        backpointer.append(start)
+
+    path, end = np.full(length, -1, np.int32), length
+    while end:
+        path[end - 1], end = last_piece[end], backpointer[end]
+    return path
+
+
 def _encode_words(model: PieceModel, words: pa.LargeBinaryArray) -> pa.LargeListArray:
     """The ids of words that are given in UTF-32."""
     lengths = value_sizes(words) // 4
@@ -116,7 +156,10 @@ def _encode_words(model: PieceModel, words: pa.LargeBinaryArray) -> pa.LargeList
         at_once = max(1, _CHARACTERS_AT_ONCE // length)
         for first in range(0, len(starts), at_once):
             places = starts[first : first + at_once] + np.arange(length)[:, None]
-            ending[places] = _viterbi(model, neighbours, characters[places])
+            if at_once >= _FEWEST_TOGETHER:
+                ending[places] = _viterbi(model, neighbours, characters[places])
+            else:
+                ending[places.T] = [_viterbi_alone(model, neighbours, word) for word in characters[places.T]]
 
     counts, unknown = (ending >= 0).astype(np.int8), ending == model.unknown_id
     if model.byte_ids is not None:

@@ -62,17 +62,21 @@ def test_any_text_gets_the_ids_of_the_library_and_comes_back(model, texts):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_merges_in_any_order_of_rank(seed):
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE], ids=["unigram", "merges in any order of rank"])
+def test_other_models_get_the_ids_of_the_library(kind, seed):
     chance = random.Random(seed)
     texts = ["".join(chance.choices("aabbc ?", k=chance.randrange(30))) for _ in range(500)]
-    assert_like_the_library(parse_piece_model(hand_made_model(BPE, seed)), texts)
+    assert_like_the_library(parse_piece_model(hand_made_model(kind, seed)), texts)
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_a_unigram_model_gets_its_best_path(seed):
-    chance = random.Random(seed)
-    texts = ["".join(chance.choices("aabbc ?", k=chance.randrange(30))) for _ in range(500)]
-    assert_like_the_library(parse_piece_model(hand_made_model(UNIGRAM, seed)), texts)
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_a_word_alone_gets_the_ids_that_it_gets_among_others(kind, monkeypatch):
+    monkeypatch.setattr("tallyboard.llm.pieces._FEWEST_TOGETHER", 10**9)
+    test_other_models_get_the_ids_of_the_library(kind, 0)
+
+
+def test_very_long_words(model):
+    assert_like_the_library(model, ["a" * 100_000, " " * 20_001, "".join(random.Random(0).choices("acgt", k=20_000))])
 
 
 def test_other_kinds_of_model_are_refused():
