@@ -84,6 +84,24 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def writing(uri: str) -> pa.NativeFile:
+    """Open a new file as a stream, creating its folder if need be."""
+    filesystem, path = _locate(uri)
+    filesystem.create_dir(posixpath.dirname(path))
+    return filesystem.open_output_stream(path, compression=None, buffer_size=1 << 16)
+
+
+def new_draft(uri: str) -> str:
+    """A hidden name beside ``uri`` that no other attempt at writing it uses."""
+    return f"{posixpath.dirname(uri)}/.draft-{uuid.uuid4().hex}"
+
+
+def put_in_place(draft: str, uri: str) -> None:
+    """Give a finished draft its final name."""
+    filesystem, path = _locate(uri)
+    filesystem.move(posixpath.join(posixpath.dirname(path), posixpath.basename(draft)), path)
+
+
 @contextmanager
 def replacing(uri: str) -> Iterator[pa.NativeFile]:
     """Open a stream whose content takes the place of ``uri`` only once it is complete.
@@ -91,17 +109,15 @@ def replacing(uri: str) -> Iterator[pa.NativeFile]:
     Each attempt writes a hidden draft of its own, so a failed, retried or speculative task never leaves a
     partial file under the final name.
     """
-    filesystem, path = _locate(uri)
-    folder = posixpath.dirname(path)
-    filesystem.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = new_draft(uri)
     try:
-        with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        with writing(draft) as stream:
             yield stream
-        filesystem.move(draft, path)
+        put_in_place(draft, uri)
     except BaseException:
+        filesystem, path = _locate(draft)
         with suppress(OSError):
-            filesystem.delete_file(draft)
+            filesystem.delete_file(path)
         raise
 
 

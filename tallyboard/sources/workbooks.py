@@ -197,7 +197,8 @@ def write_workbooks(
         .withColumn("_header", F.col("header") if columns is None else header)
         .withColumn("_xml", F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml))
         # Each sheet's last row is followed by its tally, which sorts to the end of the workbook.
-        .selectExpr("_workbook", "_sheet", "_row", "_xml", "explode(if(_next IS NULL, array(0, _row - 1), array(0))) _tally")
+        .withColumn("_tally", F.expr("explode(if(_next IS NULL, array(0, _row - 1), array(0)))"))
+        .select("_workbook", "_sheet", "_row", "_xml", "_tally")
     )
     return checkpoint(
         (rendered.repartition(tasks, "_workbook") if sheet else rendered)

@@ -56,8 +56,8 @@ def test_subtotals_add_up_but_articles_count_once(check):
 def test_exactly_four_fifths_are_enough(check):
     counts = month(1, A=50, B=30, C=5, D=5, E=5, F=5, G=0) + month(2, A=50, B=29, C=21)
     counts += month(3, **dict.fromkeys("ABCDEFGHIJ", 1))
-    expected = [(2024, "G", 1, 6, 100, 95, 0.95, 2), (2024, "G", 2, 3, 100, 100, 1.0, 3), (2024, "G", 3, 10, 10, 5, 0.5, 8)]
-    check(shares.top_n_share, expected, counts)
+    expected = [(2024, "G", 1, 6, 100, 95, 0.95, 2), (2024, "G", 2, 3, 100, 100, 1.0, 3)]
+    check(shares.top_n_share, [*expected, (2024, "G", 3, 10, 10, 5, 0.5, 8)], counts)
 
 
 def test_a_class_ends_when_those_before_hold_exactly_its_share(check):
@@ -106,7 +106,8 @@ def test_loops_and_a_long_chain(check):
     links = {f"c{step}": f"c{step + 1}" for step in range(70)} | {"c70": None, "lost": "gone"}
     loops = {"self": "self", "ping": "pong", "pong": "ping", "into": "ping"}
     expected = [(f"c{step}", "replaced", "c70", 70 - step) for step in range(70)]
-    expected += [("c70", "current", "c70", 0), ("lost", "unlisted", "gone", 1), *((c, "loop", None, None) for c in loops)]
+    expected += [("c70", "current", "c70", 0), ("lost", "unlisted", "gone", 1)]
+    expected += [(code, "loop", None, None) for code in loops]
     master = [(code, None, successor) for code, successor in (links | loops).items()]
     check(articles.resolve_article_successors, expected, master=master)
 
