@@ -19,7 +19,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,13 +76,14 @@ def _record_head(row: dict, date: str) -> bytes:
 
 
 def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
-    """Stream a partition's chunks into one file, a gzip member per record. A retry replaces the same file."""
+    """Stream a partition's chunks into the draft of one file, a gzip member per record."""
     runs = (batch[run] for batch in batches for run in even_runs(value_sizes(batch["data"]), PIECE_SIZE))
     chunks = (row for run in runs for row in run.to_pylist())
     if (first := next(chunks, None)) is None:
         return
     path, records = f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz", 0
-    with files.replacing(path) as stream:
+    draft = files.new_draft(path)
+    with files.writing(draft) as stream:
         for chunk in chain([first], chunks):
             if chunk["chunk_no"] == 0:
                 member = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS)
@@ -91,7 +92,13 @@ def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, le
             if chunk["is_last"]:
                 stream.write(member.compress(_RECORD_END) + member.flush())
                 records += 1
-    yield pa.record_batch({"path": [path], "records": [records]})
+    yield pa.record_batch({"path": [path], "records": [records], "draft": [draft]})
+
+
+def _publish(archive: Row) -> None:
+    """Put a draft in place, unless an earlier attempt has."""
+    if not files.exists(archive.path):
+        files.put_in_place(archive.draft, archive.path)
 
 
 def _with_references(records: DataFrame, revisit_from: int) -> DataFrame:
@@ -158,11 +165,14 @@ def write_archives(
         .selectExpr(
             *("record_id", "page_id", "url", "size", "sha1", "refers_to_record", "chunk_no"),
             "chunk_no = last_chunk AS is_last",
-            f"if(refers_to_record IS NULL, substring(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes}), X'') AS data",
+            f"substring(payload, chunk_no * {chunk_bytes} + 1, if(refers_to_record IS NULL, {chunk_bytes}, 0)) AS data",
         )
     )
     write = partial(_write_archive, folder=folder, date=date, level=compression_level)
-    return stage(chunks.mapInArrow(write, "path string, records bigint"))
+    # Only the drafts of attempts that Spark has accepted become archives, never that of a lost or overtaken task.
+    written = stage(chunks.mapInArrow(write, "path string, records bigint, draft string"))
+    written.foreach(_publish)
+    return written.drop("draft")
 
 
 def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:

@@ -79,7 +79,8 @@ def test_a_foreign_archive_with_a_wrong_digest_and_a_dangling_revisit(spark, tmp
     (tmp_path / "a b.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <a>\r\nWARC-Payload-Digest: sha1:WRONG\r\n"
         b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
-        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\n"
+        b"Content-Length: 0\r\n\r\n\r\n\r\n"
     )
     found = summary(warc.list_archives(spark, str(tmp_path)), "record_id", "payload_bytes", "intact")
     assert_same_rows(found, [("<a>", 2, False), ("<b>", None, None)])
