@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components of a graph of any size, by large-star and small-star steps (Kiveris et al., 2014)."""
 
 from collections.abc import Iterable, Iterator
 
@@ -26,7 +26,7 @@ def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
             roots = shortened
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of links by stars that connect the same nodes."""
     for batch in batches:
         nodes = pc.unique(pa.chunked_array(batch.columns)).sort()
@@ -56,4 +56,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         shortcuts = lowest.where("root < node AND NOT settled").selectExpr("node AS neighbour", "root")
         shortened = look_up(links, shortcuts, "neighbour", spread_by=["node"])
         by_node = shortened.selectExpr("node", "coalesce(root, neighbour) AS neighbour").repartition("node")
-        links = stage(by_node.sortWithinPartitions("node").mapInArrow(_contract, by_node.schema))
+        links = stage(by_node.sortWithinPartitions("node").mapInArrow(_as_stars, by_node.schema))

@@ -217,7 +217,7 @@ class IndexedVectors:
             .join(look_up(roots, names, "root", spread_by=["node"]), "node", "left")
         )
         component = F.coalesce("group_id", "first_id", "id")
-        return look_up(self.rows, per_vector, "node", spread_by=["id"]).select(
+        return look_up(self.rows, per_vector, "node", spread_by=["row"]).select(
             F.col("id").alias(self.id_column),
             F.expr("coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"),
             component.alias("component_id"),
@@ -257,4 +257,5 @@ def index_vectors(
     distinct = stage(rows.groupBy("node").agg(*totals).where("node IS NOT NULL"))
     index = _fit_index(distinct, threshold, recall, max_sample)
     assigned = stage(with_computed(distinct, F.col("vector"), partial(_assign, index), "cells array<int>"))
-    return IndexedVectors(stage(rows.drop("vector")), assigned, id_column, threshold, part_rows)
+    numbered = stage(rows.select("id", "node", F.monotonically_increasing_id().alias("row")))
+    return IndexedVectors(numbered, assigned, id_column, threshold, part_rows)

@@ -126,7 +126,8 @@ def top_k_search(
     """
     if k < 1:
         raise InputError("k must be at least 1")
-    asked = stage(_searchable(queries, id_column, vector_column).withColumn("query_row", F.monotonically_increasing_id()))
+    asked = _searchable(queries, id_column, vector_column)
+    asked = stage(asked.withColumn("query_row", F.monotonically_increasing_id()))
     blocks = max(1, math.ceil(asked.count() / block_queries))
     shards = max(1, math.ceil(corpus.count() / shard_rows))
     # More than k copies of one row cannot all be hits, and would crowd their shard.

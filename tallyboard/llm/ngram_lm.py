@@ -43,7 +43,7 @@ def _tokenised(texts: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "size": [len(coded)],
-            "vocabulary": [zstandard.compress(" ".join(coded.dictionary.to_pylist()).encode())],
+            "vocabulary": [zstandard.compress(b" ".join(coded.dictionary.cast(pa.binary()).to_pylist()))],
             "tokens": [pack(coded.indices.to_numpy())],
         }
         | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in per_text.items()}

@@ -59,7 +59,7 @@ def close_lanes(
     """
     digits = max(1, radius.bit_length())
     head_start = 2**digits - 1 - radius
-    counters = [np.full(len(probes), _ALL_LANES if head_start >> digit & 1 else 0, np.uint64) for digit in range(digits)]
+    counters = [np.full_like(lanes, _ALL_LANES if head_start >> digit & 1 else 0) for digit in range(digits)]
     alive = np.arange(len(probes))
     for bit in range(0, 64, 2):
         first, second = (planes[at, blocks] ^ (-(probes >> at & 1)).view(np.uint64) for at in (bit, bit + 1))
@@ -147,12 +147,13 @@ def simhash_groups(
         return [[fingerprint(text or b"", shingle_words) for text in texts.to_pylist()]]
 
     texts = docs.select(column(id_column).alias("id"), column(text_column).cast("binary").alias("text"))
-    prints = stage(with_computed(texts, F.col("text"), of_texts, "node bigint").drop("text"))
+    prints = with_computed(texts, F.col("text"), of_texts, "node bigint")
+    prints = stage(prints.select("id", "node", F.monotonically_increasing_id().alias("row")))
     distinct = stage(prints.groupBy("node").agg(F.min("id").alias("first_id")))
     roots = fingerprint_components(distinct.select("node"), radius, part_rows)
     names = roots.join(distinct, "node").groupBy("root").agg(F.min("first_id").alias("group_id"))
     groups = distinct.join(look_up(roots, names, "root", spread_by=["node"]), "node", "left")
-    return look_up(prints, groups, "node", spread_by=["id"]).select(
+    return look_up(prints, groups, "node", spread_by=["row"]).select(
         F.col("id").alias(id_column),
         F.col("node").alias("fingerprint"),
         F.coalesce("group_id", "first_id").alias("component_id"),

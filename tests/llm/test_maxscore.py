@@ -14,7 +14,8 @@ SCHEMA = "vec_id bigint, weights array<bigint>"
 
 
 def best(query, rows, k):
-    return sorted(((i, sum(a * b for a, b in zip(query, row))) for i, row in rows), key=lambda hit: (-hit[1], hit[0]))[:k]
+    hits = [(number, sum(a * b for a, b in zip(query, row))) for number, row in rows]
+    return sorted(hits, key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
 def brute_force(queries, rows, k):

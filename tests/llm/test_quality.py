@@ -26,7 +26,8 @@ def model(labelled):
 
 
 def test_held_out_texts_are_told_apart(labelled, model):
-    labels, scores = np.array(tuples(quality.score_quality(labelled.where("doc_id >= 400"), model), "quality", "score")).T
+    scored = quality.score_quality(labelled.where("doc_id >= 400"), model)
+    labels, scores = np.array(tuples(scored, "quality", "score")).T
     assert ((scores >= 0.3) == labels).mean() >= 0.98
     assert ((scores - labels) ** 2).mean() < 0.02
 

@@ -1,11 +1,29 @@
+import hashlib
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyboard.llm import queries
 from tallyboard.llm.embedding_dedup import index_vectors
 from tallyboard.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql, stored_rows, tuples
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, prose, with_clashing
+from tests.support import assert_same_rows, frame, run_sql, stored_rows, tuples
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    """Documents with nulls, repeats, clashing columns, a made-up token, and one text whose bytes are not UTF-8."""
+    folder = tmp_path_factory.mktemp("odd-corpus")
+    rows = [(at, text, "aa", "web", 1) for at, text in enumerate(ODD_TEXTS)] + [(20, prose(1), "bb", None, None)] * 2
+    rows += [(None,) * 5, (None, prose(2), None, "", 0), (21, "", "aa", "web", 3)]
+    rows += [(22, f'😀 token="{"0a" * 12}" pwd="n0t!real"', "aa", "web", 1)]
+    docs = frame(spark, rows, DOCUMENT_SCHEMA).withColumn("text", F.expr("if(doc_id = 21, string(X'61FF20C3'), text)"))
+    clashing = "held_out", "score", "quality", "size", "target", "fingerprint", "spans", "n_tokens", "decoded", "id"
+    with_clashing(docs, *clashing).write.parquet(f"{folder}/documents.parquet")
+    labels = frame(spark, [(20, 1), (20, 0), (3, 0), (4, None), (None, 1), (99, 1)], "doc_id bigint, quality int")
+    with_clashing(labels, "statistics", "held_out").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize(
@@ -26,6 +44,8 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
         (queries.tokenize_documents, "n_tokens bigint, token_ids array<int>, round_trip boolean"),
         (queries.secret_findings, "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"),
         (queries.source_mix, "size bigint, source_size bigint, target double, taken bigint, source string"),
+        (queries.quality_scores, "held_out boolean, score double, predicted int"),
+        (queries.document_languages, "held_out boolean, lang_pred string, score double, rejected boolean"),
         (queries.near_duplicate_texts, "fingerprint string, component_id bigint"),
         (
             queries.language_model_scores,
@@ -34,10 +54,17 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_query_answers_for_every_document(spark, small_dir, query, columns):
-    result = query(spark, small_dir)
+def test_query_answers_for_every_odd_document(spark, odd_dir, query, columns):
+    result = query(spark, odd_dir)
     assert ", ".join(map(" ".join, result.dtypes)) == f"doc_id bigint, {columns}"
-    assert sorted(row[0] for row in tuples(result)) == sorted(d["doc_id"] for d in stored_rows(small_dir, "documents"))
+    assert_same_rows([row[:1] for row in tuples(result)], read_table(spark, odd_dir, "documents").select("doc_id"))
+
+
+def test_findings_are_counted_listed_and_digested(spark, odd_dir):
+    found = {row[0]: row[1:] for row in tuples(queries.secret_findings(spark, odd_dir))}
+    patterns = "assign:9:33,hex:9:33"
+    assert found[22] == (1, 0, 1, hashlib.sha256(patterns.encode()).hexdigest(), f"{patterns},literal:40:48")
+    assert found[0] == (0, 0, 0, hashlib.sha256().hexdigest(), "")
 
 
 def test_held_out_quality(spark, data_dir):

@@ -71,11 +71,11 @@ def test_a_constant_names_the_target_that_it_reaches():
     assert span.target == "db_password" and 0.5 < span.score <= 1
 
 
-FRAGMENTS = ["token", "Secret", "api_key", "=", ":", " ", '"', "'", "\n", "+", "$", "{", "}", "abc", "é", HEX[:12], "AKIA"]
+FRAGMENTS = ["token", "Secret", "api_key", "abc", HEX[:12], "AKIA", "MADEUP00", "<a>", "</a>", *"=: \"'\n+${}(\\éf"]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "MADEUP00", "f", "(", "\\", "<a>", "</a>"]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_pattern_findings_are_those_of_the_plain_patterns(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     expected = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]

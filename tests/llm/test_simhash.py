@@ -22,7 +22,7 @@ def plain_fingerprint(text):
     words = words_of(text)
     shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, min(len(words), 1)))]
     hashes = np.array([xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
-    return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> np.uint64(bit) & np.uint64(1)).sum() > len(hashes)))
+    return signed(sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes)))
 
 
 def drifting_prints(seed, families, steps):
