@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard import queries
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, YEAR_MONTH
-from tallyboard.plans import archives, corrections, exports, late_records, preparation, reports, requests
+from tallyboard.plans import archives, corrections, exports, late_records, preparation, refresh, reports, requests
 from tallyboard.plans.resume import ReportAttempt
 from tallyboard.schemas import EDIT_SCHEMA, FILE_SCHEMA, RECORD_SCHEMA, InputError
 from tallyboard.session import build_session
@@ -103,6 +103,13 @@ def reports_from_records(spark: SparkSession, args: Namespace) -> DataFrame:
     return both.monthly.statuses
 
 
+@_command("archives|workbooks", "group-top-n", "monthly-top-n", "output")
+def refresh_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Redo both reports for the sites and years whose current workbook has changed since the last run."""
+    state = refresh.refresh_reports(_files(spark, args), args.group_top_n, args.monthly_top_n, args.output)
+    return state.read(refresh.REPORTS).groupBy("run", "report", "status").count()
+
+
 @_command("usage", "top-n", "output", "[years]", "[no-excel]")
 def resume_report(spark: SparkSession, args: Namespace) -> None:
     """Run the group report for the years that earlier attempts have not finished."""

@@ -47,6 +47,14 @@ def label_in(cell: str) -> Column:
     )
 
 
+def date_in(cell: str) -> Column:
+    """The time, to the nearest second, in a date cell or in a number that is shown as a date; else null."""
+    from_number = f"timestampadd(SECOND, bigint(round(double({cell}.value) * 86400)), TIMESTAMP_NTZ '1899-12-30')"
+    halfway = f"try_cast({cell}.value AS timestamp_ntz) + INTERVAL 500 MILLISECONDS"
+    from_text = f"try_cast(left(string({halfway}), 19) AS timestamp_ntz)"
+    return F.expr(f"CASE {cell}.kind WHEN '{DATE_NUMBER}' THEN {from_number} WHEN 'd' THEN {from_text} END")
+
+
 def make_cell(column: Column, kind: str, value: Column) -> Column:
     """A cell of the given kind for a whole row."""
     return F.struct(column.alias("column"), F.lit(kind).alias("kind"), value.cast("string").alias("value"))
@@ -71,8 +79,9 @@ def cells_as_xml(cells: str, row_number: str) -> Column:
     """A whole row of cells as the XML of a sheet row."""
     address, stored = _address("cell.column", row_number), _escaped("cell.value")
     date_style = "if(try_cast(cell.value AS double) % 1 = 0, '1', '2')"
-    cell_xml = f"""CASE WHEN cell.kind IN ('n', 'b', 'e', 'd') THEN {_value_xml(address, "cell.kind", stored)}
-                        WHEN cell.kind = '{DATE_NUMBER}' THEN {_value_xml(address, date_style, stored, "s")}
+    dated = f"""concat(if(cell.kind = 'd', 'd', 'n'), '" s="', {date_style})"""
+    cell_xml = f"""CASE WHEN cell.kind IN ('n', 'b', 'e') THEN {_value_xml(address, "cell.kind", stored)}
+                        WHEN cell.kind IN ('d', '{DATE_NUMBER}') THEN {_value_xml(address, dated, stored)}
                         ELSE {_text_xml(address, "cell.value")} END"""
     return _row_xml(f"transform({cells}, cell -> {cell_xml})", row_number)
 
@@ -82,8 +91,8 @@ def _row_xml(cells_xml: str, row_number: str) -> Column:
     return F.expr(f"""concat_ws('', '<row r="', string({row_number}), '">', {cells_xml}, '</row>')""")
 
 
-def _value_xml(address: str, kind: str, value: str, attribute: str = "t") -> str:
-    return f"""concat('<c r="', {address}, '" {attribute}="', {kind}, '"><v>', {value}, '</v></c>')"""
+def _value_xml(address: str, kind: str, value: str) -> str:
+    return f"""concat('<c r="', {address}, '" t="', {kind}, '"><v>', {value}, '</v></c>')"""
 
 
 def _text_xml(address: str, text: str) -> str:

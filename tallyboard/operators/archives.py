@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.cells import label_in, number_in, whole_number_in
+from tallyboard.functions.cells import date_in, label_in, number_in, whole_number_in
 from tallyboard.functions.names import archive_year
 from tallyboard.functions.periods import MONTHS, is_report_year
 from tallyboard.operators.joins import join_on_fine_key, join_per_group
@@ -22,7 +22,8 @@ from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, first_n
 from tallyboard.schemas import SHEET_HEADERS, require_columns
 from tallyboard.sources.scratch import checkpoint, stage
-from tallyboard.sources.workbooks import check_workbooks, decode_rows
+from tallyboard.sources.workbooks import check_workbooks, decode_rows, site_and_path
+from tallyboard.sources.xlsx import MAX_COLUMNS
 
 FIELDS = ("month", "article_group", "article_code", "usages")
 REQUIRED_FIELDS = ("month", "article_code", "usages")
@@ -54,15 +55,16 @@ def yearly_files(files: DataFrame, years: Sequence[int] | None = None) -> DataFr
     return yearly.select("file_id", "site_id", "year", "file_path", "saved_at", "content")
 
 
-def open_files(yearly: DataFrame) -> DataFrame:
+def open_files(yearly: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Check yearly files, once, and describe each without its content.
 
     ``fault`` is null for a readable file, else ``not_a_workbook`` or ``missing_column``, explained in ``detail``.
-    ``has_groups`` says whether it has a column of article groups.
+    ``has_groups`` says whether it has a column of article groups. Files that a join has picked name their ``source``.
     """
     required = F.lit([SHEET_HEADERS[name] for name in REQUIRED_FIELDS])
     missing = F.array_join(F.array_except(required, "headers"), ", ")
-    described = check_workbooks(_spread(yearly, yearly), list(_HEADERS.values())).withColumns(
+    spread = _spread(yearly, yearly if source is None else source)
+    described = check_workbooks(spread, list(_HEADERS.values())).withColumns(
         {
             "fault": F.when(F.isnotnull("error"), "not_a_workbook").when(missing != "", "missing_column"),
             "detail": F.coalesce("error", F.when(missing != "", F.concat(F.lit("no header "), missing))),
@@ -118,6 +120,62 @@ def sheet_rows(yearly: DataFrame, chosen: DataFrame, *extra: str) -> DataFrame:
     return without_header_and_blanks(decoded_rows(yearly, chosen, *extra))
 
 
+def sheet_layouts(rows: DataFrame) -> DataFrame:
+    """From whole ``decoded_rows``, each sheet's ``header`` and the ``rank_column`` in which a report can add its rank.
+
+    That is right of all values, even those without a header, or else the first free column.
+    """
+    after_last, first_free = "array_max(used) + 1", f"array_min(array_except(sequence(0, {MAX_COLUMNS}), used))"
+    return (
+        rows.select(*BY_SITE_AND_YEAR, "src_row", F.explode("cells").alias("cell"))
+        .groupBy(*BY_SITE_AND_YEAR)
+        .agg(F.collect_set("cell.column").alias("used"), F.expr("collect_list(if(src_row = 0, cell, NULL)) AS header"))
+        .withColumn("rank_column", F.expr(f"if({after_last} < {MAX_COLUMNS}, {after_last}, {first_free})"))
+        .drop("used")
+    )
+
+
+def with_site_and_year(written: DataFrame) -> DataFrame:
+    """Add the site and the year that the path of each written ``workbook`` names."""
+    year = F.regexp_extract("workbook", r"([0-9]+)\.xlsx$", 1).cast("int")
+    return written.select("*", site_and_path(F.col("workbook"))[0], year.alias("year"))
+
+
+def extra_cells(reports: DataFrame, layouts: DataFrame) -> DataFrame:
+    """From the ``content`` of the sites' monthly workbooks, each filled cell outside the four fields and the rank.
+
+    ``src_column`` counts from 1, and ``header`` is null unless it is text. One of the four values is not null.
+    """
+
+    def cell_at(cells: str, column: str) -> str:
+        return f"get(filter({cells}, found -> found.column = {column}), 0)"
+
+    fields = [f"array_min(filter(header, title -> title.value = '{name}').column)" for name in _HEADERS.values()]
+    values = {
+        "text_value": F.expr("if(cell.kind = 's', cell.value, NULL)"),
+        "number_value": F.when(F.expr("cell.kind = 'n'"), number_in("cell")),
+        "date_value": date_in("cell"),
+        "boolean_value": F.expr("if(cell.kind = 'b', try_cast(cell.value AS boolean), NULL)"),
+    }
+    return (
+        decode_rows(reports, {"month": _HEADERS["month"]}, whole_rows=True)
+        .where("src_row > 0")
+        .join(layouts.selectExpr("*", f"array(rank_column, {', '.join(fields)}) AS own"), list(BY_SITE_AND_YEAR))
+        .selectExpr("*", f"int({cell_at('cells', 'rank_column')}.value) AS rank")
+        .withColumn("cell", F.expr("explode(filter(cells, cell -> array_position(own, cell.column) = 0))"))
+        .withColumn("title", F.expr(cell_at("header", "cell.column")))
+        .select(
+            *BY_SITE_AND_YEAR,
+            whole_number_in("month").alias("month"),
+            "rank",
+            F.expr("cell.column + 1 AS src_column"),
+            F.expr("if(title.kind = 's', title.value, NULL) AS header"),
+            *[value.alias(name) for name, value in values.items()],
+        )
+        .dropna(how="all", subset=list(values))
+    )
+
+
 def _with_figures(yearly: DataFrame, chosen: DataFrame, *figures: Column) -> DataFrame:
     """Add aggregates of its sheet rows to each chosen file. They lie together, so one row per file is shuffled."""
     return chosen.join(sheet_rows(yearly, chosen).groupBy("file_id").agg(*figures), "file_id", "left")

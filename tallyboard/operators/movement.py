@@ -1,9 +1,9 @@
-"""How the group leaderboards change from month to month, and usage from year to year."""
+"""How the group leaderboards change from month to month, usage from year to year, and articles their group."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.periods import is_calendar_month, month_of, period, year_of
+from tallyboard.functions.periods import is_calendar_month, is_report_year, month_of, period, year_of
 from tallyboard.operators.joins import join_per_group
 from tallyboard.operators.ranking import drop_null_keys
 from tallyboard.operators.standings import group_leaders
@@ -81,3 +81,31 @@ def year_over_year(usage: DataFrame) -> DataFrame:
             "if(previous_usages > 0, (usages - previous_usages) / previous_usages, NULL) AS growth",
         )
     )
+
+
+def group_history(usage: DataFrame) -> DataFrame:
+    """Each article's *spells*: the runs of its months in one group. The first sheet row of a month gives the group.
+
+    Months without a row end no spell. Rows are reduced to one per month first, so an article's window is short.
+    """
+    rows = drop_null_keys(usage, ["article_code", "article_group"]).where(is_report_year() & is_calendar_month())
+    timeline = Window.partitionBy("article_code").orderBy("valid_from")
+    return (
+        rows.groupBy("article_code", F.make_date("year", "month", F.lit(1)).alias("valid_from"))
+        .agg(F.min_by("article_group", "src_row").alias("article_group"))
+        .withColumns(
+            {
+                "previous_group": F.lag("article_group").over(timeline),
+                "months_left": F.count("*").over(Window.partitionBy("article_code")) - F.rank().over(timeline) + 1,
+            }
+        )
+        .where("article_group IS DISTINCT FROM previous_group")
+        .select(
+            "article_code",
+            F.row_number().over(timeline).alias("spell"),
+            "article_group",
+            "valid_from",
+            F.lead("valid_from").over(timeline).alias("valid_to"),
+            (F.col("months_left") - F.lead("months_left", default=0).over(timeline)).cast("int").alias("months"),
+        )
+    )

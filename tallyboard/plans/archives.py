@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyboard.operators import archives
 from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, Leaderboard, group_leaderboard, monthly_leaderboard
 from tallyboard.plans.datasets import write_report_table
+from tallyboard.plans.exports import export_monthly_workbooks
 from tallyboard.plans.reports import write_group_outputs, write_monthly_outputs
 from tallyboard.schemas import MAX_GROUP_N, MAX_MONTHLY_N, require_data_for, require_report_years, require_top_n
 from tallyboard.session import together
 from tallyboard.sources.scratch import checkpoint, stage
 from tallyboard.sources.tables import store_by_year
-from tallyboard.sources.xlsx import MAX_COLUMNS
+from tallyboard.sources.workbooks import file_content
 
 
 @dataclass(frozen=True)
@@ -81,23 +82,27 @@ def run_archive_monthly_report(
     require_top_n(n, MAX_MONTHLY_N)
     yearly, workbooks = _open(files, years)
     rows = stage(archives.decoded_rows(yearly, workbooks, whole_rows=True))
-    board = monthly_leaderboard(archives.without_header_and_blanks(rows), n, scope=BY_SITE_AND_YEAR, unique_cells=True)
-    board = account_for_files(board, workbooks, needs_groups=False)
+    board = monthly_board(rows, workbooks, n)
     write_report_table(board.statuses, board, f"{output}/monthly_report_status")
-    headers = rows.where("src_row = 0").select(*BY_SITE_AND_YEAR, F.col("cells").alias("header"))
-    headers = headers.dropDuplicates(BY_SITE_AND_YEAR).join(_rank_columns(rows), list(BY_SITE_AND_YEAR))
+    headers = archives.sheet_layouts(rows)
     return ArchiveReport(board, write_monthly_outputs(board, output, headers=headers, draw_charts=draw_charts))
 
 
-def _rank_columns(rows: DataFrame) -> DataFrame:
-    """Where each workbook gets its rank: right of all values, even those without a header, or else in a free column."""
-    used = rows.select(*BY_SITE_AND_YEAR, F.explode("cells.column").alias("column"))
-    after_last, first_free = "array_max(used) + 1", f"array_min(array_except(sequence(0, {MAX_COLUMNS}), used))"
-    return (
-        used.groupBy(*BY_SITE_AND_YEAR)
-        .agg(F.collect_set("column").alias("used"))
-        .selectExpr(*BY_SITE_AND_YEAR, f"if({after_last} < {MAX_COLUMNS}, {after_last}, {first_free}) AS rank_column")
-    )
+def carry_extra_columns(files: DataFrame, years: Iterable[int] | None, n: int, output: str) -> DataFrame:
+    """Write every site's monthly workbooks, and read back from them the cells of the sites' own extra columns."""
+    require_top_n(n, MAX_MONTHLY_N)
+    yearly, workbooks = _open(files, years)
+    rows = stage(archives.decoded_rows(yearly, workbooks, whole_rows=True))
+    layouts = stage(archives.sheet_layouts(rows))
+    written = export_monthly_workbooks(monthly_board(rows, workbooks, n), output, layouts)
+    stored = archives.with_site_and_year(written).select(*BY_SITE_AND_YEAR, file_content(written, output, "workbook"))
+    return archives.extra_cells(stored, layouts)
+
+
+def monthly_board(rows: DataFrame, workbooks: DataFrame, n: int) -> Leaderboard:
+    """The settled monthly leaderboard of the ``decoded_rows`` of these workbooks."""
+    board = monthly_leaderboard(archives.without_header_and_blanks(rows), n, scope=BY_SITE_AND_YEAR, unique_cells=True)
+    return account_for_files(board, workbooks, needs_groups=False)
 
 
 def _open(files: DataFrame, years: Iterable[int] | None) -> tuple[DataFrame, DataFrame]:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.operators import archives
+from tallyboard.operators.ranking import first_n
 from tallyboard.plans import archives as jobs
+from tallyboard.plans.refresh import REPORTS, refresh_reports
 from tallyboard.queries import ARCHIVE_GROUP_TOP_N, ARCHIVE_MONTHLY_TOP_N, MONTHLY_TOP_N
-from tallyboard.sources.scratch import new_folder
+from tallyboard.sources.scratch import new_folder, stage
 from tallyboard.sources.tables import read_table
 
 ARCHIVED_YEARS = range(2018, 2024)
@@ -52,3 +54,17 @@ def archive_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly report from Excel to Excel for every site and year, and return the stored chart points."""
     output = new_folder(spark, "archive-monthly-report")
     return jobs.run_archive_monthly_report(_files(spark, data_dir), None, ARCHIVE_MONTHLY_TOP_N, output).chart_data
+
+
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every site's monthly workbooks, and return the typed cells of the sites' own columns as read back."""
+    output = new_folder(spark, "extra-columns")
+    return jobs.carry_extra_columns(_files(spark, data_dir), None, ARCHIVE_MONTHLY_TOP_N, output)
+
+
+def refresh_archive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make all reports from each path's first version, refresh them with all versions, and list what is stored."""
+    files, output = _files(spark, data_dir), new_folder(spark, "refreshed-reports")
+    for known in (stage(first_n(files, ["site_id", "file_path"], ["file_id"], 1)), files):
+        state = refresh_reports(known, ARCHIVE_GROUP_TOP_N, ARCHIVE_MONTHLY_TOP_N, output)
+    return state.read(REPORTS)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.operators import quality, records, successors
+from tallyboard.operators import movement, quality, records, successors
 from tallyboard.queries import MONTHLY_TOP_N, sql
 from tallyboard.sources.tables import read_table
 
@@ -93,3 +93,24 @@ WITH credited AS (
     WHERE article_code IS NOT NULL AND usages IS NOT NULL GROUP BY ALL)
 SELECT year, month, rank, final_code, usages, codes
 FROM {sql.top(10, sql.PER_MONTH, source="credited", tie_break="final_code")}"""
+
+
+def article_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which group each article belonged to and when; a move splits an article over two groups' reports."""
+    return movement.group_history(read_table(spark, data_dir, "usage_counts"))
+
+
+GROUP_HISTORY_SQL = """
+WITH monthly AS (
+    SELECT article_code, year, month, arg_min(article_group, src_row) AS article_group FROM usage_counts
+    WHERE year BETWEEN 2000 AND 2100 AND month BETWEEN 1 AND 12 AND article_code IS NOT NULL
+      AND article_group IS NOT NULL GROUP BY ALL
+), moves AS (
+    SELECT *, article_group IS DISTINCT FROM lag(article_group) OVER (PARTITION BY article_code ORDER BY year, month)
+           AS moved FROM monthly
+), spells AS (
+    SELECT article_code, spell, article_group, min(make_date(year, month, 1)) AS valid_from, count(*)::INTEGER AS months
+    FROM (SELECT *, (count_if(moved) OVER (PARTITION BY article_code ORDER BY year, month))::INTEGER AS spell
+          FROM moves) GROUP BY ALL)
+SELECT article_code, spell, article_group, valid_from,
+       lead(valid_from) OVER (PARTITION BY article_code ORDER BY spell) AS valid_to, months FROM spells"""

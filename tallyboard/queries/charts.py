@@ -7,10 +7,10 @@ from tallyboard.charts.heatmap import draw_heatmaps
 from tallyboard.charts.trend import draw_trend_charts
 from tallyboard.functions.periods import MONTHS
 from tallyboard.operators import archives, grids, heatmaps, trends
-from tallyboard.operators.leaderboards import BY_SITE_AND_YEAR, Leaderboard, monthly_leaderboard
+from tallyboard.operators.leaderboards import Leaderboard, monthly_leaderboard
 from tallyboard.operators.ranking import YEAR_MONTH, drop_null_keys, top_n
 from tallyboard.operators.standings import group_leaders
-from tallyboard.plans.archives import account_for_files
+from tallyboard.plans.archives import monthly_board
 from tallyboard.queries import ARCHIVE_MONTHLY_TOP_N, GROUP_TOP_N, MONTHLY_TOP_N, sql
 from tallyboard.schemas import MAX_MONTHLY_N
 from tallyboard.sources.scratch import new_folder
@@ -163,9 +163,7 @@ def render_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a PNG line chart for every site and year of the archives; ``status`` says why one has no image."""
     yearly = archives.yearly_files(read_table(spark, data_dir, "usage_workbooks"))
     workbooks = archives.best_versions(archives.open_files(yearly))
-    rows = archives.sheet_rows(yearly, workbooks)
-    board = monthly_leaderboard(rows, ARCHIVE_MONTHLY_TOP_N, scope=BY_SITE_AND_YEAR, unique_cells=True)
-    return _draw_trends(account_for_files(board, workbooks, needs_groups=False))
+    return _draw_trends(monthly_board(archives.decoded_rows(yearly, workbooks), workbooks, ARCHIVE_MONTHLY_TOP_N))
 
 
 def render_yearly_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:

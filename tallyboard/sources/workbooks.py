@@ -1,7 +1,7 @@
 """Excel workbooks as a Spark source and sink. A workbook cannot be split, so the parallelism is across files."""
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -28,6 +28,9 @@ _LISTED = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC")}
 _WRITTEN = pa.schema({"workbook": pa.string(), "sheets": pa.int64(), "sheet_rows": pa.int64()})
 _SITE_FOLDER = names.SITE_FOLDER.format(site_id="(-?[0-9]+)")
 
+# The day numbers of 1 March 1900, before which spreadsheets miscount, and of the day after the year 9999.
+_FIRST_DAY, _END_DAY = 61, 2_958_466
+
 # A task hands what it has read back to Spark once that takes about this much memory, whatever the size of a sheet.
 _BATCH_BYTES = 8 << 20
 _CELL_OVERHEAD = 100
@@ -58,22 +61,30 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
             yield _listed(files.entries(f"{root}/{folder}", recursive=True), f"{folder}/")
 
-    @F.arrow_udf("binary")
-    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        contents = (files.read_bytes(f"{root}/{path}") for batch in batches for path in batch.to_pylist())
-        return (pa.array(some, pa.binary()) for some in _in_batches((read, len(read)) for read in contents))
-
     folders = pa.table({"folder": pa.array([name for name, entry in top.items() if not entry.is_file], pa.string())})
     nested = spark.createDataFrame(folders).repartition(files.task_count(spark), "folder")
     loose = spark.createDataFrame(pa.table(_listed(top, "")))
-    return checkpoint(nested.mapInArrow(below, loose.schema).union(loose)).select(
+    listing = checkpoint(nested.mapInArrow(below, loose.schema).union(loose))
+    return listing.select(
         F.xxhash64("path", "modified").alias("file_id"),
         *site_and_path(F.col("path")),
         F.col("modified").cast("timestamp_ntz").alias("saved_at"),
-        content("path").alias("content"),
+        file_content(listing, root, "path"),
     )
 
 
+def file_content(listing: DataFrame, folder: str, path: str) -> Column:
+    """The ``content`` of the file at each row's ``path`` below ``folder``, read by tasks, a few files at a time."""
+    folder = files.qualified(listing.sparkSession, folder)
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        contents = (files.read_bytes(f"{folder}/{name}") for batch in batches for name in batch.to_pylist())
+        return (pa.array(some, pa.binary()) for some in _in_batches((content, len(content)) for content in contents))
+
+    return read(path).alias("content")
+
+
 def _listed(found: dict[str, FileInfo], prefix: str) -> pa.RecordBatch:
     rows = [{"path": prefix + name, "modified": entry.mtime} for name, entry in found.items() if entry.is_file]
     return pa.RecordBatch.from_pylist(rows, _LISTED)
@@ -138,11 +149,15 @@ def decode_rows(workbooks: DataFrame, fields: dict[str, str], *, whole_rows: boo
 
 
 def _whole_row(cells: xlsx.Cells, days_after_1900: int) -> list[tuple]:
-    def stored(kind: str, value: str) -> str:
-        shifted = days_after_1900 and kind == DATE_NUMBER and re.fullmatch(r"[0-9]+(\.[0-9]+)?", value)
-        return str(float(value) + days_after_1900) if shifted else value
-
-    return [(column, kind, stored(kind, value)) for column, (kind, value) in sorted(cells.items())]
+    def stored(kind: str, value: str) -> tuple[str, str]:
+        if kind != DATE_NUMBER:
+            return kind, value
+        with suppress(ValueError):
+            if _FIRST_DAY <= (day := float(value) + days_after_1900) < _END_DAY:
+                return kind, str(day)
+        return "n", value
+
+    return [(column, *stored(*cell)) for column, cell in sorted(cells.items())]
 
 
 def _expand(workbooks: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tallyboard.plans.archives import ingest_workbooks, run_archive_group_report, run_archive_monthly_report
+from tallyboard.plans.refresh import CHECKED_FILES, REPORTS, refresh_reports
 from tallyboard.queries import archives, streams
 from tallyboard.schemas import FILE_SCHEMA, MissingYearError
 from tallyboard.sources import tables
@@ -162,6 +163,56 @@ def test_monthly_report(spark, any_dir):
     assert_same_rows(archives.archive_monthly_report(spark, any_dir), expected)
 
 
+def test_extra_columns(spark, data_dir):
+    expected = []
+    for file in current(data_dir):
+        header, *body = next(iter(read_workbook(file.content).values()))
+        rows = leaders([(*row, row[0]) for row in file.rows], 5, lambda row: (row[1],))
+        if len({(row[0], row[2]) for row in rows}) == len(rows) and all(row[3] is not None for row in rows):
+            expected += [
+                (file.site_id, file.year, month, rank, at + 1, header[at], value, None, None, None)
+                for month, rank, _, _, src_row in rows
+                for at, value in enumerate(body[src_row - 1])
+                if value is not None and header[at] not in HEADER
+            ]
+    assert expected
+    assert_same_rows(archives.carry_extra_columns(spark, data_dir), expected)
+
+
+def test_refreshed_reports(spark, awkward_dir):
+    def summary(file, report, rows, images):
+        repeated = report == "monthly" and len({(row[0], row[2]) for row in rows}) < len(rows)
+        faults = {"empty": not rows, "null_usages": any(row[-1] is None for row in rows), "duplicate_cell": repeated}
+        status = next((fault for fault, found in faults.items() if found), "ok")
+        versions = [f.file_id for f in by_hand(awkward_dir)[0] if (f.site_id, f.year) == (file.site_id, file.year)]
+        written = (len(rows), images) if status == "ok" else (0, 0)
+        return file.site_id, file.year, report, file.file_id, status, 1 + (file.file_id > min(versions)), *written
+
+    expected = []
+    for file in current(awkward_dir):
+        by_group = leaders(file.rows, 3, lambda row: (row[2], row[1]))
+        expected.append(summary(file, "group", by_group, len({row[0] for row in by_group if row[3] is not None})))
+        expected.append(summary(file, "monthly", leaders(file.rows, 5, lambda row: (row[1],)), 1))
+    assert_same_rows(archives.refresh_archive_reports(spark, awkward_dir), expected)
+
+
+def test_a_refresh_redoes_only_what_changed(spark, tmp_path):
+    def refresh(*versions):
+        rows = [(at, site, yearly_path(2024), datetime(2025, 1, 1), sent) for at, (site, sent) in enumerate(versions)]
+        return refresh_reports(frame(spark, rows, FILE_SCHEMA), 3, 5, tmp_path), fingerprint(tmp_path)
+
+    first = [(site, workbook(HEADER, [1, "G", "A", 1], [1, "H", "B", 1])) for site in (1, 2, 3)]
+    later = [(1, b""), (2, workbook(HEADER, [1, "G", "A", 2])), (3, workbook(HEADER, [1, "G", "A", None]))]
+    (_, before), (state, after) = refresh(*first), refresh(*first, *later)
+    assert not [name for name, _ in before.items() - after.items() if name.startswith("site_1")]
+    notices = [path for path in tmp_path.rglob("*.png") if b"Withdrawn" in path.read_bytes()]
+    assert {*notices} == {*tmp_path.glob("site_3/*/*.png"), *tmp_path.glob("site_2/*/*_H.png")} and len(notices) == 4
+    assert [list(read_workbook(path)) for path in (tmp_path / "site_3").rglob("*.xlsx")] == [["Notice"]] * 2
+    assert set(tuples(state.read(REPORTS), "site_id", "run")) == {(1, 1), (2, 2), (3, 2)}
+    assert tuples(state.read(CHECKED_FILES).where("fault IS NOT NULL"), "file_id") == [(3,)]
+    assert refresh(*first, *later)[1] == after
+
+
 def archive(spark, contents):
     rows = [
         (number, site, yearly_path(year), datetime(2025, 1, 1), content)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators import archives
 from tallyboard.operators.leaderboards import group_leaderboard, monthly_leaderboard
-from tallyboard.plans.archives import ingest_workbooks, run_archive_monthly_report
+from tallyboard.plans.archives import carry_extra_columns, ingest_workbooks, run_archive_monthly_report
 from tallyboard.plans.exports import export_group_workbooks, export_monthly_workbooks, export_usage_workbooks
 from tallyboard.schemas import FILE_SCHEMA, RECORD_SCHEMA
 from tallyboard.sources import files, xlsx
@@ -183,6 +183,25 @@ def test_a_date_in_an_extra_column_comes_back_as_a_date(spark, tmp_path, calenda
     assert [formats[int(cell.get("s", 0))] for cell in sheet.findall(".//{*}row")[1][4:]] == ["14", "22", None, None]
 
 
+def test_extra_cells_keep_their_types_headers_and_columns(spark, tmp_path):
+    titles = '<c t="str"><v>Rank</v></c><c t="s"><v>0</v></c><c><v>7</v></c>'
+    cells = [
+        ('<c t="inlineStr"><is><t xml:space="preserve"> 2024-01-01\n</t></is></c>', "Rank", " 2024-01-01\n"),
+        ("<c><f>1+1</f><v>2</v></c>", "month", 2.0),
+        ('<c s="1"><v>45000.999999</v></c>', None, datetime(2023, 3, 16)),
+        ('<c s="1"><v>60</v></c>', None, 60.0),
+        ('<c t="d"><v>2024-02-29T10:00:00.6Z</v></c>', None, datetime(2024, 2, 29, 10, 0, 1)),
+        ('<c s="1"><v>2958465</v></c>', None, datetime(9999, 12, 31)),
+        ('<c t="b"><v>0</v></c>', None, False),
+    ]
+    row = "<c><v>3</v></c>" * 4 + "".join(xml for xml, _, _ in cells) + '<c t="e"><v>#N/A</v></c>'
+    sheet = worksheet(HEADER_ROW.replace("</row>", f"{titles}</row>") + f"<row>{row}</row>")
+    content = package(sheet, SHARED_HEADER, '<cellXfs><xf/><xf numFmtId="14"/></cellXfs>')
+    found = tuples(carry_extra_columns(yearly(spark, content), None, 5, tmp_path))
+    expected = [(1, 2024, 3, 1, column, title, value) for column, (_, title, value) in enumerate(cells, start=5)]
+    assert_same_rows([(*row[:6], *(value for value in row[6:] if value is not None)) for row in found], expected)
+
+
 def archive_folder(root, contents):
     for path, content in contents.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)

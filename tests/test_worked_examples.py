@@ -161,3 +161,13 @@ def test_only_neighbouring_years_are_compared(check):
     counts = month(1, 2020, A=99) + month(1, 2022, A=4, gone=2, negative=-1) + month(13, 2023, A=6, new=3)
     expected = [("A", 6, 4, 2, 0.5), ("gone", 0, 2, -2, -1.0), ("negative", 0, -1, 1, None), ("new", 3, 0, 3, None)]
     check(standings.year_over_year, [(2023, *row) for row in expected], counts)
+
+
+def test_a_spell_outlasts_gaps_and_a_return_begins_a_new_one(check):
+    filed = [(2023, 11, "G"), (2024, 2, "G"), (2024, 2, ""), (2024, 3, ""), (2024, 4, None), (2024, 6, "G")]
+    expected = [
+        ("A", 1, "G", date(2023, 11, 1), date(2024, 3, 1), 2),
+        ("A", 2, "", date(2024, 3, 1), date(2024, 6, 1), 1),
+        ("A", 3, "G", date(2024, 6, 1), None, 1),
+    ]
+    check(articles.article_group_history, expected, [(*row, "A", None) for row in [*filed, (2024, 13, "H")]])
