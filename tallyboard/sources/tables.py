@@ -98,6 +98,8 @@ def write_by_site(rows: DataFrame, path: str, keys: Sequence[str], replaces: Dat
         return pa.table({"row_count": [len(own)]})
 
     listed = replaces.select(*[F.col(name).cast(rows.schema[name].dataType).alias(name) for name in place])
+    if not files.exists(path):
+        listed = listed.limit(0)
     own_rows, listed = (side.repartition(tasks, *place).groupBy(*place) for side in (rows, listed.distinct()))
     own_rows.cogroup(listed).applyInArrow(store, "row_count bigint").write.format("noop").mode("append").save()
 

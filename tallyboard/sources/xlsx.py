@@ -88,8 +88,10 @@ class Workbook:
 
         The rows below are only checked for being well-formed, which costs a fraction of decoding them.
         """
+        checker = expat.ParserCreate(namespace_separator="}")
+        checker.StartDoctypeDeclHandler = _refuse_document_type
         with self._archive.open(self._sheet_paths[0]) as member:
-            expat.ParserCreate(namespace_separator="}").ParseFile(member)
+            checker.ParseFile(member)
         number, cells = next(self.rows(), (1, {}))
         if any(cell is _LOST_TEXT for cell in cells.values()):
             raise ValueError("the workbook lacks the texts that its first row refers to")
@@ -126,6 +128,10 @@ class Workbook:
                 yield number, cells
 
 
+def _refuse_document_type(*_: object) -> None:
+    raise ValueError("a sheet must not declare a document type")
+
+
 def _date_styles(archive: zipfile.ZipFile, path: str) -> set[str]:
     """The numbers of the cell styles that show a date or a time."""
     formats = _DATE_FORMATS | {

@@ -89,6 +89,16 @@ def test_faulty_files_are_listed_with_a_reason(spark):
     assert listed[4].detail == "no header month, Number of Usages"
 
 
+def test_faults_far_below_the_header_never_stop_a_load(spark):
+    # These files are corrupted on purpose, made up for the test.
+    start = HEADER_ROW + "<row><c><v>1</v></c></row>" * 5000
+    foreign_entity = '<!DOCTYPE worksheet SYSTEM "made-up.dtd">' + worksheet(f"{start}<row>&unknown;</row>")
+    refused = opened(spark, *(package(sheet, SHARED_HEADER) for sheet in (foreign_entity, worksheet(f"{start}<row>"))))
+    assert tuples(refused, "fault") == [("not_a_workbook",)] * 2
+    odd_cells = '<row r="x"><c r="?"><v>2</v></c><c t="s"><v>99</v></c></row>'
+    assert sheet_rows(spark, package(worksheet(start + odd_cells), SHARED_HEADER))[-1] == (5001, 2, None, None, None)
+
+
 def test_group_workbook_has_a_sheet_per_group_in_order(spark, tmp_path):
     usage = usage_of(spark, {2024: [*BASIC_ROWS, (1, "tools", "007", 1)], 2023: [(1, "G", "A", None)]})
     written = export_group_workbooks(group_leaderboard(usage, 2), tmp_path)
