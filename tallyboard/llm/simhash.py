@@ -176,6 +176,8 @@ def drop_near_duplicates(
     )
     rows = docs.select(identity.alias("id"), column(text_column).alias("text"), F.struct(*others).alias("others"))
     groups = simhash_groups(rows, id_column="id", shingle_words=shingle_words, radius=radius)
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("id"))).where("copy = 1")
-    kept = once.join(groups.select(F.col("component_id").alias("id")).distinct(), "id", "left_semi")
+    # On one plain key the window and the join share a shuffle. A struct would be cast between them.
+    keyed, keepers = rows.withColumn("id", F.to_json("id")), groups.select(F.to_json("component_id").alias("id"))
+    once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("id"))).where("copy = 1")
+    kept = once.join(keepers.distinct(), "id", "left_semi")
     return kept.select(F.col("text").alias(text_column), "others.*").select(*map(column, docs.columns))
