@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyboard.llm.batches import column, with_computed
+from tallyboard.llm.counting import pack, unpack
 from tallyboard.operators.joins import join_per_group
 from tallyboard.sources.scratch import stage
 
@@ -27,7 +28,7 @@ _OTHER, _MARK, _LETTER = range(3)
 _EXCERPT_WORDS = (1, 2, 6, 24)
 _CALIBRATION_SHARE = 5
 _MIN_CALIBRATION_TEXTS = 10
-_BAGS = "bags array<struct<buckets: array<int>, counts: array<int>>>"
+_BAGS = "bags array<struct<bucket_gaps: binary, counts: binary>>"
 
 
 @cache
@@ -110,7 +111,7 @@ class _Example(NamedTuple):
     label: int
 
 
-def _bags(text: bytes, kinds: np.ndarray) -> list[dict[str, np.ndarray]]:
+def _bags(text: bytes, kinds: np.ndarray) -> list[dict[str, bytes]]:
     """Subword counts of a whole text and of a few random excerpts, from which the model learns about short texts."""
     random, words = np.random.default_rng(xxh64_intdigest(text)), text.split()
     starts = {size: random.integers(len(words) - size + 1) for size in _EXCERPT_WORDS if size < len(words)}
@@ -118,10 +119,15 @@ def _bags(text: bytes, kinds: np.ndarray) -> list[dict[str, np.ndarray]]:
     for part in [text, *(b" ".join(words[start : start + size]) for size, start in starts.items())]:
         if pieces := list(subwords(part, kinds)):
             buckets, counts = np.unique(np.concatenate(pieces), return_counts=True)
-            bags.append({"buckets": buckets.astype(np.int32), "counts": counts.astype(np.int32)})
+            bags.append({"bucket_gaps": pack(np.diff(buckets, prepend=0)), "counts": pack(counts)})
     return bags
 
 
+def _example(bag: dict[str, bytes], label: int) -> _Example:
+    buckets, counts = np.cumsum(unpack(bag["bucket_gaps"]), dtype=np.int32), unpack(bag["counts"])
+    return _Example(buckets, (counts / counts.sum()).astype(np.float32), counts.sum(), label)
+
+
 def _sample(labelled: DataFrame, max_texts: int, kinds: np.ndarray) -> pa.Table:
     """The subword counts of at most ``max_texts`` distinct texts, about equally many per language, in random order."""
     sizes = stage(labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("texts")))
@@ -195,8 +201,7 @@ def fit_language_model(
 
     training, held_out, met = [], [], [0] * len(languages)
     for label, bags in zip(map(languages.index, sample["label"].to_pylist()), sample["bags"], strict=True):
-        counted = [(bag["buckets"].values.to_numpy(), bag["counts"].values.to_numpy()) for bag in bags]
-        examples = [_Example(buckets, (n / n.sum()).astype(np.float32), n.sum(), label) for buckets, n in counted]
+        examples = [_example(bag, label) for bag in bags.as_py()]
         met[label] += 1
         if met[label] % _CALIBRATION_SHARE:
             training.extend(examples)
