@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyboard.llm.batches import column, unrolled, value_sizes
 from tallyboard.schemas import InputError
@@ -15,13 +16,18 @@ from tallyboard.sources.scratch import stage
 
 _SEED_TERMS = 8
 _SEEDS_PER_RESULT = 16
-_HITS = pa.schema([(name, pa.int64()) for name in ("query_row", "query_id", "id", "score")])
+_SMALLEST, _LARGEST = -(2**63), 2**63 - 1
+_HITS = pa.schema(dict.fromkeys(("query_row", "query_id", "id", "score"), pa.int64()) | {"excess": pa.binary()})
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null for one that is null, not finite or beyond 64 bits."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    """The bigint nearest to ``floor(scale * x)`` for every component; null for one that is null or not finite."""
+
+    def weight(x: Column) -> Column:
+        nearest_end = F.when(x > 0, _LARGEST).otherwise(_SMALLEST)
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).when(F.abs(x) < math.inf, nearest_end)
+
+    return F.transform(vector.cast("array<double>"), weight)
 
 
 class Shard:
@@ -42,12 +48,13 @@ class Shard:
         self.highest, self.lowest = np.zeros((2, self.term_count), np.int64)
         np.maximum.at(self.highest, terms, self.weights[:-1])
         np.minimum.at(self.lowest, terms, self.weights[:-1])
+        self.magnitudes = np.maximum(self.highest, -self.lowest.astype(np.float64))
 
     def traverse(self, scores: np.ndarray, query: np.ndarray, terms: np.ndarray) -> None:
         """Add all postings of these terms to the rows' scores."""
         for term in terms.tolist():
             postings = slice(self.starts[term], self.starts[term + 1])
-            np.add.at(scores, self.rows[postings], self.weights[postings] * query[term])
+            np.add.at(scores, self.rows[postings], self.weights[postings] * query[term, None])
 
     def probe(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The weights of terms in rows, found by skipping through the postings."""
@@ -58,13 +65,16 @@ class Shard:
     def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` of the ``allowed`` rows."""
         query = query[: self.term_count]
+        if np.abs(query.astype(np.float64)) @ self.magnitudes[: len(query)] >= 2.0**62:
+            # A sum might overflow. All products take the type of the query, so these become Python's exact integers.
+            query = query.astype(object)
         terms = np.flatnonzero(query)
         bounds = np.maximum(query[terms] * self.highest[terms], query[terms] * self.lowest[terms])
         terms = terms[np.argsort(bounds)]
         reach = [0, *accumulate(sorted(bounds.tolist()))]
 
         # The rows that lead on the strongest terms are scored in full. Their k-th score is the one to reach.
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), query.dtype)
         unread = max(0, len(terms) - _SEED_TERMS)
         self.traverse(scores, query, terms[unread:])
         seed_count = min(k * _SEEDS_PER_RESULT, len(allowed))
@@ -81,26 +91,33 @@ class Shard:
             rows, scores = rows[competitive], scores[competitive]
             if remaining:
                 term = terms[remaining - 1]
-                scores += query[term] * self.probe(term, rows)
+                scores += query[term, None] * self.probe(term, rows)
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
 
+def _as_bigint(score: int) -> tuple[int, bytes]:
+    """The bigint nearest to a score, and the rest as bytes that sort like it. No inner product reaches 2**159."""
+    nearest = min(max(score, _SMALLEST), _LARGEST)
+    return nearest, (score - nearest + 2**159).to_bytes(20, "big")
+
+
 def _search_shard(queries: pa.Table, corpus: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     shard = Shard(corpus["id"].to_numpy(), corpus["vector"].combine_chunks())
-    hits = [np.empty((4, 0), np.int64)]
+    hits = []
     for row, own, vector in zip(queries["query_row"].to_numpy(), queries["id"].to_numpy(), queries["vector"]):
         allowed = np.flatnonzero(shard.ids != own) if skip_own_id else np.arange(len(shard.ids))
         if len(allowed):
-            hits.append(np.stack(np.broadcast_arrays(row, own, *shard.search(vector.values.to_numpy(), k, allowed))))
-    return pa.table(list(np.concatenate(hits, axis=1)), schema=_HITS)
+            ids, scores = shard.search(vector.values.to_numpy(), k, allowed)
+            hits += [(row, own, hit, *_as_bigint(score)) for hit, score in zip(ids, scores.tolist(), strict=True)]
+    return pa.table(list(zip(*hits, strict=True)), schema=_HITS) if hits else _HITS.empty_table()
 
 
 def _searchable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(
         column(id_column).cast("bigint").alias("id"), column(vector_column).cast("array<bigint>").alias("vector")
     )
-    return rows.where("id IS NOT NULL AND aggregate(vector, 0d, (sum, x) -> sum + double(x) * x) < power(2, 62)")
+    return rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
 def top_k_search(
@@ -118,8 +135,9 @@ def top_k_search(
 
     Both tables have an integer id and an array of integer weights; a shorter array counts as padded with zeros.
     Ties go to the smaller id, and a query gets all rows if there are fewer than ``k``. Rows take no part if their
-    id, their vector or a weight is null, or if their norm reaches 2**31, so that a score might overflow. A repeated
-    row is a query or a candidate twice. Other columns are ignored, and an empty table on either side gives no rows.
+    id, their vector or a weight is null. Ranks are exact for weights of any size; a score beyond 64 bits is shown as
+    the nearest bigint. A repeated row is a query or a candidate twice. Other columns are ignored, and an empty table
+    on either side gives no rows.
 
     A task searches one shard of about ``shard_rows`` rows for one block of about ``block_queries`` queries, so
     nothing is broadcast. The shards' best are merged, cut to ``k`` before they are shuffled.
@@ -142,8 +160,7 @@ def top_k_search(
     )
     cells = asked.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
     hits = cells.applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, skip_own_id),
-        ", ".join(f"{name} bigint" for name in _HITS.names),
+        lambda block, shard: _search_shard(block, shard, k, skip_own_id), from_arrow_schema(_HITS)
     )
-    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), F.desc("excess"), "id"))
     return hits.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)

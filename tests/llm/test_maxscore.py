@@ -37,6 +37,15 @@ def test_a_shard_is_exact_for_sparse_dense_negative_and_tied_weights(seed, count
         assert list(zip(*shard.search(query, 3, np.arange(count)))) == best(query, zip(ids, weights[1:]), 3)
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=14), min_size=2, max_size=25))
+def test_a_shard_is_exact_for_weights_of_any_size(vectors):
+    query, *rows = vectors
+    ids = np.arange(len(rows))
+    found = Shard(ids, pa.array(rows, pa.list_(pa.int64()))).search(np.array(query, np.int64), 1, ids)
+    assert list(zip(*(part.tolist() for part in found))) == best(query, enumerate(rows), 1)
+
+
 def test_weak_terms_are_probed_and_not_traversed(monkeypatch):
     weights = np.random.default_rng(0).integers(1, 3, (500, 40))
     weights[:5, 0] = 1000
@@ -57,14 +66,25 @@ def test_shards_and_query_blocks_merge_to_the_brute_force_result(spark):
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [-1, -2]), (2, [-1, -2]), (3, []), (4, [0, 0]), (5, [1, 1, 7]), (6, [2**30, 0])]
-    rows = usable + [(7, None), (8, [1, None]), (None, [5, 5]), (9, [2**40, 1])]
+    usable += [(9, [2**32, 1])]
+    rows = usable + [(7, None), (8, [1, None]), (None, [5, 5])]
     corpus = with_clashing(spark.createDataFrame(rows, SCHEMA), "score", "rank", "shard", "id")
     assert_same_rows(top_k_search(corpus, corpus, 9), brute_force(usable, usable, 9))
 
 
-def test_quantising_rounds_down_and_marks_what_it_cannot_hold(spark):
-    vectors = spark.createDataFrame([([0.5, -0.001, None, math.nan, -math.inf, 1e30],), (None,)], "v array<float>")
-    assert tuples(vectors, quantized(F.col("v"), 256)) == [([128, -1, None, None, None, None],), (None,)]
+def test_scores_beyond_64_bits_are_ranked_exactly_across_shards(spark):
+    rows = [(number, [2**62 + number, 1]) for number in range(8)]
+    rows += [(8, [-(2**63), -(2**63)]), (9, [2**63 - 1, 0]), (10, [1, 2]), (11, [0, 3]), (12, [2**40, 1])]
+    corpus = spark.createDataFrame(rows, SCHEMA)
+    expected = [(*hit, min(max(score, -(2**63)), 2**63 - 1)) for *hit, score in brute_force(rows, rows, 5)]
+    assert_same_rows(top_k_search(corpus, corpus, 5, shard_rows=4), expected)
+
+
+def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
+    vector = [0.5, -0.001, None, math.nan, -math.inf, 1e30, -1e30]
+    vectors = spark.createDataFrame([(vector,), (None,)], "v array<float>")
+    expected = [128, -1, None, None, None, 2**63 - 1, -(2**63)]
+    assert tuples(vectors, quantized(F.col("v"), 256)) == [(expected,), (None,)]
 
 
 def test_no_rows_on_either_side(spark):
