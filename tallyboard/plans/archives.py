@@ -33,13 +33,14 @@ def ingest_workbooks(files: DataFrame, output: str) -> Ingest:
     """Load every current workbook into ``<output>/usage``, and list faulty files in ``<output>/unreadable_files``.
 
     A rerun replaces the files of the sites and years that it has a readable workbook for, and touches no others.
+    The task that decodes a sheet also stores it, so sheet rows are never shuffled.
     """
     yearly = archives.yearly_files(files)
     opened = archives.open_files(yearly)
     rows = archives.sheet_rows(yearly, archives.newest_versions(opened))
     usage, unreadable = together(
         files.sparkSession,
-        lambda: store_by_year(rows, f"{output}/usage", opened.where("fault IS NULL")),
+        lambda: store_by_year(rows, f"{output}/usage", opened.where("fault IS NULL"), grouped=True),
         lambda: store_by_year(archives.unreadable_files(opened), f"{output}/unreadable_files", opened),
     )
     return Ingest(usage, unreadable)

@@ -1,16 +1,20 @@
 """Parquet tables: the inputs, tables stored by year, and report datasets that reruns replace piece by piece."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyboard.schemas import USAGE_SCHEMA, MissingYearError, quoted, require_data_for
 from tallyboard.sources import files
+from tallyboard.sources.scratch import checkpoint
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,38 +85,75 @@ def _write_file(uri: str, rows: pa.Table) -> None:
         pq.write_table(rows, stream, store_schema=False)
 
 
-def write_by_site(rows: DataFrame, path: str, keys: Sequence[str], replaces: DataFrame) -> None:
+def _site_file(path: str, keys: Sequence[str], place: Sequence) -> str:
+    return f"{path}/{partition_folder(keys, place[:-1])}/site_{place[-1]}.parquet"
+
+
+def _runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """Cut batches wherever one of these columns changes, and give each piece with its values in them."""
+    for batch in batches:
+        ends = {end for name in columns for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            yield [batch[name][start].as_py() for name in columns], batch[start:end]
+
+
+def _draft_site_files(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Stream each run of one site's rows into a hidden file, and list these with their keys, site and ``draft``."""
+    columns = [*keys, "site_id"]
+    listing = rows.select(*columns, F.lit("").alias("draft")).schema
+
+    def draft_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(listing)
+        for place, pieces in groupby(_runs(batches, columns), itemgetter(0)):
+            parts = (piece.drop_columns(keys) for _, piece in pieces)
+            first, draft = next(parts), files.new_draft(_site_file(path, keys, place))
+            with files.writing(draft) as stream, pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
+                for part in chain([first], parts):
+                    writer.write_batch(part)
+            yield pa.record_batch([[value] for value in (*place, draft)], schema=schema)
+
+    return checkpoint(rows.mapInArrow(draft_all, listing))
+
+
+def write_by_site(
+    rows: DataFrame, path: str, keys: Sequence[str], replaces: DataFrame, *, grouped: bool = False
+) -> None:
     """Store ``rows`` by ``keys`` in one file per site, which like the site's workbook is replaced in one step.
 
     So a rerun costs what it brings, never touches another site's files, and can stop at any moment without losing
-    a row. ``replaces`` lists the keys and sites that this run answers for, with or without rows.
+    a row. No file is replaced before all are drafted. ``replaces`` lists the keys and sites that this run answers
+    for, with or without rows. ``grouped`` promises that each file's rows follow one another in one partition, as
+    those of a decoded workbook do; then they are not shuffled.
     """
-    path, place = files.qualified(rows.sparkSession, path), [*keys, "site_id"]
-    tasks = files.task_count(rows.sparkSession)
+    path, columns = files.qualified(rows.sparkSession, path), [*keys, "site_id"]
+    is_rerun, nothing = files.exists(path), to_arrow_schema(rows.drop(*keys).schema).empty_table()
+    if not grouped:
+        rows = rows.repartition(files.task_count(rows.sparkSession), *columns).sortWithinPartitions(*columns)
 
-    def store(key: tuple, own: pa.Table, _: pa.Table) -> pa.Table:
-        *values, site = (part.as_py() for part in key)
-        uri = f"{path}/{partition_folder(keys, values)}/site_{site}.parquet"
-        if len(own) or files.exists(uri):
-            _write_file(uri, own.drop_columns(keys))
-        return pa.table({"row_count": [len(own)]})
+    def publish(file: Row) -> None:
+        uri = _site_file(path, keys, file[:-1])
+        if file.draft is None:
+            if files.exists(uri):
+                _write_file(uri, nothing)
+        elif files.exists(file.draft):
+            files.put_in_place(file.draft, uri)
 
-    listed = replaces.select(*[F.col(name).cast(rows.schema[name].dataType).alias(name) for name in place])
-    if not files.exists(path):
-        listed = listed.limit(0)
-    own_rows, listed = (side.repartition(tasks, *place).groupBy(*place) for side in (rows, listed.distinct()))
-    own_rows.cogroup(listed).applyInArrow(store, "row_count bigint").write.format("noop").mode("append").save()
+    drafts = _draft_site_files(rows, path, keys)
+    if is_rerun:
+        drafts = drafts.join(replaces.select(*columns).distinct(), columns, "full")
+        drafts = drafts.repartition(files.task_count(rows.sparkSession), *columns)
+    drafts.foreach(publish)
 
 
-def store_by_year(usage: DataFrame, path: str, sites: DataFrame | None = None) -> DataFrame:
-    """Store a table by year and return the stored table. With ``sites``, only those sites' years are replaced.
+def store_by_year(usage: DataFrame, path: str, sites: DataFrame | None = None, *, grouped: bool = False) -> DataFrame:
+    """Store a table by year and return the stored table. With ``sites``, it is stored by ``write_by_site``.
 
     Every task writes its own share of each year, so a large year never passes through one task.
     """
     if sites is None:
         write_partitions(usage, path, ["year"])
     else:
-        write_by_site(usage, path, ["year"], sites)
+        write_by_site(usage, path, ["year"], sites, grouped=grouped)
     return read_dataset(usage.sparkSession, path, usage.schema)
 
 

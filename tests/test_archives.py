@@ -6,17 +6,17 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
+from inspect import getmembers, isfunction
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PythonException
 
 from tallyboard.plans.archives import ingest_workbooks, run_archive_group_report, run_archive_monthly_report
 from tallyboard.plans.refresh import CHECKED_FILES, REPORTS, refresh_reports
 from tallyboard.queries import archives, streams
 from tallyboard.schemas import FILE_SCHEMA, MissingYearError
 from tallyboard.sources import tables
-from tallyboard.sources.files import replacing
+from tallyboard.sources.files import writing
 from tallyboard.sources.tables import read_table
 from tests.sheets import HEADER, read_workbook, workbook, yearly_path
 from tests.support import assert_same_rows, fingerprint, frame, stored_rows, tuples
@@ -278,23 +278,38 @@ def test_ingesting_again_adds_no_row_twice_and_keeps_other_sites(spark, tmp_path
     assert last.unreadable.isEmpty()
 
 
+def test_sheets_that_span_and_share_batches_are_each_stored_whole(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    sizes = {(site, year): site + year % 2 for site in range(1, 10) for year in (2023, 2024)}
+    contents = {key: workbook(HEADER, *([1, "G", "A", row] for row in range(size))) for key, size in sizes.items()}
+    usage = ingest_workbooks(archive(spark, contents), tmp_path).usage
+    expected = [(*key, row) for key, size in sizes.items() for row in range(size)]
+    assert_same_rows(usage.select("site_id", "year", "usages"), expected)
+    assert len(usage.inputFiles()) == len(sizes)
+
+
 def test_a_rerun_for_one_site_leaves_all_other_files_alone_and_a_stop_loses_no_row(spark, tmp_path, monkeypatch):
     def load(code, *sites):
         contents = {(site, 2024): workbook(HEADER, [1, "G", code, 1]) for site in sites}
         ingest_workbooks(archive(spark, contents), tmp_path)
         run_archive_group_report(archive(spark, contents), None, 3, tmp_path)
 
-    def stop_while_writing(uri, rows):
-        with replacing(uri) as stream:
+    def stop_while_writing(uri):
+        with writing(uri) as stream:
             stream.write(b"half")
             raise OSError("stopped")
 
+    def stop_before_replacing(draft, uri):
+        raise OSError("stopped")
+
     load("old", 1, 2, 5000)
     before = fingerprint(tmp_path)
-    with monkeypatch.context() as patch, pytest.raises(PythonException, match="stopped"):
-        patch.setattr(tables, "_write_file", stop_while_writing)
-        load("new", 1)
-    assert before.items() <= fingerprint(tmp_path).items()
+    for stop in ({"writing": stop_while_writing}, {"put_in_place": stop_before_replacing}):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="OSError: stopped"):
+            # Unlike a patched module, a stand-in for it travels to the tasks.
+            patch.setattr(tables, "files", SimpleNamespace(**dict(getmembers(tables.files, isfunction)) | stop))
+            load("new", 1)
+        assert before.items() <= fingerprint(tmp_path).items()
 
     load("new", 1)
     assert all("site_1" in name for name, _ in before.items() - fingerprint(tmp_path).items())
