@@ -10,7 +10,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, count
@@ -34,7 +34,7 @@ CHUNK_BYTES = 64 << 10
 CHUNK_SCHEMA = (
     "archive string, record_no bigint, record_id string, record_type string, page_id bigint, url string, "
     "refers_to_record string, declared_digest string, chunk_no int, is_last boolean, data binary, "
-    "bytes_so_far bigint, digest_so_far string"
+    "bytes_so_far bigint, digest_so_far string, head binary"
 )
 
 # From the WARC 1.1 standard: the first line of a record, what follows its block, and the profile of a revisit.
@@ -75,23 +75,42 @@ def _record_head(row: dict, date: str) -> bytes:
     return _header_block(_VERSION, fields) + http
 
 
-def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
-    """Stream a partition's chunks into the draft of one file, a gzip member per record."""
+def _described(row: dict, date: str) -> dict:
+    """Complete a page's chunk: the first gets the record's head, and the last the digest that its chunks must have."""
+    digest = row["sha1"] if row["refers_to_record"] is None else hashlib.sha1().digest()
+    head = _record_head(row, date) if row["chunk_no"] == 0 else None
+    return row | {"head": head, "digest_so_far": _base32(digest) if row["is_last"] else None}
+
+
+def _write_record(stream: BinaryIO, first: dict, later: Iterator[dict], level: int) -> None:
+    """Stream chunks up to a record's last into one gzip member, and check their order and digest as they pass."""
+    member, digest = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS), hashlib.sha1()
+    for chunk_no, chunk in enumerate(chain([first], later)):
+        if chunk["chunk_no"] != chunk_no or not first["head"]:
+            break
+        data = chunk["data"] or b""
+        digest.update(data)
+        stream.write(member.compress(data if chunk_no else first["head"] + data))
+        if chunk["is_last"] and chunk["digest_so_far"] == _base32(digest.digest()):
+            stream.write(member.compress(_RECORD_END) + member.flush())
+            return
+    raise ValueError(f"the chunks of record {first['record_id']} are incomplete or altered")
+
+
+def _write_archive(
+    batches: Iterable[pa.RecordBatch], folder: str, complete: Callable[[dict], dict], level: int
+) -> Iterator[pa.RecordBatch]:
+    """Stream a partition's chunks into the draft of one file."""
     runs = (batch[run] for batch in batches for run in even_runs(value_sizes(batch["data"]), PIECE_SIZE))
-    chunks = (row for run in runs for row in run.to_pylist())
+    chunks = (complete(row) for run in runs for row in run.to_pylist())
     if (first := next(chunks, None)) is None:
         return
     path, records = f"{folder}/part-{TaskContext.get().partitionId():06}.warc.gz", 0
     draft = files.new_draft(path)
     with files.writing(draft) as stream:
-        for chunk in chain([first], chunks):
-            if chunk["chunk_no"] == 0:
-                member = zlib.compressobj(level, wbits=16 + zlib.MAX_WBITS)
-                stream.write(member.compress(_record_head(chunk, date)))
-            stream.write(member.compress(chunk["data"]))
-            if chunk["is_last"]:
-                stream.write(member.compress(_RECORD_END) + member.flush())
-                records += 1
+        for opening in chain([first], chunks):
+            _write_record(stream, opening, chunks, level)
+            records += 1
     yield pa.record_batch({"path": [path], "records": [records], "draft": [draft]})
 
 
@@ -101,6 +120,21 @@ def _publish(archive: Row) -> None:
         files.put_in_place(archive.draft, archive.path)
 
 
+def _unused(spark: SparkSession, folder: str) -> str:
+    folder = files.qualified(spark, folder)
+    if files.exists(folder):
+        raise InputError(f"{folder} exists; its archives could not be told from the new ones")
+    return folder
+
+
+def _store(chunks: DataFrame, folder: str, complete: Callable[[dict], dict], level: int) -> DataFrame:
+    write = partial(_write_archive, folder=folder, complete=complete, level=level)
+    # Only the drafts of attempts that Spark has accepted become archives, never that of a lost or overtaken task.
+    written = stage(chunks.mapInArrow(write, "path string, records bigint, draft string"))
+    written.foreach(_publish)
+    return written.drop("draft")
+
+
 def _with_references(records: DataFrame, revisit_from: int) -> DataFrame:
     """Add ``refers_to_record`` for every record whose payload a page with a larger id also has.
 
@@ -142,9 +176,7 @@ def write_archives(
     empty, a missing URL is ``about:blank``, and white space in a URL is percent-encoded. Other columns are ignored,
     and no rows give no files.
     """
-    folder = files.qualified(pages.sparkSession, folder)
-    if files.exists(folder):
-        raise InputError(f"{folder} exists; its archives could not be told from the new ones")
+    folder = _unused(pages.sparkSession, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     name_hash = F.md5(F.to_json(F.struct("page_id", "url", "sha1", "second_hash")))
     uuid = F.regexp_replace(name_hash, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
@@ -168,18 +200,27 @@ def write_archives(
             f"substring(payload, chunk_no * {chunk_bytes} + 1, if(refers_to_record IS NULL, {chunk_bytes}, 0)) AS data",
         )
     )
-    write = partial(_write_archive, folder=folder, date=date, level=compression_level)
-    # Only the drafts of attempts that Spark has accepted become archives, never that of a lost or overtaken task.
-    written = stage(chunks.mapInArrow(write, "path string, records bigint, draft string"))
-    written.foreach(_publish)
-    return written.drop("draft")
+    return _store(chunks, folder, partial(_described, date=date), compression_level)
+
+
+def write_chunks(chunks: DataFrame, folder: str, *, compression_level: int = 3) -> DataFrame:
+    """Write records from ``read_chunks``, byte for byte, into a new folder, and return ``path`` and ``records``.
+
+    This filters or regroups archives whose records may be larger than any task's memory. Rows may come in any order,
+    and a repeated row counts once. A record with a missing or altered chunk raises an error, and then no archive
+    appears. Other columns are ignored, and no rows give no files.
+    """
+    record, place = ["archive", "record_no"], ["archive", "record_no", "chunk_no"]
+    needed = chunks.select(*place, "record_id", "is_last", "head", "data", "digest_so_far")
+    in_order = needed.repartition(*record).dropDuplicates(place).sortWithinPartitions(*place)
+    return _store(in_order, _unused(chunks.sparkSession, folder), dict, compression_level)
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
+def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
     """Header lines up to a blank one or ``limit`` bytes: the fields by lower-case name, and the bytes read."""
-    fields, name, used = {}, "", 0
-    while line := stream.readline(limit - used):
-        used += len(line)
+    fields, name, used = {}, "", bytearray()
+    while line := stream.readline(limit - len(used)):
+        used += line
         if not line.strip():
             break
         if line[0] in b" \t" and fields:
@@ -188,19 +229,20 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
             raw_name, _, value = line.partition(b":")
             name = raw_name.decode(errors="replace").lower()
             fields[name] = value.strip().decode(errors="replace")
-    return fields, used
+    return fields, bytes(used)
 
 
 def record_chunks(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[tuple]:
     """The rows of ``CHUNK_SCHEMA`` for an uncompressed archive."""
     first_lines = (line for line in iter(partial(stream.readline, PIECE_SIZE), b"") if line.strip())
     for record_no, first_line in enumerate(first_lines):
-        fields, _ = _read_fields(stream, PIECE_SIZE)
+        fields, header = _read_fields(stream, PIECE_SIZE)
         if not first_line.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"record {record_no} of {archive} has no valid WARC header")
-        remaining = int(fields["content-length"])
+        remaining, head = int(fields["content-length"]), first_line + header
         if fields.get("content-type", "").startswith("application/http"):
-            remaining -= _read_fields(stream, min(remaining, PIECE_SIZE))[1]
+            _, http_header = _read_fields(stream, min(remaining, PIECE_SIZE))
+            remaining, head = remaining - len(http_header), head + http_header
         record = (
             *(archive, record_no, fields.get("warc-record-id"), fields.get("warc-type")),
             int(fields["page-id"]) if "page-id" in fields else None,
@@ -213,13 +255,14 @@ def record_chunks(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[
                 raise ValueError(f"record {record_no} of {archive} is cut off")
             digest.update(data)
             remaining -= len(data)
-            yield *record, chunk_no, not remaining, data, size - remaining, _base32(digest.digest())
+            so_far = size - remaining, _base32(digest.digest())
+            yield *record, chunk_no, not remaining, data, *so_far, None if chunk_no else head
             if not remaining:
                 break
 
 
 def _read_archives(batches: Iterable[pa.RecordBatch], schema: pa.Schema, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    data_at = schema.get_field_index("data")
+    data_at, head_at = map(schema.get_field_index, ("data", "head"))
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with io.BufferedReader(files.reading(path), CHUNK_BYTES) as stored:
             stream = gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
@@ -229,7 +272,7 @@ def _read_archives(batches: Iterable[pa.RecordBatch], schema: pa.Schema, chunk_b
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
                     rows, held = [], 0
                 rows.append(row)
-                held += len(row[data_at]) + _ROW_OVERHEAD
+                held += len(row[data_at]) + len(row[head_at] or b"") + _ROW_OVERHEAD
             if rows:
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
@@ -244,7 +287,8 @@ def read_chunks(archives: DataFrame, *, chunk_bytes: int = CHUNK_BYTES) -> DataF
     """Stream the plain or gzipped archives named in ``path`` into rows of ``CHUNK_SCHEMA``, one per payload chunk.
 
     Every chunk carries the size and base32 SHA-1 of the payload up to its end, so the last one has those of the
-    whole. An empty payload is one empty chunk. A damaged archive raises an error rather than losing records.
+    whole. The first carries the ``head``, all that precedes the payload. An empty payload is one empty chunk. A
+    damaged archive raises an error rather than losing records.
     """
     schema = StructType.fromDDL(CHUNK_SCHEMA)
     paths = archives.select("path").repartition(files.task_count(archives.sparkSession))
@@ -257,7 +301,7 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
     A revisit gets those of the record that it refers to, and that record's page as ``refers_to``; null if that is
     not among the chunks. ``intact`` says whether the measured digest is the one that the record declares.
     """
-    records = stage(chunks.where("is_last").drop("data"))
+    records = stage(chunks.where("is_last").drop("data", "head"))
     originals = (
         records.where("record_type != 'revisit'")
         .groupBy(F.col("record_id").alias("refers_to_record"))

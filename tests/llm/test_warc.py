@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyboard.llm import warc
 from tallyboard.schemas import InputError
@@ -102,5 +103,42 @@ def test_reading_never_holds_a_whole_payload():
     assert chunks == 800 and peak < 2 << 20
 
 
+def record(kind, block, media="text/plain"):
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {media}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+# A crawl that is made up for the tests.
+CRAWL = [
+    record("request", b"GET / HTTP/1.1\r\n\r\n", "application/http"),
+    record("response", b"HTTP/1.1 404 Gone\r\nX-Own: kept\r\n\r\n" + bytes(range(256)) * 40, "application/http"),
+    record("metadata", b""),
+    record("resource", b"WARC/1.0\r\n\r\n"),
+]
+
+
+@pytest.fixture
+def crawl_chunks(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(b"".join(CRAWL))
+    return warc.read_chunks(warc.list_archives(spark, str(tmp_path)), chunk_bytes=1000)
+
+
+def test_chosen_records_are_rewritten_byte_for_byte_from_shuffled_and_repeated_chunks(crawl_chunks, tmp_path):
+    chosen = crawl_chunks.union(crawl_chunks).where("record_type != 'request'").repartition(3, "chunk_no")
+    written = warc.write_chunks(with_clashing(chosen, "path", "draft"), str(tmp_path / "out"))
+    (path,) = (tmp_path / "out").iterdir()
+    assert tuples(written, "records") == [(3,)] and gzip.decompress(path.read_bytes()) == b"".join(CRAWL[1:])
+
+
+@pytest.mark.parametrize("lost", ["chunk_no = 0", "chunk_no = 4", "is_last", None])
+def test_a_record_with_a_missing_or_altered_chunk_is_never_published(crawl_chunks, tmp_path, lost):
+    altered = crawl_chunks.withColumn("data", F.expr("if(chunk_no = 4, NULL, data)"))
+    with pytest.raises(Exception, match="incomplete or altered"):
+        warc.write_chunks(crawl_chunks.where(f"NOT {lost}") if lost else altered, str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/*.warc.gz"))
+
+
 def test_no_rows(spark, tmp_path):
-    assert summary(warc.write_archives(frame(spark, [], SCHEMA), str(tmp_path / "out")), "page_id") == []
+    archives = warc.write_archives(frame(spark, [], SCHEMA), str(tmp_path / "out"))
+    assert summary(archives, "page_id") == []
+    assert warc.write_chunks(warc.read_chunks(archives), str(tmp_path / "again")).isEmpty()
