@@ -145,10 +145,14 @@ class Mix:
         """The input rows with all their columns, once for every pass in which the mix takes any of their words.
 
         Texts stay whole, so a source exceeds its target by the rest of the document at which the target falls.
+        All passes follow one order, so a source's last scheduled passage tells how often each of its documents is
+        taken. Texts are therefore joined to one row per source, and not shuffled while those fit a broadcast.
         """
-        passes = self._passages.groupBy("document").agg(F.max("epoch").alias("last_epoch"))
-        repeated = self._keyed_docs.join(passes, "document").select("row", F.expr("explode(sequence(0, last_epoch))"))
-        return repeated.select("row.*")
+        ends = self._passages.groupBy("document.origin").agg(F.max(F.struct("epoch", "document")).alias("last"))
+        docs = self._keyed_docs.select("*", "document.origin")
+        ended = join_per_group(docs, stage(ends), ["origin"], spread_by="document")
+        passes = "int(last.epoch) + int(document <= last.document)"
+        return ended.selectExpr("row", f"explode(array_repeat(0, {passes}))").select("row.*")
 
 
 def mix_sources(
@@ -197,4 +201,5 @@ def mix_sources(
     )
     passages = _passages(layout, block_words).join(_slots(sources), ["source_no", "block"])
     summary = sources.select("source", "source_size", "weight", "target")
-    return Mix(summary, docs.select(document, F.struct("*").alias("row")), layout, passages, id_column)
+    with_words = docs.where(column(text_column).rlike(_WORD)).select(document, F.struct("*").alias("row"))
+    return Mix(summary, with_words, layout, passages, id_column)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.llm.mixing import mix_sources, weights_by_name, weights_in_turn
+from tallyboard.session import BROADCAST_MAX_BYTES
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing, words_of
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
@@ -77,10 +78,20 @@ def test_documents_come_whole_once_per_pass(mix):
     assert_same_rows(mix.documents(), [row for row in ROWS for _ in range(passes[row[0]])])
 
 
-def test_the_plan_has_no_python_and_no_cross_join(spark, tmp_path):
+def test_documents_follow_the_schedule_in_a_part_of_a_pass_and_without_a_broadcast(spark, settings):
+    settings({BROADCAST_MAX_BYTES: "1"})
+    planned = mix_sources(frame(spark, ROWS, SCHEMA), weights_by_name({"B": 0}, default=1.0), share=0.4)
+    scheduled = {row.doc_id for row in planned.schedule().collect()}
+    assert 0 < len(scheduled) < len(ROWS)
+    assert_same_rows(planned.documents(), [row for row in ROWS if row[0] in scheduled])
+
+
+def test_the_plan_has_no_python_no_cross_join_and_no_shuffle_of_texts(spark, tmp_path):
     frame(spark, ROWS, SCHEMA).write.parquet(str(tmp_path / "docs"))
-    plan = physical_plan(standard(spark.read.parquet(str(tmp_path / "docs"))).documents())
-    assert not any(name in plan for name in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    planned = standard(spark.read.parquet(str(tmp_path / "docs")))
+    of_texts, of_counts = physical_plan(planned.documents()), physical_plan(planned.taken())
+    assert not any(name in of_texts + of_counts for name in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert "Exchange hashpartitioning" not in of_texts
 
 
 def test_unlisted_sources_give_nothing_and_a_budget_beyond_all_takes_all(spark):
