@@ -52,15 +52,16 @@ _TARGET = re.compile(
       (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/])) [ \t]*""",
     re.VERBOSE,
 )
+# Repeated groups are possessive: otherwise the matcher keeps hundreds of bytes for every character of a long literal.
 _TERM = re.compile(
     r"""(?:\(\s*)? (?P<prefix>[bfru]{0,2})
-      (?: \"{3}(?P<long>[\s\S]*?)\"{3} | "(?P<double>(?:[^"\\\n]|\\.)*)" | '(?P<single>(?:[^'\\\n]|\\.)*)'
+      (?: \"{3}(?P<long>[\s\S]*?)\"{3} | "(?P<double>(?:[^"\\\n]+|\\.)*+)" | '(?P<single>(?:[^'\\\n]+|\\.)*+)'
         | `(?P<template>[^`]*)` )
-    | (?P<bare>(?:\$\{\w+}|[^\s"'`,;&()\[\]{}<>])+) (?P<call>[(\[])?""",
+    | (?P<bare>(?:\$\{\w+}|[^\s"'`,;&()\[\]{}<>])++) (?P<call>[(\[])?""",
     re.VERBOSE,
 )
 _CONCATENATION = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\|)\s*|[ \t]+(?=["'])""")
-_REFERENCES = re.compile(rf"\$?{_NAME}(?:\+\$?{_NAME})*")
+_REFERENCES = re.compile(rf"\$?{_NAME}(?:\+\$?{_NAME})*+")
 _SHELL_FIELD = re.compile(r"\$\{([\w.]+)}|\$([A-Za-z_]\w*)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]+)}")
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
@@ -83,7 +84,7 @@ def sensitivity(name: str) -> float:
     return next((weight for ending, weight in _SENSITIVE_ENDINGS if ending.search(words)), 0.0)
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Assignment:
     """A name and its value: literals written here, and earlier assignments. The value itself is never spelled out."""
 
@@ -94,7 +95,6 @@ class Assignment:
     classes: set[int] = field(default_factory=set)
     quoted: bool = False
     prose: bool = False
-    reached: tuple[float, str] = (0.0, "")
 
     def add_literal(self, text: str, start: int, end: int, quoted: bool) -> None:
         """Append ``text[start:end]`` to the value, unless it only stands in for a real one."""
@@ -181,11 +181,24 @@ def _assignments_between(text: str, at: int, end: int, constants: ChainMap) -> I
                 yield from _assignments_between(text, *literal, constants.new_child())
 
 
-def assignments(text: str) -> list[Assignment]:
+def assignments(text: str) -> Iterator[Assignment]:
     """The assignments in Python, JavaScript, Go, shell, YAML, JSON, INI, XML and the like, in the order written."""
-    if not any(sign in text for sign in "=:<"):
-        return []
-    return list(_assignments_between(text, 0, len(text), ChainMap()))
+    if any(sign in text for sign in "=:<"):
+        yield from _assignments_between(text, 0, len(text), ChainMap())
+
+
+def _suspect_literals(text: str, min_score: float) -> Iterator[Span]:
+    """The literals that feed a suspect assignment. The highest scores go first, so no assignment is visited twice."""
+    scores = {assignment: score for assignment in assignments(text) if (score := assignment.score()) >= min_score}
+    visited = set()
+    for target in sorted(scores, key=lambda suspect: (scores[suspect], suspect.name), reverse=True):
+        waiting = [target]
+        while waiting:
+            if (assignment := waiting.pop()) not in visited:
+                visited.add(assignment)
+                waiting += assignment.sources
+                kind = "literal" if assignment in scores else "constant"
+                yield from (Span(kind, *place, scores[target], target.name) for place in assignment.literals)
 
 
 def find_secrets(text: str, min_score: float) -> list[Span]:
@@ -197,15 +210,7 @@ def find_secrets(text: str, min_score: float) -> list[Span]:
         if len(match[group]) >= least
     ]
     known = {(span.start, span.end) for span in spans}
-    # Values flow forwards, so one pass backwards carries each score to every literal that feeds it.
-    for assignment in reversed(assignments(text)):
-        own = assignment.score(), assignment.name
-        score, target = max(own, assignment.reached)
-        if score >= min_score:
-            for source in assignment.sources:
-                source.reached = max(source.reached, (score, target))
-            kind = "literal" if own[0] >= min_score else "constant"
-            spans += [Span(kind, *place, score, target) for place in assignment.literals if place not in known]
+    spans += [span for span in _suspect_literals(text, min_score) if (span.start, span.end) not in known]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

@@ -1,6 +1,7 @@
 """Every password, token and key in this file is made up for the tests."""
 
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -91,6 +92,19 @@ def test_long_repetitive_texts_take_linear_time(unit):
     assert found('a = "n0t!real"\n' + unit * 50_000) == []
 
 
+@pytest.mark.parametrize(
+    ("frame", "unit"), [('a = "{}"', "x1"), ("a = '{}'", "\\n"), ("a = {}", "xY"), ("a = {}!", "b+"), ("{}", "a = 1\n")]
+)
+def test_long_values_and_many_settings_take_little_memory(frame, unit):
+    text = frame.format(unit * 20_000) + '\npwd = "n0t!real"'
+    tracemalloc.start()
+    try:
+        findings, (_, peak) = found(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert findings == [("literal", "n0t!real")] and peak < 10 * len(text)
+
+
 def test_redaction_and_odd_rows(spark):
     secret = f'é token="{HEX}" and pwd = "n0t!real".'
     texts, ids = [*ODD_TEXTS, secret, secret, ODD_TEXTS[-1] + ACCESS], [*range(len(ODD_TEXTS)), None, None, 0]
