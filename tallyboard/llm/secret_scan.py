@@ -38,30 +38,42 @@ _SENSITIVE_ENDINGS = (
     (re.compile(r"(^|_)(key|auth|pass|salt|dsn)$"), 0.55),
 )
 _PLACEHOLDER = re.compile(
-    r"(?i)null|none|true|false|undefined|required|optional|string|example|change_?me|todo|(your|my)[ _-].*"
+    r"(?i)null|none|true|false|undefined|required|optional|string|password|example|change_?me|todo|(your|my)[ _-].*"
     r"|<.*>|\[.*]|\{.*}|%.*%|[x*.#-]*"
 )
 _CHARACTER_CLASSES = tuple(map(re.compile, (r"[a-z]", r"[A-Z]", r"[0-9]", r"[^\w\s.,-]")))
 _MIN_LENGTH, _FULL_LENGTH = 6, 16
 
 _NAME = r"[A-Za-z_][\w.-]*"
+_IS = r"""(?:["']?[ \t]*[:=][ \t]*|>)"""
 _TARGET = re.compile(
-    rf"""<(?P<element>{_NAME})>(?P<content>[^<>\n]+)</(?P=element)>
-    | (?<![\w.-])-{{0,2}}(?P<name>{_NAME}) (?:["']]?)? [ \t]*
-      (?::[ \t]+[\w\[\]&]+[ \t]+(?==))?  # a type annotation
-      (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/])) [ \t]*""",
+    rf"""(?:<|(?<![\w.-])) (?i:name|key) {_IS} ["']?(?P<entry>{_NAME})(?:["']|</\w+>)?  # name: X, value: ...
+      ,?\s* ["'<]?(?i:value) {_IS}
+    | <(?P<element>{_NAME})>(?P<content>[^<>\n]+)</(?P=element)>
+    | \((?<=\w\() \s* ["'](?P<argument>{_NAME})["'], \s*  # getenv("X", ...)
+    | \.set_?(?P<setter>\w+)\( \s*+ (?!["']{_NAME}["'],)  # .setX(...)
+    | (?<![\w.-]) (?:
+        (?:\#define|ENV|setenv) [ \t]+ (?P<directive>\w+) [ \t]++ (?![=:])
+      | -{{0,2}}(?P<name>{_NAME}+) (?:["']]?|\[\d*])? [ \t]*
+        (?::[ \t]+[\w\[\]&]+[ \t]+(?==))?  # a type annotation
+        (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/])) [ \t]*
+        (?:&(?P<anchor>\w+)[ \t]+)? (?:(?:Bearer|Basic)[ ]+)? )""",
     re.VERBOSE,
 )
+_NAME_GROUPS = ("entry", "element", "argument", "setter", "directive", "name")
+_SIGNS = ("=", ":", "<", "(", "#define", "ENV", "setenv")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@]*:(?!\$)([^\s/@"'{}]+)@""")
 # Repeated groups are possessive: otherwise the matcher keeps hundreds of bytes for every character of a long literal.
 _TERM = re.compile(
     r"""(?:\(\s*)? (?P<prefix>[bfru]{0,2})
       (?: \"{3}(?P<long>[\s\S]*?)\"{3} | "(?P<double>(?:[^"\\\n]+|\\.)*+)" | '(?P<single>(?:[^'\\\n]+|\\.)*+)'
         | `(?P<template>[^`]*)` )
+    | [|>][+-]? [ \t]* \r?\n (?P<indent>[ ]++) (?P<block>[^\r\n]+(?:\r?\n(?P=indent)[^\r\n]+)*+)
     | (?P<bare>(?:\$\{\w+}|[^\s"'`,;&()\[\]{}<>])++) (?P<call>[(\[])?""",
     re.VERBOSE,
 )
 _CONCATENATION = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\|)\s*|[ \t]+(?=["'])""")
-_REFERENCES = re.compile(rf"\$?{_NAME}(?:\+\$?{_NAME})*+")
+_REFERENCES = re.compile(rf"[$*]?{_NAME}(?:\+\$?{_NAME})*+")
 _SHELL_FIELD = re.compile(r"\$\{([\w.]+)}|\$([A-Za-z_]\w*)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]+)}")
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
@@ -150,7 +162,7 @@ def _read_value(text: str, at: int, end: int, into: Assignment, constants: Mappi
     """Lex the literals and names that are joined from ``at`` on. Returns where to look for the next assignment."""
     while not _begins_assignment(text, at, end, into.name) and (term := _TERM.match(text, at, end)):
         if term["call"]:
-            return term.end()
+            return term.start("call")
         bare = term["bare"]
         names = [_OWNER.sub("", name) for name in bare.split("+")] if bare and _REFERENCES.fullmatch(bare) else []
         if names and all(name in constants for name in names):
@@ -166,7 +178,8 @@ def _read_value(text: str, at: int, end: int, into: Assignment, constants: Mappi
 
 def _assignments_between(text: str, at: int, end: int, constants: ChainMap) -> Iterator[Assignment]:
     while target := _TARGET.search(text, at, end):
-        assignment, at = Assignment(_OWNER.sub("", target["name"] or target["element"])), target.end()
+        name = next(filter(None, target.group(*_NAME_GROUPS)))
+        assignment, at = Assignment(_OWNER.sub("", name)), target.end()
         if target["element"]:
             assignment.add_literal(text, *target.span("content"), quoted=True)
         else:
@@ -174,6 +187,8 @@ def _assignments_between(text: str, at: int, end: int, constants: ChainMap) -> I
                 assignment.add_source(constants[assignment.name])
             at = _read_value(text, at, end, assignment, constants)
         constants[assignment.name] = assignment
+        if target["anchor"]:
+            constants[f"*{target['anchor']}"] = assignment
         yield assignment
         if assignment.quoted and not sensitivity(assignment.name) and len(constants.maps) == 1:
             # A string may hold settings of its own, as a connection string does.
@@ -182,9 +197,16 @@ def _assignments_between(text: str, at: int, end: int, constants: ChainMap) -> I
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments in Python, JavaScript, Go, shell, YAML, JSON, INI, XML and the like, in the order written."""
-    if any(sign in text for sign in "=:<"):
+    """The assignments in Python, JavaScript, Java, Go, C, shell, Dockerfiles, YAML, JSON, INI, XML and the like.
+
+    Setters, defaults of named settings and name-value entries count as assignments, and so does a URL's password.
+    """
+    if any(sign in text for sign in _SIGNS):
         yield from _assignments_between(text, 0, len(text), ChainMap())
+        for login in _URL_PASSWORD.finditer(text):
+            password = Assignment("password")
+            password.add_literal(text, *login.span(1), quoted=True)
+            yield password
 
 
 def _suspect_literals(text: str, min_score: float) -> Iterator[Span]:

@@ -43,6 +43,20 @@ def found(text):
         ('a = "n0t!real"\nauthorization = f"Bearer {a}"', [("constant", "n0t!real"), ("literal", "Bearer ")]),
         ('a = "n0t"\na += "!real"\npwd = a', [("constant", "n0t"), ("constant", "!real")]),
         ('a = "f1rst!one"\na = "s3cond!one"\npwd = a', [("constant", "s3cond!one")]),
+        ('pwd = os.getenv("DB_PASSWORD", "n0t!real")', [("literal", "n0t!real")]),
+        ('settings.setProperty("db.password", "n0t!real")', [("literal", "n0t!real")]),
+        ('a = "n0t!real"; link.setPassword(a)', [("constant", "n0t!real")]),
+        ('#define API_SECRET "n0t!real"', [("literal", "n0t!real")]),
+        ('char pwd[16] = "n0t!real";', [("literal", "n0t!real")]),
+        ("ENV A n0t!real\nENV DB_PASS=$A", [("constant", "n0t!real")]),
+        ('env:\n- name: DB_PASSWORD\n  value: "n0t!real"', [("literal", "n0t!real")]),
+        ('[{"Name": "password", "Value": "n0t!real"}]', [("literal", "n0t!real")]),
+        ('<add key="DbPassword" value="n0t!real"/>', [("literal", "n0t!real")]),
+        ("<name>store.secret.key</name>\n<value>n0t!real</value>", [("literal", "n0t!real")]),
+        ("private_key: |\n  N0tReal\n  atAll+1\nport: 1", [("literal", "N0tReal\n  atAll+1")]),
+        ('shared: &one "n0t!real"\npwd: *one', [("constant", "n0t!real")]),
+        ("Authorization: Bearer n0tRealAtAll", [("literal", "n0tRealAtAll")]),
+        ("DB_URL=postgres://app:n0t!real@db.example.org/main", [("literal", "n0t!real")]),
     ],
 )
 def test_findings(text, expected):
@@ -59,6 +73,11 @@ def test_findings(text, expected):
         'pwd == "n0t!real"',
         'password_file = "/etc/pass.txt"',
         'sort_key = "created_at"',
+        'fields = ("password", "Remember_me2")',
+        'pwd = os.getenv("DB_PASSWORD", None)',
+        '- name: DB_HOST\n  value: "Main-db1.example.org"',
+        'window.setTitle("Sign in, 2nd try!")',
+        "postgres://app:${UNSET}@db/main postgres://user:password@host https://example.org:8080/a@b",
         "The secret: it is kept. Key: patience, at 10:30, see https://example.org/a?b=c",
         prose(1),
     ],
