@@ -115,11 +115,13 @@ def _bags(text: bytes, kinds: np.ndarray) -> list[dict[str, bytes]]:
     """Subword counts of a whole text and of a few random excerpts, from which the model learns about short texts."""
     random, words = np.random.default_rng(xxh64_intdigest(text)), text.split()
     starts = {size: random.integers(len(words) - size + 1) for size in _EXCERPT_WORDS if size < len(words)}
-    bags = []
+    bags, counts = [], np.zeros(2**_BUCKET_BITS, np.uint32)
     for part in [text, *(b" ".join(words[start : start + size]) for size, start in starts.items())]:
-        if pieces := list(subwords(part, kinds)):
-            buckets, counts = np.unique(np.concatenate(pieces), return_counts=True)
-            bags.append({"bucket_gaps": pack(np.diff(buckets, prepend=0)), "counts": pack(counts)})
+        for piece in subwords(part, kinds):
+            np.add.at(counts, piece, np.uint32(1))
+        if len(buckets := np.flatnonzero(counts > 0)):
+            bags.append({"bucket_gaps": pack(np.diff(buckets, prepend=0)), "counts": pack(counts[buckets])})
+            counts[buckets] = 0
     return bags
 
 
