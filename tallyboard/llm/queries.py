@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm import embedding_dedup, language, maxscore, mixing, ngram_lm, pieces, quality, simhash, warc
 from tallyboard.llm.piece_model import PieceModel
-from tallyboard.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from tallyboard.llm.secret_scan import KINDS, PATTERN_KINDS, scan_secrets
 from tallyboard.sources.scratch import new_folder, stage
 from tallyboard.sources.tables import read_table
 
@@ -61,10 +61,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how often each pattern matches, a digest of those matches, and all findings as text."""
+    """Per document: how often each pattern matches, a digest of those matches, and all findings as text.
+
+    A match is listed whole, so an assignment runs from its keyword to the end of its value.
+    """
+
+    def placed(span: Column) -> Column:
+        start = (span.start - span.lead).alias("start")
+        text = F.concat_ws(":", span.kind, start, span.end).alias("text")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), span.kind).alias("kind"), text)
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed)).text, ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

@@ -1,4 +1,6 @@
 import hashlib
+import random
+import re
 import zlib
 
 import pytest
@@ -62,11 +64,33 @@ def test_query_answers_for_every_odd_document(spark, odd_dir, query, columns):
 
 def test_findings_are_counted_listed_and_digested(spark, odd_dir):
     found = {row[0]: row[1:] for row in tuples(queries.secret_findings(spark, odd_dir))}
-    patterns = "assign:9:33,hex:9:33"
+    patterns = "assign:2:33,hex:9:33"
     assert found[22] == (1, 0, 1, hashlib.sha256(patterns.encode()).hexdigest(), f"{patterns},literal:40:48")
     assert found[0] == (0, 0, 0, hashlib.sha256().hexdigest(), "")
 
 
+def test_whole_matches_are_digested_in_the_order_of_their_starts(spark, tmp_path):
+    # All credentials here are made up for the test.
+    parts = ["token=", "SECRET : '", 'api_key":"', "passwd", "AKIA", "MADEUP00" * 2, "0a" * 6, "abc", *"😀é= \0\n"]
+    choose = random.Random(0).choices
+    texts = [None, "", *("".join(choose(parts, k=25)) for _ in range(500))]
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    patterns = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    frame(spark, list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(tuples(queries.secret_findings(spark, str(tmp_path))))
+    for text, (_, *counts, digest, spans) in zip(texts, found, strict=True):
+        matches = [
+            (kind, *match.span())
+            for kind, (pattern, group, least) in patterns.items()
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= least
+        ]
+        listed = [":".join(map(str, match)) for match in sorted(matches, key=lambda match: match[1])]
+        assert counts == [sum(match[0] == kind for match in matches) for kind in patterns]
+        assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in spans.split(",") if span.startswith(tuple(patterns))] == listed
+
+
 def test_held_out_quality(spark, data_dir):
     labels = {row["doc_id"]: row["quality"] for row in stored_rows(data_dir, "labels")}
     rows = queries.quality_scores(spark, data_dir).collect()
