@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.joins import salt
+from tallyboard.operators.tasks import spread, tasks_for
 from tallyboard.schemas import FIRST_YEAR, LAST_YEAR, require_columns
 
 
@@ -49,12 +51,18 @@ def countable(records: DataFrame) -> DataFrame:
 def count_records(records: DataFrame, *by: str) -> DataFrame:
     """Count ``usages`` per year, month, article and any further columns; copies of a record count once.
 
-    Copies are equal rows, so removing them shuffles by record and spreads even the most used article evenly.
-    The count that follows is summed within each task before it is shuffled.
+    The log is measured first, and a large one is counted in tasks of a fixed size. A salt from the id brings the
+    copies of a record together, but divides a much used article; its partial counts are then added up.
     """
     require_columns(records, "record_id", *by)
     keys = [*by, "year", "month", "article_code"]
-    return countable(records).select("record_id", *keys).distinct().groupBy(*keys).agg(F.count("*").alias("usages"))
+    uses, usages = countable(records).select("record_id", *keys), F.count("*").alias("usages")
+    tasks = tasks_for(records.sparkSession, records.count())
+    if tasks == 1:
+        return uses.distinct().groupBy(*keys).agg(usages)
+    salted = spread(uses.withColumn("_salt", salt("record_id")), tasks, *keys, "_salt")
+    partial = salted.distinct().groupBy(*keys, "_salt").agg(usages)
+    return spread(partial, tasks, *keys).groupBy(*keys).agg(F.coalesce(F.sum("usages"), F.lit(0)).alias("usages"))
 
 
 def with_groups(counts: DataFrame, articles: DataFrame) -> DataFrame:

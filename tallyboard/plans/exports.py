@@ -50,7 +50,9 @@ def export_monthly_workbooks(board: Leaderboard, output: str, headers: DataFrame
             }
         )
         rows = rows.withColumns({name: F.sort_array(name) for name in ("header", "cells")})
-    return write_workbooks(rows, output, workbook=workbook, order=["month", "rank"], columns=columns)
+    return write_workbooks(
+        rows, output, workbook=workbook, order=["month", "rank"], columns=columns, row_count=board.rows.count()
+    )
 
 
 @dataclass(frozen=True)
@@ -81,5 +83,6 @@ def export_usage_workbooks(
         workbook=workbook,
         order=["month", "article_code"],
         columns=FIELDS,
+        row_count=sizes.agg(F.sum("row_count")).first()[0] or 0,
     )
     return UsageExport(written, too_large)

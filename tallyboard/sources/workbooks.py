@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyboard.functions import names
 from tallyboard.functions.cells import DATE_NUMBER, cells_as_xml, columns_as_xml, make_cell
 from tallyboard.operators.sheet_names import SheetNamer
+from tallyboard.operators.tasks import tasks_for
 from tallyboard.schemas import SHEET_HEADERS, InputError
 from tallyboard.sources import files, xlsx
 from tallyboard.sources.scratch import checkpoint
@@ -187,11 +188,13 @@ def write_workbooks(
     order: Sequence[str],
     columns: Sequence[str] | None,
     sheet: str | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Write each row into the workbook whose path below ``folder`` it names, replacing any earlier file.
 
     A sheet shows ``columns`` under their workbook headers. If that is None, the rows bring their own ``header``
     and ``cells``. With ``sheet``, a workbook has one sheet per value of that column, in ascending order.
+    The number of tasks follows ``row_count``; without it, the rows are counted first.
 
     Rows are numbered and rendered sheet by sheet, in parallel; a file's one task only streams finished XML into it.
     Returns ``workbook``, ``sheets`` and ``sheet_rows`` for each file, once all are written.
@@ -204,10 +207,12 @@ def write_workbooks(
         row_xml = columns_as_xml([rows.schema[name] for name in columns], "_row")
     titles = [F.lit(SHEET_HEADERS.get(name, name)) for name in columns or ()]
     header = F.array(*[make_cell(F.lit(at), "s", title) for at, title in enumerate(titles)])
-    tasks, of_sheet = files.task_count(spark), Window.partitionBy("_workbook", "_sheet").orderBy(*order)
+    tasks = max(files.task_count(spark), tasks_for(spark, rows.count() if row_count is None else row_count))
+    sheet_keys = ["_workbook", "_sheet"] if sheet else ["_workbook"]
+    of_sheet = Window.partitionBy(*sheet_keys).orderBy(*order)
     rendered = (
         rows.withColumns({"_workbook": workbook, "_sheet": F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)})
-        .repartition(tasks, "_workbook", "_sheet")
+        .repartition(tasks, *sheet_keys)
         .withColumns({"_row": F.row_number().over(of_sheet) + 1, "_next": F.lead("_workbook").over(of_sheet)})
         .withColumn("_header", F.col("header") if columns is None else header)
         .withColumn("_xml", F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml))
@@ -215,12 +220,12 @@ def write_workbooks(
         .withColumn("_tally", F.expr("explode(if(_next IS NULL, array(0, _row - 1), array(0)))"))
         .select("_workbook", "_sheet", "_row", "_xml", "_tally")
     )
-    return checkpoint(
-        (rendered.repartition(tasks, "_workbook") if sheet else rendered)
-        .sortWithinPartitions("_workbook", "_tally", "_sheet", "_row")
-        .selectExpr("_workbook", "_tally", "if(_tally = 0, string(_sheet), NULL) AS sheet", "_xml")
-        .mapInArrow(partial(store_workbooks, folder), from_arrow_schema(_WRITTEN))
-    )
+    # Numbering has put a single sheet's rows in order. Their XML is several times their size, so it is not held.
+    if sheet:
+        rendered = rendered.repartition(tasks, "_workbook")
+        rendered = rendered.sortWithinPartitions("_workbook", "_tally", "_sheet", "_row")
+    lines = rendered.selectExpr("_workbook", "_tally", "if(_tally = 0, string(_sheet), NULL) AS sheet", "_xml")
+    return checkpoint(lines.mapInArrow(partial(store_workbooks, folder), from_arrow_schema(_WRITTEN)))
 
 
 def store_workbooks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
