@@ -7,6 +7,7 @@ from tallyboard.functions.periods import is_calendar_month, is_report_year, mont
 from tallyboard.operators.leaderboards import preview
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, YEAR_MONTH, drop_null_keys, rank_all, top_n
 from tallyboard.operators.records import count_records, used_in_years, with_groups
+from tallyboard.operators.tasks import spread, tasks_for
 from tallyboard.sources.scratch import checkpoint
 
 
@@ -71,7 +72,8 @@ def site_leaderboard(records: DataFrame, n: int) -> DataFrame:
     """Each site's ``n`` most used articles per month, next to their count and rank across all sites."""
     cell = [*YEAR_MONTH, "article_code"]
     by_site = checkpoint(count_records(records, "site_id"))
-    totals = checkpoint(by_site.groupBy(*cell).agg(F.sum("usages").alias("overall_usages")))
+    by_cell = spread(by_site, tasks_for(records.sparkSession, records.count()), *cell)
+    totals = checkpoint(by_cell.groupBy(*cell).agg(F.sum("usages").alias("overall_usages")))
     overall = rank_all(totals, YEAR_MONTH, measure="overall_usages").withColumnRenamed("rank", "overall_rank")
     return (
         top_n(by_site, ["site_id", *YEAR_MONTH], n)

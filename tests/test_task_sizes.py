@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.operators import standings
 from tallyboard.operators.records import count_records
 from tallyboard.session import ROWS_PER_TASK
 from tallyboard.sources import workbooks
+from tallyboard.sources.scratch import checkpoint
 from tests.sheets import read_workbook
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -43,3 +45,11 @@ def test_single_sheets_are_written_by_many_tasks_that_sort_no_xml(spark, tmp_pat
     plan = physical_plan(workbooks.write_workbooks(rows, tmp_path, workbook=name, order=["id"], columns=["id"]))
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["20"] and plan.count("Sort [") == 1
     assert read_workbook(tmp_path / "7.xlsx")["Sheet1"] == [["id"], *([number] for number in range(7, 2000, 40))]
+
+
+def test_totals_over_all_sites_are_summed_in_small_tasks(log, settings, monkeypatch):
+    expected, kept = tuples(standings.site_leaderboard(log, 5)), []
+    settings({ROWS_PER_TASK: 1000})
+    monkeypatch.setattr(standings, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    assert_same_rows(standings.site_leaderboard(log, 5), expected)
+    assert [rows_of_largest_task(table) < 1000 for table in kept] == [True, True]
