@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.periods import is_calendar_month, is_report_year, month_of, period, year_of
+from tallyboard.operators.joins import SALTS
 from tallyboard.operators.leaderboards import preview
 from tallyboard.operators.ranking import YEAR_GROUP_MONTH, YEAR_MONTH, drop_null_keys, rank_all, top_n
 from tallyboard.operators.records import count_records, used_in_years, with_groups
@@ -35,12 +36,21 @@ def rolling_year_leaderboard(usage: DataFrame, n: int) -> DataFrame:
 
     A monthly sum enters its article's total in its own month and leaves it twelve months later. The running sum
     of these two changes holds until the next one, so no sum is shuffled once per span that it belongs to.
+
+    The table is measured first, and worked on in tasks of a fixed size. A much repeated article is summed in parts
+    before its months meet in one of them.
     """
     rows = drop_null_keys(usage, ["article_code", "usages"]).where(is_calendar_month()).withColumn("period", period())
+    cell, summed = ["article_code", "period"], F.sum("usages").alias("usages")
+    tasks, parts = tasks_for(usage.sparkSession, usage.count()), rows
+    if tasks > 1:
+        salted = rows.select(*cell, "usages").withColumn("_salt", F.spark_partition_id() % SALTS)
+        parts = spread(salted, tasks, *cell, "_salt").groupBy(*cell, "_salt").agg(summed)
     timeline = Window.partitionBy("article_code").orderBy("since")
     totals = (
-        rows.groupBy("article_code", "period")
-        .agg(F.sum("usages").alias("usages"))
+        spread(parts, tasks, "article_code")
+        .groupBy(*cell)
+        .agg(summed)
         .selectExpr("article_code", "stack(2, period, usages, 1, period + 12, -usages, -1) AS (since, usages, months)")
         .withColumns(
             {

@@ -53,3 +53,14 @@ def test_totals_over_all_sites_are_summed_in_small_tasks(log, settings, monkeypa
     monkeypatch.setattr(standings, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
     assert_same_rows(standings.site_leaderboard(log, 5), expected)
     assert [rows_of_largest_task(table) < 1000 for table in kept] == [True, True]
+
+
+def test_rolling_totals_are_summed_in_small_tasks(log, settings):
+    usage = log.selectExpr(
+        "int(2020 + site_id) AS year", "month(used_at) AS month", "article_code", "record_id % 89 - 9 AS usages"
+    )
+    expected = tuples(standings.rolling_year_leaderboard(usage, 10))
+    settings({ROWS_PER_TASK: 1000})
+    leaders = standings.rolling_year_leaderboard(usage, 10)
+    assert_same_rows(leaders, expected)
+    assert re.findall(r"hashpartitioning\(article_code#\d+, (\d+)\)", physical_plan(leaders)) == ["20"]
