@@ -110,9 +110,15 @@ def paint_heatmap(chart: dict) -> Canvas:
     canvas = Canvas(width, bottom + 2 * LINE_HEIGHT + 2 * MARGIN, SHADE_COLOURS)
 
     canvas.stamp(title, width / 2, MARGIN + len(title) / 2)
+    # Most cells look like an earlier one, and copying that is much cheaper than painting.
+    painted = {}
     for place, (label, shade) in enumerate(zip(chart["labels"], chart["shades"])):
         row, column = divmod(place, len(months))
         x, y, cell_height = left + column * cell_width, row_tops[row], heights[row]
+        cell = canvas.pixels[y : y + cell_height, x : x + cell_width]
+        if (first := painted.setdefault((label, shade, cell_height), cell)) is not cell:
+            cell[:] = first
+            continue
         canvas.box(x, y, cell_width - _GAP, cell_height - _GAP, _FIRST_SHADE + shade)
         canvas.stamp(labels[label], x + cell_width / 2, y + cell_height / 2 - 2, PAPER if shade >= _DARK_SHADE else INK)
     for row, code in enumerate(codes):

@@ -68,5 +68,7 @@ def withdraw_images(
         reason = "no_leaders" if old.status == "ok" else old.status
         files.write_bytes(f"{folder}/{old.image}", notice(names.WITHDRAWN.format(reason=reason)))
 
-    stored = reports.select(path.alias("image"), "status").mapInArrow(existing, "image string, status string")
+    cores = reports.sparkSession.sparkContext.defaultParallelism
+    wanted = reports.select(path.alias("image"), "status").repartition(cores, "image")
+    stored = wanted.mapInArrow(existing, "image string, status string")
     (stored if drawn is None else stored.join(drawn, "image", "left_anti")).foreach(withdraw)

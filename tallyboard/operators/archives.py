@@ -123,13 +123,16 @@ def sheet_rows(yearly: DataFrame, chosen: DataFrame, *extra: str) -> DataFrame:
 def sheet_layouts(rows: DataFrame) -> DataFrame:
     """From whole ``decoded_rows``, each sheet's ``header`` and the ``rank_column`` in which a report can add its rank.
 
-    That is right of all values, even those without a header, or else the first free column.
+    That is right of all values, even those without a header, or else the first free column. Most rows of a sheet fill
+    the same columns, so only one of each shape is taken apart.
     """
     after_last, first_free = "array_max(used) + 1", f"array_min(array_except(sequence(0, {MAX_COLUMNS}), used))"
+    shapes = rows.select(*BY_SITE_AND_YEAR, "cells.column").distinct().withColumn("column", F.explode("column"))
+    titles = rows.where("src_row = 0").select(*BY_SITE_AND_YEAR, F.explode("cells").alias("title"))
     return (
-        rows.select(*BY_SITE_AND_YEAR, "src_row", F.explode("cells").alias("cell"))
+        shapes.unionByName(titles, allowMissingColumns=True)
         .groupBy(*BY_SITE_AND_YEAR)
-        .agg(F.collect_set("cell.column").alias("used"), F.expr("collect_list(if(src_row = 0, cell, NULL)) AS header"))
+        .agg(F.collect_set("column").alias("used"), F.collect_list("title").alias("header"))
         .withColumn("rank_column", F.expr(f"if({after_last} < {MAX_COLUMNS}, {after_last}, {first_free})"))
         .drop("used")
     )

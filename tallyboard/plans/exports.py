@@ -43,13 +43,14 @@ def export_monthly_workbooks(board: Leaderboard, output: str, headers: DataFrame
         columns = [name for name in rows.columns if name not in (*board.scope, "src_row")]
     else:
         columns, place = None, F.col("rank_column")
+        header = F.array_append("header", make_cell(place, "s", F.lit(SHEET_HEADERS["rank"])))
         rows = rows.join(headers, list(board.scope)).withColumns(
             {
-                "header": F.array_append("header", make_cell(place, "s", F.lit(SHEET_HEADERS["rank"]))),
-                "cells": F.array_append("cells", make_cell(place, "n", F.col("rank"))),
+                # Only a month's leader can be the first row of a sheet, so no other needs to carry the header.
+                "header": F.when(F.col("rank") == 1, F.sort_array(header)),
+                "cells": F.sort_array(F.array_append("cells", make_cell(place, "n", F.col("rank")))),
             }
         )
-        rows = rows.withColumns({name: F.sort_array(name) for name in ("header", "cells")})
     return write_workbooks(
         rows, output, workbook=workbook, order=["month", "rank"], columns=columns, row_count=board.rows.count()
     )

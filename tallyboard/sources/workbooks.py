@@ -35,6 +35,8 @@ _FIRST_DAY, _END_DAY = 61, 2_958_466
 # A task hands what it has read back to Spark once that takes about this much memory, whatever the size of a sheet.
 _BATCH_BYTES = 8 << 20
 _CELL_OVERHEAD = 100
+# Rows become Arrow data in smaller pieces, as Python's garbage collector slows down with every row that waits.
+_PIECE_BYTES = 128 << 10
 
 
 def site_and_path(relative_path: Column) -> list[Column]:
@@ -91,12 +93,12 @@ def _listed(found: dict[str, FileInfo], prefix: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _LISTED)
 
 
-def _in_batches(sized_items: Iterable[tuple[object, int]]) -> Iterator[list]:
+def _in_batches(sized_items: Iterable[tuple[object, int]], limit: int = _BATCH_BYTES) -> Iterator[list]:
     batch, held = [], 0
     for item, size in sized_items:
         batch.append(item)
         held += size
-        if held >= _BATCH_BYTES:
+        if held >= limit:
             yield batch
             batch, held = [], 0
     if batch:
@@ -150,32 +152,39 @@ def decode_rows(workbooks: DataFrame, fields: dict[str, str], *, whole_rows: boo
 
 
 def _whole_row(cells: xlsx.Cells, days_after_1900: int) -> list[tuple]:
-    def stored(kind: str, value: str) -> tuple[str, str]:
-        if kind != DATE_NUMBER:
-            return kind, value
-        with suppress(ValueError):
-            if _FIRST_DAY <= (day := float(value) + days_after_1900) < _END_DAY:
-                return kind, str(day)
-        return "n", value
+    return [
+        (column, kind, value) if kind != DATE_NUMBER else (column, *_date_cell(value, days_after_1900))
+        for column, (kind, value) in sorted(cells.items())
+    ]
 
-    return [(column, *stored(*cell)) for column, cell in sorted(cells.items())]
+
+def _date_cell(value: str, days_after_1900: int) -> tuple[str, str]:
+    with suppress(ValueError):
+        if _FIRST_DAY <= (day := float(value) + days_after_1900) < _END_DAY:
+            return DATE_NUMBER, str(day)
+    return "n", value
 
 
 def _expand(workbooks: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
     """Put each row that ``rows_of`` yields, with the cells that it came from, next to its file's other columns."""
     kept = workbooks.drop("content").schema
 
+    def pieces_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sized_rows = (
+            ((index, *row), sum([_CELL_OVERHEAD + len(value) for _, value in cells.values()]))
+            for index in range(len(batch))
+            for row, cells in rows_of(batch.slice(index, 1).to_pylist()[0])
+        )
+        for rows in _in_batches(sized_rows, _PIECE_BYTES):
+            owners, *decoded = zip(*rows)
+            of_files = batch.select(kept.names).take(pa.array(owners, pa.int32()))
+            columns = [*of_files, *map(pa.array, decoded, schema.types)]
+            yield pa.RecordBatch.from_arrays(columns, [*kept.names, *schema.names])
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sized_rows = (
-                ((index, *row), sum([_CELL_OVERHEAD + len(value) for _, value in cells.values()]))
-                for index in range(len(batch))
-                for row, cells in rows_of(batch.slice(index, 1).to_pylist()[0])
-            )
-            for rows in _in_batches(sized_rows):
-                owners, *decoded = zip(*rows)
-                columns = [*batch.select(kept.names).take(list(owners)), *pa.record_batch(decoded, schema=schema)]
-                yield pa.RecordBatch.from_arrays(columns, [*kept.names, *schema.names])
+            for pieces in _in_batches((piece, piece.get_total_buffer_size()) for piece in pieces_of(batch)):
+                yield from pa.Table.from_batches(pieces).combine_chunks().to_batches()
 
     return workbooks.mapInArrow(expand, T.StructType([*kept, *from_arrow_schema(schema)]))
 

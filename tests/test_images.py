@@ -5,10 +5,11 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyboard.charts.canvas import axis_ticks, lettering
+from tallyboard.charts.canvas import Canvas, axis_ticks, lettering
 from tallyboard.charts.heatmap import SHADE_COLOURS, draw_heatmaps, paint_heatmap
 from tallyboard.charts.trend import LINE_COLOURS, draw_trend_charts, paint_trend
 from tallyboard.operators.leaderboards import monthly_leaderboard
@@ -83,6 +84,31 @@ def test_any_points_can_be_painted(months, lines):
     assert canvas.pixels.any()
 
 
+CROWDED_CHART = {
+    "title": "Übersicht",
+    "codes": [f"A-{number}" for number in range(50)],
+    "months": list(range(1, 13)),
+    "usages": [[month * number % 9 for number in range(50)] for month in range(12)],
+    "labels": [str(place % 9) for place in range(600)],
+    "shades": [place % 9 * 25 for place in range(600)],
+    "lowest": 0,
+    "highest": 8,
+}
+
+
+@pytest.mark.parametrize(("paint", "checksum"), [(paint_heatmap, 2856096549), (paint_trend, 2695909938)])
+def test_repeated_cells_and_markers_are_not_painted_one_by_one(paint, checksum, monkeypatch):
+    stamp, calls = Canvas.stamp, []
+    monkeypatch.setattr(Canvas, "stamp", lambda *what, **how: calls.append(stamp(*what, **how)))
+    assert zlib.crc32(paint(CROWDED_CHART).pixels.tobytes()) == checksum
+    assert len(calls) < 150
+
+
+def test_only_short_texts_are_kept_for_the_next_chart():
+    assert lettering("Monat") is lettering("Monat") and not lettering("Monat").flags.writeable
+    assert lettering("x" * 500) is not lettering("x" * 500)
+
+
 def test_axis_ticks_are_even_and_enclose_the_range():
     assert axis_ticks(0, 42) == [0, 10, 20, 30, 40, 50]
     assert axis_ticks(-3, 7) == [-4, -2, 0, 2, 4, 6, 8]
