Count the log and look up groups in one shuffle

Symptom: export_usage_workbooks shuffled 247 MB for 0.07 GB of input.
Evidence: Salting every count left 3.27 of 3.48 million rows for a second shuffle (89 + 59 MB), and the join to the article master moved the counts a third time (50 MB).
Fix: count_records salts only the counts that a sample shows would crowd a task, and makes the others with one sort after one shuffle. The export deals the log out by article, so groups are joined in the counting tasks. The master is still shuffled; Spark can broadcast the rows of the crowded articles, of which at most 10,000 are listed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1734 -> 1826 s, shuffle 2.82 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.45 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 271 -> 117 MB; at 6 GB of input CPU 7934 -> 7593 s, shuffle 19.69 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 8.71 GB, longest task 85 -> 99 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1306 -> 1226 s, shuffle 2.42 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.85 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 237 -> 235 MB.

@@ -1,15 +1,15 @@
 """From the raw log, one record per use, to usage counts per month and article."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import salt
-from tallyboard.operators.tasks import spread, tasks_for
+from tallyboard.operators.tasks import spread, spread_uncrowded, tasks_for
 from tallyboard.schemas import FIRST_YEAR, LAST_YEAR, require_columns
 
 
@@ -48,20 +48,47 @@ def countable(records: DataFrame) -> DataFrame:
     return usable.withColumns({"year": F.year("used_at"), "month": F.month("used_at")})
 
 
-def count_records(records: DataFrame, *by: str) -> DataFrame:
+def count_records(
+    records: DataFrame,
+    *by: str,
+    keep_together: Sequence[str] = (),
+    then: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+) -> DataFrame:
     """Count ``usages`` per year, month, article and any further columns; copies of a record count once.
 
-    The log is measured first, and a large one is counted in tasks of a fixed size. A salt from the id brings the
-    copies of a record together, but divides a much used article; its partial counts are then added up.
+    The log is measured first, and a large one is counted after one shuffle, in tasks of a fixed size. Only a count
+    that would crowd its task is made in parts, which a second shuffle adds up.
+
+    ``keep_together`` names some of the counts' keys. Counts that agree in them are made in one task, unless they
+    would crowd it. ``then`` is a step that treats each count on its own, such as a lookup. It is applied where the
+    counts are made, so that a join on the keys kept together does not shuffle them again.
     """
     require_columns(records, "record_id", *by)
     keys = [*by, "year", "month", "article_code"]
-    uses, usages = countable(records).select("record_id", *keys), F.count("*").alias("usages")
-    tasks = tasks_for(records.sparkSession, records.count())
+    uses = countable(records).select("record_id", *keys)
+    row_count = records.count()
+    tasks = tasks_for(records.sparkSession, row_count)
     if tasks == 1:
-        return uses.distinct().groupBy(*keys).agg(usages)
+        return then(uses.distinct().groupBy(*keys).agg(F.count("*").alias("usages")))
+    dealt, crowded = spread_uncrowded(uses, row_count, [keep_together, keys] if keep_together else [keys])
+    parts = [*(_count_sorted(part, keys) for part in dealt), _count_salted(crowded, keys, tasks)]
+    return reduce(DataFrame.unionByName, map(then, parts))
+
+
+def _count_sorted(uses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key's count is the dense rank of its last id. This takes one sort where a distinct count has four hash tables.
+
+    The sort is by article first, which is the order that a join to the master needs.
+    """
+    by_id = Window.partitionBy(*reversed(keys)).orderBy("record_id")
+    usages, is_last = F.dense_rank().over(by_id).cast("bigint"), F.lead(F.lit(False), default=True).over(by_id)
+    return uses.select(*keys, usages.alias("usages"), is_last.alias("_last")).where("_last").drop("_last")
+
+
+def _count_salted(uses: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """A salt from the id brings the copies of a record together, but divides a key; its partial counts are added up."""
     salted = spread(uses.withColumn("_salt", salt("record_id")), tasks, *keys, "_salt")
-    partial = salted.distinct().groupBy(*keys, "_salt").agg(usages)
+    partial = salted.distinct().groupBy(*keys, "_salt").agg(F.count("*").alias("usages"))
     return spread(partial, tasks, *keys).groupBy(*keys).agg(F.coalesce(F.sum("usages"), F.lit(0)).alias("usages"))
 
 

@@ -4,11 +4,19 @@ Spark sizes tasks by compressed bytes. Narrow rows take many times those in a ha
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.session import ROWS_PER_TASK, setting
 
+# A key is crowded if it has more than this share of a task's rows. Smaller keys fill tasks about evenly.
+CROWDED_SHARE = 0.1
+SAMPLES_PER_CROWDED_KEY = 32
+# The hashes of crowded keys become constants of the plan, so their number is bounded.
+MAX_CROWDED_KEYS = 10_000
+
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """How many tasks share so many rows. If one is not enough, every core gets at least one."""
@@ -19,3 +27,40 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
 def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Deal rows out by ``keys``; grouping by them then needs no other shuffle. One task's worth is left to Spark."""
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
+def spread_uncrowded(
+    rows: DataFrame, row_count: int, key_sets: Sequence[Sequence[str]]
+) -> tuple[list[DataFrame], DataFrame]:
+    """Deal each row out by the first of ``key_sets``, which run from coarse to fine, in which its key is not crowded.
+
+    Returns a table for each set, and the rows that are left. A set with too many crowded keys to list is passed over.
+    One thin sample finds the crowded keys. Whatever it holds, every row is in exactly one of the tables.
+    """
+    spark, hashes, dealt = rows.sparkSession, [F.xxhash64(*keys) for keys in key_sets], []
+    crowds = _crowds(rows, hashes, max(1, CROWDED_SHARE * row_count / tasks_for(spark, row_count)))
+    for place, keys in enumerate(key_sets):
+        crowded, crowded_rows = crowds.get(place, ([], 0))
+        if len(crowded) <= MAX_CROWDED_KEYS:
+            is_crowded = hashes[place].isin(crowded)
+            dealt.append(spread(rows.where(~is_crowded), tasks_for(spark, row_count), *keys))
+            rows, row_count = rows.where(is_crowded), crowded_rows
+    return dealt, rows
+
+
+def _crowds(rows: DataFrame, hashes: Sequence[Column], max_rows: float) -> dict[int, tuple[list[int], int]]:
+    """By place in ``hashes``: the values that seem to have over ``max_rows`` rows, and about how many in all.
+
+    A list that would be too long ends one beyond the limit.
+    """
+    fraction = min(1.0, SAMPLES_PER_CROWDED_KEY / max_rows)
+    found = (
+        rows.sample(fraction, seed=0)
+        .select(F.posexplode(F.array(*hashes)).alias("place", "hash"))
+        .groupBy("place", "hash")
+        .agg(F.ceil(F.count("*") / fraction).alias("row_count"))
+        .where(F.col("row_count") > max_rows)
+        .groupBy("place")
+        .agg(F.slice(F.collect_list("hash"), 1, MAX_CROWDED_KEYS + 1), F.sum("row_count"))
+    )
+    return {place: (crowded, row_count) for place, crowded, row_count in found.collect()}

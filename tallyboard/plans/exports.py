@@ -4,6 +4,7 @@ A report that is refused gets no workbook. If an earlier run wrote one for it, a
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ def export_usage_workbooks(
     A site's year that does not fit a sheet gets no file, never a shortened one. It is listed in the table
     ``too_large`` below ``output``.
     """
-    usage = checkpoint(with_groups(count_records(records.where(used_in_years(records)), "site_id"), articles))
+    uses, add_groups = records.where(used_in_years(records)), partial(with_groups, articles=articles)
+    usage = checkpoint(count_records(uses, "site_id", keep_together=["article_code"], then=add_groups))
     sizes = checkpoint(usage.groupBy(*BY_SITE_AND_YEAR).agg(F.count("*").alias("row_count")))
     too_large = sizes.where(F.col("row_count") > max_rows)
     store_by_year(too_large, f"{output}/too_large", sites=sizes)
