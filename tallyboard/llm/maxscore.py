Make MaxScore cheap on terms that most rows have

Symptom: The exact top-k vector search (op10) took 1,408 CPU seconds per GB, 1,202 of them in Python.
Evidence: In a profile of one shard, over half the time went into probing weights, mostly by binary search, and over a quarter into adding postings row by row, although each term of a dense embedding is in nearly every row.
Fix: A term that over a third of a shard's rows have keeps a weight per row, so it is traversed as one vector sum and probed by index; rare terms keep their lists. Sums use 32 bits where they cannot overflow. Non-essential terms reach under half of the threshold, which leaves few rows to probe, several terms at a time. Ranks and scores stay exact.
Effect: at 0.6 GB of input CPU 167 -> 154 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5197 -> 915 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 220 -> 33 s, peak JVM execution memory of a task 287 -> 287 MB; with hot keys, at 0.6 GB of input CPU 164 -> 102 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -31,43 +31,70 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 class Shard:
-    """An inverted index of some vectors: per dimension, or *term*, the rows in which it is not 0, in row order."""
+    """An inverted index of some vectors: per dimension, or *term*, the rows in which it is not 0, in row order.
+
+    A *common* term is in so many rows that listing them would take more room than a weight for every row. So its
+    postings are a line of ``table``, where they are read without a search.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: pa.ListArray):
         rows, terms = unrolled(value_sizes(vectors))
         weights = vectors.flatten().to_numpy()
-        postings = np.flatnonzero(weights)
-        postings = postings[np.argsort(terms[postings], kind="stable")]
-        terms = terms[postings]
-        self.ids, self.rows = ids, rows[postings]
-        self.term_count = int(terms.max(initial=-1)) + 1
-        self.starts = np.searchsorted(terms, np.arange(self.term_count + 1)).tolist()
-        # One posting beyond the last ends every search.
-        self.keys = np.append(terms * len(ids) + self.rows, np.iinfo(np.int64).max)
-        self.weights = np.append(weights[postings], 0)
+        posted = weights != 0
+        rows, terms, weights = rows[posted], terms[posted], weights[posted]
+        self.ids, self.term_count = ids, int(terms.max(initial=-1)) + 1
         self.highest, self.lowest = np.zeros((2, self.term_count), np.int64)
-        np.maximum.at(self.highest, terms, self.weights[:-1])
-        np.minimum.at(self.lowest, terms, self.weights[:-1])
+        np.maximum.at(self.highest, terms, weights)
+        np.minimum.at(self.lowest, terms, weights)
         self.magnitudes = np.maximum(self.highest, -self.lowest.astype(np.float64))
+        # A listed posting takes three numbers: its row, its key and its weight.
+        self.is_common = 3 * np.bincount(terms) > len(ids)
+        common = self.is_common[terms]
+
+        listed = np.flatnonzero(~common)
+        listed = listed[np.argsort(terms[listed], kind="stable")]
+        self.rows = rows[listed]
+        self.starts = np.searchsorted(terms[listed], np.arange(self.term_count + 1)).tolist()
+        # One posting beyond the last ends every search.
+        self.keys = np.append(terms[listed] * len(ids) + self.rows, np.iinfo(np.int64).max)
+        self.weights = np.append(weights[listed], 0)
+
+        self.lines = np.cumsum(self.is_common) - 1
+        self.table = np.zeros((self.is_common.sum(), len(ids)), _integer_type(self.magnitudes.max(initial=0)))
+        rows, terms, weights = rows[common], terms[common], weights[common]
+        self.table[self.lines[terms], rows] = weights
 
     def traverse(self, scores: np.ndarray, query: np.ndarray, terms: np.ndarray) -> None:
         """Add all postings of these terms to the rows' scores."""
-        for term in terms.tolist():
+        common, rare = self._common_and_rare(terms)
+        if len(common):
+            scores += _weighted_sum(query[common], self.table[self.lines[common]])
+        for term in rare.tolist():
             postings = slice(self.starts[term], self.starts[term + 1])
-            np.add.at(scores, self.rows[postings], self.weights[postings] * query[term, None])
-
-    def probe(self, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The weights of terms in rows, found by skipping through the postings."""
-        keys = terms * len(self.ids) + rows
-        places = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[places] == keys, self.weights[places], 0)
+            np.add.at(scores, self.rows[postings], self.weights[postings].astype(query.dtype) * query[term])
+
+    def probe(self, query: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What these terms add to the scores of these rows, found by skipping through the postings."""
+        common, rare = self._common_and_rare(terms)
+        added = np.zeros(len(rows), query.dtype)
+        if len(common):
+            added += _weighted_sum(query[common], self.table.take(self.lines[common, None] * len(self.ids) + rows))
+        if len(rare):
+            keys = rare[:, None] * len(self.ids) + rows
+            places = np.searchsorted(self.keys, keys)
+            added += _weighted_sum(query[rare], np.where(self.keys[places] == keys, self.weights[places], 0))
+        return added
+
+    def _common_and_rare(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_common = self.is_common[terms]
+        return terms[is_common], terms[~is_common]
 
     def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` of the ``allowed`` rows."""
         query = query[: self.term_count]
-        if np.abs(query.astype(np.float64)) @ self.magnitudes[: len(query)] >= 2.0**62:
-            # A sum might overflow. All products take the type of the query, so these become Python's exact integers.
-            query = query.astype(object)
+        largest_sum = np.abs(query.astype(np.float64)) @ self.magnitudes[: len(query)]
+        # All scores take the type of the query. If a sum might overflow, they become Python's exact integers.
+        query = query.astype(_integer_type(largest_sum) if largest_sum < 2.0**62 else object)
         terms = np.flatnonzero(query)
         bounds = np.maximum(query[terms] * self.highest[terms], query[terms] * self.lowest[terms])
         terms = terms[np.argsort(bounds)]
@@ -79,23 +106,36 @@ class Shard:
         self.traverse(scores, query, terms[unread:])
         seed_count = min(k * _SEEDS_PER_RESULT, len(allowed))
         seeds = allowed[np.argpartition(-scores[allowed], seed_count - 1)[:seed_count]]
-        seed_scores = scores[seeds] + query[terms[:unread]] @ self.probe(terms[:unread, None], seeds)
+        seed_scores = scores[seeds] + self.probe(query, terms[:unread], seeds)
         threshold = int(np.sort(seed_scores)[-min(k, seed_count)])
 
-        # The weakest terms, which together cannot lift a row to the threshold, are not essential.
-        optional = min(unread, max(0, bisect_left(reach, threshold) - 1))
+        # The weakest terms, which together cannot lift a row even halfway to the threshold, are not essential.
+        # If they could lift it nearly all the way, most rows would stay competitive and have to be probed.
+        optional = min(unread, max(0, bisect_left(reach, threshold // 2) - 1))
         self.traverse(scores, query, terms[optional:unread])
         rows, scores = allowed, scores[allowed]
-        for remaining in range(optional, -1, -1):
-            competitive = scores >= threshold - reach[remaining]
+        while True:
+            competitive = np.flatnonzero(scores >= threshold - reach[optional])
             rows, scores = rows[competitive], scores[competitive]
-            if remaining:
-                term = terms[remaining - 1]
-                scores += query[term, None] * self.probe(term, rows)
+            if not optional:
+                break
+            # The fewer rows are left, the more terms are probed at once.
+            remaining = max(0, optional - len(self.ids) // len(rows))
+            scores += self.probe(query, terms[remaining:optional], rows)
+            optional = remaining
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
 
+def _integer_type(magnitude: float) -> type:
+    return np.int32 if magnitude < 2**31 else np.int64
+
+
+def _weighted_sum(factors: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    # For integers this is several times faster than ``factors @ lines``.
+    return np.einsum("t,tr->r", factors, lines)
+
+
 def _as_bigint(score: int) -> tuple[int, bytes]:
     """The bigint nearest to a score, and the rest as bytes that sort like it. No inner product reaches 2**159."""
     nearest = min(max(score, _SMALLEST), _LARGEST)

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -56,6 +57,40 @@ def test_weak_terms_are_probed_and_not_traversed(monkeypatch):
     assert sorted(ids) == [0, 1, 2, 3, 4] and len(read) <= 8
 
 
+def test_only_rare_terms_list_their_rows():
+    weights = np.ones((90, 3), np.int64)
+    weights[10:, 1] = 0
+    shard = Shard(np.arange(90), pa.array(weights.tolist()))
+    assert shard.rows.tolist() == list(range(10)) and shard.table.shape == (2, 90)
+
+
+def test_few_dense_rows_are_left_to_probe(monkeypatch):
+    query, *rows = np.random.default_rng(0).integers(-100, 100, (2001, 64)).tolist()
+    shard, probed = Shard(np.arange(2000), pa.array(rows)), []
+    probe = shard.probe
+    monkeypatch.setattr(shard, "probe", lambda *given: probed.extend(given[-1]) or probe(*given))
+    assert list(zip(*shard.search(np.array(query), 5, np.arange(2000)))) == best(query, enumerate(rows), 5)
+    assert 0 < len(probed) < len(rows) / 4
+
+
+@pytest.mark.parametrize("largest", [3, 2**13, 2**16, 2**31, 2**63])
+def test_a_mix_of_common_and_rare_terms_is_exact_at_any_width(largest):
+    random = np.random.default_rng(0)
+    rows = (random.integers(-largest, largest, (300, 50)) * (random.random((300, 50)) < random.random(50))).tolist()
+    rows += [rows[0]] * 100 + [rows[1][:20], [], [0] * 60]
+    shard = Shard(np.arange(len(rows)), pa.array(rows))
+    for query in rows[:20] + rows[-3:]:
+        found = shard.search(np.array(query, np.int64), 5, np.arange(len(rows)))
+        assert list(zip(*(part.tolist() for part in found))) == best(query, enumerate(rows), 5)
+
+
+@pytest.mark.parametrize("total", [2**31 - 1, 2**31, -(2**31), -(2**31) - 1])
+def test_sums_at_the_end_of_32_bits_do_not_wrap(total):
+    rows = [[total // 2, total - total // 2], [1, 1], [0, 0]]
+    found = Shard(np.arange(3), pa.array(rows)).search(np.array([1, 1]), 3, np.arange(3))
+    assert list(zip(*(part.tolist() for part in found))) == best([1, 1], enumerate(rows), 3)
+
+
 def test_shards_and_query_blocks_merge_to_the_brute_force_result(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-3, 4, (200, 20)).tolist()))
     rows += [(200 + copy, rows[0][1]) for copy in range(100)]
