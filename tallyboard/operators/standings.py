Cut site leaderboards in the tasks that count them

Symptom: site_leaderboard shuffled 245 MB for 0.06 GB of input, and still 151 MB once counting took a single shuffle.
Evidence: Each site's month lay scattered over all tasks, so the cut to N before the shuffle let 1,319,458 rows (31 MB) through for 231,106 leaders.
Fix: The log is dealt out by site and month, so that cut sees the whole month. A site's month that would crowd a task is still spread by article. Whole keys fill tasks less evenly, so they get a quarter more tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 585 -> 469 s, shuffle 3.02 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.78 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 92 MB; at 6 GB of input CPU 2747 -> 1740 s, shuffle 20.72 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 4.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 559 -> 516 s, shuffle 2.60 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 1.61 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 102 MB.

@@ -79,14 +79,17 @@ def history_leaderboard(usage: DataFrame, records: DataFrame, articles: DataFram
 
 
 def site_leaderboard(records: DataFrame, n: int) -> DataFrame:
-    """Each site's ``n`` most used articles per month, next to their count and rank across all sites."""
-    cell = [*YEAR_MONTH, "article_code"]
-    by_site = checkpoint(count_records(records, "site_id"))
+    """Each site's ``n`` most used articles per month, next to their count and rank across all sites.
+
+    A site's month is counted in one task unless it is large, so it is cut to its leaders before they are shuffled.
+    """
+    cell, board = [*YEAR_MONTH, "article_code"], ["site_id", *YEAR_MONTH]
+    by_site = checkpoint(count_records(records, "site_id", keep_together=board))
     by_cell = spread(by_site, tasks_for(records.sparkSession, records.count()), *cell)
     totals = checkpoint(by_cell.groupBy(*cell).agg(F.sum("usages").alias("overall_usages")))
     overall = rank_all(totals, YEAR_MONTH, measure="overall_usages").withColumnRenamed("rank", "overall_rank")
     return (
-        top_n(by_site, ["site_id", *YEAR_MONTH], n)
+        top_n(by_site, board, n)
         .join(overall, cell)
         .select("site_id", *YEAR_MONTH, "rank", "article_code", "usages", "overall_usages", "overall_rank")
     )

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyboard.session import ROWS_PER_TASK, setting
 
-# A key is crowded if it has more than this share of a task's rows. Smaller keys fill tasks about evenly.
+# A key is crowded if it has more than this share of a task's rows.
 CROWDED_SHARE = 0.1
 SAMPLES_PER_CROWDED_KEY = 32
+# Whole keys fill tasks less evenly than single rows do, so they get this many times the tasks.
+HEADROOM = 1.25
 # The hashes of crowded keys become constants of the plan, so their number is bounded.
 MAX_CROWDED_KEYS = 10_000
 
@@ -42,8 +44,8 @@ def spread_uncrowded(
     for place, keys in enumerate(key_sets):
         crowded, crowded_rows = crowds.get(place, ([], 0))
         if len(crowded) <= MAX_CROWDED_KEYS:
-            is_crowded = hashes[place].isin(crowded)
-            dealt.append(spread(rows.where(~is_crowded), tasks_for(spark, row_count), *keys))
+            is_crowded, tasks = hashes[place].isin(crowded), tasks_for(spark, math.ceil(HEADROOM * row_count))
+            dealt.append(spread(rows.where(~is_crowded), tasks, *keys))
             rows, row_count = rows.where(is_crowded), crowded_rows
     return dealt, rows
 

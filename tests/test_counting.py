@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.operators import tasks
+from tallyboard.operators import standings, tasks
 from tallyboard.operators.records import count_records
 from tallyboard.plans import exports
 from tallyboard.session import ROWS_PER_TASK
@@ -93,3 +93,19 @@ def test_the_export_finds_the_groups_of_crowded_and_odd_articles(spark, tmp_path
     records = [(number, site, *use) for number, site, *use in EVEN + CROWDED + ODD if site is not None]
     expected = [(*at, group, code, n) for *at, code, n in counted(records) for group in groups.get(code, [None])]
     assert_same_rows(exported_usage(spark, records, master, tmp_path, monkeypatch), expected)
+
+
+def test_a_month_of_a_site_is_cut_in_the_task_that_counts_it_unless_it_is_large(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(standings, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    large = [(50_000 + number, 1, f"B{number}", MAY) for number in range(2000)]
+    standings.site_leaderboard(frame(spark, EVEN + large, LOG), 5)
+    places = set(tuples(kept[0], "site_id", "month", F.spark_partition_id()))
+    assert [board for board, count in Counter(place[:2] for place in places).items() if count > 1] == [(1, 5)]
+
+
+def test_sites_rank_crowded_and_odd_records_as_in_one_piece(spark, settings):
+    log = frame(spark, EVEN + CROWDED + ODD, LOG)
+    in_tasks = tuples(standings.site_leaderboard(log, 5))
+    settings({ROWS_PER_TASK: log.count()})
+    assert_same_rows(in_tasks, standings.site_leaderboard(log, 5))
