Give rows their workbook path after the shuffle

Symptom: export_usage_workbooks still shuffled 111 MB for 0.07 GB of input, 45 MB of it to bring rows to their workbooks.
Evidence: Each of the 2,687,053 rows in that shuffle carried its workbook's whole path, which follows from its site and year.
Fix: write_workbooks deals rows out by the path expression and adds the path as a column afterwards. Rows go to the same tasks as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1734 -> 1826 s, shuffle 2.82 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.45 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 271 -> 117 MB; at 6 GB of input CPU 7934 -> 7593 s, shuffle 19.69 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 8.71 GB, longest task 85 -> 99 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1306 -> 1226 s, shuffle 2.42 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.85 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 237 -> 235 MB.

@@ -220,8 +220,9 @@ def write_workbooks(
     sheet_keys = ["_workbook", "_sheet"] if sheet else ["_workbook"]
     of_sheet = Window.partitionBy(*sheet_keys).orderBy(*order)
     rendered = (
-        rows.withColumns({"_workbook": workbook, "_sheet": F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)})
-        .repartition(tasks, *sheet_keys)
+        # A path is much longer than the columns that it is made from, so rows get theirs after the shuffle.
+        rows.repartition(tasks, workbook, *([sheet] if sheet else []))
+        .withColumns({"_workbook": workbook, "_sheet": F.col(sheet) if sheet else F.lit(DEFAULT_SHEET)})
         .withColumns({"_row": F.row_number().over(of_sheet) + 1, "_next": F.lead("_workbook").over(of_sheet)})
         .withColumn("_header", F.col("header") if columns is None else header)
         .withColumn("_xml", F.concat_ws("", F.when(F.expr("_row = 2"), cells_as_xml("_header", "1")), row_xml))

@@ -47,6 +47,16 @@ def test_single_sheets_are_written_by_many_tasks_that_sort_no_xml(spark, tmp_pat
     assert read_workbook(tmp_path / "7.xlsx")["Sheet1"] == [["id"], *([number] for number in range(7, 2000, 40))]
 
 
+@pytest.mark.parametrize("sheet, shuffles", [(None, 1), ("tab", 2)])
+def test_rows_are_dealt_to_their_sheets_without_their_paths(spark, tmp_path, monkeypatch, sheet, shuffles):
+    monkeypatch.setattr(workbooks, "checkpoint", lambda rows: rows)
+    rows, name = spark.range(20).selectExpr("id", "'Sheet1' AS tab"), F.expr("concat(id % 4, '.xlsx')")
+    written = workbooks.write_workbooks(rows, tmp_path, workbook=name, order=["id"], columns=["id"], sheet=sheet)
+    *later, first = physical_plan(written).split("Exchange")
+    assert len(later) == shuffles and "_workbook" not in first
+    assert read_workbook(tmp_path / "3.xlsx")["Sheet1"] == [["id"], [3], [7], [11], [15], [19]]
+
+
 def test_totals_over_all_sites_are_summed_in_small_tasks(log, settings, monkeypatch):
     expected, kept = tuples(standings.site_leaderboard(log, 5)), []
     settings({ROWS_PER_TASK: 1000})
